@@ -26,6 +26,9 @@ MANUAL_PAYMENTS = ("electronic check", "mailed check")
 AUTOMATIC_PAYMENTS = ("bank transfer (automatic)", "credit card (automatic)")
 # Stages of the customer's life, with the month of tenure in which each begins.
 TENURE_STAGES = {"new": 0, "early": 1, "developing": 13, "established": 25, "loyal": 49}
+# The longest tenure and the highest monthly charge that can be right.
+MAX_TENURE_MONTHS = 120
+MAX_MONTHLY_CHARGE = 200
 # Price tiers, with the monthly charge that each stays below.
 CHARGE_TIERS = {"low": 35, "medium": 65, "high": 90, "premium": None}
 # Kinds of household, as (has a partner, has dependents).

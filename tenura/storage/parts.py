@@ -71,9 +71,11 @@ class PartFolder:
             raise OSError(f"Could not commit {part.path}")
         return part
 
-    def schema(self, part: Part) -> StructType:
-        """The schema a part was written with; reading it needs no Spark job and no rows."""
-        stream = self._files.open(self._hadoop_path(f"{part.path}/{SCHEMA_FILE}"))
+    def schema(self, parts: Sequence[Part]) -> StructType:
+        """The schema that the last of the parts was written with; reading it needs no Spark job."""
+        if not parts:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        stream = self._files.open(self._hadoop_path(f"{parts[-1].path}/{SCHEMA_FILE}"))
         try:
             return StructType.fromJson(json.loads(stream.readAllBytes()))
         finally:
@@ -81,6 +83,4 @@ class PartFolder:
 
     def read(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of the given parts, in one scan."""
-        if not parts:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self.spark.read.schema(self.schema(parts[-1])).parquet(*(part.path for part in parts))
+        return self.spark.read.schema(self.schema(parts)).parquet(*(part.path for part in parts))

@@ -4,13 +4,13 @@ Each write carries a batch number and is atomic (see `parts`). Appending or merg
 nothing, which is what makes reruns and restarted streams safe.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.operators.ranking import latest_per_key
-from tenura.operators.relations import stack
+from tenura.operators.relations import local_table, stack
 from tenura.storage.parts import Audit, Part, PartFolder
 
 
@@ -64,6 +64,10 @@ class AppendTable(StoredTable):
     def read(self, before: int | None = None) -> DataFrame:
         return self._folder.read(self._folder.committed(before))
 
+    def read_last(self) -> DataFrame:
+        """The rows of the latest batch alone."""
+        return self._folder.read(self._folder.committed()[-1:])
+
 
 class PartitionedTable(StoredTable):
     """A table in which a write replaces the partitions it has rows for, and leaves the others alone."""
@@ -75,17 +79,28 @@ class PartitionedTable(StoredTable):
     def replace_partitions(self, rows: DataFrame, batch: int | None = None) -> None:
         self._folder.write(rows, self.next_batch() if batch is None else batch, partition_by=[self.column])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        parts = self._folder.committed(before)
-        scans, taken = [], set()
-        for part in reversed(parts):
-            names = {path.split("/")[-1] for path in self._folder.find(f"{part.path}/{self.column}=*")}
-            if names - taken:
-                reader = self.spark.read.schema(self._folder.schema(part)).option("basePath", part.path)
-                scans.append(reader.parquet(*(f"{part.path}/{name}" for name in sorted(names - taken))))
-            taken |= names
-        rows = stack(scans) if scans else self._folder.read(parts[-1:])
-        return rows.selectExpr(*self._folder.schema(parts[-1]).names)
+    def read(self) -> DataFrame:
+        """Every partition as it was last written."""
+        parts = self._folder.committed()
+        return self._scan(parts, {name: part for part in parts for name in self._partitions(part)})
+
+    def read_as_written(self, batches: Mapping[object, int]) -> DataFrame:
+        """The given partitions, each as the batch named for it wrote it; that batch may have had no rows."""
+        parts = self._folder.committed()
+        wanted = {(f"{self.column}={value}", batch) for value, batch in batches.items()}
+        written = ((name, part) for part in parts for name in self._partitions(part))
+        return self._scan(parts, {name: part for name, part in written if (name, part.batch) in wanted})
+
+    def _partitions(self, part: Part) -> list[str]:
+        return [path.split("/")[-1] for path in self._folder.find(f"{part.path}/{self.column}=*")]
+
+    def _scan(self, parts: Sequence[Part], chosen: Mapping[str, Part]) -> DataFrame:
+        schema = self._folder.schema(parts)
+        scans = [local_table(self.spark, [], schema)] if not chosen else []
+        for part in sorted(set(chosen.values())):
+            folders = [f"{part.path}/{name}" for name in chosen if chosen[name] == part]
+            scans.append(self.spark.read.schema(schema).option("basePath", part.path).parquet(*folders))
+        return stack(scans).selectExpr(*schema.names)
 
 
 class UpsertTable(StoredTable):
