@@ -20,6 +20,7 @@ TRACKED_COLUMNS = (
     "churn_risk_label",
     "has_churned",
 )
+_BEFORE_ANY_EXTRACT = date(1900, 1, 1)
 
 
 class CustomerHistory:
@@ -41,7 +42,7 @@ class CustomerHistory:
         latest = where_present(fresh, "customerid").agg(F.max(MONTH)).first()[0]
         if latest is None and first_new:
             return
-        latest = latest or date.min
+        latest = latest or _BEFORE_ANY_EXTRACT
 
         spans = monthly_customers(fresh).selectExpr(
             "customer_id",
