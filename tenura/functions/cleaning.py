@@ -67,5 +67,5 @@ class Money:
     @property
     def strict(self) -> Sql:
         """The amount, or null if it is unknown. A malformed one fails the job, in ANSI mode or not."""
-        message = f"concat({literal(f'Malformed money in {self.column}: ')}, string({self.column}))"
-        return f"coalesce({self.lenient}, if({self.is_given}, raise_error({message}), NULL))"
+        failure = f"raise_error({literal(f'Malformed money in {self.column}')})"
+        return f"if({self.is_given}, coalesce(cast({self.column} AS {MONEY}), {failure}), NULL)"

@@ -1,10 +1,9 @@
 """Customer features derived from cleaned columns. Each argument is a column name or an expression."""
 
-from itertools import pairwise
 from typing import NamedTuple
 
 from tenura.functions.cleaning import MONEY
-from tenura.functions.sql import Sql, first_match, holds, lookup, one_of
+from tenura.functions.sql import Sql, bit_mask, first_match, holds, lookup, one_of, pick
 
 LARGE_MONEY = "decimal(14,2)"
 
@@ -31,23 +30,15 @@ MAX_TENURE_MONTHS = 120
 MAX_MONTHLY_CHARGE = 200
 # Price tiers, with the monthly charge that each stays below.
 CHARGE_TIERS = {"low": 35, "medium": 65, "high": 90, "premium": None}
-# Kinds of household, as (has a partner, has dependents).
-HOUSEHOLDS = {
-    "family": (True, True),
-    "couple": (True, False),
-    "single_parent": (False, True),
-    "single": (False, False),
-}
+# Kinds of household: with neither partner nor dependents, with the first, with the second, and with both.
+HOUSEHOLDS = ("single", "couple", "single_parent", "family")
 
 
 def tenure_segment(tenure: Sql) -> Sql:
     """The customer's stage. The last stage also takes unknown and negative tenures."""
-    stages = list(TENURE_STAGES)
-    cases = (
-        (f"{tenure} >= {TENURE_STAGES[stage]} AND {tenure} < {TENURE_STAGES[following]}", stage)
-        for stage, following in pairwise(stages)
-    )
-    return first_match(cases, default=stages[-1])
+    *earlier, last = TENURE_STAGES
+    before_each_start = zip(TENURE_STAGES.values(), [last, *earlier], strict=True)
+    return first_match(((f"{tenure} < {start}", stage) for start, stage in before_each_start), default=last)
 
 
 def charges_tier(charge: Sql) -> Sql:
@@ -73,10 +64,7 @@ def is_auto_pay(payment_method: Sql) -> Sql:
 
 def household_type(has_partner: Sql, has_dependents: Sql) -> Sql:
     """The kind of household."""
-    return first_match(
-        (f"{holds(has_partner)} = {partner} AND {holds(has_dependents)} = {dependents}", household)
-        for household, (partner, dependents) in HOUSEHOLDS.items()
-    )
+    return pick(HOUSEHOLDS, bit_mask([has_partner, has_dependents]))
 
 
 def imputed_total(total: Sql, charge: Sql) -> Sql:

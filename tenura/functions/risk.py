@@ -5,7 +5,7 @@ from decimal import Decimal
 from typing import NamedTuple
 
 from tenura.functions.features import AUTOMATIC_PAYMENTS
-from tenura.functions.sql import Sql, first_match, literal, one_of, weighted_count
+from tenura.functions.sql import Sql, literal, one_of, pick, weighted_count
 
 # Risk labels, with the highest score that each covers.
 RISK_LABELS = {"low": 2, "medium": 5, "high": 8, "critical": 11}
@@ -64,5 +64,8 @@ def risk_score(thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> Sql:
 
 def risk_label(score: Sql) -> Sql:
     """The label whose range holds the score."""
-    *bounded, top = RISK_LABELS
-    return first_match(((f"{score} <= {RISK_LABELS[label]}", label) for label in bounded), default=top)
+    labels = [
+        next(label for label, highest in RISK_LABELS.items() if points <= highest)
+        for points in range(MAX_RISK_SCORE + 1)
+    ]
+    return pick(labels, score)

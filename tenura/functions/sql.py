@@ -50,6 +50,11 @@ def lookup(expression: Sql, table: Mapping[Scalar, Scalar], default: Scalar = No
     return first_match(((f"{expression} = {literal(key)}", value) for key, value in table.items()), default)
 
 
+def pick(values: Iterable[Scalar], position: Sql) -> Sql:
+    """The constant at a position, counted from 0. Unlike `lookup`, this evaluates its argument only once."""
+    return f"get(array({', '.join(map(literal, values))}), {position})"
+
+
 def weighted_count(conditions: Iterable[tuple[Sql, int]]) -> Sql:
     """The total weight of the conditions that are true; never null."""
     return "(" + " + ".join(f"if({condition}, {weight}, 0)" for condition, weight in conditions) + ")"
@@ -60,6 +65,11 @@ def bit_mask(conditions: Iterable[Sql]) -> Sql:
     return weighted_count((condition, 1 << bit) for bit, condition in enumerate(conditions))
 
 
+def computed_once(expression: Sql) -> Sql:
+    """A costly column that is to be filtered on. Spark would copy a plain one, inputs and all, into the filter."""
+    return f"explode(array({expression}))"
+
+
 def select_list(columns: Mapping[str, Sql]) -> list[Sql]:
     """Named expressions, ready for `selectExpr` or a view definition."""
     return [f"{expression} AS {identifier(name)}" for name, expression in columns.items()]

@@ -21,12 +21,16 @@ ALL_ATTRIBUTES = tuple(column for column in DIMENSION_COLUMNS if column != "cust
 
 
 def customer_changes(
-    changes: DataFrame, attributes: Sequence[str], thresholds: RiskThresholds = DEFAULT_THRESHOLDS
+    changes: DataFrame,
+    attributes: Sequence[str],
+    thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The changes that have an id, with `is_deleted` and the given dimension columns, null for a delete."""
-    derived = derive_customers(changes.where("customerid IS NOT NULL"), thresholds, keep=["op", *CHANGE_ORDER])
+    carried = [*CHANGE_ORDER, *keep]
+    derived = derive_customers(changes.where("customerid IS NOT NULL"), thresholds, keep=["op", *carried])
     values = {column: f"if({IS_DELETE}, NULL, {column})" for column in attributes}
-    return derived.selectExpr("customer_id", *select_list(values), f"{IS_DELETE} AS is_deleted", *CHANGE_ORDER)
+    return derived.selectExpr("customer_id", *select_list(values), f"{IS_DELETE} AS is_deleted", *carried)
 
 
 def customer_timeline(changes: DataFrame, chunk_rows: int = MIN_CHUNK_ROWS) -> Timeline:

@@ -1,13 +1,15 @@
 """Carrying the source's erasures of personal records through to the tables derived from it."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.history.changes import CHANGE_ORDER, IS_DELETE
+from tenura.operators.parallel import side_by_side
 from tenura.operators.ranking import latest_per_key
-from tenura.operators.relations import stack_with_origin, where_present
+from tenura.operators.relations import stack
 from tenura.storage.scratch import materialize
 from tenura.storage.warehouse import Model, Warehouse
 
@@ -15,9 +17,13 @@ PURGED_LAYER = "purged"
 
 
 def erased_ids(changes: DataFrame) -> DataFrame:
-    """The ids whose last change is a delete; an id that was inserted again since is not among them."""
-    last = latest_per_key(where_present(changes, "customerid"), ["customerid"], CHANGE_ORDER)
-    return last.where(IS_DELETE).select("customerid")
+    """The ids whose last change is a delete; an id that has been inserted again since is not among them.
+
+    Only the changes of the ids that were ever deleted have to be put in order.
+    """
+    ever_deleted = materialize(changes.where(IS_DELETE).select("customerid").distinct(), "deleted-ids")
+    last = latest_per_key(changes.join(ever_deleted, "customerid", "left_semi"), ["customerid"], CHANGE_ORDER)
+    return materialize(last.where(IS_DELETE).select("customerid"), "erased-ids")
 
 
 def publish_purged_copies(warehouse: Warehouse, tables: Mapping[str, DataFrame], changes: DataFrame) -> DataFrame:
@@ -25,20 +31,21 @@ def publish_purged_copies(warehouse: Warehouse, tables: Mapping[str, DataFrame],
 
     The inputs are left as they are. A copy is searched for erased ids before it is published.
     """
-    erased = materialize(erased_ids(changes), "erased-ids")
+    erased = erased_ids(changes)
 
     def audit(copy: DataFrame) -> None:
-        if not copy.join(erased, "customerid", "left_semi").isEmpty():
-            raise RuntimeError("An erased customer is still in a purged copy.")
+        if survivors := copy.join(erased, "customerid", "left_semi").count():
+            raise RuntimeError(f"{survivors} rows of erased customers are still in a purged copy.")
 
     def purge(name: str, rows: DataFrame) -> DataFrame:
         remaining = rows.join(erased, "customerid", "left_anti").selectExpr(*rows.columns)
         copy = warehouse.publish_table(Model(name, PURGED_LAYER), remaining, audit)
-        return rows.join(erased, "customerid", "left_semi").agg(
-            F.lit(rows.count()).cast("bigint").alias("rows_before"),
-            F.count("*").alias("rows_erased"),
+        return rows.join(erased.withColumn("erased_id", F.col("customerid")), "customerid", "left").agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("rows_before"),
+            F.count("erased_id").alias("rows_erased"),
             F.lit(copy.count()).cast("bigint").alias("rows_after"),
-            F.count_distinct("customerid").alias("customers_erased"),
+            F.count_distinct("erased_id").alias("customers_erased"),
         )
 
-    return stack_with_origin({name: purge(name, rows) for name, rows in tables.items()}, "table_name")
+    return stack(side_by_side(warehouse.spark, *(partial(purge, *table) for table in tables.items())))

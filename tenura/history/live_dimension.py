@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
@@ -47,10 +47,24 @@ class LiveDimension:
         if self.without_id:
             self.without_id.append(changes.where("customerid IS NULL"), batch)
         last = latest_per_key(changes, ["customerid"], CHANGE_ORDER)
-        states = customer_changes(last, self.attributes, self.thresholds)
-        if self.table.exists():
-            states = newer_than_stored(states, self.table.read(), "customer_id", CHANGE_ORDER)
-        self.table.merge(states, batch)
+        self.table.merge(self._newer(customer_changes(last, self.attributes, self.thresholds)), batch)
+
+    def successive_states(self, changes: DataFrame, period: str) -> DataFrame:
+        """The states that customers would go through if the changes were applied one `period` after another.
+
+        A state holds from the period `since` up to, but not in, `until`; `is_first` marks the one that replaces the
+        customer's stored rows. The windows see at most one row per customer and period.
+        """
+        last = latest_per_key(changes, ["customerid", period], CHANGE_ORDER)
+        states = self._newer(customer_changes(last, self.attributes, self.thresholds, keep=[period]))
+        in_order, position = Window.partitionBy("customer_id").orderBy("since"), F.struct(*CHANGE_ORDER)
+        return (
+            states.withColumnRenamed(period, "since")
+            .withColumn("_takes_effect", position == F.max(position).over(in_order))
+            .where("_takes_effect")
+            .withColumns({"until": F.lead("since").over(in_order), "is_first": F.lag("since").over(in_order).isNull()})
+            .drop("_takes_effect")
+        )
 
     def customers(self, before: int | None = None) -> DataFrame:
         """The customers that exist now, or that existed before the given batch."""
@@ -64,3 +78,8 @@ class LiveDimension:
             return added
         replaced = self.customers(before=batch).join(written, "customer_id", "left_semi")
         return added.unionByName(replaced.withColumn("sign", F.lit(-1)))
+
+    def _newer(self, states: DataFrame) -> DataFrame:
+        if self.table.next_batch() == STARTING_BATCH + 1:
+            return states
+        return newer_than_stored(states, self.table.read_all_versions(), "customer_id", CHANGE_ORDER)

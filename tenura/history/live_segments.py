@@ -1,14 +1,20 @@
 """The segment report, kept current from monthly batches of the change feed."""
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import add_months, month_number, month_start, utc_date, utc_midnight
 from tenura.history.live_dimension import STARTING_BATCH, LiveDimension
+from tenura.operators.joins import attach
 from tenura.plans import reports
-from tenura.storage.tables import AppendTable
+from tenura.storage.scratch import materialize
+from tenura.storage.tables import PartitionedTable
+
+BATCH_MONTH = "batch_month"
 
 _ATTRIBUTES = (*reports.SEGMENT_DIMENSIONS, *reports.SEGMENT_QUANTITIES.values(), "has_churned")
 
@@ -16,45 +22,68 @@ _ATTRIBUTES = (*reports.SEGMENT_DIMENSIONS, *reports.SEGMENT_QUANTITIES.values()
 class LiveSegmentReport:
     """The report after every batch, a batch being the changes captured in one UTC month.
 
-    The report is stored as additive totals. A batch takes its customers' old rows out of them and puts the new
-    ones in, so the totalling grows with the batch and the outcome equals a full rebuild.
+    Each batch's report is stored as additive totals: those of the batch before, less the rows that its changes
+    replace, plus the rows that they bring. That equals a full rebuild, and no batch is read twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._customers = LiveDimension(spark, f"{path}/customers", _ATTRIBUTES)
-        self._totals = AppendTable(spark, f"{path}/totals")
+        self._totals = PartitionedTable(spark, f"{path}/totals", BATCH_MONTH)
 
     def start_from(self, dimension: DataFrame) -> None:
         """Take the customers as they stand before the feed, unless the report has been started already."""
         self._customers.start_from(dimension)
-        totals = reports.segment_totals(self._customers.customers())
-        self._totals.append(totals.withColumn("batch_month", F.lit(None).cast("date")), STARTING_BATCH)
 
-    def catch_up(self, changes: DataFrame, until: date | None = None) -> list[date]:
-        """Take in the months after the last finished one and return them.
+    def catch_up(self, changes: DataFrame, until: date | None = None, batches_per_step: int = 12) -> list[date]:
+        """Take in the batches after the last finished one, and return their months.
 
-        A month is taken in once. While the feed is still filling one, pass its first day as `until`.
+        Batches that are waiting together share a step, and with it one shuffle; a stop loses only the step under
+        way. A month is taken in once, so while the feed is still filling one, pass its first day as `until`.
         """
-        if self._totals.next_batch() > STARTING_BATCH + 1:
-            changes = changes.where(F.col("captured_at") >= utc_midnight(month_start(self._totals.next_batch())))
+        captured_at = F.col("captured_at")
+        if finished := self._last_finished():
+            changes = changes.where(captured_at >= utc_midnight(add_months(finished, 1)))
         if until:
-            changes = changes.where(F.col("captured_at") < utc_midnight(until))
-        captured_in = changes.select(F.trunc(utc_date("captured_at"), "month")).distinct()
-        months = sorted(month for (month,) in captured_in.collect())
-        for month in months:
-            start, end = utc_midnight(month), utc_midnight(add_months(month, 1))
-            self._take_in(changes.where((F.col("captured_at") >= start) & (F.col("captured_at") < end)), month)
-        return months
+            changes = changes.where(captured_at < utc_midnight(until))
+        changes = changes.withColumn(BATCH_MONTH, F.trunc(utc_date(captured_at), "month"))
+        waiting = sorted(month for (month,) in changes.select(BATCH_MONTH).distinct().collect())
+        for months in batched(waiting, batches_per_step):
+            start, end = utc_midnight(months[0]), utc_midnight(add_months(months[-1], 1))
+            self._take_in(changes.where((captured_at >= start) & (captured_at < end)), months)
+        return waiting
 
     def read(self) -> DataFrame:
         """The report as it stood after each `batch_month`."""
-        after_batches = self._totals.read().where("batch_month IS NOT NULL")
-        return reports.segment_report_from_totals(after_batches, keep=["batch_month"])
-
-    def _take_in(self, changes: DataFrame, month: date) -> None:
-        batch = month_number(month)
-        self._customers.apply(changes, batch)
-        moved = reports.segment_totals(self._customers.movements(batch), by=["sign"])
-        before = self._totals.read_last().drop("batch_month").withColumn("sign", F.lit(1))
-        after = reports.add_up(before.unionByName(moved), reports.SEGMENT_KEYS, sign="sign")
-        self._totals.append(after.where("customers > 0").withColumn("batch_month", F.lit(month)), batch)
+        if self._totals.exists():
+            totals = self._totals.read()
+        else:
+            totals = self._totals_so_far().withColumn(BATCH_MONTH, F.lit(None).cast("date")).where(F.lit(False))
+        return reports.segment_report_from_totals(totals, keep=[BATCH_MONTH])
+
+    def _last_finished(self) -> date | None:
+        last = self._customers.table.next_batch() - 1
+        return month_start(last) if last > STARTING_BATCH else None
+
+    def _totals_so_far(self) -> DataFrame:
+        if finished := self._last_finished():
+            return self._totals.read().where(F.col(BATCH_MONTH) == finished).drop(BATCH_MONTH)
+        return reports.segment_totals(self._customers.customers())
+
+    def _take_in(self, changes: DataFrame, months: Sequence[date]) -> None:
+        """Store the months' totals, and only then the customers' states, which marks the months as finished."""
+        states = materialize(self._customers.successive_states(changes, BATCH_MONTH), "successive-states")
+        first_changes = states.where("is_first").select("customer_id", "since")
+        replaced = attach(self._customers.customers(), first_changes, ["customer_id"]).withColumn("sign", F.lit(-1))
+        brought = states.where("NOT is_deleted").withColumn("sign", F.lit(1))
+        moved = brought.unionByName(replaced, allowMissingColumns=True)
+        contributions = (
+            reports.segment_totals(moved, by=["sign", "since", "until"])
+            .unionByName(self._totals_so_far().withColumn("sign", F.lit(1)), allowMissingColumns=True)
+            .withColumn(BATCH_MONTH, F.explode(F.lit(list(months))))
+            .where(f"({BATCH_MONTH} < since OR {BATCH_MONTH} >= until) IS NOT TRUE")
+            .drop("since", "until")
+        )
+        totals = reports.add_up(contributions, [BATCH_MONTH, *reports.SEGMENT_KEYS], sign="sign")
+        self._totals.replace_partitions(totals.where("customers > 0"))
+        latest = states.where("until IS NULL").drop("since", "until", "is_first")
+        self._customers.table.merge(latest, month_number(months[-1]))

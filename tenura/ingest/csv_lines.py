@@ -6,14 +6,13 @@ line of junk costs one pass and no stack.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenura.functions.sql import Sql, first_match, literal, one_of, select_list
+from tenura.functions.sql import Sql, computed_once, first_match, literal, one_of, select_list
 from tenura.sources.schemas import ACCOUNT_COLUMNS, EXPORT_LINES
 
 SKIPPED, ACCEPTED = "skipped", "accepted"
 REJECTION_REASONS = ("bad_shape", "missing_id", "bad_number")
-OUTCOMES = (SKIPPED, ACCEPTED, *REJECTION_REASONS)
-IS_REJECTED = one_of("outcome", REJECTION_REASONS)
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -44,7 +43,7 @@ def _split(record: Sql) -> Sql:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `fields` and its `outcome`, the first of `OUTCOMES` that applies."""
+    """Add each line's `fields` and its `outcome`: skipped, the first reason to reject it, or accepted."""
     unmarked = f"if(startswith(raw_line, {literal(_BYTE_ORDER_MARK)}), substr(raw_line, 2), raw_line)"
     record = r"if(endswith(unmarked, '\r'), left(unmarked, length(unmarked) - 1), unmarked)"
     numbers_fit = " AND ".join(f"{_field(name)} RLIKE {literal(form)}" for name, form in _NUMBER_FORMATS.items())
@@ -53,16 +52,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         f"trim({_field('customerid')}) = ''",
         f"NOT ({numbers_fit})",
     )
-    outcomes = [(f"record = '' OR record RLIKE {literal(_HEADER)}", SKIPPED), *zip(faults, REJECTION_REASONS)]
+    is_no_record = f"record = '' OR record RLIKE {literal(_HEADER)}"
+    outcomes = [(is_no_record, SKIPPED), *zip(faults, REJECTION_REASONS, strict=True)]
     return (
-        lines.selectExpr("*", f"{unmarked} AS unmarked")
-        .selectExpr("*", f"{record} AS record")
-        .selectExpr("*", f"{_split('record')} AS fields")
-        .selectExpr(*EXPORT_LINES.columns, "fields", f"{first_match(outcomes, default=ACCEPTED)} AS outcome")
+        lines.withColumn("unmarked", F.expr(unmarked))
+        .withColumn("record", F.expr(record))
+        .withColumn("fields", F.expr(_split("record")))
+        .withColumn("outcome", F.expr(computed_once(first_match(outcomes, default=ACCEPTED))))
+        .drop("unmarked", "record")
     )
 
 
-def accepted_records(classified: DataFrame) -> DataFrame:
+def accepted_records(lines: DataFrame) -> DataFrame:
     """The accepted lines as typed accounts. Empty fields and blank numbers are null; text is untouched."""
     values = {
         column: f"nullif({_field(column)}, '')"
@@ -70,10 +71,11 @@ def accepted_records(classified: DataFrame) -> DataFrame:
         else f"cast(nullif(trim({_field(column)}), '') AS {data_type})"
         for column, data_type in ACCOUNT_COLUMNS.items()
     }
-    accepted = classified.where(f"outcome = {literal(ACCEPTED)}")
+    accepted = classify_lines(lines).where(f"outcome = {literal(ACCEPTED)}")
     return accepted.selectExpr("line_id", "file_name", "landed_at", *select_list(values))
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame) -> DataFrame:
     """The rejected lines as they came, with the `reason`."""
-    return classified.where(IS_REJECTED).selectExpr(*EXPORT_LINES.columns, "outcome AS reason")
+    rejected = classify_lines(lines).where(one_of("outcome", REJECTION_REASONS))
+    return rejected.selectExpr(*EXPORT_LINES.columns, "outcome AS reason")

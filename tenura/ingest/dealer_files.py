@@ -1,13 +1,11 @@
 """Loading dealers' lines into raw tables, and merging their records into the subscriber table."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenura.ingest.csv_lines import accepted_records, classify_lines, rejected_lines
+from tenura.ingest.csv_lines import accepted_records, rejected_lines
 from tenura.operators.joins import newer_than_stored, not_yet_stored
+from tenura.operators.parallel import side_by_side
 from tenura.operators.ranking import latest_per_key
 from tenura.sources.schemas import ACCOUNT_COLUMNS
 from tenura.storage.tables import AppendTable, UpsertTable
@@ -15,16 +13,6 @@ from tenura.storage.tables import AppendTable, UpsertTable
 RECORD_ORDER = ("landed_at", "line_id")
 
 
-@contextmanager
-def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
-    """The classified lines, cached while several outputs are written from them."""
-    classified = classify_lines(lines).persist()
-    try:
-        yield classified
-    finally:
-        classified.unpersist()
-
-
 class DealerInbox:
     """The records accepted from dealers, and the quarantine of the lines that were not."""
 
@@ -34,10 +22,15 @@ class DealerInbox:
 
     def load(self, lines: DataFrame) -> None:
         """Add the lines that each table does not hold yet, so that loads may overlap or be repeated."""
-        with parsed_once(lines) as classified:
-            for table, select in ((self.records, accepted_records), (self.quarantine, rejected_lines)):
-                rows = select(classified)
-                table.append(not_yet_stored(rows, table.read(), "line_id") if table.exists() else rows)
+
+        def add(table: AppendTable, rows: DataFrame) -> None:
+            table.append(not_yet_stored(rows, table.read(), "line_id") if table.exists() else rows)
+
+        side_by_side(
+            lines.sparkSession,
+            lambda: add(self.records, accepted_records(lines)),
+            lambda: add(self.quarantine, rejected_lines(lines)),
+        )
 
 
 class SubscriberCopy:
@@ -56,7 +49,7 @@ class SubscriberCopy:
         self._table.merge(accounts.selectExpr(*ACCOUNT_COLUMNS, *untouched), batch=0)
 
     def upsert(self, records: DataFrame) -> None:
-        stored = self._table.read()
+        stored = self._table.read_all_versions()
         latest = latest_per_key(records, ["customerid"], RECORD_ORDER)
         original_ids = stored.where("merge_action <> 'inserted'").select("customerid").distinct()
         winners = newer_than_stored(latest, stored, "customerid", RECORD_ORDER).join(

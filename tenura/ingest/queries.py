@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.ingest.csv_lines import accepted_records
-from tenura.ingest.dealer_files import DealerInbox, SubscriberCopy, parsed_once
+from tenura.ingest.dealer_files import DealerInbox, SubscriberCopy
 from tenura.ingest.dedupe import publish_unique_customers
 from tenura.plans.inputs import read_staged
 from tenura.sources.parquet import read_table
@@ -23,8 +23,7 @@ def upsert_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the subscriber table with each account's latest dealer record merged in."""
     copy = SubscriberCopy(spark, scratch_folder(spark, "subscribers"))
     copy.start_from(read_table(spark, data_dir, SUBSCRIBERS))
-    with parsed_once(read_table(spark, data_dir, EXPORT_LINES)) as classified:
-        copy.upsert(accepted_records(classified))
+    copy.upsert(accepted_records(read_table(spark, data_dir, EXPORT_LINES)))
     return copy.read()
 
 

@@ -1,18 +1,17 @@
 """The customer attributes that churn models learn from.
 
-Every attribute has a fixed, short list of levels, and any null or unforeseen value falls into `OTHER`. So a model
+Every attribute has a fixed, short list of levels, the last of which takes any null or unforeseen value. So a model
 can score any customer, and its effects read as plain statements such as "contract_type: month-to-month".
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from tenura.functions import features
 from tenura.functions.services import SERVICE_FLAGS
-from tenura.functions.sql import Sql, first_match, literal
-
-OTHER = "other"
+from tenura.functions.sql import Scalar, Sql, first_match, literal, pick
 
 
 @dataclass(frozen=True)
@@ -20,47 +19,78 @@ class Attribute:
     """Conditions by level; a customer has the first level whose condition is true, or else the `fallback`."""
 
     conditions: Mapping[str, Sql]
-    fallback: str = OTHER
+    fallback: str = "other"
 
     @property
     def levels(self) -> list[str]:
         return [*self.conditions, self.fallback]
 
-    def translate(self, values: Sequence) -> Sql:
-        """The one of `values`, given in the order of `levels`, that belongs to a customer's level."""
-        return first_match(zip(self.conditions.values(), values[:-1], strict=True), default=values[-1])
 
+@dataclass(frozen=True)
+class Profile:
+    """All of a customer's levels as the digits of one integer, in a column called `profile`.
 
-def category(column: str, values: Iterable[str]) -> Attribute:
-    return Attribute({value: f"{column} = {literal(value)}" for value in values})
+    Training and scoring then shuffle, store and group by eight bytes per customer instead of twenty columns.
+    """
 
+    attributes: Mapping[str, Attribute]
 
-def flag(condition: Sql) -> Attribute:
-    return Attribute({"yes": condition}, fallback="no")
+    def encode(self, names: Iterable[str] | None = None) -> Sql:
+        """The profile, or the part of it that some attributes contribute; such parts add up to the whole."""
+        digits = []
+        for name in self.attributes if names is None else names:
+            conditions = self.attributes[name].conditions.values()
+            level_no = first_match(((test, number) for number, test in enumerate(conditions)), len(conditions))
+            digits.append(f"{self._place_value(name)}L * {level_no}")
+        return " + ".join(digits)
+
+    def level_no(self, name: str) -> Sql:
+        """The position, among its `levels`, of the level that the profile holds for an attribute."""
+        return f"int(profile div {self._place_value(name)} % {len(self.attributes[name].levels)})"
+
+    def translate(self, name: str, by_level: Mapping[str, Scalar]) -> Sql:
+        """The value given for the level that the profile holds for an attribute."""
+        return pick([by_level[level] for level in self.attributes[name].levels], self.level_no(name))
 
+    def _place_value(self, name: str) -> int:
+        earlier = takewhile(lambda other: other != name, self.attributes)
+        return math.prod(len(self.attributes[other].levels) for other in earlier)
 
-def bands(column: str, edges: Sequence[int]) -> Attribute:
-    inner = {f"{low} to under {high}": f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(edges)}
-    return Attribute({**inner, f"{edges[-1]} or more": f"{column} >= {edges[-1]}"})
+
+def _equals(column: str, values: Iterable[str]) -> dict[str, Sql]:
+    return {value: f"{column} = {literal(value)}" for value in values}
+
+
+def _flag(condition: Sql) -> Attribute:
+    return Attribute({"yes": condition}, fallback="no")
 
 
-CUSTOMER_ATTRIBUTES = {
-    "contract_type": category("contract_type", features.CONTRACTS),
-    "tenure_months": bands("tenure_months", (0, 1, 6, 12, 24, 36, 48, 72)),
-    "monthly_charges": bands("monthly_charges", (0, 35, 70, 90)),
-    "internet_service_type": Attribute(
-        {**category("internet_service_type", features.INTERNET_TYPES).conditions, "none": "NOT has_internet_service"}
-    ),
-    "payment_method": Attribute(
-        {"automatic": "is_auto_pay", **category("payment_method", features.MANUAL_PAYMENTS).conditions}
-    ),
-    "is_senior_citizen": flag("is_senior_citizen = 1"),
-    **{column: flag(column) for column in ("is_paperless_billing", "has_partner", "has_dependents")},
-    **{column: flag(column) for service, column in SERVICE_FLAGS.items() if service != "internet_service"},
-}
+def _bands(column: str, edges: Sequence[int]) -> Attribute:
+    names = [*(f"{low} to under {high}" for low, high in pairwise(edges)), f"{edges[-1]} or more"]
+    return Attribute({name: f"{column} >= {edge}" for name, edge in zip(names[::-1], edges[::-1], strict=True)})
+
+
+CUSTOMER_PROFILE = Profile(
+    {
+        "contract_type": Attribute(_equals("contract_type", features.CONTRACTS)),
+        "tenure_months": _bands("tenure_months", (0, 1, 6, 12, 24, 36, 48, 72)),
+        "monthly_charges": _bands("monthly_charges", (0, 35, 70, 90)),
+        "internet_service_type": Attribute(
+            {**_equals("internet_service_type", features.INTERNET_TYPES), "none": "NOT has_internet_service"}
+        ),
+        "payment_method": Attribute(
+            {"automatic": "is_auto_pay", **_equals("payment_method", features.MANUAL_PAYMENTS)}
+        ),
+        "is_senior_citizen": _flag("is_senior_citizen = 1"),
+        **{column: _flag(column) for column in ("is_paperless_billing", "has_partner", "has_dependents")},
+        **{column: _flag(column) for service, column in SERVICE_FLAGS.items() if service != "internet_service"},
+    }
+)
 
 # Monthly rows also know how their charge compares with that of the month before.
-MONTHLY_ATTRIBUTES = {
-    **CUSTOMER_ATTRIBUTES,
-    "charge_change": Attribute({"rise": "charge_change > 0", "cut": "charge_change < 0"}, fallback="none"),
-}
+MONTHLY_PROFILE = Profile(
+    {
+        **CUSTOMER_PROFILE.attributes,
+        "charge_change": Attribute({"rise": "charge_change > 0", "cut": "charge_change < 0"}, fallback="none"),
+    }
+)

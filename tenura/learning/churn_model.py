@@ -1,4 +1,4 @@
-"""A logistic model of churn over customer attributes, fitted with MLlib and applied as a plain expression."""
+"""A logistic model of churn over customer profiles, fitted with MLlib and applied as a plain expression."""
 
 import math
 from collections.abc import Mapping
@@ -7,18 +7,17 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenura.functions.numeric import sum_or_zero
-from tenura.functions.sql import literal
-from tenura.learning.attributes import Attribute
+from tenura.functions.sql import Sql, literal
+from tenura.learning.attributes import Profile
 from tenura.operators.relations import local_table
+from tenura.storage.scratch import materialize
 from tenura.storage.tables import SnapshotTable
 
 # The ridge penalty on the summed loss. It steadies rare levels and fades as the data grows.
-RIDGE = 5.0
+RIDGE = 10.0
 
 
 def probability(log_odds: Column) -> Column:
@@ -29,68 +28,71 @@ def probability(log_odds: Column) -> Column:
 class ChurnModel:
     """The log-odds of the average training row, and how far each level of each attribute moves them."""
 
-    attributes: Mapping[str, Attribute]
+    profile: Profile
     baseline: float
     effects: Mapping[str, Mapping[str, float]]
 
     @classmethod
-    def fit(cls, cases: DataFrame, attributes: Mapping[str, Attribute], label: str) -> "ChurnModel":
-        """Fit on the weighted distinct combinations of levels. Without both outcomes, the model is a constant."""
-        levels = [(name, level) for name, attribute in attributes.items() for level in attribute.levels]
-        numbers = {name: [levels.index((name, level)) for level in item.levels] for name, item in attributes.items()}
-        groups = (F.expr(attribute.translate(numbers[name])).alias(name) for name, attribute in attributes.items())
-        one_hot = ", ".join(f"if({name} = {number}, 1D, 0D)" for number, (name, _) in enumerate(levels))
-        training = (
-            cases.groupBy(*groups, F.col(label).cast("double").alias("label"))
-            .agg(F.count("*").cast("double").alias("weight"))
-            .select("label", "weight", array_to_vector(F.expr(f"array({one_hot})")).alias("features"))
-            .persist()
-        )
-        try:
-            baseline, coefficients, shares = _fit_coefficients(training, len(levels))
-        finally:
-            training.unpersist()
-
-        effects = {}
-        for name, attribute in attributes.items():
-            average = float(coefficients[numbers[name]] @ shares[numbers[name]])
-            effects[name] = dict(zip(attribute.levels, (coefficients[numbers[name]] - average).tolist(), strict=True))
-            baseline += average
-        return cls(attributes, baseline, effects)
+    def fit(cls, cases: DataFrame, profile: Profile, label: str) -> "ChurnModel":
+        """Fit on rows with a `profile` and a boolean label. Without both outcomes, the model is a constant."""
+        counts = materialize(cases.groupBy("profile", F.col(label).alias("left")).count(), "training-profiles")
+        indicators = [
+            f"double({profile.level_no(name)} = {number})"
+            for name, attribute in profile.attributes.items()
+            for number in range(len(attribute.levels))
+        ]
+        baseline, coefficients, shares = _fit_coefficients(counts, indicators)
+
+        effects, start = {}, 0
+        for name, attribute in profile.attributes.items():
+            own = slice(start, start + len(attribute.levels))
+            average = float(coefficients[own] @ shares[own])
+            effects[name] = dict(zip(attribute.levels, (coefficients[own] - average).tolist(), strict=True))
+            baseline, start = baseline + average, own.stop
+        return cls(profile, baseline, effects)
 
     def effect(self, name: str) -> Column:
-        """What one attribute adds to a customer's log-odds."""
-        return F.expr(self._effect(name))
+        """What one attribute of a `profile` adds to the log-odds."""
+        return F.expr(self.profile.translate(name, self.effects[name]))
 
     def log_odds(self) -> Column:
-        return F.expr(" + ".join([literal(self.baseline), *map(self._effect, self.attributes)]))
+        """The log-odds of churn for a `profile`."""
+        terms = (self.profile.translate(name, effects) for name, effects in self.effects.items())
+        return F.expr(" + ".join([literal(self.baseline), *terms]))
+
+    def score(self, customers: DataFrame) -> DataFrame:
+        """Add `churn_probability` to rows that have the columns behind the profile."""
+        encoded = customers.withColumn("profile", F.expr(self.profile.encode()))
+        return encoded.withColumn("churn_probability", probability(self.log_odds())).drop("profile")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the effects as a readable table, with the baseline in a row that has no attribute."""
         rows = [(name, *entry) for name, effects in self.effects.items() for entry in effects.items()]
         schema = "attribute string, level string, log_odds double"
         SnapshotTable(spark, path).replace(local_table(spark, [(None, None, self.baseline), *rows], schema).coalesce(1))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, attributes: Mapping[str, Attribute]) -> "ChurnModel":
-        """Read a model that was saved with the same attributes."""
+    def load(cls, spark: SparkSession, path: str, profile: Profile) -> "ChurnModel":
+        """Read a model that was saved with the same profile."""
         stored = {(name, level): value for name, level, value in SnapshotTable(spark, path).read().collect()}
         baseline = stored.pop((None, None))
-        if stored.keys() != {(name, level) for name, item in attributes.items() for level in item.levels}:
+        levels = {name: attribute.levels for name, attribute in profile.attributes.items()}
+        if stored.keys() != {(name, level) for name in levels for level in levels[name]}:
             raise ValueError(f"The model in {path} was fitted on other attributes.")
-        effects = {name: {level: stored[name, level] for level in item.levels} for name, item in attributes.items()}
-        return cls(attributes, baseline, effects)
-
-    def _effect(self, name: str) -> str:
-        attribute = self.attributes[name]
-        return attribute.translate([self.effects[name][level] for level in attribute.levels])
+        return cls(profile, baseline, {name: {level: stored[name, level] for level in levels[name]} for name in levels})
 
 
-def _fit_coefficients(training: DataFrame, width: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """The intercept, each level's coefficient, and each level's share of the training rows."""
-    left, stayed = training.agg(*(sum_or_zero("weight", F.col("label") == label) for label in (1, 0))).first()
+def _fit_coefficients(counts: DataFrame, indicators: list[Sql]) -> tuple[float, np.ndarray, np.ndarray]:
+    """The intercept, each indicator's coefficient, and the share of the training rows in which it is 1."""
+    left, stayed, *holders = counts.selectExpr(
+        "coalesce(sum(count) FILTER (WHERE left), 0)",
+        "coalesce(sum(count) FILTER (WHERE NOT left), 0)",
+        *(f"sum(count * {indicator})" for indicator in indicators),
+    ).first()
     if not left or not stayed:
-        return math.log((left + 0.5) / (stayed + 0.5)), np.zeros(width), np.zeros(width)
-    regression = LogisticRegression(weightCol="weight", regParam=RIDGE / (left + stayed), standardization=False)
-    fitted = regression.fit(training)
-    shares = training.agg(Summarizer.mean(F.col("features"), F.col("weight"))).first()[0]
-    return fitted.intercept, fitted.coefficients.toArray(), shares.toArray()
+        return math.log((left + 0.5) / (stayed + 0.5)), np.zeros(len(indicators)), np.zeros(len(indicators))
+
+    regression = LogisticRegression(weightCol="count", regParam=RIDGE / (left + stayed), standardization=False)
+    features = array_to_vector(F.expr(f"array({', '.join(indicators)})")).alias("features")
+    fitted = regression.fit(counts.select(F.col("left").cast("double").alias("label"), "count", features))
+    return fitted.intercept, fitted.coefficients.toArray(), np.array(holders) / (left + stayed)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.numeric import share
-from tenura.learning.attributes import CUSTOMER_ATTRIBUTES
+from tenura.learning.attributes import CUSTOMER_PROFILE
 from tenura.learning.churn_model import ChurnModel, probability
 from tenura.operators.ranking import occurring_once
 from tenura.storage.scratch import materialize
@@ -48,10 +48,17 @@ def train_and_evaluate(customers: DataFrame, path: str) -> Evaluation:
     The model goes to `<path>/model`, and its held-out AUC, beside that of the rule-based score, to `<path>/auc`.
     """
     spark = customers.sparkSession
-    unambiguous = materialize(occurring_once(customers, "customer_id"), "training-customers")
-    model = ChurnModel.fit(unambiguous.where(f"NOT {IS_HELD_OUT}"), CUSTOMER_ATTRIBUTES, "has_churned")
+    cases = customers.selectExpr(
+        "customer_id",
+        "has_churned",
+        "churn_risk_score",
+        f"{IS_HELD_OUT} AS is_held_out",
+        f"{CUSTOMER_PROFILE.encode()} AS profile",
+    )
+    cases = materialize(occurring_once(cases, "customer_id"), "unambiguous-customers")
+    model = ChurnModel.fit(cases.where("NOT is_held_out"), CUSTOMER_PROFILE, "has_churned")
     model.save(spark, f"{path}/model")
-    held_out = unambiguous.where(IS_HELD_OUT).select(
+    held_out = cases.where("is_held_out").select(
         "customer_id", "has_churned", "churn_risk_score", probability(model.log_odds()).alias("churn_probability")
     )
     areas = area_under_curve(held_out, ["churn_probability", "churn_risk_score"], "has_churned")
@@ -60,30 +67,36 @@ def train_and_evaluate(customers: DataFrame, path: str) -> Evaluation:
     return Evaluation(model, held_out, auc)
 
 
+def train_on_everyone(customers: DataFrame) -> ChurnModel:
+    """The model that uses all customers, for use once `train_and_evaluate` has shown it to be sound."""
+    cases = customers.selectExpr("has_churned", f"{CUSTOMER_PROFILE.encode()} AS profile")
+    return ChurnModel.fit(cases, CUSTOMER_PROFILE, "has_churned")
+
+
 def explain_scores(customers: DataFrame, model: ChurnModel, reasons: int = 3) -> DataFrame:
     """Each customer's probability, and the attributes that raise it most above that of the average customer.
 
     `reason_<n>_lift` is how much lower the probability would be if that attribute were average. The model is
     additive in the log-odds, so this ranking is that of the exact Shapley values. Unused places are null.
     """
+    profile = model.profile
     entries = (
         F.struct(
             model.effect(name).alias("effect"),
-            F.expr(attribute.translate([f"{name}: {level}" for level in attribute.levels])).alias("reason"),
+            F.expr(profile.translate(name, {level: f"{name}: {level}" for level in attribute.levels})).alias("reason"),
         )
-        for name, attribute in model.attributes.items()
+        for name, attribute in profile.attributes.items()
     )
-    scored = customers.select(
+    scored = customers.withColumn("profile", F.expr(profile.encode())).select(
         "customer_id",
         "has_churned",
         model.log_odds().alias("log_odds"),
-        F.sort_array(F.array(*entries), asc=False).alias("ranked"),
+        F.sort_array(F.filter(F.array(*entries), lambda entry: entry["effect"] > 0), asc=False).alias("ranked"),
     )
     log_odds = F.col("log_odds")
     columns = {"churn_probability": probability(log_odds)}
     for place in range(1, reasons + 1):
-        entry = F.get("ranked", place - 1)
-        raising = F.when(entry["effect"] > 0, entry)
+        raising = F.get("ranked", place - 1)
         columns[f"reason_{place}"] = raising["reason"]
         columns[f"reason_{place}_lift"] = probability(log_odds) - probability(log_odds - raising["effect"])
     return scored.withColumns(columns).drop("log_odds", "ranked")

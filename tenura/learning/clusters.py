@@ -3,14 +3,14 @@
 import math
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import cycle
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.features import MAX_MONTHLY_CHARGE, MAX_TENURE_MONTHS
 from tenura.functions.numeric import sum_or_zero
-from tenura.functions.sql import bit_mask, literal
+from tenura.functions.sql import literal
 from tenura.operators.relations import local_table
 from tenura.storage.scratch import materialize
 from tenura.storage.tables import SnapshotTable
@@ -18,6 +18,8 @@ from tenura.storage.tables import SnapshotTable
 COORDINATES = ("tenure_months", "monthly_charges", "total_services_subscribed")
 CLUSTERS = 2 ** len(COORDINATES)
 MAX_STEPS = 100
+# The grid for the first steps: cells an eighth of a deviation wide, the outermost of 64 per axis taking all beyond.
+_GRID_CELL = "greatest(-32, least(31, ceil(8 * {}) - 1))"
 IS_PLAUSIBLE = (
     f"tenure_months BETWEEN 0 AND {MAX_TENURE_MONTHS} AND monthly_charges BETWEEN 0 AND {MAX_MONTHLY_CHARGE}"
 )
@@ -42,17 +44,17 @@ class Clustering:
         ]
 
     def nearest(self) -> Column:
-        """A struct of the squared `distance` to a customer's nearest centre, and that centre's `cluster_no`."""
-        options = []
-        for number, centre in enumerate(self.centres):
-            offsets = (f"({axis} - {literal(at)})" for axis, at in zip(self.scaled, centre, strict=True))
-            distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
-            options.append(f"struct({distance} AS distance, {number} AS cluster_no)")
-        return F.expr(f"array_min(array({', '.join(options)}))")
+        """The number of a customer's nearest centre c: the one with the least |c|² - 2 c·x."""
+        distances = []
+        for centre in self.centres:
+            terms = (f"{literal(-2 * at)} * {axis}" for axis, at in zip(self.scaled, centre, strict=True))
+            distances.append(" + ".join([literal(math.sumprod(centre, centre)), *terms]))
+        options = ", ".join(f"struct({distance}, {number})" for number, distance in enumerate(distances))
+        return F.expr(f"array_min(array({options})).col2")
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """The customers with a plausible tenure and charge, each with its `cluster_no`."""
-        cluster = self.nearest()["cluster_no"].alias("cluster_no")
+        cluster = self.nearest().alias("cluster_no")
         return customers.where(IS_PLAUSIBLE).select("customer_id", *COORDINATES, "has_churned", cluster)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -75,36 +77,46 @@ def _fit_scaling(points: DataFrame) -> Clustering:
     return Clustering(list(map(float, means)), deviations, centres=[[0.0] * len(COORDINATES)])
 
 
-def fit_clusters(customers: DataFrame, tolerance: float = 0.02) -> Clustering:
-    """Run Lloyd's algorithm on the distinct points, until a step would move at most `tolerance` of customers.
+def _centres_on_grid(cells: np.ndarray, weights: np.ndarray) -> list[Point]:
+    """Lloyd's algorithm on the mean points of grid cells, from the octants on. Empty clusters take the worst fit."""
+    clusters = (cells > 0) @ (1 << np.arange(cells.shape[1]))
+    for _ in range(MAX_STEPS):
+        centres = [np.average(cells, axis=0, weights=weights * (clusters == number)) for number in np.unique(clusters)]
+        distances = [((cells - centre) ** 2).sum(axis=1) for centre in centres]
+        while len(centres) < min(CLUSTERS, len(cells)):
+            centres.append(cells[np.argmax(weights * np.min(distances, axis=0))])
+            distances.append(((cells - centres[-1]) ** 2).sum(axis=1))
+        previous, clusters = clusters, np.argmin(distances, axis=0)
+        if np.array_equal(previous, clusters):
+            break
+    return [centre.tolist() for centre in centres]
+
 
-    It starts from the eight octants around the mean, which makes the result repeatable and never worse than
-    that simple grouping. A cluster that is empty restarts at a point that fits badly.
+def fit_clusters(customers: DataFrame, tolerance: float = 0.01) -> Clustering:
+    """Run Lloyd's algorithm on the distinct points, until a step would move at most `tolerance` of the customers.
+
+    It starts from the eight octants around the mean, which makes the result repeatable and never worse than that
+    simple grouping. The early steps move whole cells of a fixed grid, so Spark needs only a few to finish.
     """
     points = materialize(customers.where(IS_PLAUSIBLE).groupBy(*COORDINATES).count(), "cluster-points")
     scaling = _fit_scaling(points)
-    centre = F.array(*(F.expr(f"sum(count * {axis}) / sum(count)") for axis in scaling.scaled)).alias("centre")
-    worst = F.expr(f"max(array(nearest.distance, {', '.join(scaling.scaled)}))").alias("worst")
+    mean = F.array(*(F.expr(f"sum(count * {axis}) / sum(count)") for axis in scaling.scaled)).alias("mean")
+    size = F.sum("count").alias("size")
+    cells = sorted(points.groupBy(*(F.expr(_GRID_CELL.format(axis)) for axis in scaling.scaled)).agg(mean, size).collect())
+    if not cells:
+        return scaling
 
     def step(model: Clustering, previous: Clustering) -> tuple[Clustering, float]:
-        """The model after one more step, and the share of customers that it places unlike `previous`."""
-        has_moved = F.col("nearest.cluster_no") != previous.nearest()["cluster_no"]
-        clusters = (
-            points.withColumn("nearest", model.nearest())
-            .groupBy(F.col("nearest.cluster_no").alias("number"))
-            .agg(centre, worst, F.sum("count").alias("size"), sum_or_zero("count", has_moved).alias("moved"))
-            .collect()
-        )
-        occupied = {cluster.number: cluster.centre for cluster in clusters}
-        misfits = cycle(point for _, *point in sorted((cluster.worst for cluster in clusters), reverse=True))
-        centres = [occupied.get(number) or next(misfits) for number in range(CLUSTERS)]
-        moved = sum(cluster.moved for cluster in clusters) / sum(cluster.size for cluster in clusters)
-        return replace(model, centres=centres), moved
-
-    octants = points.groupBy(F.expr(bit_mask(f"{axis} > 0" for axis in scaling.scaled))).agg(centre).collect()
-    if not octants:
-        return scaling
-    model = replace(scaling, centres=[octant.centre for octant in sorted(octants)])
+        """The model with each centre at its cluster's mean, and the share of customers placed unlike `previous`."""
+        placed = points.withColumns({"cluster": model.nearest(), "before": previous.nearest()})
+        moved = sum_or_zero("count", F.col("cluster") != F.col("before")).alias("moved")
+        clusters = placed.groupBy("cluster").agg(mean, size, moved).collect()
+        means = {row.cluster: row.mean for row in clusters}
+        centres = [means.get(number, centre) for number, centre in enumerate(model.centres)]
+        return replace(model, centres=centres), sum(row.moved for row in clusters) / sum(row.size for row in clusters)
+
+    start = _centres_on_grid(np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells]))
+    model = replace(scaling, centres=start)
     improved, _ = step(model, model)
     for _ in range(MAX_STEPS):
         following, moved = step(improved, model)

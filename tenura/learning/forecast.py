@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.history.monthly import MONTH, in_next_month, in_previous_month
-from tenura.learning.attributes import MONTHLY_ATTRIBUTES
+from tenura.learning.attributes import CUSTOMER_PROFILE, MONTHLY_PROFILE
 from tenura.learning.churn_model import ChurnModel, probability
-from tenura.plans.customers import STAGED_COLUMNS
 from tenura.storage.scratch import materialize
 from tenura.storage.tables import SnapshotTable
 
@@ -19,19 +18,21 @@ OFFERS = {
 
 
 def active_customer_months(monthly: DataFrame) -> DataFrame:
-    """Each active customer's months, ready for a model with `MONTHLY_ATTRIBUTES`.
+    """Each active customer's months, with their `MONTHLY_PROFILE`.
 
     `churned_next` is the outcome a month later, null if the customer has no row then. `months_ago` counts back
     from the latest extract.
     """
     charge = F.col("monthly_charges")
-    rows = monthly.select(
-        MONTH,
-        *STAGED_COLUMNS,
-        "is_auto_pay",
-        "churn_risk_score",
-        (charge - in_previous_month(charge, "customer_id")).alias("charge_change"),
-        in_next_month(F.col("has_churned"), "customer_id").alias("churned_next"),
+    neighbours = {
+        "charge_change": charge - in_previous_month(charge, "customer_id"),
+        "churned_next": in_next_month(F.col("has_churned"), "customer_id"),
+    }
+    carried = (MONTH, "customer_id", "has_churned", "churn_risk_score", "contract_type", "monthly_charges")
+    rows = (
+        monthly.selectExpr(*carried, f"{MONTHLY_PROFILE.encode(CUSTOMER_PROFILE.attributes)} AS own_levels")
+        .withColumns(neighbours)
+        .selectExpr(*carried, "churned_next", f"own_levels + {MONTHLY_PROFILE.encode(['charge_change'])} AS profile")
     )
     rows = materialize(rows, "customer-months")
     latest = F.lit(rows.agg(F.max(MONTH)).first()[0]).cast("date")
@@ -45,7 +46,7 @@ def backtest_forecast(monthly: DataFrame, path: str) -> DataFrame:
     """
     spark, rows = monthly.sparkSession, active_customer_months(monthly)
     known = rows.where("months_ago > 1 AND churned_next IS NOT NULL")
-    model = ChurnModel.fit(known, MONTHLY_ATTRIBUTES, "churned_next")
+    model = ChurnModel.fit(known, MONTHLY_PROFILE, "churned_next")
     model.save(spark, f"{path}/model")
     forecasts = rows.where("months_ago = 1").select(
         "customer_id", "churn_risk_score", "churned_next", probability(model.log_odds()).alias("churn_probability")
@@ -61,15 +62,14 @@ def offer_uplift(monthly: DataFrame) -> DataFrame:
     group. `best_offer` is null where no offer helps; `expected_mrr_saved` is its uplift times the charge.
     """
     rows = active_customer_months(monthly)
-    model = ChurnModel.fit(rows.where("churned_next IS NOT NULL"), MONTHLY_ATTRIBUTES, "churned_next")
+    model = ChurnModel.fit(rows.where("churned_next IS NOT NULL"), MONTHLY_PROFILE, "churned_next")
     log_odds = F.col("log_odds")
-    uplifts = (
-        (probability(log_odds) - probability(log_odds + (model.effects[name][level] - model.effect(name)))).alias(
-            f"{offer}_uplift"
-        )
-        for offer, (name, level) in OFFERS.items()
-    )
-    best = F.greatest(*(F.struct(F.col(f"{offer}_uplift").alias("uplift"), F.lit(offer).alias("offer")) for offer in OFFERS))
+    uplifts, choices = [], []
+    for offer, (name, level) in OFFERS.items():
+        if_accepted = log_odds + (model.effects[name][level] - model.effect(name))
+        uplifts.append((probability(log_odds) - probability(if_accepted)).alias(f"{offer}_uplift"))
+        choices.append(F.struct(F.col(f"{offer}_uplift").alias("uplift"), F.lit(offer).alias("offer")))
+    best = F.greatest(*choices)
     return (
         rows.where("months_ago = 0 AND contract_type = 'month-to-month'")
         .withColumn("log_odds", model.log_odds())

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.history.inputs import read_monthly_customers
-from tenura.learning.attributes import CUSTOMER_ATTRIBUTES
-from tenura.learning.churn_model import ChurnModel
-from tenura.learning.classifier import explain_scores, train_and_evaluate
+from tenura.learning.classifier import explain_scores, train_and_evaluate, train_on_everyone
 from tenura.learning.clusters import fit_clusters
 from tenura.learning.forecast import backtest_forecast, offer_uplift
 from tenura.learning.hazards import hazard_ratios
@@ -63,7 +61,7 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's learned probability of churn, with the three attributes that raise it most."""
     customers = read_customers(spark, data_dir)
-    return explain_scores(customers, ChurnModel.fit(customers, CUSTOMER_ATTRIBUTES, "has_churned"))
+    return explain_scores(customers, train_on_everyone(customers))
 
 
 def contract_upgrade_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def stack(relations: Iterable[DataFrame]) -> DataFrame:
-    """All rows of relations with the same columns, repeats included."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), relations)
+def stack(relations: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the relations, repeats included. With `fill_missing`, a column that one lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=fill_missing), relations)
 
 
 def stack_with_origin(relations: Mapping[str, DataFrame], origin: str = "origin") -> DataFrame:
-    """All rows of the relations, each led by its relation's name. A column that one lacks is null there."""
-    marked = (rows.select(F.lit(name).alias(origin), "*") for name, rows in relations.items())
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), marked)
+    """All rows and all columns of the relations, each row led by its relation's name."""
+    return stack((rows.select(F.lit(name).alias(origin), "*") for name, rows in relations.items()), fill_missing=True)
 
 
 def where_present(rows: DataFrame, column: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Publishing the layers: two views that follow the source, and five tables that keep the last build."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.keys import NULL_KEY_TEXT
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.functions.sql import Scalar, Sql, identifier, literal, select_list
+from tenura.operators.parallel import side_by_side
 from tenura.operators.relations import stack
 from tenura.plans import customers, reports
 from tenura.sources.schemas import SUBSCRIBERS
@@ -43,20 +43,18 @@ class BuildOptions:
 DEFAULT_OPTIONS = BuildOptions()
 
 
-def publish_staging(warehouse: Warehouse, source: Sql) -> DataFrame:
+def publish_staging(warehouse: Warehouse, source: Sql) -> None:
     """Publish the staging view over `source`, the SQL name of a table or view, after checking its columns."""
     SUBSCRIBERS.validate(warehouse.spark.table(source).schema)
     columns = select_list({**customers.STAGED_COLUMNS, "_loaded_at": "current_timestamp()"})
-    return warehouse.publish_view(STAGING, f"SELECT {', '.join(columns)} FROM {source}")
+    warehouse.publish_view(STAGING, f"SELECT {', '.join(columns)} FROM {source}")
 
 
-def publish_views(
-    warehouse: Warehouse, source: Sql, thresholds: RiskThresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """Publish the staging view and the feature view over it, and read the latter."""
+def publish_views(warehouse: Warehouse, source: Sql, thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> None:
+    """Publish the staging view and the feature view over it."""
     publish_staging(warehouse, source)
     columns = [*customers.STAGED_COLUMNS, *select_list(customers.feature_columns(thresholds))]
-    return warehouse.publish_view(ENRICHED, f"SELECT {', '.join(columns)} FROM {warehouse.name(STAGING)}")
+    warehouse.publish_view(ENRICHED, f"SELECT {', '.join(columns)} FROM {warehouse.name(STAGING)}")
 
 
 def publish_dimension(
@@ -83,14 +81,8 @@ def publish_mart(warehouse: Warehouse, model: Model, options: BuildOptions = DEF
 
 
 def publish_derived_marts(warehouse: Warehouse, options: BuildOptions = DEFAULT_OPTIONS) -> None:
-    """Publish the fact and the reports side by side. If one fails, the others finish before that is raised."""
-    with ThreadPoolExecutor(len(DERIVED_MARTS)) as pool:
-        builds = [
-            pool.submit(inheritable_thread_target(warehouse.spark)(publish_mart), warehouse, model, options)
-            for model in DERIVED_MARTS
-        ]
-    for build in builds:
-        build.result()
+    """Publish the fact and the three reports, none of which depends on another."""
+    side_by_side(warehouse.spark, *(partial(publish_mart, warehouse, model, options) for model in DERIVED_MARTS))
 
 
 def build_layers(warehouse: Warehouse, source: Sql, options: BuildOptions = DEFAULT_OPTIONS) -> None:
@@ -99,7 +91,8 @@ def build_layers(warehouse: Warehouse, source: Sql, options: BuildOptions = DEFA
     A failure stops the build before anything that depends on the failed model, and leaves every table as it
     was or as it should be. Running again completes the build.
     """
-    publish_dimension(warehouse, publish_views(warehouse, source, options.thresholds), options)
+    publish_views(warehouse, source, options.thresholds)
+    publish_dimension(warehouse, warehouse.read(ENRICHED), options)
     publish_derived_marts(warehouse, options)
 
 
@@ -125,4 +118,5 @@ def publish_slice(warehouse: Warehouse, view: Model, of: Model, column: str, val
     """Publish a view of the rows of a model in which a column equals a value. It follows later builds."""
     columns = ", ".join(identifier(name) for name in warehouse.read(of).columns if name != "updated_at")
     condition = f"{identifier(column)} = {literal(value)}"
-    return warehouse.publish_view(view, f"SELECT {columns} FROM {warehouse.name(of)} WHERE {condition}")
+    warehouse.publish_view(view, f"SELECT {columns} FROM {warehouse.name(of)} WHERE {condition}")
+    return warehouse.read(view)

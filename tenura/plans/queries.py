@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.functions.sql import Scalar
+from tenura.operators.parallel import side_by_side
 from tenura.operators.relations import stack, stack_with_origin, where_present
 from tenura.plans import build, customers, reports
 from tenura.plans.inputs import read_customers, read_staged, sandbox_with_dimension
@@ -15,14 +16,18 @@ from tenura.storage.warehouse import Model, Warehouse
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: every raw account renamed, cleaned and typed."""
-    return build.publish_staging(Warehouse.sandbox(spark), table_relation(data_dir, SUBSCRIBERS))
+    warehouse = Warehouse.sandbox(spark)
+    build.publish_staging(warehouse, table_relation(data_dir, SUBSCRIBERS))
+    return warehouse.read(build.STAGING)
 
 
 def int_customers_enriched(
     spark: SparkSession, data_dir: str, thresholds: RiskThresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The feature view: staged customers with tenure, contract, money, household and risk features."""
-    return build.publish_views(Warehouse.sandbox(spark), table_relation(data_dir, SUBSCRIBERS), thresholds)
+    warehouse = Warehouse.sandbox(spark)
+    build.publish_views(warehouse, table_relation(data_dir, SUBSCRIBERS), thresholds)
+    return warehouse.read(build.ENRICHED)
 
 
 def churn_risk_scores(
@@ -62,10 +67,13 @@ def agg_service_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole build for targets dev and prod, under their real catalog names, and what each published."""
     root = scratch_folder(spark, "warehouse")
-    warehouses = [Warehouse(spark, root, target) for target in ("dev", "prod")]
-    for warehouse in warehouses:
+
+    def build_target(target: str) -> DataFrame:
+        warehouse = Warehouse(spark, root, target)
         build.build_layers(warehouse, table_relation(data_dir, SUBSCRIBERS))
-    return stack(map(build.describe_layers, warehouses))
+        return build.describe_layers(warehouse)
+
+    return stack(side_by_side(spark, lambda: build_target("dev"), lambda: build_target("prod")))
 
 
 def filter_not_null(spark: SparkSession, data_dir: str, column: str = "customer_id") -> DataFrame:

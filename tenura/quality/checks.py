@@ -130,9 +130,14 @@ class References(Check):
         return f"{self.column} IS NOT NULL"
 
     def failing_values(self, rows: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
-        """The orphaned values with `n_records`. Both sides shrink to one row per value before they meet."""
-        known = relations[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
-        return _value_counts(rows.where(self.is_suspect), self.column).join(known, self.column, "left_anti")
+        """The orphaned values with `n_records`.
+
+        Both sides shrink to one row per value before they meet. The join is an outer one because Spark would move
+        an anti join ahead of the counting, and so send all rows of a hot value to one task.
+        """
+        known = relations[self.parent].selectExpr(f"{self.parent_column} AS _known").distinct()
+        counts = _value_counts(rows.where(self.is_suspect), self.column)
+        return counts.join(known, F.col(self.column) == F.col("_known"), "left").where("_known IS NULL").drop("_known")
 
     def failing_rows(self, rows: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
         return attach(rows, self.failing_values(rows, relations), [self.column], "left_semi")

@@ -17,9 +17,9 @@ COMPARED_COLUMNS = tuple(column for column in STAGED_COLUMNS if column != "custo
 SMALLEST_SHARE = 0.0001
 
 _DIFFERENCES = {
-    "changed": "before.{0} <> {0}",
-    "became_null": "before.{0} IS NOT NULL AND {0} IS NULL",
-    "became_filled": "before IS NOT NULL AND before.{0} IS NULL AND {0} IS NOT NULL",
+    "changed": "before.{0} <> now.{0}",
+    "became_null": "before.{0} IS NOT NULL AND now.{0} IS NULL",
+    "became_filled": "before IS NOT NULL AND before.{0} IS NULL AND now.{0} IS NOT NULL",
 }
 
 
@@ -28,7 +28,8 @@ def column_differences(monthly: DataFrame, columns: Sequence[str] = COMPARED_COL
 
     All comparisons are counted side by side; only the monthly totals are turned into one row per column.
     """
-    paired = monthly.withColumn("before", in_previous_month(F.struct(*columns), "customer_id"))
+    packed = monthly.select(MONTH, "customer_id", F.struct(*columns).alias("now"))
+    paired = packed.withColumn("before", in_previous_month(F.col("now"), "customer_id"))
     counts = {"customers": "count(*)", "matched": "count(before)"}
     for column in columns:
         counts |= {f"{column}_{kind}": f"count_if({test.format(column)})" for kind, test in _DIFFERENCES.items()}

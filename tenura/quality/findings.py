@@ -9,16 +9,7 @@ from tenura.functions.features import LARGE_MONEY
 from tenura.functions.sql import Sql, literal
 from tenura.operators.joins import attach
 from tenura.operators.relations import stack_with_origin
-from tenura.quality.checks import (
-    AcceptedRange,
-    AcceptedValues,
-    Check,
-    NotNull,
-    References,
-    RowCheck,
-    Unique,
-    fails_any,
-)
+from tenura.quality.checks import AcceptedRange, AcceptedValues, Check, NotNull, References, RowCheck, Unique
 
 
 def _failures(rows: DataFrame, details: Sequence[tuple[RowCheck, Mapping[str, Sql]]], *keep: str) -> DataFrame:
@@ -28,13 +19,13 @@ def _failures(rows: DataFrame, details: Sequence[tuple[RowCheck, Mapping[str, Sq
         fields = "".join(f", '{name}', {value}" for name, value in columns.items())
         entry = f"named_struct('column_name', {literal(check.column)}{fields})"
         entries.append(f"if({check.is_suspect}, {entry}, NULL)")
-    failing = rows.where(fails_any([check for check, _ in details]))
-    return failing.selectExpr(f"inline(array_compact(array({', '.join(entries)})))", *keep)
+    failures = rows.withColumn("failure", F.expr(f"explode(array({', '.join(entries)}))"))
+    return failures.where("failure IS NOT NULL").select("failure.*", *keep)
 
 
 def missing_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Every row that fails a `NotNull` check, once per missing column, led by that column's name."""
-    return _failures(rows, [(check, {}) for check in checks if isinstance(check, NotNull)], "*")
+    return _failures(rows, [(check, {}) for check in checks if isinstance(check, NotNull)], *rows.columns)
 
 
 def unexpected_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

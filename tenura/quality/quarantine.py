@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tenura.functions.sql import literal, select_list
+from tenura.functions.sql import computed_once, literal, select_list
 from tenura.operators.joins import attach
 from tenura.plans import build
 from tenura.plans.customers import AMOUNTS, STAGED_COLUMNS, enrich
@@ -37,7 +37,8 @@ def screen(accounts: DataFrame, checks: Sequence[Check] = STAGED_CHECKS) -> Data
         else:
             raise ValueError(f"Cannot screen accounts by {check.label}")
     labels = ", ".join(f"if({faults[label]}, {literal(label)}, NULL)" for label in sorted(faults))
-    return marked.selectExpr(*STAGED_COLUMNS, f"concat_ws(',', {labels}) AS failed_checks", "raw")
+    failed_checks = computed_once(f"concat_ws(',', {labels})")
+    return marked.selectExpr(*STAGED_COLUMNS, f"{failed_checks} AS failed_checks", "raw")
 
 
 def build_from_sound_accounts(

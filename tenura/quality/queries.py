@@ -65,12 +65,12 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values outside their bounds in the staging, feature and fact layers."""
     enriched = read_enriched(spark, data_dir)
-    layers = {
-        build.STAGING.name: enriched,
-        build.ENRICHED.name: enriched,
-        build.CHURN_FACT.name: customers.churn_events(customers.to_dimension(enriched)),
+    fact = customers.churn_events(customers.to_dimension(enriched))
+    found = {
+        build.STAGING.name: findings.values_out_of_range(enriched, suites.STAGED_CHECKS),
+        build.ENRICHED.name: findings.values_out_of_range(enriched, [suites.SPEND_IN_RANGE]),
+        build.CHURN_FACT.name: findings.values_out_of_range(fact, suites.MART_SUITE[build.CHURN_FACT.name]),
     }
-    found = {name: findings.values_out_of_range(rows, suites.FULL_SUITE[name]) for name, rows in layers.items()}
     return stack_with_origin(found, "model_name")
 
 

@@ -13,7 +13,7 @@ from tenura.quality.checks import AcceptedRange, AcceptedValues, Check, NotNull,
 from tenura.quality.evaluation import count_in_scope
 
 # Rules become expressions, and a plan with too many of those no longer compiles to fast code.
-RULES_PER_SCAN = 48
+RULES_PER_SCAN = 32
 
 
 def rule_to_check(rule: Row, column_types: Mapping[str, DataType]) -> Check | None:

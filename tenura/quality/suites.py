@@ -50,7 +50,7 @@ ENRICHED_SUITE: Suite = {
             AcceptedValues("contract_length_months", tuple(c.months for c in features.CONTRACTS.values())),
             _SERVICES_IN_RANGE,
             AcceptedRange("churn_risk_score", 0, MAX_RISK_SCORE),
-            AcceptedValues("household_type", tuple(features.HOUSEHOLDS)),
+            AcceptedValues("household_type", features.HOUSEHOLDS),
             AcceptedValues("monthly_charges_tier", tuple(features.CHARGE_TIERS)),
         ),
         NotNull("is_auto_pay"),

@@ -12,7 +12,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # The JVM never compiles a longer method, so beyond this size unfused operators are the faster choice.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs repeat the same stages batch after batch; a class that stays cached also stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

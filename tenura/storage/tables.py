@@ -141,6 +141,10 @@ class UpsertTable(StoredTable):
         """The current contents; with `before`, the contents that that batch found."""
         return self._resolve(self._current_parts(before)).drop("_present", "_batch")
 
+    def read_all_versions(self) -> DataFrame:
+        """The current rows and some that they replaced: a plain scan, for uses that old versions cannot mislead."""
+        return self._folder.read(self._current_parts()).where("_present").drop("_present", "_batch")
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch put in."""
         written = [part for part in self._folder.committed() if part.batch == batch]

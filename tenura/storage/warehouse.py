@@ -50,13 +50,13 @@ class Warehouse:
         return self.spark.table(self.name(model))
 
     def is_view(self, model: Model) -> bool:
-        return self.spark.catalog.getTable(self.name(model)).tableType == "VIEW"
+        views = self.spark.sql(f"SHOW VIEWS IN {identifier(self.namespace(model.layer))}").collect()
+        return any(view.viewName == model.name and not view.isTemporary for view in views)
 
-    def publish_view(self, model: Model, query: Sql) -> DataFrame:
-        """Store a query as a view, which is computed afresh on every read, and read it."""
+    def publish_view(self, model: Model, query: Sql) -> None:
+        """Store a query as a view, which is computed afresh on every read."""
         self._create_namespace(model.layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(model)} AS {query}")
-        return self.read(model)
 
     def publish_table(self, model: Model, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Replace a table whole and read it back.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tenura.functions.risk import IS_AT_RISK, RISK_LABELS
 from tenura.history.changes import CHANGE_ORDER, customer_changes
 from tenura.history.live_dimension import STARTING_BATCH
-from tenura.storage.scratch import materialize
 from tenura.storage.tables import SnapshotTable, UpsertTable
 from tenura.streaming.job import StreamJob
 
@@ -28,19 +27,22 @@ class RiskAlerts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         risky = customer_changes(stream, ["has_churned", *_DETAILS]).where(IS_AT_RISK)
-        return risky.groupBy("customer_id").agg(F.min(F.struct(*CHANGE_ORDER, *_DETAILS)).alias("first"))
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        # Spark saves a partition's state only when it has been read to the end, which a join need not do.
-        firsts = materialize(rows, "first-risky-changes")
-        alerts = firsts.join(self._watched.read(), "customer_id").select(
+        firsts = risky.groupBy("customer_id").agg(F.min(F.struct(*CHANGE_ORDER, *_DETAILS)).alias("first"))
+        # Spark saves a partition's state only once it has been read to the end, which an inner join need not do.
+        return firsts.join(self._watched.read(), "customer_id", "left").select(
             "customer_id",
             "first.change_id",
             F.col("first.changed_at").alias("alerted_at"),
             "baseline_score",
             *(f"first.{column}" for column in _DETAILS),
         )
-        self._alerts.merge(alerts, batch)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        if self._alerts.has_batch(batch):
+            # The alerts of a replayed batch are stored already, but Spark's state still has to be.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._alerts.merge(rows.where("baseline_score IS NOT NULL"), batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -40,7 +40,7 @@ class ChurnEvents(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         new = self._log.add(rows, batch)
         # These rows have no time, and so come before all changes.
-        lead_in = self._gone_at_start.read().join(new, "customer_id", "left_semi")
+        lead_in = self._gone_at_start.read().join(new.select("customer_id").distinct(), "customer_id")
         recent, reopened = new, None
         if self._spells.exists(before=batch):
             spells = with_first_new_time(new, self._spells.read(before=batch))

@@ -3,15 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenura.functions.numeric import sum_or_zero
 from tenura.functions.sql import literal
-from tenura.ingest.csv_lines import IS_REJECTED, OUTCOMES, accepted_records, rejected_lines
-from tenura.ingest.dealer_files import DealerInbox, parsed_once
+from tenura.ingest.csv_lines import ACCEPTED, REJECTION_REASONS, SKIPPED, accepted_records, rejected_lines
+from tenura.ingest.dealer_files import DealerInbox
+from tenura.operators.parallel import side_by_side
+from tenura.operators.relations import stack
+from tenura.sources.schemas import EXPORT_LINES
 from tenura.storage.tables import UpsertTable
 from tenura.streaming.job import StreamJob
 
+_STORED_OUTCOMES = (ACCEPTED, *REJECTION_REASONS)
+
 
 class DealerFileIngest(StreamJob):
-    """Appends to a `DealerInbox` and keeps one ledger row per file, whose lines may span several batches."""
+    """Appends to a `DealerInbox` and keeps one ledger row per file, whose lines may span several batches.
+
+    The ledger counts the rows as they were written, so it always agrees with the inbox.
+    """
+
+    source = EXPORT_LINES
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -19,25 +30,28 @@ class DealerFileIngest(StreamJob):
         self._ledger = UpsertTable(spark, f"{path}/ledger", ["file_name"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with parsed_once(rows) as classified:
-            self.inbox.records.append(accepted_records(classified), batch)
-            self.inbox.quarantine.append(rejected_lines(classified), batch)
-            entries = classified.selectExpr(
-                "file_name",
-                "landed_at",
-                "1L AS total_lines",
-                *(f"bigint(outcome = {literal(outcome)}) AS {outcome}" for outcome in OUTCOMES),
-                f"if({IS_REJECTED}, line_no, NULL) AS first_bad_line_no",
-            )
-            if self._ledger.exists(before=batch):
-                files = classified.select("file_name").distinct()
-                entries = entries.unionByName(self._ledger.read(before=batch).join(files, "file_name", "left_semi"))
-            ledger = entries.groupBy("file_name").agg(
-                F.min("landed_at").alias("landed_at"),
-                *(F.sum(count).alias(count) for count in ("total_lines", *OUTCOMES)),
-                F.min("first_bad_line_no").alias("first_bad_line_no"),
-            )
-            self._ledger.merge(ledger, batch)
+        records, rejects = side_by_side(
+            rows.sparkSession,
+            lambda: self.inbox.records.append(accepted_records(rows), batch),
+            lambda: self.inbox.quarantine.append(rejected_lines(rows), batch),
+        )
+        reasons = (f"bigint(reason = {literal(reason)}) AS {reason}" for reason in REJECTION_REASONS)
+        entries = [
+            rows.selectExpr("file_name", "landed_at", "1L AS total_lines"),
+            records.selectExpr("file_name", f"1L AS {ACCEPTED}"),
+            rejects.selectExpr("file_name", *reasons, "line_no AS first_bad_line_no"),
+        ]
+        if self._ledger.exists(before=batch):
+            entries.append(self._ledger.read(before=batch).join(rows.select("file_name").distinct(), "file_name"))
+        files = stack(entries, fill_missing=True).groupBy("file_name")
+        ledger = files.agg(
+            F.min("landed_at").alias("landed_at"),
+            *(sum_or_zero(count).alias(count) for count in ("total_lines", *_STORED_OUTCOMES)),
+            F.min("first_bad_line_no").alias("first_bad_line_no"),
+        )
+        self._ledger.merge(ledger, batch)
 
     def read(self) -> DataFrame:
-        return self._ledger.read()
+        skipped = f"total_lines - {' - '.join(_STORED_OUTCOMES)} AS {SKIPPED}"
+        ledger = self._ledger.read()
+        return ledger.selectExpr("file_name", "landed_at", "total_lines", skipped, *_STORED_OUTCOMES, "first_bad_line_no")

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenura.operators.joins import attach, not_yet_stored
+from tenura.sources.schemas import CHANGE_FEED
 from tenura.storage.tables import AppendTable
 
 
 class StreamJob(ABC):
     """A job whose tables and saved progress lie together under `path`. Use the same path to resume it."""
 
+    source = CHANGE_FEED
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
