@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenura.functions.services import SERVICE_FLAGS
 from tenura.functions.sql import bit_mask
 from tenura.operators.joins import attach
+from tenura.storage.scratch import materialize
 
 _PLAN = ("contract_type", "internet_service_type", "services")
 # The nine flags in one number that tells true, false and null apart.
@@ -32,7 +33,7 @@ def peer_price_gaps(customers: DataFrame) -> DataFrame:
         for position in ("(peers - 1) div 2", "peers div 2")
     )
     prices = prices.withColumn("peer_median", ((lower + upper) / 2).cast("decimal(12,3)"))
-    return attach(paying, prices, [*_PLAN, "monthly_charges"]).selectExpr(
+    return attach(paying, materialize(prices, "plan-prices"), [*_PLAN, "monthly_charges"]).selectExpr(
         "customer_id",
         "monthly_charges",
         "peers",

@@ -33,11 +33,14 @@ def in_months(extracts: DataFrame, months: Iterable[date]) -> DataFrame:
     return extracts.where(in_range & F.trunc(MONTH, "month").isin(months))
 
 
+def _loaded_last(extracts: DataFrame) -> DataFrame:
+    identified = _by_calendar_month(where_present(extracts, "customerid"))
+    return latest_per_key(identified, ["customerid", MONTH], ["loaded_at", "row_id"])
+
+
 def monthly_customers(extracts: DataFrame, thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The dimension's columns per month and id, from the row loaded last: a correction replaces it whole."""
-    identified = _by_calendar_month(where_present(extracts, "customerid"))
-    winners = latest_per_key(identified, ["customerid", MONTH], ["loaded_at", "row_id"])
-    return derive_customers(winners, thresholds, keep=[MONTH, "row_id"])
+    return derive_customers(_loaded_last(extracts), thresholds, keep=[MONTH, "row_id"])
 
 
 def _months_away(value: Column, months: int, keys: tuple[str, ...]) -> Column:
@@ -104,9 +107,9 @@ class MonthlyDimension:
         """Replace the given months. `n_records` tells how many rows competed for each stored one."""
         rows = _by_calendar_month(in_months(extracts, months))
         self.without_id.replace_partitions(rows.where("customerid IS NULL"))
-        sent = where_present(rows, "customerid").groupBy(F.col("customerid").alias("customer_id"), MONTH).count()
+        resent = where_present(rows, "customerid").groupBy("customerid", MONTH).count().where("count > 1")
+        winners = _loaded_last(rows).join(resent, ["customerid", MONTH], "left")
+        customers = derive_customers(winners, self.thresholds, keep=[MONTH, "row_id", "count"])
         self.customers.replace_partitions(
-            monthly_customers(rows, self.thresholds)
-            .join(sent.where("count > 1"), ["customer_id", MONTH], "left")
-            .selectExpr(MONTH, *DIMENSION_COLUMNS, "row_id", "coalesce(count, 1) AS n_records")
+            customers.selectExpr(MONTH, *DIMENSION_COLUMNS, "row_id", "coalesce(count, 1) AS n_records")
         )

@@ -12,7 +12,7 @@ PLAN_COLUMNS = ("contract_type", "payment_method", "total_services_subscribed",
 def plan_runs(changes: DataFrame, chunk_rows: int = MIN_CHUNK_ROWS) -> DataFrame:
     """`collapse_runs` over each customer's plan, where being deleted is a state like any other."""
     plans = customer_changes(changes, PLAN_COLUMNS)
-    return collapse_runs(plans.distinct(), customer_timeline(plans, chunk_rows), [*PLAN_COLUMNS, "is_deleted"])
+    return collapse_runs(plans, customer_timeline(plans, chunk_rows), [*PLAN_COLUMNS, "is_deleted"])
 
 
 def plan_periods(changes: DataFrame, chunk_rows: int = MIN_CHUNK_ROWS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenura.operators.joins import attach
 from tenura.operators.ranking import top_per_group
 from tenura.plans.customers import STAGED_COLUMNS
+from tenura.storage.scratch import materialize
 from tenura.storage.warehouse import Model, Warehouse
 
 SURVIVORS = Model("unique_customers", "staging")
@@ -48,7 +49,7 @@ def dropped_records(staged: DataFrame, survivors: DataFrame) -> DataFrame:
     is_survivor = F.struct(*STAGED_COLUMNS).eqNullSafe(F.col("_survivor"))
     reason = F.when(F.col("_id").isNull(), "missing_id").otherwise("duplicate")
     return (
-        attach(rows, contested, ["_id"], "left")
+        attach(rows, materialize(contested, "contested-ids"), ["_id"], "left")
         .where("_id IS NULL OR _survivor IS NOT NULL")
         .groupBy(*STAGED_COLUMNS, reason.alias("reason"), is_survivor.cast("int").alias("_kept"))
         .agg(F.count("*").alias("_copies"))

@@ -102,7 +102,8 @@ def fit_clusters(customers: DataFrame, tolerance: float = 0.01) -> Clustering:
     scaling = _fit_scaling(points)
     mean = F.array(*(F.expr(f"sum(count * {axis}) / sum(count)") for axis in scaling.scaled)).alias("mean")
     size = F.sum("count").alias("size")
-    cells = sorted(points.groupBy(*(F.expr(_GRID_CELL.format(axis)) for axis in scaling.scaled)).agg(mean, size).collect())
+    grid = [F.expr(_GRID_CELL.format(axis)) for axis in scaling.scaled]
+    cells = sorted(points.groupBy(*grid).agg(mean, size).collect())
     if not cells:
         return scaling
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.sql import first_match, literal
+from tenura.operators.ranking import top_per_group
 from tenura.operators.relations import local_table
 from tenura.plans.reports import add_up, customer_totals
 from tenura.storage.scratch import materialize
@@ -51,8 +52,8 @@ def _best_splits(
 ) -> dict[int, Split]:
     """The best test of each of the nodes that any test improves.
 
-    Spark rates all tests in floating point and keeps those that rounding could confuse with a node's best.
-    Exact fractions decide among these few.
+    Spark rates all tests in floating point and keeps those that rounding could confuse with a node's best, one
+    for each pair of counts. Exact fractions decide among these few.
     """
     sizes = {
         f"other_{name}": F.expr(first_match((f"node = {node}", counts[i]) for node, counts in nodes.items()))
@@ -70,7 +71,8 @@ def _best_splits(
         .where("impurity - lowest <= (customers + other_customers) * 1e-12")
     )
     best: dict[int, Split] = {}
-    for test in finalists.collect():
+    by_name = [F.asc("column"), F.asc("value")]
+    for test in top_per_group(finalists, ["node", *Counts._fields], by_name, 1, "rank").collect():
         passing, failing = Counts(test.customers, test.churned), Counts(test.other_customers, test.other_churned)
         split = Split(passing.impurity + failing.impurity, test.column, test.value, passing, failing)
         if split.impurity < nodes[test.node].impurity:
@@ -89,7 +91,8 @@ def grow_rule_tree(
     root = Counts(*cells.agg(F.sum("customers"), F.sum("churned")).first())
     level, rows = {1: root} if root.customers else {}, []
     for depth in range(max_depth + 1):
-        splits = _best_splits(cells, columns, level, min_rows) if level and depth < max_depth else {}
+        mixed = {node: counts for node, counts in level.items() if counts.impurity > 0}
+        splits = _best_splits(cells, columns, mixed, min_rows) if mixed and depth < max_depth else {}
         for node, counts in level.items():
             test = (splits[node].column, splits[node].value) if node in splits else (None, None)
             rows.append((node, depth, *test, *counts))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenura.operators.relations import where_present
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns that `per_key` holds for its key, null matching null.
@@ -21,7 +23,7 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The incoming rows that come after every stored row of their key; stored rows without an order lose."""
     position = F.struct(*order)
-    known = stored.dropna(subset=list(order)).select(F.col(key).alias("_key"), position.alias("_position"))
+    known = where_present(stored, order[0]).select(F.col(key).alias("_key"), position.alias("_position"))
     return incoming.join(known, (F.col(key) == F.col("_key")) & (position <= F.col("_position")), "left_anti")
 
 

@@ -14,7 +14,7 @@ def top_per_group(
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
     Spark applies a short limit to each input partition before the shuffle (`WindowGroupLimit`), so a hot group
-    reaches its task as at most `count` rows per partition. Longer lists get the same effect from a first round
+    reaches its task as at most `count` rows per partition. Longer lists get the same effect from a first pass
     within each partition.
     """
 

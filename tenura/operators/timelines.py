@@ -37,9 +37,8 @@ class Timeline:
         total = rows.count()
         if total <= chunk_rows:
             return cls(key, time, serial)
-        rows_per_probe = max(1, max(chunk_rows, total // MAX_CUTS) // PROBES_PER_CHUNK)
-        is_probe = F.pmod(F.xxhash64(serial), F.lit(rows_per_probe)) == 0
-        probes = rows.where(is_probe).select(key, time, serial).dropna().distinct()
+        rate = min(1.0, PROBES_PER_CHUNK / max(chunk_rows, total / MAX_CUTS))
+        probes = rows.select(key, time, serial).sample(rate, seed=0).dropna()
         cuts = (
             probes.withColumn("_nth", F.row_number().over(Window.partitionBy(key).orderBy(time, serial)))
             .where(F.col("_nth") % PROBES_PER_CHUNK == 0)
@@ -47,7 +46,7 @@ class Timeline:
             .take(MAX_CUTS)
         )
         hot_keys = tuple(sorted({cut[0] for cut in cuts}))
-        return cls(key, time, serial, hot_keys, tuple(sorted((cut[1], cut[2]) for cut in cuts)))
+        return cls(key, time, serial, hot_keys, tuple(sorted({(cut[1], cut[2]) for cut in cuts})))
 
     def is_hot(self) -> Column:
         return F.coalesce(F.col(self.key).isin(*self.hot_keys), F.lit(False))
@@ -70,7 +69,7 @@ def collapse_runs(rows: DataFrame, timeline: Timeline, tracked: Sequence[str]) -
     """Keep the first row of every run: a key's consecutive rows with equal tracked values, null equalling null.
 
     Adds `run_rows`, the length of the run, and `next_run`, a struct of the time, serial and tracked values
-    that open the key's next run, or null. Rows must be distinct in key, time and serial.
+    that open the key's next run, or null. Copies of a row count once.
     """
     state = F.struct(*tracked)
     opening = F.struct(timeline.time, timeline.serial, *tracked)
@@ -84,21 +83,20 @@ def collapse_runs(rows: DataFrame, timeline: Timeline, tracked: Sequence[str]) -
 
     def runs_within(part: DataFrame, *partition: str) -> DataFrame:
         ordered = in_order(*partition)
-        marks = {
-            "_opens": ~state.eqNullSafe(F.lag(state).over(ordered)),
-            "_row": F.row_number().over(ordered),
-            "_end": F.count("*").over(whole(*partition)) + 1,
-        }
+        marks = {"_opens": ~state.eqNullSafe(F.lag(state).over(ordered)), "_row": F.dense_rank().over(ordered)}
+        end = F.max("_row").over(whole(*partition)).cast("bigint") + 1
         length = F.coalesce(F.lead("_row").over(ordered), "_end") - F.col("_row")
-        openers = part.withColumns(marks).where("_opens")
+        openers = part.withColumns(marks).withColumn("_end", end).where("_opens")
         return openers.withColumns({"run_rows": length, "next_run": F.lead(opening).over(ordered)})
 
     if not timeline.hot_keys:
         return runs_within(rows).selectExpr(*columns)
 
+    # No cut can separate copies, so a hot key's are combined ahead of the shuffle.
+    hot = rows.where(timeline.is_hot()).distinct().withColumn("_chunk", timeline.chunk())
     # Only a chunk's first and last piece can belong to a longer run. Those meet in the null lane; all other
     # pieces stay in their chunk's own lane, where nothing changes them.
-    pieces = runs_within(rows.where(timeline.is_hot()).withColumn("_chunk", timeline.chunk()), "_chunk")
+    pieces = runs_within(hot, "_chunk")
     is_inner = (F.col("_row") > 1) & F.col("next_run").isNotNull()
     lane = in_order("_lane")
     continues = F.lag("next_run").over(lane).isNull() & state.eqNullSafe(F.lag(state).over(lane))

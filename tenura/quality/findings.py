@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tenura.functions.features import LARGE_MONEY
 from tenura.functions.sql import Sql, literal
-from tenura.operators.joins import attach
 from tenura.operators.relations import stack_with_origin
 from tenura.quality.checks import AcceptedRange, AcceptedValues, Check, NotNull, References, RowCheck, Unique
+from tenura.storage.scratch import materialize
 
 
 def _failures(rows: DataFrame, details: Sequence[tuple[RowCheck, Mapping[str, Sql]]], *keep: str) -> DataFrame:
@@ -48,9 +48,9 @@ def values_out_of_range(rows: DataFrame, checks: Sequence[Check], key: str = "cu
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each repeated key with `n_records` and `n_versions`, its distinct rows; 1 means they are plain copies.
 
-    The key column alone finds the repeats, so that only their rows are shuffled at full width.
+    The key column alone finds the repeats, so that, while they are few, only their rows are shuffled at full width.
     """
-    repeats = attach(rows, Unique(key).failing_values(rows), [key], "left_semi")
+    repeats = rows.join(materialize(Unique(key).failing_values(rows), "repeated-keys"), key, "left_semi")
     versions = repeats.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return versions.groupBy(key).agg(F.sum("_copies").alias("n_records"), F.count("*").alias("n_versions"))
 

@@ -6,6 +6,7 @@ failed write is never seen, a repeated batch is recognised, and nothing is ever
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -13,7 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tenura.storage.files import Files
+
 SCHEMA_FILE = "_schema.json"
+_PART_NAME = re.compile(r"batch_(-?\d+)_([a-z]+)_[0-9a-f]+")
 
 # Inspects rows as written, before anyone can see them, and raises to keep them from being committed.
 Audit = Callable[[DataFrame], None]
@@ -31,22 +35,24 @@ class PartFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Files(spark, self.path)
+        self._known_complete: set[Part] = set()
+
+    def attempted(self) -> list[Part]:
+        """All parts, oldest first, whether or not their write finished."""
+        names = (_PART_NAME.fullmatch(name) for name in self._files.names_in(self.path))
+        return sorted(Part(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name)
 
     def committed(self, before: int | None = None) -> list[Part]:
         """The complete parts, oldest first; with `before`, only those of earlier batches."""
-        parts = []
-        for marker in self.find(f"{self.path}/batch_*/{SCHEMA_FILE}"):
-            name = marker.split("/")[-2]
-            _, batch, kind, _ = name.split("_")
-            parts.append(Part(int(batch), kind, f"{self.path}/{name}"))
-        return sorted(part for part in parts if before is None or part.batch < before)
-
-    def find(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
-        matches = self._files.globStatus(self._hadoop_path(pattern)) or ()
-        return [match.getPath().toString() for match in matches]
+        parts = [part for part in self.attempted() if before is None or part.batch < before]
+        unknown = set(parts) - self._known_complete
+        self._known_complete |= {part for part in unknown if self._files.exists(f"{part.path}/{SCHEMA_FILE}")}
+        return [part for part in parts if part in self._known_complete]
+
+    def partitions(self, part: Part) -> list[str]:
+        """The names of a part's `column=value` folders."""
+        return [name for name in self._files.names_in(part.path) if "=" in name]
 
     def write(
         self,
@@ -61,25 +67,14 @@ class PartFolder:
         rows.write.parquet(part.path, partitionBy=list(partition_by) or None)
         if audit:
             audit(self.spark.read.schema(rows.schema).parquet(part.path))
-        draft = self._hadoop_path(f"{part.path}/{SCHEMA_FILE}.draft")
-        stream = self._files.create(draft)
-        try:
-            stream.write(rows.schema.json().encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._hadoop_path(f"{part.path}/{SCHEMA_FILE}")):
-            raise OSError(f"Could not commit {part.path}")
+        self._files.create_whole(f"{part.path}/{SCHEMA_FILE}", rows.schema.json())
         return part
 
     def schema(self, parts: Sequence[Part]) -> StructType:
         """The schema that the last of the parts was written with; reading it needs no Spark job."""
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        stream = self._files.open(self._hadoop_path(f"{parts[-1].path}/{SCHEMA_FILE}"))
-        try:
-            return StructType.fromJson(json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return StructType.fromJson(json.loads(self._files.read(f"{parts[-1].path}/{SCHEMA_FILE}")))
 
     def read(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of the given parts, in one scan."""

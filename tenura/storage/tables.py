@@ -33,6 +33,19 @@ class StoredTable:
     def has_batch(self, batch: int) -> bool:
         return any(part.batch == batch for part in self._folder.committed())
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that neither a new reader nor a replay of the last batch needs.
+
+        Tables remove nothing themselves. A retention job may remove these once running queries are done with them.
+        """
+        parts, last = self._folder.committed(), self.next_batch() - 1
+        needed = {*self._needed(parts), *self._needed([part for part in parts if part.batch < last])}
+        return [part.path for part in self._folder.attempted() if part.batch < last and part not in needed]
+
+    def _needed(self, parts: Sequence[Part]) -> Sequence[Part]:
+        """Those of the committed parts that make up the table's contents."""
+        return parts
+
 
 class SnapshotTable(StoredTable):
     """A table that every write replaces whole."""
@@ -51,6 +64,9 @@ class SnapshotTable(StoredTable):
         """The plain Parquet folder that holds the current contents."""
         return self._folder.committed()[-1].path
 
+    def _needed(self, parts: Sequence[Part]) -> Sequence[Part]:
+        return parts[-1:]
+
 
 class AppendTable(StoredTable):
     """A table that grows by one batch at a time."""
@@ -64,10 +80,6 @@ class AppendTable(StoredTable):
     def read(self, before: int | None = None) -> DataFrame:
         return self._folder.read(self._folder.committed(before))
 
-    def read_last(self) -> DataFrame:
-        """The rows of the latest batch alone."""
-        return self._folder.read(self._folder.committed()[-1:])
-
 
 class PartitionedTable(StoredTable):
     """A table in which a write replaces the partitions it has rows for, and leaves the others alone."""
@@ -82,17 +94,20 @@ class PartitionedTable(StoredTable):
     def read(self) -> DataFrame:
         """Every partition as it was last written."""
         parts = self._folder.committed()
-        return self._scan(parts, {name: part for part in parts for name in self._partitions(part)})
+        return self._scan(parts, self._newest(parts))
 
     def read_as_written(self, batches: Mapping[object, int]) -> DataFrame:
         """The given partitions, each as the batch named for it wrote it; that batch may have had no rows."""
         parts = self._folder.committed()
         wanted = {(f"{self.column}={value}", batch) for value, batch in batches.items()}
-        written = ((name, part) for part in parts for name in self._partitions(part))
+        written = ((name, part) for part in parts for name in self._folder.partitions(part))
         return self._scan(parts, {name: part for name, part in written if (name, part.batch) in wanted})
 
-    def _partitions(self, part: Part) -> list[str]:
-        return [path.split("/")[-1] for path in self._folder.find(f"{part.path}/{self.column}=*")]
+    def _newest(self, parts: Sequence[Part]) -> dict[str, Part]:
+        return {name: part for part in parts for name in self._folder.partitions(part)}
+
+    def _needed(self, parts: Sequence[Part]) -> Sequence[Part]:
+        return [*self._newest(parts).values(), *parts[-1:]]
 
     def _scan(self, parts: Sequence[Part], chosen: Mapping[str, Part]) -> DataFrame:
         schema = self._folder.schema(parts)
@@ -151,9 +166,11 @@ class UpsertTable(StoredTable):
         deltas = [part for part in written if part.kind == "delta"]
         return self._folder.read(deltas or written).where("_present").drop("_present", "_batch")
 
-    def _current_parts(self, before: int | None = None) -> list[Part]:
+    def _current_parts(self, before: int | None = None) -> Sequence[Part]:
+        return self._needed(self._folder.committed(before))
+
+    def _needed(self, parts: Sequence[Part]) -> Sequence[Part]:
         """The last full copy, followed by the batches merged since."""
-        parts = self._folder.committed(before)
         copies = [part for part in parts if part.kind == "full"]
         return [copies[-1], *(part for part in parts if part.batch > copies[-1].batch)] if copies else []
 

@@ -1,7 +1,6 @@
 """A dated churn fact from the change stream, with win-backs, that late changes can correct."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenura.functions.sql import select_list
 from tenura.history.changes import CHANGE_ORDER, IS_DELETE, customer_timeline
@@ -48,7 +47,7 @@ class ChurnEvents(StreamJob):
             settled = spells.where("changed_at < first_new").select(new.columns)
             earlier = settled.unionByName(lead_in, allowMissingColumns=True)
             lead_in = latest_per_key(earlier, ["customer_id"], CHANGE_ORDER)
-            recent = reached_by(new, self._log.read(), F.col("changed_at"))
+            recent = reached_by(new, self._log.read(), "changed_at")
         history = recent.unionByName(lead_in, allowMissingColumns=True)
         runs = collapse_runs(history, customer_timeline(recent, self.chunk_rows), ["has_churned"])
         spells = runs.where("change_id IS NOT NULL").selectExpr(*new.columns, "next_run.changed_at AS ended_at")

@@ -53,5 +53,5 @@ class DealerFileIngest(StreamJob):
 
     def read(self) -> DataFrame:
         skipped = f"total_lines - {' - '.join(_STORED_OUTCOMES)} AS {SKIPPED}"
-        ledger = self._ledger.read()
-        return ledger.selectExpr("file_name", "landed_at", "total_lines", skipped, *_STORED_OUTCOMES, "first_bad_line_no")
+        counts = ("total_lines", skipped, *_STORED_OUTCOMES)
+        return self._ledger.read().selectExpr("file_name", "landed_at", *counts, "first_bad_line_no")

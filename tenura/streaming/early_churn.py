@@ -41,14 +41,13 @@ class EarlyChurn(StreamJob):
         states = derive_customers(identified, keep=["op", *CHANGE_ORDER]).where(f"{IS_INSERT} OR has_churned")
         recent = new = self._log.add(states.select(*_SIGN_UP, "changed_at", "op", "has_churned"), batch)
         times = rows.select("changed_at")
-        period_end = shifted("changed_at", self.period)
         if self._clock.exists(before=batch):
-            recent = reached_by(new, self._log.read(), period_end)
+            recent = reached_by(new, self._log.read(), "changed_at", self.period)
             times = times.unionByName(self._clock.read(before=batch))
 
         timeline = customer_timeline(recent, self.chunk_rows)
         matched = with_next_event_time(recent, timeline, F.col("has_churned"), "left_at").where(IS_INSERT)
-        churned_at = F.when(F.col("left_at") <= period_end, F.col("left_at"))
+        churned_at = F.when(F.col("left_at") <= shifted("changed_at", self.period), F.col("left_at"))
         sign_ups = matched.select(*_SIGN_UP, F.col("changed_at").alias("joined_at"), churned_at.alias("churned_at"))
         self._sign_ups.merge(sign_ups, batch)
         self._clock.replace(times.agg(F.max("changed_at").alias("changed_at")), batch)

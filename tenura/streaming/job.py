@@ -1,11 +1,13 @@
 """What the streaming jobs share: running with saved progress, and telling new changes from redelivered ones."""
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tenura.functions.dates import shifted
 from tenura.operators.joins import attach, not_yet_stored
 from tenura.sources.schemas import CHANGE_FEED
 from tenura.storage.tables import AppendTable
@@ -61,13 +63,15 @@ class ChangeLog:
         return self._table.read()
 
 
-def reached_by(new: DataFrame, stored: DataFrame, reach: Column) -> DataFrame:
-    """The stored rows that new changes can affect: those whose `reach` is at or after their customer's first.
+def reached_by(new: DataFrame, stored: DataFrame, time: str, margin: timedelta = timedelta()) -> DataFrame:
+    """The stored rows that new changes can affect: those from `margin` before their customer's earliest on.
 
-    This keeps the work of a batch in proportion to how late its changes are, and not to the length of the
-    history, even for an account that is in every batch.
+    The bound for the whole batch reaches the scan. So the work of a batch follows how late its changes are, and
+    not how long the history is, even for an account that is in every batch.
     """
-    return with_first_new_time(new, stored).where(reach >= F.col("first_new")).drop("first_new")
+    earliest = F.lit(new.agg(F.unix_micros(F.min("changed_at"))).first()[0]).cast("bigint")
+    recent = stored.where(F.col(time) >= shifted(F.timestamp_micros(earliest), -margin))
+    return with_first_new_time(new, recent).where(F.col(time) >= shifted("first_new", -margin)).drop("first_new")
 
 
 def with_first_new_time(new: DataFrame, stored: DataFrame) -> DataFrame:

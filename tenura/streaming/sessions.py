@@ -62,7 +62,7 @@ class EditSessions(StreamJob):
         )
         reopened = None
         if self._sessions.exists(before=batch):
-            reopened = reached_by(new, self._sessions.read(before=batch), shifted("ended_at", self.gap))
+            reopened = reached_by(new, self._sessions.read(before=batch), "ended_at", self.gap)
             spans = spans.unionByName(reopened)
         self._sessions.merge(merge_into_sessions(spans, self.gap), batch, withdrawn=reopened)
 

@@ -68,8 +68,8 @@ def csv_record(customerid="A", **values):
 
 
 def export_line(line_id, raw_line, file_name="dealer/a.csv", hours=0):
-    landed_at = START + timedelta(hours=hours)
-    return {"line_id": line_id, "file_name": file_name, "line_no": line_id, "landed_at": landed_at, "raw_line": raw_line}
+    origin = {"file_name": file_name, "line_no": line_id, "landed_at": START + timedelta(hours=hours)}
+    return {"line_id": line_id, **origin, "raw_line": raw_line}
 
 
 def _arrow_table(table, rows, zone):

@@ -65,7 +65,7 @@ def test_nothing_is_built_on_malformed_money(spark, warehouse, source, tmp_path)
     land(tmp_path, SUBSCRIBERS, [account("C", totalcharges="n/a")])
     with pytest.raises(PySparkException, match="n/a"):
         build.build_layers(warehouse, source)
-    assert not any(spark.catalog.tableExists(warehouse.name(model)) for model in (build.DIMENSION, *build.DERIVED_MARTS))
+    assert spark.catalog.listTables(warehouse.namespace("marts")) == []
 
 
 def test_a_source_with_wrong_columns_is_refused_before_anything_is_written(spark, warehouse, tmp_path):

@@ -153,8 +153,8 @@ def test_saved_clusters_place_new_customers_even_if_a_coordinate_never_varied(sp
         return derive_customers(frame(spark, SUBSCRIBERS, [account(tenure=tenure) for tenure in tenures]))
 
     fit_clusters(customers(1, 1, 100)).save(spark, str(tmp_path))
-    placed = values(Clustering.load(spark, str(tmp_path)).assign(customers(1, 5, 90, 999)), "tenure_months", "cluster_no")
-    assert placed == [(1, 0), (5, 0), (90, 1)]
+    placed = Clustering.load(spark, str(tmp_path)).assign(customers(1, 5, 90, 999))
+    assert values(placed, "tenure_months", "cluster_no") == [(1, 0), (5, 0), (90, 1)]
 
 
 def test_the_classifier_beats_the_rules_and_scores_again_once_saved(spark, large_sample_dir, tmp_path):

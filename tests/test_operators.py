@@ -41,15 +41,15 @@ def history(request, spark):
     return rows, table, timeline
 
 
-def test_runs_do_not_depend_on_where_histories_are_cut(history):
+def test_runs_do_not_depend_on_copies_or_on_where_histories_are_cut(history):
     rows, table, timeline = history
     runs = [list(run) for _, run in groupby(rows, key=lambda row: (row[0], row[3]))]
     expected = [
         (run[0][2], len(run), following[0][2] if following and following[0][0] == run[0][0] else None)
         for run, following in zip(runs, [*runs[1:], None], strict=True)
     ]
-    found = collapse_runs(table, timeline, ["state"]).selectExpr("serial", "run_rows", "next_run.serial AS next")
-    assert values(found) == sorted(expected)
+    found = collapse_runs(table.union(table.where("serial % 3 = 0")), timeline, ["state"])
+    assert values(found.selectExpr("serial", "run_rows", "next_run.serial AS next")) == sorted(expected)
 
 
 def test_next_events_do_not_depend_on_where_histories_are_cut(history):

@@ -65,9 +65,10 @@ def test_quarantine_names_every_fault_and_the_marts_get_the_rest(spark, warehous
 
 
 def extract(month, failing, first_row_id=0, days_late=0):
+    tenures = [-1] * failing + [5] * (10 - failing)
     return [
-        extract_row(first_row_id + 10 * month + n, month, f"C{n}", days_late, tenure=-1 if n < failing else 5, churn="Yes")
-        for n in range(10)
+        extract_row(first_row_id + 10 * month + number, month, f"C{number}", days_late, tenure=tenure, churn="Yes")
+        for number, tenure in enumerate(tenures)
     ]
 
 

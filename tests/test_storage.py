@@ -66,6 +66,17 @@ def test_upserts_give_the_same_rows_however_often_the_table_is_compacted(spark,
     assert values(table.read_batch(1)) == [("b", 3), ("d", 1)]
 
 
+def test_obsolete_folders_leave_out_what_readers_and_replays_need(spark, tmp_path, pairs):
+    snapshots, upserts = SnapshotTable(spark, f"{tmp_path}/s"), UpsertTable(spark, f"{tmp_path}/u", ["key"], 2)
+    for batch in range(5):
+        snapshots.replace(pairs(("a", batch)))
+        upserts.merge(pairs(("a", batch)))
+    for table, count in ((snapshots, 3), (upserts, 3)):
+        in_use = " ".join(table.read().inputFiles() + table.read(before=4).inputFiles())
+        assert len(table.obsolete_folders()) == count
+        assert not any(folder in in_use for folder in table.obsolete_folders())
+
+
 def test_lineage_is_cut_in_the_configured_shared_folder(spark):
     rows = materialize(spark.range(3), "test")
     assert rows.inputFiles() and all(spark.conf.get("spark.checkpoint.dir") in path for path in rows.inputFiles())
