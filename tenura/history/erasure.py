@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.history.changes import CHANGE_ORDER, IS_DELETE
+from tenura.operators.joins import attach
 from tenura.operators.parallel import side_by_side
 from tenura.operators.ranking import latest_per_key
 from tenura.operators.relations import stack
@@ -21,8 +22,9 @@ def erased_ids(changes: DataFrame) -> DataFrame:
 
     Only the changes of the ids that were ever deleted have to be put in order.
     """
-    ever_deleted = materialize(changes.where(IS_DELETE).select("customerid").distinct(), "deleted-ids")
-    last = latest_per_key(changes.join(ever_deleted, "customerid", "left_semi"), ["customerid"], CHANGE_ORDER)
+    deleted_ids = changes.where(IS_DELETE).select("customerid").dropna().distinct()
+    candidates = attach(changes, materialize(deleted_ids, "deleted-ids"), ["customerid"], "left_semi")
+    last = latest_per_key(candidates, ["customerid"], CHANGE_ORDER)
     return materialize(last.where(IS_DELETE).select("customerid"), "erased-ids")
 
 

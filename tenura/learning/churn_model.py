@@ -35,7 +35,8 @@ class ChurnModel:
     @classmethod
     def fit(cls, cases: DataFrame, profile: Profile, label: str) -> "ChurnModel":
         """Fit on rows with a `profile` and a boolean label. Without both outcomes, the model is a constant."""
-        counts = materialize(cases.groupBy("profile", F.col(label).alias("left")).count(), "training-profiles")
+        counts = cases.groupBy("profile", F.col(label).alias("left")).count()
+        counts = materialize(counts.sortWithinPartitions("profile", "left"), "training-profiles")
         indicators = [
             f"double({profile.level_no(name)} = {number})"
             for name, attribute in profile.attributes.items()

@@ -16,6 +16,8 @@ HAZARD_TERMS = {
     "senior": "is_senior_citizen = 1",
     **{flag: flag for flag in ("is_auto_pay", "is_paperless_billing", "has_online_security", "has_tech_support")},
 }
+# Enough for every combination of terms at 16,384 different tenures.
+MAX_CELLS = 2**22
 
 
 def hazard_ratios(customers: DataFrame) -> DataFrame:
@@ -25,7 +27,10 @@ def hazard_ratios(customers: DataFrame) -> DataFrame:
     and combination of terms: at most 256 for each month that occurs.
     """
     terms = F.expr(bit_mask(HAZARD_TERMS.values())).alias("terms")
-    counts = customer_totals(customers.where("tenure_months >= 0"), ["tenure_months", terms]).toArrow()
+    counts = customer_totals(customers.where("tenure_months >= 0"), ["tenure_months", terms])
+    counts = counts.limit(MAX_CELLS + 1).toArrow()
+    if counts.num_rows > MAX_CELLS:
+        raise ValueError("tenure_months has far more distinct values than a number of months can have.")
     counts = counts.sort_by([("tenure_months", "descending"), ("terms", "ascending")])
     tenure, masks, total, events = (column.to_numpy() for column in counts.columns)
     design = unpack_masks(masks, len(HAZARD_TERMS))

@@ -12,8 +12,8 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     """Give each row the columns that `per_key` holds for its key, null matching null.
 
     Nothing is broadcast by hint: Spark broadcasts `per_key` if it proves small, and otherwise splits the
-    partitions of hot keys. It can split them only if both sides come straight from a shuffle, which a plain
-    join with an aggregate by the same keys does not. Null-safe keys always get a shuffle of their own.
+    partitions of hot keys. It will not split a join that shares its partitioning with an aggregate or a window
+    before or after it. Null-safe keys always get a shuffle of their own, so this join never does.
     """
     renamed = {key: f"_key_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

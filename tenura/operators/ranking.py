@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+LONG_LIST_SALTS = 1024
 
 
 def top_per_group(
@@ -15,7 +16,7 @@ def top_per_group(
 
     Spark applies a short limit to each input partition before the shuffle (`WindowGroupLimit`), so a hot group
     reaches its task as at most `count` rows per partition. Longer lists get the same effect from a first pass
-    within each partition.
+    over salted groups.
     """
 
     def leading(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -23,7 +24,8 @@ def top_per_group(
         return candidates.withColumn(rank, position).where(F.col(rank) <= count)
 
     if count > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
-        rows = leading(rows.withColumn("_salt", F.spark_partition_id()), [*keys, "_salt"]).drop("_salt")
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(LONG_LIST_SALTS))
+        rows = leading(rows.withColumn("_salt", salt), [*keys, "_salt"]).drop("_salt")
     return leading(rows, keys)
 
 

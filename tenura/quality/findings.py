@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.features import LARGE_MONEY
 from tenura.functions.sql import Sql, literal
+from tenura.operators.joins import attach
 from tenura.operators.relations import stack_with_origin
 from tenura.quality.checks import AcceptedRange, AcceptedValues, Check, NotNull, References, RowCheck, Unique
 from tenura.storage.scratch import materialize
@@ -50,7 +51,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
     The key column alone finds the repeats, so that, while they are few, only their rows are shuffled at full width.
     """
-    repeats = rows.join(materialize(Unique(key).failing_values(rows), "repeated-keys"), key, "left_semi")
+    repeats = attach(rows, materialize(Unique(key).failing_values(rows), "repeated-keys"), [key], "left_semi")
     versions = repeats.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return versions.groupBy(key).agg(F.sum("_copies").alias("n_records"), F.count("*").alias("n_versions"))
 

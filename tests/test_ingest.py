@@ -97,7 +97,7 @@ def database(spark, tmp_path):
             insert.setObject(position, value)
         insert.execute()
     connection.close()
-    return DatabaseTable(url, "accounts", '"Customerid"'), frame(spark, SUBSCRIBERS, accounts)
+    return DatabaseTable(url, "accounts", '"Customerid"', '"Tenure"'), frame(spark, SUBSCRIBERS, accounts)
 
 
 @pytest.mark.parametrize("connections", [1, 6, 100])
@@ -108,6 +108,13 @@ def test_a_database_table_is_copied_exactly(database, warehouse, connections):
     assert len(copy.inputFiles()) >= min(connections, 4)
 
 
+def test_a_hot_id_is_read_over_several_connections(spark, database):
+    source, _ = database
+    rows = source.read(spark, source.predicates(source.cut_points(spark, rows_per_range=5)))
+    sizes = rows.selectExpr("spark_partition_id() AS connection").groupBy("connection").count()
+    assert max(values(sizes, "count")) == (5,)
+
+
 def test_a_copy_is_not_published_if_the_source_grew_meanwhile(spark, database, warehouse):
     source, accounts = database
     with patch.object(DatabaseTable, "count", side_effect=count(accounts.count())), pytest.raises(IncompleteCopy):
