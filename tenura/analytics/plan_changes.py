@@ -1,4 +1,4 @@
-"""How often a change of price, services, contract or payment is soon followed by churn."""
+"""What follows what in the change feed: churn after a change of plan, and returns after churn."""
 
 from datetime import timedelta
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import shifted, time_slot
+from tenura.functions.numeric import money_total, percentage
 from tenura.functions.sql import literal
+from tenura.history.changes import customer_changes, customer_timeline
 from tenura.history.plan_periods import plan_runs
-from tenura.operators.timelines import MIN_CHUNK_ROWS
+from tenura.operators.timelines import MIN_CHUNK_ROWS, collapse_runs
 
 # The kinds of edit, as conditions on a plan and the plan that follows it.
 EDIT_KINDS = {
@@ -71,3 +73,25 @@ def churn_after_edits(
         )
         .withColumn("churn_rate", F.col("churned_customers") / F.col("customers"))
     )
+
+
+def win_back_rates(changes: DataFrame, follow_up: timedelta = timedelta(days=60)) -> DataFrame:
+    """Per contract: spells of being churned in the feed, and those that ended in a return within the follow-up.
+
+    Spells too recent for a full follow-up are left out. Being erased and signing up anew is no return.
+    """
+    cutoff = changes.agg(shifted(F.max("changed_at"), -follow_up)).scalar()
+    returned = ~F.col("next_run.has_churned") & (F.col("next_run.changed_at") <= shifted("changed_at", follow_up))
+    states = customer_changes(changes, ["has_churned", "contract_type", "monthly_charges"])
+    return (
+        collapse_runs(states, customer_timeline(states), ["has_churned"])
+        .where(F.col("has_churned") & (F.col("changed_at") <= cutoff))
+        .groupBy("contract_type")
+        .agg(
+            F.count("*").alias("churned_spells"),
+            F.count_if(returned).alias("won_back"),
+            money_total("monthly_charges").alias("mrr_lost"),
+            money_total("monthly_charges", returned).alias("mrr_won_back"),
+        )
+        .withColumn("win_back_pct", percentage("won_back", "churned_spells"))
+    )

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.analytics import campaigns, retention, revenue, risk, segments, services, sketches
-from tenura.analytics.plan_changes import churn_after_edits
+from tenura.analytics import campaigns, plan_changes, retention, revenue, risk, segments, services, sketches
 from tenura.analytics.pricing import peer_price_gaps
 from tenura.analytics.uncertainty import churned_share_intervals
 from tenura.history.inputs import read_monthly_customers
@@ -55,7 +54,12 @@ def expected_remaining_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_after_plan_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each kind of plan change is followed by churn within 60 days."""
-    return churn_after_edits(read_table(spark, data_dir, CHANGE_FEED))
+    return plan_changes.churn_after_edits(read_table(spark, data_dir, CHANGE_FEED))
+
+
+def win_back_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract, how many churned customers in the feed came back within 60 days, and with what revenue."""
+    return plan_changes.win_back_rates(read_table(spark, data_dir, CHANGE_FEED))
 
 
 def service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +87,16 @@ def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.mrr_bridge(read_monthly_customers(spark, data_dir))
 
 
+def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and net revenue retention per month and contract."""
+    return revenue.revenue_retention(read_monthly_customers(spark, data_dir))
+
+
+def contract_renewals_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and revenue that come up for renewal in each coming month, and how much of it is at risk."""
+    return revenue.renewal_calendar(read_customers(spark, data_dir))
+
+
 def daily_active_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers, recurring revenue and revenue at risk at the end of every day."""
     return revenue.daily_active_mrr(read_customers(spark, data_dir), read_table(spark, data_dir, CHANGE_FEED))

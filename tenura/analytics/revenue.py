@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import utc_date
-from tenura.functions.numeric import MONEY_TOTAL, exact_ratio, money_total, share
+from tenura.functions.features import months_to_renewal
+from tenura.functions.numeric import MONEY_TOTAL, exact_ratio, money_total, percentage, share
 from tenura.functions.risk import IS_AT_RISK
 from tenura.functions.sql import select_list
 from tenura.history.changes import CHANGE_ORDER, customer_changes
-from tenura.history.monthly import MONTH, in_next_month, in_previous_month
+from tenura.history.monthly import MONTH, in_next_month, in_previous_month, with_following_extract
 from tenura.operators.ranking import latest_per_key
 from tenura.operators.running import with_running_total
 
@@ -75,6 +76,51 @@ def mrr_bridge(monthly: DataFrame) -> DataFrame:
     ).where("opening_mrr IS NOT NULL")
 
 
+def revenue_retention(monthly: DataFrame) -> DataFrame:
+    """How much of each contract's opening revenue is still there a month later, leaving out new customers.
+
+    Net retention counts the growth of those who stayed; gross retention counts nobody above what they paid before.
+    """
+    revenue = F.when(~F.col("has_churned"), F.zeroifnull("monthly_charges"))
+    later = F.zeroifnull(in_next_month(F.col("revenue"), "customer_id"))
+    was_active = F.col("revenue").isNotNull()
+    return (
+        monthly.withColumn("revenue", revenue)
+        .withColumn("later", later)
+        .groupBy(MONTH, "contract_type")
+        .agg(
+            F.count("revenue").alias("opening_customers"),
+            money_total("revenue").alias("opening_mrr"),
+            money_total(F.least("revenue", "later"), was_active).alias("gross_retained_mrr"),
+            money_total("later", was_active).alias("net_retained_mrr"),
+        )
+        .transform(with_following_extract)
+        .where("opening_customers > 0")
+        .withColumns(
+            {
+                MONTH: F.add_months(MONTH, 1),
+                "gross_retention_pct": percentage("gross_retained_mrr", "opening_mrr", 20),
+                "net_retention_pct": percentage("net_retained_mrr", "opening_mrr", 20),
+            }
+        )
+    )
+
+
+def renewal_calendar(customers: DataFrame) -> DataFrame:
+    """Per contract and coming month: the active customers whose term then ends, and the revenue at stake."""
+    ahead = F.expr(months_to_renewal("contract_length_months", "tenure_months")).alias("months_ahead")
+    return (
+        customers.where("NOT has_churned AND tenure_months >= 0 AND contract_length_months IS NOT NULL")
+        .groupBy("contract_type", ahead)
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(F.expr(IS_AT_RISK)).alias("customers_at_risk"),
+            money_total("monthly_charges").alias("renewing_mrr"),
+            money_total("monthly_charges", F.expr(IS_AT_RISK)).alias("mrr_at_risk"),
+        )
+    )
+
+
 def daily_active_mrr(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Active customers, their revenue and the revenue at risk at the end of every day of the feed.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenura.functions.numeric import money_total, share, sum_or_zero
 from tenura.functions.risk import DEFAULT_THRESHOLDS, MAX_RISK_SCORE, RISK_LABELS, risk_label, risk_signals
 from tenura.functions.sql import literal, weighted_count
-from tenura.history.monthly import MONTH, in_next_month
+from tenura.history.monthly import MONTH, in_next_month, with_following_extract
 from tenura.operators.relations import stack
 from tenura.plans.reports import REVENUE_QUANTITIES, customer_totals
 
@@ -130,13 +130,6 @@ def label_moves(monthly: DataFrame) -> DataFrame:
 
 def label_migration(monthly: DataFrame) -> DataFrame:
     """Where the active customers of each label are a month later, for the months that have a successor."""
-    months = F.collect_set(MONTH).over(Window.partitionBy())
     rate = F.col("customers") / F.sum("customers").over(Window.partitionBy(MONTH, "from_state"))
-    # There are at most 30 kinds of move per month.
-    return (
-        label_moves(monthly)
-        .withColumn("has_successor", F.array_contains(months, F.add_months(MONTH, 1)))
-        .where("has_successor AND from_state <> 'churned'")
-        .drop("has_successor")
-        .withColumn("transition_rate", rate)
-    )
+    moves = with_following_extract(label_moves(monthly))
+    return moves.where("from_state <> 'churned'").withColumn("transition_rate", rate)

@@ -92,6 +92,11 @@ def implied_annual_discount(charge: Sql, total: Sql) -> Sql:
     return f"cast(12 * {charge} - {total} AS {LARGE_MONEY})"
 
 
+def months_to_renewal(term_months: Sql, tenure: Sql) -> Sql:
+    """Months until the contract next renews. In the month of a renewal, that is a whole term."""
+    return f"({term_months} - {tenure} % {term_months})"
+
+
 def rest_of_term_revenue(charge: Sql, term_months: Sql, tenure: Sql) -> Sql:
-    """Revenue until the contract would next renew. On the day of renewal that is a whole term."""
-    return f"cast({charge} * ({term_months} - {tenure} % {term_months}) AS {LARGE_MONEY})"
+    """Revenue until the contract would next renew."""
+    return f"cast({charge} * {months_to_renewal(term_months, tenure)} AS {LARGE_MONEY})"

@@ -59,6 +59,13 @@ def in_next_month(value: Column, *keys: str) -> Column:
     return _months_away(value, 1, keys)
 
 
+def with_following_extract(totals: DataFrame) -> DataFrame:
+    """Those of some monthly totals whose next calendar month occurs too. It is not for rows of customers."""
+    months = F.collect_set(MONTH).over(Window.partitionBy())
+    followed = totals.withColumn("_is_followed", F.array_contains(months, F.add_months(MONTH, 1)))
+    return followed.where("_is_followed").drop("_is_followed")
+
+
 class ExtractLedger:
     """Remembers in which state a job has finished each month's extract. It holds one row per month."""
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.ingest.csv_lines import accepted_records, rejected_lines
-from tenura.operators.joins import newer_than_stored, not_yet_stored
+from tenura.operators.joins import attach, not_yet_stored
 from tenura.operators.parallel import side_by_side
 from tenura.operators.ranking import latest_per_key
 from tenura.sources.schemas import ACCOUNT_COLUMNS
+from tenura.storage.scratch import materialize
 from tenura.storage.tables import AppendTable, UpsertTable
 
 RECORD_ORDER = ("landed_at", "line_id")
@@ -49,13 +50,16 @@ class SubscriberCopy:
         self._table.merge(accounts.selectExpr(*ACCOUNT_COLUMNS, *untouched), batch=0)
 
     def upsert(self, records: DataFrame) -> None:
-        stored = self._table.read_all_versions()
-        latest = latest_per_key(records, ["customerid"], RECORD_ORDER)
-        original_ids = stored.where("merge_action <> 'inserted'").select("customerid").distinct()
-        winners = newer_than_stored(latest, stored, "customerid", RECORD_ORDER).join(
-            original_ids.withColumn("merge_action", F.lit("updated")), "customerid", "left"
+        latest = materialize(latest_per_key(records, ["customerid"], RECORD_ORDER), "latest-records")
+        position = F.struct(*RECORD_ORDER)
+        known = (
+            attach(self._table.read_all_versions(), latest.select("customerid"), ["customerid"], "left_semi")
+            .groupBy("customerid")
+            .agg(F.max(position).alias("stored"), F.bool_or(F.col("merge_action") != "inserted").alias("was_there"))
         )
-        self._table.merge(winners.fillna("inserted", ["merge_action"]).selectExpr(*stored.columns))
+        winners = latest.join(known, "customerid", "left").where(F.isnull("stored") | (position > F.col("stored")))
+        action = "if(was_there, 'updated', 'inserted') AS merge_action"
+        self._table.merge(winners.selectExpr(*ACCOUNT_COLUMNS, action, "line_id", "landed_at"))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("landed_at")

@@ -21,9 +21,13 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The incoming rows that come after every stored row of their key; stored rows without an order lose."""
+    """The incoming rows that come after every stored row of their key; stored rows without an order lose.
+
+    The stored rows are first narrowed to the incoming keys, so that a small batch does not shuffle the whole table.
+    """
     position = F.struct(*order)
-    known = where_present(stored, order[0]).select(F.col(key).alias("_key"), position.alias("_position"))
+    rivals = where_present(stored, order[0]).join(incoming.select(key), key, "left_semi")
+    known = rivals.select(F.col(key).alias("_key"), position.alias("_position"))
     return incoming.join(known, (F.col(key) == F.col("_key")) & (position <= F.col("_position")), "left_anti")
 
 

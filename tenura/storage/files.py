@@ -18,6 +18,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -54,6 +54,10 @@ class PartFolder:
         """The names of a part's `column=value` folders."""
         return [name for name in self._files.names_in(part.path) if "=" in name]
 
+    def size(self, parts: Sequence[Part]) -> int:
+        """The bytes that the parts take up."""
+        return sum(self._files.size(part.path) for part in parts)
+
     def write(
         self,
         rows: DataFrame,

@@ -13,6 +13,9 @@ from tenura.operators.ranking import latest_per_key
 from tenura.operators.relations import local_table, stack
 from tenura.storage.parts import Audit, Part, PartFolder
 
+# An upsert table is rewritten when its deltas have grown to this share of its last full copy.
+REWRITE_SHARE = 0.1
+
 
 class StoredTable:
     """What all tables share: a path and the batches written to it."""
@@ -121,9 +124,9 @@ class PartitionedTable(StoredTable):
 class UpsertTable(StoredTable):
     """A table in which each batch replaces, adds or withdraws rows by key.
 
-    A merge writes only the batch, never the table. Readers lay the batches over the last full copy, and after
-    `max_deltas` of them a merge writes a new full copy. The first batch may hold repeated and null keys; such
-    rows stay until a later batch names their key.
+    A merge writes only its batch, as a delta that readers lay over the last full copy. Every `max_deltas` deltas are
+    rolled into one, and only once they are large beside the full copy is that written anew. The first batch may hold
+    repeated and null keys; such rows stay until a later batch names their key.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = 16):
@@ -144,40 +147,53 @@ class UpsertTable(StoredTable):
         change = change.withColumn("_batch", F.lit(batch).cast("bigint"))
         self._folder.write(change, batch, "delta" if earlier else "full")
         if len(earlier) >= self.max_deltas:
-            self.compact()
+            copy, *deltas = self._current_parts()
+            if self._folder.size(deltas) > REWRITE_SHARE * self._folder.size([copy]):
+                self.compact()
+            else:
+                self._folder.write(self._latest(self._folder.read(deltas)), batch, "rollup")
 
     def compact(self) -> None:
         """Write the current contents as one full copy."""
         parts = self._current_parts()
         if len(parts) > 1:
-            self._folder.write(self._resolve(parts), parts[-1].batch, "full")
+            self._folder.write(self._resolve(parts).where("_present"), parts[-1].batch, "full")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current contents; with `before`, the contents that that batch found."""
-        return self._resolve(self._current_parts(before)).drop("_present", "_batch")
+        return self._visible(self._resolve(self._current_parts(before)))
 
     def read_all_versions(self) -> DataFrame:
         """The current rows and some that they replaced: a plain scan, for uses that old versions cannot mislead."""
-        return self._folder.read(self._current_parts()).where("_present").drop("_present", "_batch")
+        return self._visible(self._folder.read(self._current_parts()))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch put in."""
         written = [part for part in self._folder.committed() if part.batch == batch]
-        deltas = [part for part in written if part.kind == "delta"]
-        return self._folder.read(deltas or written).where("_present").drop("_present", "_batch")
+        return self._visible(self._folder.read([part for part in written if part.kind == "delta"] or written))
 
     def _current_parts(self, before: int | None = None) -> Sequence[Part]:
         return self._needed(self._folder.committed(before))
 
     def _needed(self, parts: Sequence[Part]) -> Sequence[Part]:
-        """The last full copy, followed by the batches merged since."""
-        copies = [part for part in parts if part.kind == "full"]
-        return [copies[-1], *(part for part in parts if part.batch > copies[-1].batch)] if copies else []
+        """The last full copy, followed by the deltas since, of which a rollup stands for all before it."""
+        needed: list[Part] = []
+        for part in parts:
+            kept = {"full": [], "rollup": needed[:1], "delta": needed}[part.kind]
+            if not (kept and kept[0].batch == part.batch):
+                needed = [*kept, part]
+        return needed
 
     def _resolve(self, parts: Sequence[Part]) -> DataFrame:
         rows = self._folder.read(parts[:1])
-        if len(parts) > 1:
-            deltas = self._folder.read(parts[1:])
-            untouched = rows.join(deltas, self.keys, "left_anti").selectExpr(*rows.columns)
-            rows = untouched.unionByName(latest_per_key(deltas, self.keys, ["_batch", "_present"]))
-        return rows.where("_present")
+        if len(parts) == 1:
+            return rows
+        deltas = self._folder.read(parts[1:])
+        return rows.join(deltas, self.keys, "left_anti").selectExpr(*rows.columns).unionByName(self._latest(deltas))
+
+    def _latest(self, deltas: DataFrame) -> DataFrame:
+        return latest_per_key(deltas, self.keys, ["_batch", "_present"])
+
+    @staticmethod
+    def _visible(rows: DataFrame) -> DataFrame:
+        return rows.where("_present").drop("_present", "_batch")

@@ -66,6 +66,20 @@ def test_upserts_give_the_same_rows_however_often_the_table_is_compacted(spark,
     assert values(table.read_batch(1)) == [("b", 3), ("d", 1)]
 
 
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path, pairs):
+    table = UpsertTable(spark, str(tmp_path), ["key"], max_deltas=2)
+    table.merge(spark.range(100_000).selectExpr("string(id) AS key", "0 AS value"))
+    full_copy = set(table.read().inputFiles())
+    for batch in range(1, 6):
+        table.merge(pairs(("0", batch)), withdrawn=pairs((str(batch), 0)))
+    assert full_copy < set(table.read().inputFiles())
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert values(table.read().where("int(key) < 7")) == [("0", 5), ("6", 0)]
+    table.compact()
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
+    assert table.read().count() == 99_995
+
+
 def test_obsolete_folders_leave_out_what_readers_and_replays_need(spark, tmp_path, pairs):
     snapshots, upserts = SnapshotTable(spark, f"{tmp_path}/s"), UpsertTable(spark, f"{tmp_path}/u", ["key"], 2)
     for batch in range(5):
