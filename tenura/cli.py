@@ -15,6 +15,7 @@ from tenura.quality.report import check_layers
 from tenura.session import create_session
 from tenura.sources.parquet import stream_table, table_relation
 from tenura.sources.schemas import SUBSCRIBERS, SchemaMismatch
+from tenura.storage.files import Files
 from tenura.storage.warehouse import Warehouse
 
 CHECKS_FAILED, BAD_INPUT = 1, 2
@@ -22,7 +23,7 @@ CHECKS_FAILED, BAD_INPUT = 1, 2
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, arguments.root, arguments.target, arguments.namespace)
-    source = arguments.table or table_relation(arguments.data, SUBSCRIBERS)
+    source = arguments.table or table_relation(Files(spark, arguments.data).absolute(arguments.data), SUBSCRIBERS)
     build_layers(warehouse, source, BuildOptions(RiskThresholds(arguments.high_charge, arguments.short_tenure)))
     describe_layers(warehouse).show(truncate=False)
     if not arguments.check:

@@ -34,8 +34,8 @@ class PartFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._files = Files(spark, self.path)
+        self._files = Files(spark, path)
+        self.path = self._files.absolute(path)
         self._known_complete: set[Part] = set()
 
     def attempted(self) -> list[Part]:

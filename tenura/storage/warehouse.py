@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.functions.sql import Sql, identifier, literal
+from tenura.storage.files import Files
 from tenura.storage.parts import Audit
 from tenura.storage.scratch import scratch_folder
 from tenura.storage.tables import SnapshotTable
@@ -85,7 +86,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE {name}")
 
     def _folder(self, layer: str | None) -> str:
-        return f"{self.root.rstrip('/')}/{self.namespace(layer)}"
+        return Files(self.spark, self.root).absolute(f"{self.root}/{self.namespace(layer)}")
 
     def _create_namespace(self, layer: str | None) -> None:
         namespace = identifier(self.namespace(layer))

@@ -1,5 +1,7 @@
 """Reading the source and publishing the layers."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -94,6 +96,11 @@ def test_one_target_never_touches_another(spark, tmp_path):
     assert sizes(prod, model) + sizes(dev, model) == [1, 2]
 
 
+def test_a_relative_root_means_the_same_folder_to_the_catalog(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), default_namespace="relative_root")
+    assert values(warehouse.publish_table(Model("numbers"), spark.range(1))) == [(0,)]
+
+
 def test_a_table_can_change_its_columns(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/it's here", default_namespace="changing_columns")
     warehouse.publish_table(Model("numbers"), spark.range(1))
