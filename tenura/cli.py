@@ -16,6 +16,7 @@ from tenura.session import create_session
 from tenura.sources.parquet import stream_table, table_relation
 from tenura.sources.schemas import SUBSCRIBERS, SchemaMismatch
 from tenura.storage.files import Files
+from tenura.storage.parts import obsolete_folders
 from tenura.storage.warehouse import Warehouse
 
 CHECKS_FAILED, BAD_INPUT = 1, 2
@@ -56,6 +57,12 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _list_obsolete(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    for folder in obsolete_folders(spark, arguments.root):
+        print(folder)
+    return 0
+
+
 def _list_queries() -> int:
     for name, query in all_queries().items():
         print(f"{name:31}{query.__doc__.splitlines()[0]}")
@@ -97,6 +104,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take into one batch")
     stream.set_defaults(action=_stream)
+
+    obsolete = commands.add_parser("obsolete", help="list the folders that a retention job may remove")
+    obsolete.add_argument("root", help="a warehouse's root, or a job's path")
+    obsolete.set_defaults(action=_list_obsolete)
     return parser
 
 

@@ -9,7 +9,7 @@ affects the balance of the work, never the result. Ordinary keys are not cut and
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenura.operators.joins import attach
@@ -51,12 +51,11 @@ class Timeline:
     def is_hot(self) -> Column:
         return F.coalesce(F.col(self.key).isin(*self.hot_keys), F.lit(False))
 
-    def chunk(self, serial: Column | None = None) -> Column:
+    def chunk(self) -> Column:
         """How many cuts lie at or before the row, by binary search; it never falls along the order."""
         pairs = ", ".join(f"named_struct('time', {time}L, 'serial', {number}L)" for time, number in self.cuts)
         cuts = F.expr(f"array({pairs})")
-        serial = F.col(self.serial) if serial is None else serial
-        position = F.struct(F.unix_micros(self.time).alias("time"), serial.cast("bigint").alias("serial"))
+        position = F.struct(F.unix_micros(self.time).alias("time"), F.col(self.serial).cast("bigint").alias("serial"))
         steps = F.lit([1 << power for power in reversed(range(len(self.cuts).bit_length()))])
 
         def advance(passed: Column, step: Column) -> Column:
@@ -75,10 +74,10 @@ def collapse_runs(rows: DataFrame, timeline: Timeline, tracked: Sequence[str]) -
     opening = F.struct(timeline.time, timeline.serial, *tracked)
     columns = [*rows.columns, "run_rows", "next_run"]
 
-    def in_order(*partition: str):
+    def in_order(*partition: str) -> WindowSpec:
         return Window.partitionBy(timeline.key, *partition).orderBy(timeline.time, timeline.serial)
 
-    def whole(*partition: str):
+    def whole(*partition: str) -> WindowSpec:
         return in_order(*partition).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def runs_within(part: DataFrame, *partition: str) -> DataFrame:

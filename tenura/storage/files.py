@@ -17,10 +17,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's entries; none if there is no such folder."""
+    def folders_in(self, folder: str) -> list[str]:
+        """The names of a folder's subfolders; none if there is no such folder."""
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
-        return [entry.getPath().getName() for entry in entries]
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""

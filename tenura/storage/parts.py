@@ -22,6 +22,9 @@ _PART_NAME = re.compile(r"batch_(-?\d+)_([a-z]+)_[0-9a-f]+")
 # Inspects rows as written, before anyone can see them, and raises to keep them from being committed.
 Audit = Callable[[DataFrame], None]
 
+# The kinds of part: a table's whole contents, an addition to them, and all additions since the last whole in one.
+FULL, DELTA, ROLLUP = "full", "delta", "rollup"
+
 
 class Part(NamedTuple):
     batch: int
@@ -40,7 +43,7 @@ class PartFolder:
 
     def attempted(self) -> list[Part]:
         """All parts, oldest first, whether or not their write finished."""
-        names = (_PART_NAME.fullmatch(name) for name in self._files.names_in(self.path))
+        names = (_PART_NAME.fullmatch(name) for name in self._files.folders_in(self.path))
         return sorted(Part(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name)
 
     def committed(self, before: int | None = None) -> list[Part]:
@@ -50,9 +53,21 @@ class PartFolder:
         self._known_complete |= {part for part in unknown if self._files.exists(f"{part.path}/{SCHEMA_FILE}")}
         return [part for part in parts if part in self._known_complete]
 
+    def current(self, before: int | None = None) -> list[Part]:
+        """Those of the `committed` parts that no later one stands for."""
+        current: list[Part] = []
+        for part in self.committed(before):
+            if part.kind == FULL:
+                current = [part]
+            elif part.kind == DELTA:
+                current.append(part)
+            elif current and part.batch > current[0].batch:
+                current = [current[0], part]
+        return current
+
     def partitions(self, part: Part) -> list[str]:
         """The names of a part's `column=value` folders."""
-        return [name for name in self._files.names_in(part.path) if "=" in name]
+        return [name for name in self._files.folders_in(part.path) if "=" in name]
 
     def size(self, parts: Sequence[Part]) -> int:
         """The bytes that the parts take up."""
@@ -62,7 +77,7 @@ class PartFolder:
         self,
         rows: DataFrame,
         batch: int,
-        kind: str = "full",
+        kind: str,
         partition_by: Sequence[str] = (),
         audit: Audit | None = None,
     ) -> Part:
@@ -83,3 +98,20 @@ class PartFolder:
     def read(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of the given parts, in one scan."""
         return self.spark.read.schema(self.schema(parts)).parquet(*(part.path for part in parts))
+
+
+def obsolete_folders(spark: SparkSession, root: str) -> list[str]:
+    """The parts, of all tables under `root`, that neither a new reader nor a replay of the last batch needs.
+
+    A retention job may remove them once the queries that are running have finished.
+    """
+    folder = PartFolder(spark, root)
+    if not folder.attempted():
+        subfolders = Files(spark, root).folders_in(root)
+        return [path for name in sorted(subfolders) for path in obsolete_folders(spark, f"{folder.path}/{name}")]
+    current = folder.current()
+    if not current:
+        return []
+    last = current[-1].batch
+    needed = {*current, *folder.current(before=last)}
+    return [part.path for part in folder.attempted() if part.batch < last and part not in needed]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenura.operators.ranking import latest_per_key
 from tenura.operators.relations import local_table, stack
-from tenura.storage.parts import Audit, Part, PartFolder
+from tenura.storage.parts import DELTA, FULL, ROLLUP, Audit, Part, PartFolder
 
 # An upsert table is rewritten when its deltas have grown to this share of its last full copy.
 REWRITE_SHARE = 0.1
@@ -36,19 +36,6 @@ class StoredTable:
     def has_batch(self, batch: int) -> bool:
         return any(part.batch == batch for part in self._folder.committed())
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that neither a new reader nor a replay of the last batch needs.
-
-        Tables remove nothing themselves. A retention job may remove these once running queries are done with them.
-        """
-        parts, last = self._folder.committed(), self.next_batch() - 1
-        needed = {*self._needed(parts), *self._needed([part for part in parts if part.batch < last])}
-        return [part.path for part in self._folder.attempted() if part.batch < last and part not in needed]
-
-    def _needed(self, parts: Sequence[Part]) -> Sequence[Part]:
-        """Those of the committed parts that make up the table's contents."""
-        return parts
-
 
 class SnapshotTable(StoredTable):
     """A table that every write replaces whole."""
@@ -57,19 +44,16 @@ class SnapshotTable(StoredTable):
         """Store the rows as the new contents and read them back."""
         batch = self.next_batch() if batch is None else batch
         if not self.has_batch(batch):
-            self._folder.write(rows, batch, audit=audit)
+            self._folder.write(rows, batch, FULL, audit=audit)
         return self.read(before=batch + 1)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._folder.read(self._folder.committed(before)[-1:])
+        return self._folder.read(self._folder.current(before))
 
     def location(self) -> str:
         """The plain Parquet folder that holds the current contents."""
         return self._folder.committed()[-1].path
 
-    def _needed(self, parts: Sequence[Part]) -> Sequence[Part]:
-        return parts[-1:]
-
 
 class AppendTable(StoredTable):
     """A table that grows by one batch at a time."""
@@ -78,7 +62,7 @@ class AppendTable(StoredTable):
         """Add the rows unless that batch is there already, and read the batch back."""
         batch = self.next_batch() if batch is None else batch
         written = [part for part in self._folder.committed() if part.batch == batch]
-        return self._folder.read(written or [self._folder.write(rows, batch)])
+        return self._folder.read(written or [self._folder.write(rows, batch, DELTA)])
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._folder.read(self._folder.committed(before))
@@ -92,12 +76,13 @@ class PartitionedTable(StoredTable):
         self.column = column
 
     def replace_partitions(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._folder.write(rows, self.next_batch() if batch is None else batch, partition_by=[self.column])
+        batch = self.next_batch() if batch is None else batch
+        self._folder.write(rows, batch, DELTA, partition_by=[self.column])
 
     def read(self) -> DataFrame:
         """Every partition as it was last written."""
         parts = self._folder.committed()
-        return self._scan(parts, self._newest(parts))
+        return self._scan(parts, {name: part for part in parts for name in self._folder.partitions(part)})
 
     def read_as_written(self, batches: Mapping[object, int]) -> DataFrame:
         """The given partitions, each as the batch named for it wrote it; that batch may have had no rows."""
@@ -106,12 +91,6 @@ class PartitionedTable(StoredTable):
         written = ((name, part) for part in parts for name in self._folder.partitions(part))
         return self._scan(parts, {name: part for name, part in written if (name, part.batch) in wanted})
 
-    def _newest(self, parts: Sequence[Part]) -> dict[str, Part]:
-        return {name: part for part in parts for name in self._folder.partitions(part)}
-
-    def _needed(self, parts: Sequence[Part]) -> Sequence[Part]:
-        return [*self._newest(parts).values(), *parts[-1:]]
-
     def _scan(self, parts: Sequence[Part], chosen: Mapping[str, Part]) -> DataFrame:
         schema = self._folder.schema(parts)
         scans = [local_table(self.spark, [], schema)] if not chosen else []
@@ -143,46 +122,34 @@ class UpsertTable(StoredTable):
         if withdrawn is not None:
             removals = withdrawn.select(*self.keys, F.lit(False).alias("_present"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        earlier = self._current_parts()
+        earlier = self._folder.current()
         change = change.withColumn("_batch", F.lit(batch).cast("bigint"))
-        self._folder.write(change, batch, "delta" if earlier else "full")
+        self._folder.write(change, batch, DELTA if earlier else FULL)
         if len(earlier) >= self.max_deltas:
-            copy, *deltas = self._current_parts()
+            copy, *deltas = self._folder.current()
             if self._folder.size(deltas) > REWRITE_SHARE * self._folder.size([copy]):
                 self.compact()
             else:
-                self._folder.write(self._latest(self._folder.read(deltas)), batch, "rollup")
+                self._folder.write(self._latest(self._folder.read(deltas)), batch, ROLLUP)
 
     def compact(self) -> None:
         """Write the current contents as one full copy."""
-        parts = self._current_parts()
+        parts = self._folder.current()
         if len(parts) > 1:
-            self._folder.write(self._resolve(parts).where("_present"), parts[-1].batch, "full")
+            self._folder.write(self._resolve(parts).where("_present"), parts[-1].batch, FULL)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current contents; with `before`, the contents that that batch found."""
-        return self._visible(self._resolve(self._current_parts(before)))
+        return self._visible(self._resolve(self._folder.current(before)))
 
     def read_all_versions(self) -> DataFrame:
         """The current rows and some that they replaced: a plain scan, for uses that old versions cannot mislead."""
-        return self._visible(self._folder.read(self._current_parts()))
+        return self._visible(self._folder.read(self._folder.current()))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch put in."""
         written = [part for part in self._folder.committed() if part.batch == batch]
-        return self._visible(self._folder.read([part for part in written if part.kind == "delta"] or written))
-
-    def _current_parts(self, before: int | None = None) -> Sequence[Part]:
-        return self._needed(self._folder.committed(before))
-
-    def _needed(self, parts: Sequence[Part]) -> Sequence[Part]:
-        """The last full copy, followed by the deltas since, of which a rollup stands for all before it."""
-        needed: list[Part] = []
-        for part in parts:
-            kept = {"full": [], "rollup": needed[:1], "delta": needed}[part.kind]
-            if not (kept and kept[0].batch == part.batch):
-                needed = [*kept, part]
-        return needed
+        return self._visible(self._folder.read([part for part in written if part.kind == DELTA] or written))
 
     def _resolve(self, parts: Sequence[Part]) -> DataFrame:
         rows = self._folder.read(parts[:1])

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tenura.operators.relations import local_table
+from tenura.storage.parts import obsolete_folders
 from tenura.storage.scratch import materialize, shared_folder
 from tenura.storage.tables import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
 from tests.compare import values
@@ -82,13 +83,15 @@ def test_small_batches_never_rewrite_a_large_table(spark, tmp_path, pairs):
 
 def test_obsolete_folders_leave_out_what_readers_and_replays_need(spark, tmp_path, pairs):
     snapshots, upserts = SnapshotTable(spark, f"{tmp_path}/s"), UpsertTable(spark, f"{tmp_path}/u", ["key"], 2)
+    appends = AppendTable(spark, f"{tmp_path}/deeper/a")
     for batch in range(5):
-        snapshots.replace(pairs(("a", batch)))
-        upserts.merge(pairs(("a", batch)))
-    for table, count in ((snapshots, 3), (upserts, 3)):
-        in_use = " ".join(table.read().inputFiles() + table.read(before=4).inputFiles())
-        assert len(table.obsolete_folders()) == count
-        assert not any(folder in in_use for folder in table.obsolete_folders())
+        for write in (snapshots.replace, upserts.merge, appends.append):
+            write(pairs(("a", batch)))
+    readers = [table.read(before) for table in (snapshots, upserts, appends) for before in (None, 4)]
+    in_use = {path.split("/")[-2] for rows in readers for path in rows.inputFiles()}
+    obsolete = [folder.split("/")[-2:] for folder in obsolete_folders(spark, str(tmp_path))]
+    assert [table for table, _ in obsolete] == ["s"] * 3 + ["u"] * 3
+    assert in_use.isdisjoint(name for _, name in obsolete)
 
 
 def test_lineage_is_cut_in_the_configured_shared_folder(spark):
