@@ -182,6 +182,7 @@ def revenue_deciles(customers: DataFrame) -> DataFrame:
             money_total(F.col("amount") * F.col("members")).alias("total_revenue"),
         )
     )
+    # These windows run over ten rows.
     everyone = F.sum("total_revenue").over(Window.partitionBy())
     so_far = F.sum("total_revenue").over(Window.orderBy("decile"))
     return deciles.withColumns(

@@ -91,6 +91,7 @@ def score_backtest(monthly: DataFrame) -> DataFrame:
         .groupBy("cutoff")
         .agg(F.count_if("leaves").alias("left"), F.count_if(~F.col("leaves")).alias("stayed"))
     )
+    # These windows run over one row per possible score.
     from_top, overall = Window.orderBy(F.desc("cutoff")), Window.partitionBy()
     curve = scores.withColumns(
         {

@@ -44,7 +44,10 @@ def daily_customer_sketches(changes: DataFrame) -> DataFrame:
 
 
 def changed_customers_by_day(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct customers on each day, in the 30 days that end with it, and up to it."""
+    """Estimated distinct customers on each day, in the 30 days that end with it, and up to it.
+
+    The windows run over one small sketch per day.
+    """
     calendar = Window.orderBy(F.unix_date("change_date"))
     merged = F.hll_union_agg("sketch")
     return sketches.select(

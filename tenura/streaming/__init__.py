@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the change feed and the dealers' files.
 
-Changes can arrive weeks late and none may be dropped, so there are no watermarks. What a job must remember is
-kept in Parquet tables, where it can outgrow the executors and outlive them. Every write carries its micro-batch
+Changes can arrive weeks late and none may be dropped, so there are no watermarks. The history that a job must
+remember is kept in Parquet tables, where it can outgrow the executors. Every write carries its micro-batch
 number, so a batch that Spark replays after a stop is applied exactly once.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenura.functions.risk import IS_AT_RISK, RISK_LABELS
 from tenura.history.changes import CHANGE_ORDER, customer_changes
 from tenura.history.live_dimension import STARTING_BATCH
-from tenura.storage.tables import SnapshotTable, UpsertTable
+from tenura.storage.tables import AppendTable, SnapshotTable, UpsertTable
 from tenura.streaming.job import StreamJob
 
 _DETAILS = ("churn_risk_score", "churn_risk_label", "monthly_charges")
@@ -18,6 +18,7 @@ class RiskAlerts(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._watched = SnapshotTable(spark, f"{path}/watched")
+        self._firsts = AppendTable(spark, f"{path}/first_risky_changes")
         self._alerts = UpsertTable(spark, f"{path}/alerts", ["customer_id"])
 
     def start_from(self, dimension: DataFrame) -> None:
@@ -28,21 +29,16 @@ class RiskAlerts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         risky = customer_changes(stream, ["has_churned", *_DETAILS]).where(IS_AT_RISK)
         firsts = risky.groupBy("customer_id").agg(F.min(F.struct(*CHANGE_ORDER, *_DETAILS)).alias("first"))
-        # Spark saves a partition's state only once it has been read to the end, which an inner join need not do.
-        return firsts.join(self._watched.read(), "customer_id", "left").select(
-            "customer_id",
-            "first.change_id",
-            F.col("first.changed_at").alias("alerted_at"),
-            "baseline_score",
-            *(f"first.{column}" for column in _DETAILS),
-        )
+        return firsts.select("customer_id", "first.*")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if self._alerts.has_batch(batch):
-            # The alerts of a replayed batch are stored already, but Spark's state still has to be.
+        if self._firsts.has_batch(batch):
+            # Spark saves its state only as the batch is read, so even a replayed one has to be.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._alerts.merge(rows.where("baseline_score IS NOT NULL"), batch)
+        # Once stored, a small batch is joined to the watched customers without shuffling them.
+        alerts = self._firsts.append(rows, batch).join(self._watched.read(), "customer_id")
+        columns = ("customer_id", "change_id", "changed_at AS alerted_at", "baseline_score", *_DETAILS)
+        self._alerts.merge(alerts.selectExpr(*columns), batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

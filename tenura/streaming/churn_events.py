@@ -33,8 +33,11 @@ class ChurnEvents(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         states = derive_customers(stream.where(f"customerid IS NOT NULL AND NOT {IS_DELETE}"), keep=CHANGE_ORDER)
-        fact = f"if(has_churned, struct({', '.join(select_list(CHURN_FACT_COLUMNS))}), NULL) AS fact"
-        return states.selectExpr("customer_id", *CHANGE_ORDER, "has_churned", fact)
+        columns = ("customer_id", *CHANGE_ORDER, "has_churned")
+        # Most changes leave the customer active, and of those nothing else needs to be cleaned or kept.
+        active = states.where("NOT has_churned").selectExpr(*columns)
+        gone = churned(states).selectExpr(*columns, f"struct({', '.join(select_list(CHURN_FACT_COLUMNS))}) AS fact")
+        return active.unionByName(gone, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         new = self._log.add(rows, batch)
