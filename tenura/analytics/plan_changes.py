@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import shifted, time_slot
 from tenura.functions.numeric import money_total, percentage
-from tenura.functions.sql import literal
 from tenura.history.changes import customer_changes, customer_timeline
 from tenura.history.plan_periods import plan_runs
 from tenura.operators.timelines import MIN_CHUNK_ROWS, collapse_runs
@@ -23,47 +22,59 @@ EDIT_KINDS = {
 }
 
 
+def _last_full_start(changes: DataFrame, follow_up: timedelta) -> Column:
+    """The latest instant from which the feed still covers a whole follow-up."""
+    return changes.agg(shifted(F.max("changed_at"), -follow_up)).scalar()
+
+
+def _edits_per_slot(events: DataFrame, follow_up: timedelta) -> DataFrame:
+    """Per customer and slot of time: each kind's `_count` of edits, and whether churn `_followed` one in time.
+
+    Slots are as long as the follow-up. So churn followed if the slot's first edit precedes its last departure, or
+    its last edit is close enough to the next slot's first departure. Edits are never paired with departures.
+    """
+    summaries = [
+        "min(event.changed_at) FILTER (WHERE has_churned) AS first_departure",
+        "max(event) FILTER (WHERE has_churned) AS last_departure",
+    ]
+    next_departure = F.lead("first_departure").over(Window.partitionBy("customer_id").orderBy("slot"))
+    followed = {}
+    for kind, condition in EDIT_KINDS.items():
+        of_kind = f"FILTER (WHERE NOT has_churned AND {condition})"
+        summaries += [f"{function}(event) {of_kind} AS {kind}_{function}" for function in ("count", "min", "max")]
+        in_same_slot = F.col(f"{kind}_min") < F.col("last_departure")
+        in_next_slot = next_departure <= shifted(f"{kind}_max.changed_at", follow_up)
+        followed[f"{kind}_followed"] = in_same_slot | in_next_slot
+    slots = events.groupBy("customer_id", time_slot("event.changed_at", follow_up).alias("slot"))
+    return slots.agg(*map(F.expr, summaries)).withColumns(followed)
+
+
 def churn_after_edits(
     changes: DataFrame, follow_up: timedelta = timedelta(days=60), chunk_rows: int = MIN_CHUNK_ROWS
 ) -> DataFrame:
     """Per kind of edit to an active customer's plan: the customers who had one, and those who then left.
 
-    Edits too close to the end of the feed for a full follow-up are left out. Edits are never paired with
-    departures: time is cut into slots as long as the follow-up, and a customer left in time if a slot's first
-    edit precedes its last departure, or its last edit is close enough to the next slot's first departure.
+    Edits too close to the end of the feed for a full follow-up are left out.
     """
-    cutoff = changes.agg(shifted(F.max("changed_at"), -follow_up)).scalar()
-    is_edit = F.expr("NOT has_churned AND NOT next_run.has_churned") & (F.col("next_run.changed_at") <= cutoff)
-    edit = F.struct("next_run.changed_at", "next_run.change_id")
-    departure = F.struct("changed_at", "change_id")
+    # A run of one plan begins with a departure if it is churned, and ends with an edit if the next is active too.
+    departure, edit = F.struct("changed_at", "change_id"), F.struct("next_run.changed_at", "next_run.change_id")
+    is_edit = ~F.col("next_run.has_churned") & (F.col("next_run.changed_at") <= _last_full_start(changes, follow_up))
     events = (
         plan_runs(changes, chunk_rows)
         .withColumn("event", F.when(F.col("has_churned"), departure).when(is_edit, edit))
-        .where("event IS NOT NULL")
+        .where("NOT is_deleted AND event IS NOT NULL")
     )
-
-    per_slot = [
-        "min(event.changed_at) FILTER (WHERE has_churned) AS first_departure",
-        "max(event) FILTER (WHERE has_churned) AS last_departure",
-    ]
-    next_departure = F.lead("first_departure").over(Window.partitionBy("customer_id").orderBy("slot"))
-    followed, per_customer = {}, []
-    for kind, condition in EDIT_KINDS.items():
-        of_kind = f"FILTER (WHERE NOT has_churned AND {condition})"
-        per_slot += [f"{function}(event) {of_kind} AS {kind}_{function}" for function in ("count", "min", "max")]
-        followed[f"{kind}_followed"] = (F.col(f"{kind}_min") < F.col("last_departure")) | (
-            next_departure <= shifted(f"{kind}_max.changed_at", follow_up)
-        )
-        per_customer.append(
-            f"struct({literal(kind)} AS change_kind, sum({kind}_count) AS edits, bool_or({kind}_followed) AS left)"
+    kinds = (
+        F.struct(
+            F.lit(kind).alias("change_kind"),
+            F.sum(f"{kind}_count").alias("edits"),
+            F.bool_or(f"{kind}_followed").alias("left"),
         )
+        for kind in EDIT_KINDS
+    )
+    per_customer = _edits_per_slot(events, follow_up).groupBy("customer_id").agg(F.array(*kinds).alias("kinds"))
     return (
-        events.groupBy("customer_id", time_slot("event.changed_at", follow_up).alias("slot"))
-        .agg(*map(F.expr, per_slot))
-        .withColumns(followed)
-        .groupBy("customer_id")
-        .agg(F.expr(f"array({', '.join(per_customer)})").alias("kinds"))
-        .select(F.inline("kinds"))
+        per_customer.select(F.inline("kinds"))
         .where("edits > 0")
         .groupBy("change_kind")
         .agg(
@@ -80,12 +91,11 @@ def win_back_rates(changes: DataFrame, follow_up: timedelta = timedelta(days=60)
 
     Spells too recent for a full follow-up are left out. Being erased and signing up anew is no return.
     """
-    cutoff = changes.agg(shifted(F.max("changed_at"), -follow_up)).scalar()
     returned = ~F.col("next_run.has_churned") & (F.col("next_run.changed_at") <= shifted("changed_at", follow_up))
     states = customer_changes(changes, ["has_churned", "contract_type", "monthly_charges"])
     return (
         collapse_runs(states, customer_timeline(states), ["has_churned"])
-        .where(F.col("has_churned") & (F.col("changed_at") <= cutoff))
+        .where(F.col("has_churned") & (F.col("changed_at") <= _last_full_start(changes, follow_up)))
         .groupBy("contract_type")
         .agg(
             F.count("*").alias("churned_spells"),

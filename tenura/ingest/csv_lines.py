@@ -32,6 +32,12 @@ def _field(column: str) -> Sql:
     return f"fields[{list(ACCOUNT_COLUMNS).index(column)}]"
 
 
+def _typed_field(column: str) -> Sql:
+    if ACCOUNT_COLUMNS[column] == "string":
+        return f"nullif({_field(column)}, '')"
+    return f"cast(nullif(trim({_field(column)}), '') AS {ACCOUNT_COLUMNS[column]})"
+
+
 def _split(record: Sql) -> Sql:
     """A record's unquoted fields, or null if its quoting is broken. Most lines have no quotes at all."""
     raw_fields = f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
@@ -65,12 +71,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_records(lines: DataFrame) -> DataFrame:
     """The accepted lines as typed accounts. Empty fields and blank numbers are null; text is untouched."""
-    values = {
-        column: f"nullif({_field(column)}, '')"
-        if data_type == "string"
-        else f"cast(nullif(trim({_field(column)}), '') AS {data_type})"
-        for column, data_type in ACCOUNT_COLUMNS.items()
-    }
+    values = {column: _typed_field(column) for column in ACCOUNT_COLUMNS}
     accepted = classify_lines(lines).where(f"outcome = {literal(ACCEPTED)}")
     return accepted.selectExpr("line_id", "file_name", "landed_at", *select_list(values))
 

@@ -8,7 +8,8 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
 MAX_STEPS = 200
-TOLERANCE = 1e-10
+# The fit takes its last step once that promises less than this share of the loss.
+TOLERANCE = 1e-14
 
 
 def unpack_masks(masks: np.ndarray, width: int) -> np.ndarray:
@@ -27,7 +28,7 @@ def minimize_with_ridge(objective: Objective, penalty: np.ndarray) -> np.ndarray
     for _ in range(MAX_STEPS):
         loss, gradient, hessian = penalised(coefficients)
         step = np.linalg.solve(hessian, gradient)
-        if gradient @ step < TOLERANCE:
+        if gradient @ step < TOLERANCE * (1 + abs(loss)):
             return coefficients - step
         # Halve a step that overshoots, but not for a rise that is only rounding in a very large loss.
         while not penalised(coefficients - step)[0] <= loss + 1e-12 * abs(loss):

@@ -18,6 +18,8 @@ MIN_CHUNK_ROWS = 50_000
 MAX_CUTS = 16_384
 PROBES_PER_CHUNK = 8
 
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -48,8 +50,12 @@ class Timeline:
         hot_keys = tuple(sorted({cut[0] for cut in cuts}))
         return cls(key, time, serial, hot_keys, tuple(sorted({(cut[1], cut[2]) for cut in cuts})))
 
+    def window(self, *within: str) -> WindowSpec:
+        """Each key's rows in order, or those of each part of a key."""
+        return Window.partitionBy(self.key, *within).orderBy(self.time, self.serial)
+
     def is_hot(self) -> Column:
-        return F.coalesce(F.col(self.key).isin(*self.hot_keys), F.lit(False))
+        return F.coalesce(F.col(self.key).isin(list(self.hot_keys)), F.lit(False))
 
     def chunk(self) -> Column:
         """How many cuts lie at or before the row, by binary search; it never falls along the order."""
@@ -70,45 +76,42 @@ def collapse_runs(rows: DataFrame, timeline: Timeline, tracked: Sequence[str]) -
     Adds `run_rows`, the length of the run, and `next_run`, a struct of the time, serial and tracked values
     that open the key's next run, or null. Copies of a row count once.
     """
-    state = F.struct(*tracked)
-    opening = F.struct(timeline.time, timeline.serial, *tracked)
+    state, opening = F.struct(*tracked), F.struct(timeline.time, timeline.serial, *tracked)
     columns = [*rows.columns, "run_rows", "next_run"]
+    ordinary = _runs_within(rows.where(~timeline.is_hot()), timeline.window(), state, opening).selectExpr(*columns)
+    if not timeline.hot_keys:
+        return ordinary
+    # No cut can separate copies, so a hot key's are combined ahead of the shuffle.
+    hot = rows.where(timeline.is_hot()).distinct().withColumn("_chunk", timeline.chunk())
+    pieces = _runs_within(hot, timeline.window("_chunk"), state, opening)
+    return ordinary.unionByName(_stitch(pieces, timeline, state, opening).selectExpr(*columns))
 
-    def in_order(*partition: str) -> WindowSpec:
-        return Window.partitionBy(timeline.key, *partition).orderBy(timeline.time, timeline.serial)
 
-    def whole(*partition: str) -> WindowSpec:
-        return in_order(*partition).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _runs_within(rows: DataFrame, window: WindowSpec, state: Column, opening: Column) -> DataFrame:
+    """The runs inside each partition of the window; `_row` is the place there of a run's first row."""
+    marks = {"_opens": ~state.eqNullSafe(F.lag(state).over(window)), "_row": F.dense_rank().over(window)}
+    end = F.max("_row").over(window.rowsBetween(*_ALL_ROWS)).cast("bigint") + 1
+    length = F.coalesce(F.lead("_row").over(window), "_end") - F.col("_row")
+    openers = rows.withColumns(marks).withColumn("_end", end).where("_opens")
+    return openers.withColumns({"run_rows": length, "next_run": F.lead(opening).over(window)})
 
-    def runs_within(part: DataFrame, *partition: str) -> DataFrame:
-        ordered = in_order(*partition)
-        marks = {"_opens": ~state.eqNullSafe(F.lag(state).over(ordered)), "_row": F.dense_rank().over(ordered)}
-        end = F.max("_row").over(whole(*partition)).cast("bigint") + 1
-        length = F.coalesce(F.lead("_row").over(ordered), "_end") - F.col("_row")
-        openers = part.withColumns(marks).withColumn("_end", end).where("_opens")
-        return openers.withColumns({"run_rows": length, "next_run": F.lead(opening).over(ordered)})
 
-    if not timeline.hot_keys:
-        return runs_within(rows).selectExpr(*columns)
+def _stitch(pieces: DataFrame, timeline: Timeline, state: Column, opening: Column) -> DataFrame:
+    """Join up the runs that were cut at the edges of chunks.
 
-    # No cut can separate copies, so a hot key's are combined ahead of the shuffle.
-    hot = rows.where(timeline.is_hot()).distinct().withColumn("_chunk", timeline.chunk())
-    # Only a chunk's first and last piece can belong to a longer run. Those meet in the null lane; all other
-    # pieces stay in their chunk's own lane, where nothing changes them.
-    pieces = runs_within(hot, "_chunk")
+    Only a chunk's first and last piece can belong to a longer run. Those meet in the null lane; all other pieces
+    stay in their chunk's own lane, where nothing changes them.
+    """
     is_inner = (F.col("_row") > 1) & F.col("next_run").isNotNull()
-    lane = in_order("_lane")
+    lane, run = timeline.window("_lane"), timeline.window("_lane", "_run").rowsBetween(*_ALL_ROWS)
     continues = F.lag("next_run").over(lane).isNull() & state.eqNullSafe(F.lag(state).over(lane))
-    run = whole("_lane", "_run")
-    stitched = (
+    return (
         pieces.withColumn("_lane", F.when(is_inner, F.col("_chunk")))
         .withColumns({"_opens": ~continues, "_next": F.coalesce("next_run", F.lead(opening).over(lane))})
         .withColumn("_run", F.count_if("_opens").over(lane))
         .withColumns({"run_rows": F.sum("run_rows").over(run), "next_run": F.last("_next").over(run)})
         .where("_opens")
     )
-    ordinary = runs_within(rows.where(~timeline.is_hot()))
-    return ordinary.selectExpr(*columns).unionByName(stitched.selectExpr(*columns))
 
 
 def with_next_event_time(rows: DataFrame, timeline: Timeline, is_event: Column, name: str) -> DataFrame:

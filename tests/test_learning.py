@@ -17,6 +17,7 @@ from tenura.learning.classifier import IS_HELD_OUT, train_and_evaluate
 from tenura.learning.clusters import COORDINATES, Clustering, fit_clusters
 from tenura.learning.forecast import backtest_forecast
 from tenura.learning.hazards import HAZARD_TERMS
+from tenura.learning.newton import minimize_with_ridge
 from tenura.learning.prices import PRICED_ITEMS
 from tenura.learning.projection import STATES
 from tenura.learning.rule_tree import SPLIT_COLUMNS
@@ -76,6 +77,19 @@ def test_hazard_ratios_are_where_the_penalised_likelihood_is_flat(spark, data_di
     assert by_term(result, "customers", HAZARD_TERMS) == pytest.approx(design.sum(axis=0))
 
 
+def test_newton_converges_on_a_trillion_rows_with_features_that_always_go_together():
+    design, total, churned = np.array([[0, 0, 1], [1, 1, 1.0]]), np.array([7e11, 3e11]), np.array([7e10, 15e10])
+
+    def loss(coefficients):
+        log_odds = design @ coefficients
+        chance = 1 / (1 + np.exp(-log_odds))
+        curvature = (design.T * (total * chance * (1 - chance))) @ design
+        return total @ np.logaddexp(0, log_odds) - churned @ log_odds, (total * chance - churned) @ design, curvature
+
+    odds = np.exp(minimize_with_ridge(loss, penalty=np.array([1, 1, 0.0])))
+    assert odds == pytest.approx([3, 3, 1 / 9], rel=1e-4)
+
+
 def test_prices_equal_ridge_regression_on_all_rows(spark, data_dir):
     items = PRICED_ITEMS | {"base": "1"}
     rows = matrix(data_dir, ["monthly_charges", *items.values()], "monthly_charges BETWEEN 0 AND 200")
