@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenura.functions.dates import shifted
 from tenura.operators.joins import attach, not_yet_stored
 from tenura.sources.schemas import CHANGE_FEED
+from tenura.storage.files import Files
 from tenura.storage.tables import AppendTable
 
 
@@ -36,9 +37,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` interval, such as '5 minutes'; without one, stop once the stream is caught up."""
+        files, progress, marker = Files(self.spark, self.path), f"{self.path}/progress", f"{self.path}/_STARTED"
+        # Without its progress, Spark would number batches from 0 again, and the tables would skip them as done.
+        if files.exists(marker) and not files.exists(progress):
+            raise RuntimeError(f"The saved progress of {self.path} is gone. Start the job in a new folder.")
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.path}/progress").start()
+        query = writer.option("checkpointLocation", progress).start()
+        if not files.exists(marker):
+            files.create_whole(marker, query.id)
+        return query
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and read the result."""

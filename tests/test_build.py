@@ -116,6 +116,13 @@ def test_the_command_line_builds_checks_and_reports_failures(spark, tmp_path, ca
     assert spark.table("from_cli_quality.quality_report").count() == 62
 
 
+def test_the_command_line_names_the_copies_that_nothing_needs(spark, warehouse, capsys):
+    oldest, *_ = (warehouse.publish_table(Model("numbers"), spark.range(1)) for _ in range(3))
+    assert cli.main(["obsolete", warehouse.root], spark) == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.split("/")[-1] in oldest.inputFiles()[0]
+
+
 def test_the_command_line_lists_runs_and_streams(spark, awkward_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0 and "mrr_bridge" in capsys.readouterr().out
     assert cli.main(["run", "overall_churn", "--data", awkward_dir, "--output", f"{tmp_path}/out"], spark) == 0

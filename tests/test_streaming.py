@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the order of arrival, the batching and the stops."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -59,6 +60,13 @@ def test_a_shuffled_feed_with_stops_gives_the_batch_result(spark, tmp_path, name
     assert_same_rows(run(), run_sql(data_dir, spec(f"stream_{name}")))
 
 
+def test_tables_without_their_saved_progress_are_refused(spark, awkward_dir, tmp_path):
+    EditSessions(spark, f"{tmp_path}/job").catch_up(stream_table(spark, awkward_dir, CHANGE_FEED))
+    shutil.copytree(tmp_path / "job", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(RuntimeError, match="saved progress"):
+        EditSessions(spark, f"{tmp_path}/restored").start(stream_table(spark, awkward_dir, CHANGE_FEED))
+
+
 def after_each(job, batches, *columns):
     """The job's result after each of the batches."""
     results = []
