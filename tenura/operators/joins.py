@@ -2,10 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenura.operators.relations import where_present
+from tenura.operators.relations import unused_name, where_present
+
+SALTS = 1024
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "left"
+) -> DataFrame:
+    """Join on `keys` so that a hot key's rows go to many tasks, whatever the session's skew settings.
+
+    Each row gets one of 1,024 salts from its `spread_by` values. A row of `per_key` is copied only for the salts
+    that its key really has, so the copies never outnumber `rows`. `rows` is read twice. Null keys match nothing.
+    """
+    salt = unused_name("_salt", rows, per_key)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    copies = salted.select(*keys, salt).distinct().join(per_key, list(keys))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

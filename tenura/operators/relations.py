@@ -25,6 +25,14 @@ def where_present(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull())
 
 
+def unused_name(name: str, *relations: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the relations."""
+    taken = {column.lower() for rows in relations for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Settings or fitted coefficients as a relation of known size that needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
