@@ -1,104 +1,48 @@
 """The main text of web pages, by the distribution of text over line blocks (Chen, 2010).
 
-Stripping the markup leaves a line per block of text, and blank lines where there was only layout. Text lengths are
-summed over a sliding window of lines. The article starts where that sum surges and ends where it dives to zero.
+With the markup stripped, text lengths are summed over a sliding window of lines. The article starts where that sum
+surges and ends where it dives to zero. Each page is read in the task that scans it; nothing is shuffled.
 """
 
-import html
-import re
-from collections import Counter
 from dataclasses import dataclass
 from itertools import groupby
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tenura.llm.batches import map_texts
+from tenura.llm.markup import MARKS, Element, Line, text_lines
 
-# Element names of the HTML standard, by what they mean for the text.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-LAYOUT = set("article aside body center div footer form header html main nav section".split())
-BLOCKS = LAYOUT | set(
-    "address blockquote caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li "
-    "menu ol p pre summary table tbody td tfoot th thead tr ul".split()
-)
-SELF_ENDING = set("a dd dt li option td th tr".split())
-FURNITURE = set("aside audio button canvas dialog footer label menu nav object select svg template video".split())
-# Words in a class, id or role that mark other people's text, and words that mark the frame around an article.
-FOREIGN_WORDS = set("comment comments commentlist disqus related recommended replies reply respond teaser".split())
-FRAME_WORDS = set(
-    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies copyright dialog foot footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo share sharing side sidebar signup social sponsor sponsored subscribe topbar "
-    "widget".split()
-)
-
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-      | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
-      | <[!?/][^>]*+(?:>|\Z)""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
-)
-ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
-# A name like 'has-sidebar' describes what is next to an element, not the element.
-DESCRIBES_LAYOUT = re.compile(r"(?:^|[-_])(?:has|no|with|without|and)[-_]")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-
-class Element(NamedTuple):
-    """An open element. `home` identifies its chain of layout elements; the flags are inherited."""
-
-    name: str = ""
-    home: int = 0
-    foreign: bool = False
-    frame: bool = False
-    article: bool = False
-    link: bool = False
-
-
-class Line(NamedTuple):
-    """A block of text. `weight` is its length without links; `marked` says that it lies in an article or main."""
-
-    text: str = ""
-    weight: int = 0
-    home: int = 0
-    marked: bool = False
+HEADLINE_BONUS = 3
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """A surge is a `window` of lines with `surge_chars` of text, or as much as any window of the page has."""
+    """A surge is a `window` of lines with `surge_chars` of text, or with as much as any window of the page has."""
 
-    window: int = 3
+    window: int = 2
     surge_chars: int = 80
 
     def main_text(self, page: str) -> str:
-        lines = text_lines(page)
-        if any(line.marked for line in lines):
-            lines = [line if line.marked else Line() for line in lines]
+        lines = _within_marks(text_lines(page))
+        runs = self._surges_to_dives(lines)
+        return "\n\n".join(lines[i].text for i in _article(lines, runs) if lines[i].text) if runs else ""
+
+    def _surges_to_dives(self, lines: list[Line]) -> list[list[int]]:
+        """The line numbers between each two dives that have a surge between them."""
         weights = [line.weight for line in lines]
         sums = [sum(weights[first : first + self.window]) for first in range(len(lines))]
         surge = min(self.surge_chars, max(sums, default=0))
-        between_dives = (list(run) for has_text, run in groupby(range(len(sums)), lambda i: sums[i] > 0) if has_text)
-        runs = [[lines[i] for i in run] for run in between_dives if max(sums[i] for i in run) >= surge]
-        if not runs:
-            return ""
-
-        # Pictures and adverts can part an article. Its parts lie in the same layout, or are of comparable size.
-        sizes = [sum(line.weight for line in run) for run in runs]
-        homes = [max(run, key=lambda line: line.weight).home for run in runs]
-        largest = sizes.index(max(sizes))
-        kept = (run for run, size, home in zip(runs, sizes, homes) if home == homes[largest] or 2 * size > sizes[largest])
-        return "\n\n".join(line.text for run in kept for line in run if line.text)
+        runs = (list(run) for has_text, run in groupby(range(len(sums)), lambda i: sums[i] > 0) if has_text)
+        return [run for run in runs if max(sums[i] for i in run) >= surge]
 
 
 def with_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
     """Add `text`, the article in each row's `html`: its blocks in page order, parted by an empty line.
 
     Character references are decoded, and white space in a block becomes one space. A page that is null, empty or
-    all frame gives an empty text. Broken markup is read leniently. Every row is returned, repeated ones too.
+    all frame gives an empty text. Broken markup is read leniently, and a page of any length whole. Every row is
+    returned, repeated ones too. Of two equally heavy stretches of text, the first is the article.
     """
 
     def kernel(sources: pa.StringArray) -> pa.StringArray:
@@ -107,57 +51,43 @@ def with_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataF
     return pages.withColumn("text", map_texts("html", lambda: kernel, "string"))
 
 
-def text_lines(page: str) -> list[Line]:
-    """The page without markup. Furniture and lists of links leave no text; layout outside articles leaves blanks."""
-    lines, opened, open_names = [], [Element()], Counter()
-    parts, linked, place = [], 0, 0
-
-    def close(name: str) -> None:
-        while open_names[name]:
-            closed = opened.pop().name
-            open_names[closed] -= 1
-            if closed == name:
-                break
-
-    for tag in (*MARKUP.finditer(page), None):
-        inside, text = opened[-1], page[place : tag and tag.start()]
-        if text and not (inside.foreign or inside.frame):
-            parts.append(html.unescape(text))
-            linked += inside.link * len(parts[-1])
-        _, closing, name, attributes = tag.groups("") if tag else ("", "/", "html", "")
-        name, place = name.lower(), tag and tag.end()
-        if name in BLOCKS:
-            if block := " ".join("".join(parts).split()):
-                is_menu = 2 * linked > len(block) and not inside.article
-                lines.append(Line() if is_menu else Line(block, max(len(block) - linked, 1), inside.home, inside.article))
-            if name == "article" or name in LAYOUT and not inside.article:
-                lines.append(Line())
-            parts, linked = [], 0
-            close("p")
-        elif name == "br":
-            parts.append(" ")
-        if closing or name in SELF_ENDING and opened[-1].name == name:
-            close(name)
-        if name and not closing and name not in VOID and not (name in FURNITURE and attributes.endswith("/")):
-            opened.append(_child(opened[-1], name, attributes))
-            open_names[name] += 1
+def _within_marks(lines: list[Line]) -> list[Line]:
+    """Blank out what lies outside a main or article element, if that has the headline or a quarter of the text."""
+    for mark in MARKS.values():
+        marked = [line if line.inside.mark >= mark else Line() for line in lines]
+        if _has_headline(marked) or 4 * _weight(marked) >= _weight(lines):
+            lines = marked
     return lines
 
 
-def _child(parent: Element, name: str, attributes: str) -> Element:
-    values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split() if values else ()
-    words = {w.lower() for label in labels if not DESCRIBES_LAYOUT.search(label) for w in NAME_WORD.findall(label)}
-    words = set() if name in ("html", "body", "main") else words
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    is_article = name in ("article", "main") or values.get("role") in ("article", "main")
-    is_frame = name == "form" or not parent.article and "header" in (name, *words) or not FRAME_WORDS.isdisjoint(words)
-    return Element(
-        name,
-        hash((parent.home, name, values.get("class"))) if name in LAYOUT else parent.home,
-        parent.foreign or is_hidden or name in FURNITURE or not FOREIGN_WORDS.isdisjoint(words),
-        # A form or a frame may wrap the whole page, so an article in it still counts.
-        is_frame or parent.frame and not is_article,
-        parent.article or is_article,
-        parent.link or name == "a" and "href" in values,
-    )
+def _article(lines: list[Line], runs: list[list[int]]) -> list[int]:
+    """The heaviest run, and what pictures, tables and adverts have parted from it."""
+
+    def home(run: list[int]) -> Element:
+        return max((lines[i] for i in run), key=lambda line: line.weight).inside
+
+    def importance(run: list[int]) -> int:
+        own = [lines[i] for i in run]
+        return _weight(own) * (HEADLINE_BONUS if _has_headline(own) else 1)
+
+    main = home(max(runs, key=importance))
+    surging = {i for run in runs if home(run).style == main.style for i in run}
+    first, last = min(surging), max(surging)
+
+    def belongs(i: int) -> bool:
+        inside = lines[i].inside
+        is_alike = inside.style == main.style or inside.block in ("td", "th") and not main.mark
+        return i in surging or inside.box == main.box or is_alike and (first < i < last or main.mark > 0)
+
+    kept = [i for i, line in enumerate(lines) if line.text and belongs(i)]
+    just_before = [i for i in range(kept[0]) if lines[i].text][-1:]
+    is_headline = _has_headline([lines[i] for i in just_before]) and not _has_headline([lines[i] for i in kept])
+    return just_before + kept if is_headline else kept
+
+
+def _weight(lines: list[Line]) -> int:
+    return sum(line.weight for line in lines)
+
+
+def _has_headline(lines: list[Line]) -> bool:
+    return any(line.inside.block == "h1" and line.weight for line in lines)
