@@ -3,20 +3,21 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.numeric import share
 from tenura.learning.attributes import CUSTOMER_PROFILE
 from tenura.learning.churn_model import ChurnModel, probability
 from tenura.operators.ranking import occurring_once
+from tenura.operators.running import with_running_total
 from tenura.storage.scratch import materialize
 from tenura.storage.tables import SnapshotTable
 
 # The key is a hash, so its first digit holds out a stable quarter of the customers.
 IS_HELD_OUT = "left(customer_sk, 1) IN ('0', '1', '2', '3')"
-# Scores that agree to this many places count as tied, which bounds the distinct probabilities at 100,001.
-AUC_PLACES = 5
+# Scores are ranked exactly; the bands only share out that work.
+BANDS_PER_UNIT = 65_536
 
 log = logging.getLogger(__name__)
 
@@ -29,17 +30,15 @@ class Evaluation(NamedTuple):
 
 def area_under_curve(scored: DataFrame, scores: list[str], label: str) -> DataFrame:
     """Per score column, the chance that it rates a churned row above an active one, ties counting half."""
-    rounded = (F.round(F.col(score).cast("double"), AUC_PLACES).alias(score) for score in scores)
-    stayed_below = F.sum("stayed").over(Window.partitionBy("score").orderBy("value")) - F.col("stayed") / 2
-    return (
-        scored.select(label, *rounded)
+    counts = (
+        scored.select(label, *(F.col(score).cast("double") for score in scores))
         .unpivot(label, scores, "score", "value")
         .groupBy("score", "value")
         .agg(F.count_if(label).cast("double").alias("left"), F.count_if(~F.col(label)).alias("stayed"))
-        .withColumn("wins", F.col("left") * stayed_below)
-        .groupBy("score")
-        .agg(share(F.sum("wins"), F.sum("left") * F.sum("stayed")).alias("auc"))
     )
+    ranked = with_running_total(counts, ["score"], ["value"], F.floor(F.col("value") * BANDS_PER_UNIT), F.col("stayed"))
+    wins = F.col("left") * (F.col("weight_before") + F.col("stayed") / 2)
+    return ranked.groupBy("score").agg(share(F.sum(wins), F.sum("left") * F.sum("stayed")).alias("auc"))
 
 
 def train_and_evaluate(customers: DataFrame, path: str) -> Evaluation:

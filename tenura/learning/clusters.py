@@ -17,7 +17,7 @@ from tenura.storage.tables import SnapshotTable
 
 COORDINATES = ("tenure_months", "monthly_charges", "total_services_subscribed")
 CLUSTERS = 2 ** len(COORDINATES)
-MAX_STEPS = 100
+MAX_STEPS = 1000
 # The grid for the first steps: cells an eighth of a deviation wide, the outermost of 64 per axis taking all beyond.
 _GRID_CELL = "greatest(-32, least(31, ceil(8 * {}) - 1))"
 IS_PLAUSIBLE = (
@@ -122,6 +122,6 @@ def fit_clusters(customers: DataFrame, tolerance: float = 0.01) -> Clustering:
     for _ in range(MAX_STEPS):
         following, moved = step(improved, model)
         if moved <= tolerance:
-            break
+            return model
         model, improved = improved, following
-    return model
+    raise ArithmeticError(f"The clusters did not settle in {MAX_STEPS} steps.")

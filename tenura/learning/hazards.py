@@ -1,13 +1,19 @@
 """A Cox model of how contract, services and payment jointly speed up or slow down churn."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.sql import bit_mask
 from tenura.learning.newton import minimize_with_ridge, unpack_masks
 from tenura.operators.relations import local_table
+from tenura.operators.running import with_running_total
 from tenura.plans.reports import customer_totals
+from tenura.storage.scratch import materialize, releasing_intermediates
 
 HAZARD_TERMS = {
     "month_to_month": "contract_type = 'month-to-month'",
@@ -16,37 +22,63 @@ HAZARD_TERMS = {
     "senior": "is_senior_citizen = 1",
     **{flag: flag for flag in ("is_auto_pay", "is_paperless_billing", "has_online_security", "has_tech_support")},
 }
-# Enough for every combination of terms at 16,384 different tenures.
-MAX_CELLS = 2**22
+COMBINATIONS = 2 ** len(HAZARD_TERMS)
+TENURES_PER_BAND = 4096
 
 
+@releasing_intermediates()
 def hazard_ratios(customers: DataFrame) -> DataFrame:
     """Each term's hazard ratio, with Breslow's treatment of tied tenures and a ridge penalty.
 
-    Customers who have not left are censored at their tenure. The fit needs only the counts per month of tenure
-    and combination of terms: at most 256 for each month that occurs.
+    Customers who have not left are censored at their tenure. Spark sums over the risk sets, however many tenures
+    there are; only the totals per combination of terms, the gradient and the Hessian are collected.
     """
     terms = F.expr(bit_mask(HAZARD_TERMS.values())).alias("terms")
-    counts = customer_totals(customers.where("tenure_months >= 0"), ["tenure_months", terms])
-    counts = counts.limit(MAX_CELLS + 1).toArrow()
-    if counts.num_rows > MAX_CELLS:
-        raise ValueError("tenure_months has far more distinct values than a number of months can have.")
-    counts = counts.sort_by([("tenure_months", "descending"), ("terms", "ascending")])
-    tenure, masks, total, events = (column.to_numpy() for column in counts.columns)
-    design = unpack_masks(masks, len(HAZARD_TERMS))
-    # With the longest tenures first, those at risk at a cell's tenure are all cells up to the last tied one.
-    first_tied = np.searchsorted(-tenure, -tenure, side="left")
-    last_tied = np.searchsorted(-tenure, -tenure, side="right") - 1
-
-    def negative_log_likelihood(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        log_hazard = design @ coefficients
-        weight = total * np.exp(log_hazard)
-        at_risk = np.cumsum(weight)[last_tied]
-        mean_terms = np.cumsum(weight[:, None] * design, axis=0)[last_tied] / at_risk[:, None]
-        expected_events = weight * np.cumsum((events / at_risk)[::-1])[::-1][first_tied]
-        hessian = (design.T * expected_events) @ design - (mean_terms.T * events) @ mean_terms
-        return events @ (np.log(at_risk) - log_hazard), (expected_events - events) @ design, hessian
-
-    coefficients = minimize_with_ridge(negative_log_likelihood, penalty=np.ones(len(HAZARD_TERMS)))
-    rows = zip(HAZARD_TERMS, total @ design.astype(int), np.exp(coefficients), strict=True)
+    cells = materialize(customer_totals(customers.where("tenure_months >= 0"), ["tenure_months", terms]), "cox-cells")
+    totals = np.zeros((2, COMBINATIONS), np.int64)
+    for combination, *counts in cells.groupBy("terms").sum("customers", "churned").collect():
+        totals[:, combination] = counts
+    design = unpack_masks(np.arange(COMBINATIONS), len(HAZARD_TERMS))
+    with_term, departed_with_term = totals @ design.astype(int)
+
+    objective = partial(_negative_log_likelihood, materialize(_risk_sets(cells), "risk-sets"), design, departed_with_term)
+    coefficients = minimize_with_ridge(objective, penalty=np.ones(len(HAZARD_TERMS)))
+    rows = zip(HAZARD_TERMS, with_term, np.exp(coefficients), strict=True)
     return local_table(customers.sparkSession, rows, "term string, customers bigint, hazard_ratio double")
+
+
+def _risk_sets(cells: DataFrame) -> DataFrame:
+    """Per tenure with `departures`: the customers of each combination who lasted as long, as the array `at_risk`."""
+    tenures = cells.groupBy("tenure_months").agg(
+        F.sum("churned").alias("departures"),
+        F.map_from_entries(F.collect_list(F.struct("terms", "customers"))).alias("sizes"),
+    )
+    grid = tenures.withColumn("terms", F.explode(F.sequence(F.lit(0), F.lit(COMBINATIONS - 1))))
+    grid = grid.withColumn("size", F.zeroifnull(F.try_element_at("sizes", "terms"))).drop("sizes")
+    band = -F.floor(F.col("tenure_months") / TENURES_PER_BAND)
+    lasting = with_running_total(grid, ["terms"], [F.desc("tenure_months")], band, F.col("size"))
+    in_order = F.sort_array(F.collect_list(F.struct("terms", (F.col("weight_before") + F.col("size")).alias("count"))))
+    return lasting.where("departures > 0").groupBy("tenure_months", "departures").agg(in_order["count"].alias("at_risk"))
+
+
+def _negative_log_likelihood(
+    risk_sets: DataFrame, design: np.ndarray, departed_with_term: np.ndarray, coefficients: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    hazards, width = np.exp(design @ coefficients), len(coefficients)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            departures = batch["departures"].to_numpy()
+            weights = batch["at_risk"].flatten().to_numpy().reshape(-1, len(hazards)) * hazards
+            shares = weights / weights.sum(axis=1, keepdims=True)
+            expected, mean_terms = departures @ shares, shares @ design
+            hessian = (design.T * expected) @ design - (mean_terms.T * departures) @ mean_terms
+            values = np.concatenate([[departures @ np.log(weights.sum(axis=1))], expected @ design, hessian.ravel()])
+            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+
+    sums = np.zeros(1 + width + width**2)
+    per_batch = risk_sets.mapInArrow(partial_sums, "place long, value double")
+    for place, value in per_batch.groupBy("place").sum("value").collect():
+        sums[place] = value
+    loss, gradient, hessian = np.split(sums, [1, 1 + width])
+    return loss[0] - departed_with_term @ coefficients, gradient - departed_with_term, hessian.reshape(width, width)

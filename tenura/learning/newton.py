@@ -25,13 +25,13 @@ def minimize_with_ridge(objective: Objective, penalty: np.ndarray) -> np.ndarray
         return loss + penalty @ point**2 / 2, gradient + penalty * point, hessian + np.diag(penalty)
 
     coefficients = np.zeros(len(penalty))
+    loss, gradient, hessian = penalised(coefficients)
     for _ in range(MAX_STEPS):
-        loss, gradient, hessian = penalised(coefficients)
         step = np.linalg.solve(hessian, gradient)
         if gradient @ step < TOLERANCE * (1 + abs(loss)):
             return coefficients - step
         # Halve a step that overshoots, but not for a rise that is only rounding in a very large loss.
-        while not penalised(coefficients - step)[0] <= loss + 1e-12 * abs(loss):
+        while not (reached := penalised(coefficients - step))[0] <= loss + 1e-12 * abs(loss):
             step /= 2
-        coefficients = coefficients - step
+        coefficients, (loss, gradient, hessian) = coefficients - step, reached
     raise ArithmeticError(f"The fit did not converge in {MAX_STEPS} steps.")
