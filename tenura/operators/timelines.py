@@ -3,9 +3,10 @@
 A window partitioned by key would sort all rows of a hot key in one task. `Timeline.measure` finds such keys
 and cuts their histories into chunks of about equal size, even if all their rows share one instant. The
 operators work on each chunk alone and then reconcile only the rows at the chunks' edges. Where the cuts fall
-affects the balance of the work, never the result. Ordinary keys are not cut and pay for a single shuffle.
+affects the balance of the work, never the result. A feed without hot keys pays for a single shuffle.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,32 +24,41 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Timeline:
-    """The order of rows within each `key`, by `time` and then `serial`, and the cuts through hot keys."""
+    """The order of rows within each `key`, by `time` and then `serial`, and the cuts through hot keys.
+
+    `has_hot_copies` says that one row is repeated so often that no cut could share out its copies.
+    """
 
     key: str
     time: str
     serial: str
     hot_keys: tuple = ()
     cuts: tuple[tuple[int, int], ...] = ()
+    has_hot_copies: bool = False
 
     @classmethod
     def measure(
         cls, rows: DataFrame, key: str, time: str, serial: str, chunk_rows: int = MIN_CHUNK_ROWS
     ) -> "Timeline":
-        """Place at most `MAX_CUTS` cuts, by probing the three columns at a rate that falls as rows grow."""
-        total = rows.count()
-        if total <= chunk_rows:
-            return cls(key, time, serial)
-        rate = min(1.0, PROBES_PER_CHUNK / max(chunk_rows, total / MAX_CUTS))
-        probes = rows.select(key, time, serial).sample(rate, seed=0).dropna()
-        cuts = (
-            probes.withColumn("_nth", F.row_number().over(Window.partitionBy(key).orderBy(time, serial)))
-            .where(F.col("_nth") % PROBES_PER_CHUNK == 0)
-            .select(key, F.unix_micros(time), serial)
-            .take(MAX_CUTS)
-        )
-        hot_keys = tuple(sorted({cut[0] for cut in cuts}))
-        return cls(key, time, serial, hot_keys, tuple(sorted({(cut[1], cut[2]) for cut in cuts})))
+        """Place at most `MAX_CUTS` cuts, from probes that one pass over the three columns takes."""
+        probes = rows.select(key, time, serial).sample(min(1.0, PROBES_PER_CHUNK / chunk_rows), seed=0).dropna()
+        probes = probes.persist()
+        try:
+            if (taken := probes.count()) < PROBES_PER_CHUNK:
+                return cls(key, time, serial)
+            in_order = Window.partitionBy(key).orderBy(time, serial)
+            is_copy = F.lag(serial, PROBES_PER_CHUNK // 2).over(in_order) == F.col(serial)
+            cuts = (
+                probes.sample(min(1.0, MAX_CUTS * PROBES_PER_CHUNK / taken), seed=1)
+                .withColumns({"_nth": F.row_number().over(in_order), "_is_copy": is_copy})
+                .where(F.col("_nth") % PROBES_PER_CHUNK == 0)
+                .select(key, F.unix_micros(time), serial, "_is_copy")
+                .take(MAX_CUTS)
+            )
+        finally:
+            probes.unpersist()
+        hot_keys, positions = sorted({cut[0] for cut in cuts}), sorted({(cut[1], cut[2]) for cut in cuts})
+        return cls(key, time, serial, tuple(hot_keys), tuple(positions), any(cut[3] for cut in cuts))
 
     def window(self, *within: str) -> WindowSpec:
         """Each key's rows in order, or those of each part of a key."""
@@ -59,8 +69,8 @@ class Timeline:
 
     def chunk(self) -> Column:
         """How many cuts lie at or before the row, by binary search; it never falls along the order."""
-        pairs = ", ".join(f"named_struct('time', {time}L, 'serial', {number}L)" for time, number in self.cuts)
-        cuts = F.expr(f"array({pairs})")
+        pairs = json.dumps([{"time": time, "serial": number} for time, number in self.cuts])
+        cuts = F.from_json(F.lit(pairs), "array<struct<time: bigint, serial: bigint>>")
         position = F.struct(F.unix_micros(self.time).alias("time"), F.col(self.serial).cast("bigint").alias("serial"))
         steps = F.lit([1 << power for power in reversed(range(len(self.cuts).bit_length()))])
 
@@ -74,17 +84,16 @@ def collapse_runs(rows: DataFrame, timeline: Timeline, tracked: Sequence[str]) -
     """Keep the first row of every run: a key's consecutive rows with equal tracked values, null equalling null.
 
     Adds `run_rows`, the length of the run, and `next_run`, a struct of the time, serial and tracked values
-    that open the key's next run, or null. Copies of a row count once.
+    that open the key's next run, or null. Copies of a row count once. The rows are read once.
     """
     state, opening = F.struct(*tracked), F.struct(timeline.time, timeline.serial, *tracked)
     columns = [*rows.columns, "run_rows", "next_run"]
-    ordinary = _runs_within(rows.where(~timeline.is_hot()), timeline.window(), state, opening).selectExpr(*columns)
     if not timeline.hot_keys:
-        return ordinary
-    # No cut can separate copies, so a hot key's are combined ahead of the shuffle.
-    hot = rows.where(timeline.is_hot()).distinct().withColumn("_chunk", timeline.chunk())
-    pieces = _runs_within(hot, timeline.window("_chunk"), state, opening)
-    return ordinary.unionByName(_stitch(pieces, timeline, state, opening).selectExpr(*columns))
+        return _runs_within(rows, timeline.window(), state, opening).selectExpr(*columns)
+    rows = rows.distinct() if timeline.has_hot_copies else rows
+    chunked = rows.withColumn("_chunk", F.when(timeline.is_hot(), timeline.chunk()))
+    pieces = _runs_within(chunked, timeline.window("_chunk"), state, opening)
+    return _stitch(pieces, timeline, state, opening).selectExpr(*columns)
 
 
 def _runs_within(rows: DataFrame, window: WindowSpec, state: Column, opening: Column) -> DataFrame:
