@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.dates import shifted, time_slot
 from tenura.functions.numeric import money_total, percentage
-from tenura.history.changes import customer_changes, customer_timeline
+from tenura.history.changes import customer_changes, customer_timeline, gone_at_start
 from tenura.history.plan_periods import plan_runs
 from tenura.operators.timelines import MIN_CHUNK_ROWS, collapse_runs
 
@@ -86,15 +86,19 @@ def churn_after_edits(
     )
 
 
-def win_back_rates(changes: DataFrame, follow_up: timedelta = timedelta(days=60)) -> DataFrame:
-    """Per contract: spells of being churned in the feed, and those that ended in a return within the follow-up.
+def win_back_rates(
+    customers: DataFrame, changes: DataFrame, follow_up: timedelta = timedelta(days=60), chunk_rows: int = MIN_CHUNK_ROWS
+) -> DataFrame:
+    """Per contract: the departures in the feed, and those that ended in a return within the follow-up.
 
-    Spells too recent for a full follow-up are left out. Being erased and signing up anew is no return.
+    `customers` is the dimension where the feed begins. An update to an account that was closed by then is no
+    departure, and a delete is neither a departure nor a return. Departures too recent for a full follow-up are left out.
     """
-    returned = ~F.col("next_run.has_churned") & (F.col("next_run.changed_at") <= shifted("changed_at", follow_up))
-    states = customer_changes(changes, ["has_churned", "contract_type", "monthly_charges"])
+    returned = F.col("next_run.changed_at") <= shifted("changed_at", follow_up)
+    states = customer_changes(changes, ["has_churned", "contract_type", "monthly_charges"]).where("NOT is_deleted")
+    history = states.unionByName(gone_at_start(customers), allowMissingColumns=True)
     return (
-        collapse_runs(states, customer_timeline(states), ["has_churned"])
+        collapse_runs(history, customer_timeline(states, chunk_rows), ["has_churned"])
         .where(F.col("has_churned") & (F.col("changed_at") <= _last_full_start(changes, follow_up)))
         .groupBy("contract_type")
         .agg(

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.analytics import campaigns, plan_changes, retention, revenue, risk, segments, services, sketches
+from tenura.analytics.billing import billing_findings
+from tenura.analytics.feature_table import features_at_month_starts
 from tenura.analytics.pricing import peer_price_gaps
+from tenura.analytics.trials import offer_lift, trial_participants
 from tenura.analytics.uncertainty import churned_share_intervals
 from tenura.history.inputs import read_monthly_customers
 from tenura.plans.customers import churn_events
 from tenura.plans.inputs import read_customers
 from tenura.sources.parquet import read_table
-from tenura.sources.schemas import CHANGE_FEED, RISK_SCENARIOS
+from tenura.sources.schemas import CAMPAIGN_OUTCOMES, CHANGE_FEED, RISK_SCENARIOS
 from tenura.storage.warehouse import Model, Warehouse
 
 
@@ -59,7 +62,7 @@ def churn_after_plan_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_back_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract, how many churned customers in the feed came back within 60 days, and with what revenue."""
-    return plan_changes.win_back_rates(read_table(spark, data_dir, CHANGE_FEED))
+    return plan_changes.win_back_rates(read_customers(spark, data_dir), read_table(spark, data_dir, CHANGE_FEED))
 
 
 def service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +159,18 @@ def heavy_hitter_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95 percent bootstrap interval around the share of revenue lost, per contract and risk label."""
     return churned_share_intervals(read_customers(spark, data_dir))
+
+
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each offer of the randomised trial lowered churn against its control group, by risk label."""
+    return offer_lift(trial_participants(read_table(spark, data_dir, CAMPAIGN_OUTCOMES)))
+
+
+def reconcile_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose billed total grew by more or less than their monthly charge explains."""
+    return billing_findings(read_monthly_customers(spark, data_dir))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published features of every active customer as known at each month start, with the outcome that followed."""
+    return _publish("churn_features", features_at_month_starts(read_table(spark, data_dir, CHANGE_FEED)))

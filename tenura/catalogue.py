@@ -1,4 +1,4 @@
-"""The ready-made queries and streaming jobs by name."""
+"""The ready-made queries by name."""
 
 import inspect
 from collections.abc import Callable
@@ -11,33 +11,16 @@ from tenura.ingest import queries as ingest
 from tenura.learning import queries as learning
 from tenura.plans import catalog_queries, column_queries, measure_queries
 from tenura.plans import queries as core
+from tenura.project import queries as project
 from tenura.quality import queries as quality
 from tenura.streaming import queries as streaming
-from tenura.streaming.alerts import RiskAlerts
-from tenura.streaming.churn_events import ChurnEvents
-from tenura.streaming.customers import CustomerStates, LiveRevenueSummary
-from tenura.streaming.dealer_files import DealerFileIngest
-from tenura.streaming.early_churn import EarlyChurn
-from tenura.streaming.feed_health import FeedHealth
-from tenura.streaming.sessions import EditSessions
 
 # A query takes a session and the folder that holds the input tables.
 Query = Callable[[SparkSession, str], DataFrame]
 
-STREAM_JOBS = {
-    "customer_upsert": CustomerStates,
-    "churn_events": ChurnEvents,
-    "revenue_summary": LiveRevenueSummary,
-    "daily_feed_health": FeedHealth,
-    "risk_alerts": RiskAlerts,
-    "edit_sessions": EditSessions,
-    "early_churn": EarlyChurn,
-    "csv_ingest": DealerFileIngest,
-}
-
 _MODULES = (
     *(core, catalog_queries, column_queries, measure_queries),
-    *(quality, ingest, history, analytics, streaming, learning),
+    *(quality, ingest, history, analytics, streaming, learning, project),
 )
 
 

@@ -1,35 +1,79 @@
 """The command line: `python -m tenura <command>`, or the same through spark-submit."""
 
-import argparse
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tenura.catalogue import STREAM_JOBS, all_queries
+from tenura.catalogue import all_queries
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
-from tenura.plans.build import BuildOptions, build_layers, describe_layers
-from tenura.plans.inputs import read_customers
+from tenura.functions.sql import Sql
+from tenura.plans.build import BuildOptions, build_layers, describe_layers, restore_names
+from tenura.plans.database_build import copy_and_build
+from tenura.project.jobs import STREAM_JOBS, Project
+from tenura.quality.audit import audit_layers
 from tenura.quality.report import check_layers
 from tenura.session import create_session
+from tenura.sources.jdbc import RAW_SUBSCRIBERS, DatabaseTable, IncompleteCopy
 from tenura.sources.parquet import stream_table, table_relation
 from tenura.sources.schemas import SUBSCRIBERS, SchemaMismatch
 from tenura.storage.files import Files
 from tenura.storage.parts import obsolete_folders
+from tenura.storage.scratch import releasing_intermediates
+from tenura.storage.settings import ThresholdMismatch
 from tenura.storage.warehouse import Warehouse
 
-CHECKS_FAILED, BAD_INPUT = 1, 2
+CHECKS_FAILED, BAD_INPUT, TABLES_STALE = 1, 2, 4
 
+_DATA_HELP = "folder that holds the input tables as <table>.parquet"
 
-def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, arguments.root, arguments.target, arguments.namespace)
-    source = arguments.table or table_relation(Files(spark, arguments.data).absolute(arguments.data), SUBSCRIBERS)
-    build_layers(warehouse, source, BuildOptions(RiskThresholds(arguments.high_charge, arguments.short_tenure)))
-    describe_layers(warehouse).show(truncate=False)
-    if not arguments.check:
-        return 0
-    report = check_layers(warehouse, source)
+
+def _warehouse(spark: SparkSession, arguments: Namespace) -> Warehouse:
+    return Warehouse(spark, arguments.root, arguments.target, arguments.namespace)
+
+
+def _thresholds(arguments: Namespace) -> RiskThresholds:
+    return RiskThresholds(arguments.high_charge, arguments.short_tenure)
+
+
+def _source(warehouse: Warehouse, arguments: Namespace) -> Sql:
+    """The given table or data folder, or else the environment's last copy of the database."""
+    if arguments.data:
+        return table_relation(Files(warehouse.spark, arguments.data).absolute(arguments.data), SUBSCRIBERS)
+    if not arguments.table:
+        warehouse.restore_table(RAW_SUBSCRIBERS)
+    return arguments.table or warehouse.name(RAW_SUBSCRIBERS)
+
+
+def _pairs(settings: Iterable[str]) -> dict[str, str]:
+    return dict(setting.partition("=")[::2] for setting in settings if setting)
+
+
+def _build(spark: SparkSession, arguments: Namespace) -> int:
+    warehouse, options = _warehouse(spark, arguments), BuildOptions(_thresholds(arguments))
+    if arguments.jdbc_url:
+        properties = _pairs(arguments.jdbc_properties.read_text().splitlines()) if arguments.jdbc_properties else {}
+        names = arguments.jdbc_table, arguments.jdbc_id, arguments.jdbc_spread_by
+        source = DatabaseTable(arguments.jdbc_url, *names, properties)
+        copy_and_build(source, warehouse, options, arguments.connections).show(truncate=False)
+    else:
+        build_layers(warehouse, _source(warehouse, arguments), options)
+        describe_layers(warehouse).show(truncate=False)
+    return _check(spark, arguments) if arguments.check else 0
+
+
+def _published(spark: SparkSession, arguments: Namespace) -> tuple[Warehouse, Sql]:
+    warehouse = _warehouse(spark, arguments)
+    source = _source(warehouse, arguments)
+    restore_names(warehouse, source, _thresholds(arguments))
+    return warehouse, source
+
+
+def _check(spark: SparkSession, arguments: Namespace) -> int:
+    report = check_layers(*_published(spark, arguments))
     if report.all_passed:
         print("All checks passed.")
         return 0
@@ -38,7 +82,13 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return CHECKS_FAILED
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+def _audit(spark: SparkSession, arguments: Namespace) -> int:
+    audit = audit_layers(*_published(spark, arguments), BuildOptions(_thresholds(arguments)))
+    audit.summary.orderBy("model_name").show(truncate=False)
+    return CHECKS_FAILED * (not audit.all_passed) + TABLES_STALE * audit.is_stale
+
+
+def _run(spark: SparkSession, arguments: Namespace) -> int:
     result = all_queries()[arguments.query](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -47,17 +97,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
-def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    job = STREAM_JOBS[arguments.job](spark, arguments.path)
-    if hasattr(job, "start_from"):
-        job.start_from(read_customers(spark, arguments.data))
+def _stream(spark: SparkSession, arguments: Namespace) -> int:
+    job = Project(_warehouse(spark, arguments), _thresholds(arguments)).stream(arguments.job, arguments.path)
     stream = stream_table(spark, arguments.data, job.source, arguments.files_per_batch)
     job.start(stream, arguments.every).awaitTermination()
     job.read().show(truncate=40)
     return 0
 
 
-def _list_obsolete(spark: SparkSession, arguments: argparse.Namespace) -> int:
+def _list_obsolete(spark: SparkSession, arguments: Namespace) -> int:
     for folder in obsolete_folders(spark, arguments.root):
         print(folder)
     return 0
@@ -69,40 +117,58 @@ def _list_queries() -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tenura", description="Churn and revenue analytics on Spark.")
+def _add_environment(command: ArgumentParser) -> None:
+    command.add_argument("--root", required=True, help="folder of the published tables")
+    command.add_argument("--target", default="dev", help="environment; only 'prod' gets the bare layer names")
+    command.add_argument("--namespace", default="analytics", help="default namespace, and prefix outside prod")
+    command.add_argument("--high-charge", type=Decimal, default=DEFAULT_THRESHOLDS.high_monthly_charges)
+    command.add_argument("--short-tenure", type=int, default=DEFAULT_THRESHOLDS.short_tenure_months)
+
+
+def _add_source(command: ArgumentParser, with_database: bool) -> None:
+    source = command.add_mutually_exclusive_group(required=with_database)
+    source.add_argument("--data", help=_DATA_HELP)
+    source.add_argument("--table", help="catalog name of the raw subscriber table")
+    if with_database:
+        source.add_argument("--jdbc-url", help="a snapshot or paused replica of the source database")
+        command.add_argument("--jdbc-table", default="subscribers", help="as the database's SQL spells it")
+        command.add_argument("--jdbc-id", default=DatabaseTable.id_column, help="its id column, likewise")
+        command.add_argument("--jdbc-spread-by", default=DatabaseTable.spread_by, help="an integer to split an id by")
+        command.add_argument("--jdbc-properties", type=Path, help="a file of KEY=VALUE lines, such as user and password")
+        command.add_argument("--connections", type=int, default=8)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tenura", description="Churn and revenue analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or else local")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
-    data_help = "folder that holds the input tables as <table>.parquet"
 
     commands.add_parser("list", help="describe the ready-made queries")
 
     run = commands.add_parser("run", help="run one ready-made query")
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
-    run.add_argument("--data", required=True, help=data_help)
+    run.add_argument("--data", required=True, help=_DATA_HELP)
     run.add_argument("--output", help="a new folder for the whole result as Parquet; without it, rows are shown")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     run.set_defaults(action=_run)
 
     build = commands.add_parser("build", help="publish the two views and five tables")
-    source = build.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help=data_help)
-    source.add_argument("--table", help="catalog name of the raw subscriber table")
-    build.add_argument("--root", required=True, help="folder for the published tables")
-    build.add_argument("--target", default="dev", help="environment; only 'prod' gets the bare layer names")
-    build.add_argument("--namespace", default="analytics", help="default namespace, and prefix outside prod")
-    build.add_argument("--high-charge", type=Decimal, default=DEFAULT_THRESHOLDS.high_monthly_charges)
-    build.add_argument("--short-tenure", type=int, default=DEFAULT_THRESHOLDS.short_tenure_months)
-    build.add_argument("--check", action="store_true", help=f"then run all checks; exit {CHECKS_FAILED} if any fails")
-    build.set_defaults(action=_build)
-
-    stream = commands.add_parser("stream", help="start or resume a streaming job")
+    build.add_argument("--check", action="store_true", help="then run the check command")
+    check = commands.add_parser("check", help=f"run all checks on what is published; exit {CHECKS_FAILED} if any fails")
+    audit = commands.add_parser("audit", help=f"check, and add {TABLES_STALE} to the status if a table lags the source")
+    for command, action in ((build, _build), (check, _check), (audit, _audit)):
+        _add_source(command, with_database=command is build)
+        _add_environment(command)
+        command.set_defaults(action=action)
+
+    stream = commands.add_parser("stream", help="start or resume a streaming job on the published dimension")
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--data", required=True, help=data_help)
+    stream.add_argument("--data", required=True, help=_DATA_HELP)
     stream.add_argument("--path", required=True, help="folder for the job's tables and saved progress")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take into one batch")
+    _add_environment(stream)
     stream.set_defaults(action=_stream)
 
     obsolete = commands.add_parser("obsolete", help="list the folders that a retention job may remove")
@@ -116,9 +182,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         return _list_queries()
-    settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
     try:
-        return arguments.action(spark or create_session(arguments.master, settings), arguments)
-    except SchemaMismatch as mismatch:
-        print(mismatch, file=sys.stderr)
+        with releasing_intermediates():
+            return arguments.action(spark or create_session(arguments.master, _pairs(arguments.conf)), arguments)
+    except (SchemaMismatch, ThresholdMismatch, IncompleteCopy, FileNotFoundError) as problem:
+        print(problem, file=sys.stderr)
         return BAD_INPUT

@@ -39,6 +39,12 @@ def month_number(month: date) -> int:
     return month.year * 12 + month.month - 1
 
 
+def utc_month_number(timestamp: Column | str) -> Column:
+    """The `month_number` of the UTC month that holds an instant."""
+    day = utc_date(timestamp)
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 def month_start(number: int) -> date:
     """The first day of the month with the given `month_number`."""
     return date(number // 12, number % 12 + 1, 1)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.functions.sql import select_list
 from tenura.operators.timelines import MIN_CHUNK_ROWS, Timeline
-from tenura.plans.customers import DIMENSION_COLUMNS, derive_customers
+from tenura.plans.customers import DIMENSION_COLUMNS, churned, derive_customers
 
 CHANGE_ORDER = ("changed_at", "change_id")
 IS_DELETE = "op = 'delete'"
@@ -33,6 +33,11 @@ def customer_changes(
     return derived.selectExpr("customer_id", *select_list(values), f"{IS_DELETE} AS is_deleted", *carried)
 
 
+def gone_at_start(dimension: DataFrame) -> DataFrame:
+    """The ids that had churned before the feed begins. Stacked with changes, these rows have no time and come first."""
+    return churned(dimension).select("customer_id", "has_churned").dropna().distinct()
+
+
 def customer_timeline(changes: DataFrame, chunk_rows: int = MIN_CHUNK_ROWS) -> Timeline:
     """The order of each customer's changes, with cuts through the accounts that flood the feed."""
     return Timeline.measure(changes, "customer_id", *CHANGE_ORDER, chunk_rows=chunk_rows)

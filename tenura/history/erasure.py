@@ -28,6 +28,11 @@ def erased_ids(changes: DataFrame) -> DataFrame:
     return materialize(last.where(IS_DELETE).select("customerid"), "erased-ids")
 
 
+def marked_erased(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """Add `erased_id`, which is null for the rows that stay. Spark can split this join at a hot or null id."""
+    return attach(rows, erased.withColumn("erased_id", F.col("customerid")), ["customerid"], "left")
+
+
 def publish_purged_copies(warehouse: Warehouse, tables: Mapping[str, DataFrame], changes: DataFrame) -> DataFrame:
     """Publish each table without the erased customers, and return one row per table on what went.
 
@@ -36,13 +41,14 @@ def publish_purged_copies(warehouse: Warehouse, tables: Mapping[str, DataFrame],
     erased = erased_ids(changes)
 
     def audit(copy: DataFrame) -> None:
-        if survivors := copy.join(erased, "customerid", "left_semi").count():
+        if survivors := marked_erased(copy, erased).where("erased_id IS NOT NULL").count():
             raise RuntimeError(f"{survivors} rows of erased customers are still in a purged copy.")
 
     def purge(name: str, rows: DataFrame) -> DataFrame:
-        remaining = rows.join(erased, "customerid", "left_anti").selectExpr(*rows.columns)
+        marked = marked_erased(rows, erased)
+        remaining = marked.where("erased_id IS NULL").drop("erased_id")
         copy = warehouse.publish_table(Model(name, PURGED_LAYER), remaining, audit)
-        return rows.join(erased.withColumn("erased_id", F.col("customerid")), "customerid", "left").agg(
+        return marked.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("rows_before"),
             F.count("erased_id").alias("rows_erased"),

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.history.changes import ALL_ATTRIBUTES, CHANGE_ORDER, customer_changes
-from tenura.operators.joins import newer_than_stored
+from tenura.operators.joins import attach
 from tenura.operators.ranking import latest_per_key
+from tenura.operators.relations import stack
+from tenura.storage.scratch import materialize
+from tenura.storage.settings import pin_thresholds
 from tenura.storage.tables import AppendTable, UpsertTable
 
 STARTING_BATCH = -1
@@ -17,9 +20,9 @@ STARTING_BATCH = -1
 class LiveDimension:
     """Each customer's latest state, in the dimension columns named by `attributes`.
 
-    A row remembers the change it came from, and a deleted customer leaves a marker without values. So batches
-    may come in any order or twice, and a late, older change never brings a deleted customer back. A batch
-    writes only the customers it changes. Changes without an id go to `without_id`, if that is given.
+    A row remembers the change it came from, and a deleted customer leaves a marker without values. Readers pick
+    each customer's row by the order of changes. So batches may come in any order or twice, and a late, older change
+    never brings a deleted customer back. Changes without an id go to `without_id`, if that is given, once each.
     """
 
     def __init__(
@@ -30,10 +33,11 @@ class LiveDimension:
         thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
         without_id: AppendTable | None = None,
     ):
+        self.path = path
         self.attributes = attributes
         self.thresholds = thresholds
         self.without_id = without_id
-        self.table = UpsertTable(spark, path, ["customer_id"])
+        self.table = UpsertTable(spark, path, ["customer_id"], order=CHANGE_ORDER)
 
     def start_from(self, dimension: DataFrame) -> None:
         """Take the starting rows, repeats and null ids included, unless there are rows already."""
@@ -42,44 +46,32 @@ class LiveDimension:
             self.table.merge(dimension.selectExpr("customer_id", *self.attributes, *unchanged), STARTING_BATCH)
 
     def apply(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Merge one batch of the feed. Batch numbers must rise; one that has been merged is skipped."""
-        batch = self.table.next_batch() if batch is None else batch
+        """Write each customer's last change in one batch of the feed. The stored customers are not read."""
+        pin_thresholds(self.table.spark, self.path, self.thresholds)
         if self.without_id:
-            self.without_id.append(changes.where("customerid IS NULL"), batch)
+            self.without_id.append(changes.where("customerid IS NULL").distinct(), once_per="change_id")
         last = latest_per_key(changes, ["customerid"], CHANGE_ORDER)
-        self.table.merge(self._newer(customer_changes(last, self.attributes, self.thresholds)), batch)
-
-    def successive_states(self, changes: DataFrame, period: str) -> DataFrame:
-        """The states that customers would go through if the changes were applied one `period` after another.
-
-        A state holds from the period `since` up to, but not in, `until`; `is_first` marks the one that replaces the
-        customer's stored rows. The windows see at most one row per customer and period.
-        """
-        last = latest_per_key(changes, ["customerid", period], CHANGE_ORDER)
-        states = self._newer(customer_changes(last, self.attributes, self.thresholds, keep=[period]))
-        in_order, position = Window.partitionBy("customer_id").orderBy("since"), F.struct(*CHANGE_ORDER)
-        return (
-            states.withColumnRenamed(period, "since")
-            .withColumn("_takes_effect", position == F.max(position).over(in_order))
-            .where("_takes_effect")
-            .withColumns({"until": F.lead("since").over(in_order), "is_first": F.lag("since").over(in_order).isNull()})
-            .drop("_takes_effect")
-        )
+        self.table.merge(customer_changes(last, self.attributes, self.thresholds), batch)
 
     def customers(self, before: int | None = None) -> DataFrame:
         """The customers that exist now, or that existed before the given batch."""
         return self.table.read(before).where("NOT is_deleted")
 
     def movements(self, batch: int) -> DataFrame:
-        """What a merged batch did: the rows it put in with `sign` 1, and those it took out with -1."""
-        written = self.table.read_batch(batch)
-        added = written.where("NOT is_deleted").withColumn("sign", F.lit(1))
+        """What the latest of rising batches did: the rows it put in with `sign` 1, and those it took out with -1.
+
+        The stored rows of its customers are fetched in one scan.
+        """
+        arrived = self.table.read_batch(batch).withColumn("sign", F.lit(1))
         if not self.table.exists(before=batch):
-            return added
-        replaced = self.customers(before=batch).join(written, "customer_id", "left_semi")
-        return added.unionByName(replaced.withColumn("sign", F.lit(-1)))
+            return arrived.where("NOT is_deleted")
+        stored = self.table.read_all_versions(before=batch).join(arrived, "customer_id", "left_semi")
+        stored = materialize(stored, "replaced-customers").withColumn("sign", F.lit(-1))
+        # Each repeated starting row counts, but a change that was applied twice is one row.
+        rows = stack([arrived, stored.where("change_id IS NULL"), stored.where("change_id IS NOT NULL").distinct()])
 
-    def _newer(self, states: DataFrame) -> DataFrame:
-        if self.table.next_batch() == STARTING_BATCH + 1:
-            return states
-        return newer_than_stored(states, self.table.read_all_versions(), "customer_id", CHANGE_ORDER)
+        position, is_new = F.struct(*CHANGE_ORDER), F.col("sign") == 1
+        old, new = (F.max(F.when(side, position)) for side in (~is_new, is_new))
+        turns = arrived.unionByName(stored).groupBy("customer_id").agg(old.alias("_old"), new.alias("_new"))
+        moved = attach(rows, turns.where("_old IS NULL OR _new > _old"), ["customer_id"])
+        return moved.where((is_new | (position == F.col("_old"))) & ~F.col("is_deleted")).drop("_old", "_new")

@@ -1,18 +1,16 @@
 """The segment report, kept current from monthly batches of the change feed."""
 
-from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import add_months, month_number, month_start, utc_date, utc_midnight
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.history.live_dimension import STARTING_BATCH, LiveDimension
-from tenura.operators.joins import attach
 from tenura.plans import reports
-from tenura.storage.scratch import materialize
-from tenura.storage.tables import PartitionedTable
+from tenura.storage.scratch import releasing_intermediates
+from tenura.storage.tables import SnapshotTable
 
 BATCH_MONTH = "batch_month"
 
@@ -23,67 +21,52 @@ class LiveSegmentReport:
     """The report after every batch, a batch being the changes captured in one UTC month.
 
     Each batch's report is stored as additive totals: those of the batch before, less the rows that its changes
-    replace, plus the rows that they bring. That equals a full rebuild, and no batch is read twice.
+    replace, plus the rows that they bring. That equals a full rebuild, and no finished batch is read again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._customers = LiveDimension(spark, f"{path}/customers", _ATTRIBUTES)
-        self._totals = PartitionedTable(spark, f"{path}/totals", BATCH_MONTH)
+    def __init__(self, spark: SparkSession, path: str, thresholds: RiskThresholds = DEFAULT_THRESHOLDS):
+        self._customers = LiveDimension(spark, f"{path}/customers", _ATTRIBUTES, thresholds)
+        self._totals = SnapshotTable(spark, f"{path}/totals")
 
     def start_from(self, dimension: DataFrame) -> None:
         """Take the customers as they stand before the feed, unless the report has been started already."""
         self._customers.start_from(dimension)
+        if not self._totals.exists():
+            self._totals.replace(_as_latest(reports.segment_totals(self._customers.customers()), None), STARTING_BATCH)
 
-    def catch_up(self, changes: DataFrame, until: date | None = None, batches_per_step: int = 12) -> list[date]:
-        """Take in the batches after the last finished one, and return their months.
+    def catch_up(self, changes: DataFrame) -> list[date]:
+        """Take in the open month and all later ones, committing each by itself, and return them.
 
-        Batches that are waiting together share a step, and with it one shuffle; a stop loses only the step under
-        way. A month is taken in once, so while the feed is still filling one, pass its first day as `until`.
+        The newest month stays open until a later one is seen, so the feed may be cut anywhere in the order of
+        capture. Pass all of it each time, or only what is new.
         """
-        captured_at = F.col("captured_at")
-        if finished := self._last_finished():
-            changes = changes.where(captured_at >= utc_midnight(add_months(finished, 1)))
-        if until:
-            changes = changes.where(captured_at < utc_midnight(until))
-        changes = changes.withColumn(BATCH_MONTH, F.trunc(utc_date(captured_at), "month"))
-        waiting = sorted(month for (month,) in changes.select(BATCH_MONTH).distinct().collect())
-        for months in batched(waiting, batches_per_step):
-            start, end = utc_midnight(months[0]), utc_midnight(add_months(months[-1], 1))
-            self._take_in(changes.where((captured_at >= start) & (captured_at < end)), months)
-        return waiting
+        captured_at, months = F.col("captured_at"), set()
+        if (last_batch := self._customers.table.next_batch() - 1) > STARTING_BATCH:
+            months.add(month_start(last_batch))
+            changes = changes.where(captured_at >= utc_midnight(month_start(last_batch)))
+        months.update(month for (month,) in changes.select(F.trunc(utc_date(captured_at), "month")).distinct().collect())
+        for month in sorted(months):
+            start, end = utc_midnight(month), utc_midnight(add_months(month, 1))
+            self._take_in(changes.where((captured_at >= start) & (captured_at < end)), month)
+        return sorted(months)
 
     def read(self) -> DataFrame:
-        """The report as it stood after each `batch_month`."""
-        if self._totals.exists():
-            totals = self._totals.read()
-        else:
-            totals = self._totals_so_far().withColumn(BATCH_MONTH, F.lit(None).cast("date")).where(F.lit(False))
+        """The report as it stood after each `batch_month`; that of the newest is as far as its month has come."""
+        totals = self._totals.read().where(F.col(BATCH_MONTH).isNotNull())
         return reports.segment_report_from_totals(totals, keep=[BATCH_MONTH])
 
-    def _last_finished(self) -> date | None:
-        last = self._customers.table.next_batch() - 1
-        return month_start(last) if last > STARTING_BATCH else None
-
-    def _totals_so_far(self) -> DataFrame:
-        if finished := self._last_finished():
-            return self._totals.read().where(F.col(BATCH_MONTH) == finished).drop(BATCH_MONTH)
-        return reports.segment_totals(self._customers.customers())
-
-    def _take_in(self, changes: DataFrame, months: Sequence[date]) -> None:
-        """Store the months' totals, and only then the customers' states, which marks the months as finished."""
-        states = materialize(self._customers.successive_states(changes, BATCH_MONTH), "successive-states")
-        first_changes = states.where("is_first").select("customer_id", "since")
-        replaced = attach(self._customers.customers(), first_changes, ["customer_id"]).withColumn("sign", F.lit(-1))
-        brought = states.where("NOT is_deleted").withColumn("sign", F.lit(1))
-        moved = brought.unionByName(replaced, allowMissingColumns=True)
-        contributions = (
-            reports.segment_totals(moved, by=["sign", "since", "until"])
-            .unionByName(self._totals_so_far().withColumn("sign", F.lit(1)), allowMissingColumns=True)
-            .withColumn(BATCH_MONTH, F.explode(F.lit(list(months))))
-            .where(f"({BATCH_MONTH} < since OR {BATCH_MONTH} >= until) IS NOT TRUE")
-            .drop("since", "until")
-        )
-        totals = reports.add_up(contributions, [BATCH_MONTH, *reports.SEGMENT_KEYS], sign="sign")
-        self._totals.replace_partitions(totals.where("customers > 0"))
-        latest = states.where("until IS NULL").drop("since", "until", "is_first")
-        self._customers.table.merge(latest, month_number(months[-1]))
+    @releasing_intermediates()
+    def _take_in(self, changes: DataFrame, month: date) -> None:
+        """Both steps start from the state before the month, so they can be repeated with more of its changes."""
+        batch = month_number(month)
+        self._customers.apply(changes, batch)
+        earlier = self._totals.read(before=batch)
+        carried = earlier.where("is_latest").drop(BATCH_MONTH, "is_latest").withColumn("sign", F.lit(1))
+        moved = reports.segment_totals(self._customers.movements(batch), by=["sign"])
+        totals = reports.add_up(moved.unionByName(carried), reports.SEGMENT_KEYS, sign="sign").where("customers > 0")
+        all_months = _as_latest(totals, month).unionByName(earlier.withColumn("is_latest", F.lit(False)))
+        self._totals.replace(all_months, batch)
+
+
+def _as_latest(totals: DataFrame, month: date | None) -> DataFrame:
+    return totals.withColumns({BATCH_MONTH: F.lit(month).cast("date"), "is_latest": F.lit(True)})

@@ -1,6 +1,6 @@
 """The customer dimension for every monthly extract, and comparisons between neighbouring months."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from itertools import batched
 
@@ -15,6 +15,7 @@ from tenura.plans.customers import DIMENSION_COLUMNS, derive_customers
 from tenura.storage.tables import PartitionedTable, SnapshotTable
 
 MONTH = "snapshot_month"
+LOAD_ORDER = ("loaded_at", "row_id")
 
 # Identifies the state of one month's extract: its number of rows and a digest of their ids.
 Fingerprint = tuple[int, int]
@@ -35,12 +36,14 @@ def in_months(extracts: DataFrame, months: Iterable[date]) -> DataFrame:
 
 def _loaded_last(extracts: DataFrame) -> DataFrame:
     identified = _by_calendar_month(where_present(extracts, "customerid"))
-    return latest_per_key(identified, ["customerid", MONTH], ["loaded_at", "row_id"])
+    return latest_per_key(identified, ["customerid", MONTH], LOAD_ORDER)
 
 
-def monthly_customers(extracts: DataFrame, thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def monthly_customers(
+    extracts: DataFrame, thresholds: RiskThresholds = DEFAULT_THRESHOLDS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The dimension's columns per month and id, from the row loaded last: a correction replaces it whole."""
-    return derive_customers(_loaded_last(extracts), thresholds, keep=[MONTH, "row_id"])
+    return derive_customers(_loaded_last(extracts), thresholds, keep=[MONTH, "row_id", *keep])
 
 
 def _months_away(value: Column, months: int, keys: tuple[str, ...]) -> Column:

@@ -1,12 +1,15 @@
 """The history jobs, each run on a data folder with its tables in a scratch folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenura.history.erasure import publish_purged_copies
 from tenura.history.live_dimension import LiveDimension
 from tenura.history.live_segments import LiveSegmentReport
 from tenura.history.monthly import MonthlyDimension
-from tenura.history.plan_periods import plan_periods
+from tenura.history.plan_periods import PLAN_COLUMNS, plan_periods, plans_at
 from tenura.history.versions import CustomerHistory
 from tenura.plans.customers import DIMENSION_COLUMNS
 from tenura.plans.inputs import read_customers
@@ -54,6 +57,14 @@ def plan_history_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.sandbox(spark).publish_table(Model("plan_periods", "marts"), periods)
 
 
+def plans_at_instant(
+    spark: SparkSession, data_dir: str, instant: datetime = datetime(2025, 10, 1, 12, tzinfo=UTC)
+) -> DataFrame:
+    """Each customer's plan at one instant, looked up in the published periods."""
+    plans = plans_at(plan_history_from_changes(spark, data_dir), F.lit(instant))
+    return plans.select("customer_id", "change_id", "valid_from", "valid_to", *PLAN_COLUMNS)
+
+
 def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three account tables without the customers the source has erased; return the tally."""
     tables = {table.name: read_table(spark, data_dir, table) for table in (SUBSCRIBERS, MONTHLY_EXTRACTS, CHANGE_FEED)}

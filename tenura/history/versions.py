@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenura.functions.dates import add_months, month_number, month_start
-from tenura.history.monthly import MONTH, monthly_customers
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
+from tenura.history.monthly import LOAD_ORDER, MONTH, ExtractLedger, in_months, monthly_customers
 from tenura.operators.ranking import latest_per_key
-from tenura.operators.relations import where_present
+from tenura.storage.scratch import materialize, releasing_intermediates
+from tenura.storage.settings import pin_thresholds
 from tenura.storage.tables import UpsertTable
 
 TRACKED_COLUMNS = (
@@ -20,67 +21,77 @@ TRACKED_COLUMNS = (
     "churn_risk_label",
     "has_churned",
 )
-_BEFORE_ANY_EXTRACT = date(1900, 1, 1)
 
 
 class CustomerHistory:
     """One row per version: consecutive months in which a customer is present with equal tracked values.
 
-    `valid_to` is the first day after the version, and null while it reaches the latest merged month. A merge
-    writes only the versions that it opens or closes, under the number of its last month, so the table always
-    knows how far it has come.
+    `valid_to` is the first day after the version, and null while it reaches the latest merged month. The tracked
+    values of every month are stored too, so that a row which comes late can correct the versions from its month on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tracked: Sequence[str] = TRACKED_COLUMNS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tracked: Sequence[str] = TRACKED_COLUMNS,
+        thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
+    ):
+        self.path = path
         self.tracked = tracked
-        self._table = UpsertTable(spark, path, ["customer_id", "version_no"])
+        self.thresholds = thresholds
+        self._months = UpsertTable(spark, f"{path}/months", ["customer_id", MONTH], order=LOAD_ORDER)
+        self._versions = UpsertTable(spark, f"{path}/versions", ["customer_id", "version_no"])
+        self._ledger = ExtractLedger(spark, f"{path}/extracts_seen")
 
+    @releasing_intermediates()
     def merge(self, extracts: DataFrame) -> None:
-        """Merge all months after the latest merged one. Correcting an earlier month takes a new history."""
-        first_new = month_start(self._table.next_batch()) if self._table.exists() else None
-        fresh = extracts.where(F.col(MONTH) >= first_new) if first_new else extracts
-        latest = where_present(fresh, "customerid").agg(F.max(MONTH)).first()[0]
-        if latest is None and first_new:
-            return
-        latest = latest or _BEFORE_ANY_EXTRACT
+        """Take in the months that are new or have new rows, and write the versions that this opens, closes or corrects.
 
-        spans = monthly_customers(fresh).selectExpr(
-            "customer_id",
-            "int(NULL) AS version_no",
-            f"{MONTH} AS valid_from",
-            f"add_months({MONTH}, 1) AS valid_to",
-            *self.tracked,
-        )
-        if first_new:
-            spans = spans.unionByName(latest_per_key(self.read(), ["customer_id"], ["version_no"]))
-        self._table.merge(self._changed_versions(spans, first_new, latest), month_number(latest))
+        Pass all extracts each time, or only the rows that are new, in any order. After a stop, pass the same again.
+        """
+        pin_thresholds(extracts.sparkSession, self.path, self.thresholds)
+        pending = self._ledger.pending(extracts)
+        if not pending and self._versions.exists():
+            return
+        arrived = monthly_customers(in_months(extracts, pending), self.thresholds, keep=["loaded_at"])
+        self._months.merge(arrived.select("customer_id", MONTH, *LOAD_ORDER, *self.tracked))
+        self._rework_from(min(pending, default=None))
+        self._ledger.record(pending)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._versions.read()
 
-    def _changed_versions(self, spans: DataFrame, first_new: date | None, latest: date) -> DataFrame:
-        """Join up each customer's last stored version and new months: at most one row per month."""
+    def _rework_from(self, first: date | None) -> None:
+        is_reworked, month_end = F.col(MONTH) >= F.lit(first), F.add_months(MONTH, 1)
+        ends = self._months.read_all_versions().agg(F.max(F.when(~is_reworked, month_end)), F.max(month_end))
+        settled_end, last_end = ends.first()
+        period = (f"{MONTH} AS valid_from", f"add_months({MONTH}, 1) AS valid_to")
+        months = self._months.read().where(is_reworked)
+        spans = months.selectExpr("customer_id", "int(NULL) AS version_no", *period, *self.tracked)
+        if not self._versions.exists():
+            self._versions.merge(self._joined_up(spans, last_end))
+            return
+
+        # Each customer's last version from before the reworked months is cut back to them, and may then grow again.
+        stored, starts_earlier = self.read(), F.col("valid_from") < first
+        lead_in = latest_per_key(stored.where(starts_earlier), ["customer_id"], ["version_no"])
+        before = materialize(stored.where(~starts_earlier).unionByName(lead_in), "reopened-versions")
+        cut_back = before.where(starts_earlier).withColumn("valid_to", F.least("valid_to", F.lit(settled_end)))
+        after = materialize(self._joined_up(spans.unionByName(cut_back), last_end), "reworked-versions")
+        self._versions.merge(after.subtract(before), withdrawn=before.join(after, self._versions.keys, "left_anti"))
+
+    def _joined_up(self, spans: DataFrame, last_end: date | None) -> DataFrame:
+        """Join up adjacent spans with equal values. A customer has at most one span per month."""
         in_order = Window.partitionBy("customer_id").orderBy("valid_from")
-        ends = F.coalesce("valid_to", F.lit(first_new))
-        values = F.struct(*self.tracked)
-        follows = F.lag(ends).over(in_order).eqNullSafe(F.col("valid_from"))
-        opens = ~(follows & values.eqNullSafe(F.lag(values).over(in_order)))
-        openings = spans.withColumns(
-            {
-                "_opens": opens,
-                "_previous_end": F.lag(ends).over(in_order),
-                "_last_end": F.max(ends).over(Window.partitionBy("customer_id")),
-            }
-        ).where("_opens")
+        values, previous_end = F.struct(*self.tracked), F.lag("valid_to").over(in_order)
+        continues = previous_end.eqNullSafe(F.col("valid_from")) & values.eqNullSafe(F.lag(values).over(in_order))
+        own_end = F.max("valid_to").over(Window.partitionBy("customer_id"))
+        openings = spans.withColumns({"_opens": ~continues, "_previous_end": previous_end, "_own_end": own_end})
 
-        end = F.coalesce(F.lead("_previous_end").over(in_order), "_last_end")
-        first_number = F.coalesce(F.first("version_no").over(in_order), F.lit(1))
-        versions = openings.withColumns(
-            {
-                "_number": first_number + F.row_number().over(in_order) - 1,
-                "_valid_to": F.when(end < add_months(latest, 1), end),
-            }
-        )
-        return versions.where("version_no IS NULL OR NOT valid_to <=> _valid_to").selectExpr(
-            "customer_id", "_number AS version_no", "valid_from", "_valid_to AS valid_to", *self.tracked
+        end = F.coalesce(F.lead("_previous_end").over(in_order), "_own_end")
+        number = F.coalesce(F.first("version_no").over(in_order), F.lit(1)) + F.row_number().over(in_order) - 1
+        valid_to = F.when(end < F.lit(last_end), end).alias("valid_to")
+        return openings.where("_opens").select(
+            "customer_id", number.alias("version_no"), "valid_from", valid_to, *self.tracked
         )

@@ -8,7 +8,7 @@ line of junk costs one pass and no stack.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.sql import Sql, computed_once, first_match, literal, one_of, select_list
+from tenura.functions.sql import Sql, computed_once, first_match, literal, select_list
 from tenura.sources.schemas import ACCOUNT_COLUMNS, EXPORT_LINES
 
 SKIPPED, ACCEPTED = "skipped", "accepted"
@@ -69,14 +69,27 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """The accepted lines as typed accounts. Empty fields and blank numbers are null; text is untouched."""
-    values = {column: _typed_field(column) for column in ACCOUNT_COLUMNS}
-    accepted = classify_lines(lines).where(f"outcome = {literal(ACCEPTED)}")
-    return accepted.selectExpr("line_id", "file_name", "landed_at", *select_list(values))
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not skipped: accepted ones as typed accounts, the others as they came, with a `reason`.
+
+    Empty fields and blank numbers are null; text is untouched.
+    """
+    is_accepted = f"outcome = {literal(ACCEPTED)}"
+    columns = {
+        **{column: column for column in EXPORT_LINES.columns},
+        "raw_line": f"if({is_accepted}, NULL, raw_line)",
+        "reason": f"if({is_accepted}, NULL, outcome)",
+        **{column: f"if({is_accepted}, {_typed_field(column)}, NULL)" for column in ACCOUNT_COLUMNS},
+    }
+    return classify_lines(lines).where(f"outcome <> {literal(SKIPPED)}").selectExpr(*select_list(columns))
+
 
+def records_and_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two kinds of `parsed_lines`, each with its own columns."""
+    records = parsed.where("reason IS NULL").selectExpr("line_id", "file_name", "landed_at", *ACCOUNT_COLUMNS)
+    return records, parsed.where("reason IS NOT NULL").selectExpr(*EXPORT_LINES.columns, "reason")
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The rejected lines as they came, with the `reason`."""
-    rejected = classify_lines(lines).where(one_of("outcome", REJECTION_REASONS))
-    return rejected.selectExpr(*EXPORT_LINES.columns, "outcome AS reason")
+
+def accepted_records(lines: DataFrame) -> DataFrame:
+    """The accepted lines as typed accounts."""
+    return records_and_rejects(parsed_lines(lines))[0]

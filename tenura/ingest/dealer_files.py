@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenura.ingest.csv_lines import accepted_records, rejected_lines
-from tenura.operators.joins import attach, not_yet_stored
-from tenura.operators.parallel import side_by_side
+from tenura.ingest.csv_lines import parsed_lines, records_and_rejects
+from tenura.operators.joins import attach
 from tenura.operators.ranking import latest_per_key
 from tenura.sources.schemas import ACCOUNT_COLUMNS
-from tenura.storage.scratch import materialize
+from tenura.storage.scratch import materialize, releasing_intermediates
 from tenura.storage.tables import AppendTable, UpsertTable
 
 RECORD_ORDER = ("landed_at", "line_id")
@@ -21,17 +20,19 @@ class DealerInbox:
         self.records = AppendTable(spark, f"{path}/records")
         self.quarantine = AppendTable(spark, f"{path}/quarantine")
 
-    def load(self, lines: DataFrame) -> None:
-        """Add the lines that each table does not hold yet, so that loads may overlap or be repeated."""
+    def load(self, lines: DataFrame, batch: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Parse the lines, once, and return what that added to the records and to the quarantine.
 
-        def add(table: AppendTable, rows: DataFrame) -> None:
-            table.append(not_yet_stored(rows, table.read(), "line_id") if table.exists() else rows)
-
-        side_by_side(
-            lines.sparkSession,
-            lambda: add(self.records, accepted_records(lines)),
-            lambda: add(self.quarantine, rejected_lines(lines)),
-        )
+        A numbered batch is added once. Without a number, each table takes the lines that it does not hold yet, so
+        that loads may overlap or be repeated.
+        """
+        once_per = "line_id" if batch is None else None
+        parsed = parsed_lines(lines).persist()
+        try:
+            records, rejects = records_and_rejects(parsed)
+            return self.records.append(records, batch, once_per), self.quarantine.append(rejects, batch, once_per)
+        finally:
+            parsed.unpersist()
 
 
 class SubscriberCopy:
@@ -47,8 +48,10 @@ class SubscriberCopy:
     def start_from(self, accounts: DataFrame) -> None:
         """Take the starting rows, unless the copy has been started already."""
         untouched = ("'kept' AS merge_action", "bigint(NULL) AS line_id", "timestamp(NULL) AS landed_at")
-        self._table.merge(accounts.selectExpr(*ACCOUNT_COLUMNS, *untouched), batch=0)
+        if not self._table.exists():
+            self._table.merge(accounts.selectExpr(*ACCOUNT_COLUMNS, *untouched))
 
+    @releasing_intermediates()
     def upsert(self, records: DataFrame) -> None:
         latest = materialize(latest_per_key(records, ["customerid"], RECORD_ORDER), "latest-records")
         position = F.struct(*RECORD_ORDER)

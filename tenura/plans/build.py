@@ -28,7 +28,8 @@ SERVICE_REPORT = Model("agg_service_adoption", "marts")
 
 VIEWS = (STAGING, ENRICHED)
 DERIVED_MARTS = (CHURN_FACT, SEGMENT_REPORT, REVENUE_REPORT, SERVICE_REPORT)
-MODELS = (*VIEWS, DIMENSION, *DERIVED_MARTS)
+TABLES = (DIMENSION, *DERIVED_MARTS)
+MODELS = (*VIEWS, *TABLES)
 
 
 @dataclass(frozen=True)
@@ -68,15 +69,20 @@ def publish_dimension(
     return warehouse.publish_table(DIMENSION, customers.stamp(dimension, as_of=options.as_of), audit)
 
 
-def publish_mart(warehouse: Warehouse, model: Model, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Publish one of `DERIVED_MARTS` from the published dimension."""
+def derive_mart(model: Model, dimension: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The rows of one of `DERIVED_MARTS`, without their audit time."""
     derive = {
         CHURN_FACT: customers.churn_events,
         SEGMENT_REPORT: lambda rows: reports.segment_report(rows, null_text=options.null_key_text),
         REVENUE_REPORT: reports.revenue_summary,
         SERVICE_REPORT: reports.service_adoption,
     }[model]
-    rows = derive(warehouse.read(DIMENSION))
+    return derive(dimension)
+
+
+def publish_mart(warehouse: Warehouse, model: Model, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Publish one of `DERIVED_MARTS` from the published dimension."""
+    rows = derive_mart(model, warehouse.read(DIMENSION), options)
     return warehouse.publish_table(model, customers.stamp(rows, as_of=options.as_of))
 
 
@@ -96,6 +102,14 @@ def build_layers(warehouse: Warehouse, source: Sql, options: BuildOptions = DEFA
     publish_derived_marts(warehouse, options)
 
 
+def restore_names(warehouse: Warehouse, source: Sql, thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> None:
+    """Make an earlier build readable by name in a session without a metastore. No table is written."""
+    for model in TABLES:
+        warehouse.restore_table(model)
+    if not any(map(warehouse.has, VIEWS)):
+        publish_views(warehouse, source, thresholds)
+
+
 def describe_layers(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> DataFrame:
     """One row per published model, as read back by name: where it is, how it is stored and its size."""
 

@@ -6,7 +6,11 @@ WITH folded AS (
             onlinebackup, deviceprotection, techsupport, streamingtv, streamingmovies, contract,
             paperlessbilling, paymentmethod, churn
         ),
-        lower(trim(COLUMNS('^(gender|pa|de|phone|multiple|internet|online|tech|streaming|contract|churn)'), ' '))
+        lower(trim(COLUMNS([
+            'gender', 'partner', 'dependents', 'phoneservice', 'multiplelines', 'internetservice', 'onlinesecurity',
+            'onlinebackup', 'deviceprotection', 'techsupport', 'streamingtv', 'streamingmovies', 'contract',
+            'paperlessbilling', 'paymentmethod', 'churn'
+        ]), ' '))
     FROM accounts
 )
 SELECT

@@ -1,55 +1,69 @@
 """Counting the failures of many checks with one scan per relation.
 
-Each row yields a (check, value) pair for every check that suspects it. One aggregation then counts the pairs
-of all checks and all relations. It combines them before the shuffle, so a value shared by a third of the rows
-costs no more than any other.
+A row yields one entry that lists the row-counting checks which it fails, and one for each check that counts values
+and suspects it. One aggregation then counts the entries of all checks and all relations. It combines them before the
+shuffle, so a value shared by a third of the rows costs no more than any other.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.sql import Sql, select_list
+from tenura.functions.sql import Sql, literal, select_list
 from tenura.operators.relations import local_table, stack
 from tenura.quality.checks import Check, References
 from tenura.quality.suites import Suite
 
+_ROW_PROBES = "rows"
 
-def _suspect_value(check: Check) -> Sql:
-    """Null for a row above suspicion. Where only rows are counted, all suspects share one value."""
-    value = "''" if check.counts == "rows" else f"string({check.column})"
-    return f"if({check.is_suspect}, {value}, NULL)"
 
+class Probe(NamedTuple):
+    """The rows to count, and the column by whose values to count them, if any."""
 
-def _suspects(rows: DataFrame, values: Mapping[int, Sql]) -> DataFrame:
-    """A row of (`probe`, `value`, `n_records`) wherever one of the numbered expressions is not null."""
-    probes = {str(number): value for number, value in values.items()}
-    pairs = rows.selectExpr(*select_list(probes)).unpivot([], list(probes), "probe", "value")
-    return pairs.where("value IS NOT NULL").selectExpr("int(probe) AS probe", "value", "1L AS n_records")
+    condition: Sql
+    column: Sql | None = None
+
+    @classmethod
+    def of(cls, check: Check) -> "Probe":
+        return cls(check.is_suspect, None if check.counts == "rows" else check.column)
+
+
+def _suspects(rows: DataFrame, probes: Mapping[int, Probe]) -> DataFrame:
+    """Rows of (`probes`, `value`, `n_records`), where `probes` lists the numbers of some that hold, with commas."""
+    holding = (f"if({condition}, '{number}', NULL)" for number, (condition, column) in probes.items() if not column)
+    entries = {_ROW_PROBES: f"concat_ws({', '.join([literal(','), *holding])})"}
+    for number, (condition, column) in probes.items():
+        if column:
+            entries[str(number)] = f"if({condition}, string({column}), NULL)"
+    pairs = rows.selectExpr(*select_list(entries)).unpivot([], list(entries), "entry", "value")
+    found = pairs.where(f"value IS NOT NULL AND (entry <> '{_ROW_PROBES}' OR value <> '')")
+    return found.selectExpr(f"if(entry = '{_ROW_PROBES}', value, entry) AS probes", "value", "1L AS n_records")
 
 
 def _tally(suspects: DataFrame) -> DataFrame:
     """Per probe, a map from each way of counting (see `Check.counts`) to that count."""
-    values = suspects.groupBy("probe", "value").agg(F.sum("n_records").alias("n_records"))
+    values = suspects.groupBy("probes", "value").agg(F.sum("n_records").alias("n_records"))
+    per_probe = values.selectExpr("explode(cast(split(probes, ',') AS array<int>)) AS probe", "n_records")
     tallies = "map('rows', sum(n_records), 'values', count(*), 'repeated_values', count_if(n_records > 1))"
-    return values.groupBy("probe").agg(F.expr(tallies).alias("tallies"))
+    return per_probe.groupBy("probe").agg(F.expr(tallies).alias("tallies"))
 
 
 def run_suite(suite: Suite, relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check, whether it passes or not. `relations` holds the rows of each model by name."""
     declared, suspects = [], []
     for model, checks in suite.items():
-        values = {}
+        probes = {}
         for number, check in enumerate(checks, start=len(declared)):
             declared.append((number, model, check.column, check.kind, check.counts))
             if isinstance(check, References):
                 orphans = check.failing_values(relations[model], relations)
-                suspects.append(orphans.selectExpr(f"{number} AS probe", "'' AS value", "n_records"))
+                suspects.append(orphans.selectExpr(f"'{number}' AS probes", "'' AS value", "n_records"))
             else:
-                values[number] = _suspect_value(check)
-        if values:
-            suspects.append(_suspects(relations[model], values))
+                probes[number] = Probe.of(check)
+        if probes:
+            suspects.append(_suspects(relations[model], probes))
     schema = "probe int, model_name string, column_name string, check_name string, counts string"
     return (
         local_table(suspects[0].sparkSession, declared, schema)
@@ -61,17 +75,17 @@ def run_suite(suite: Suite, relations: Mapping[str, DataFrame]) -> DataFrame:
 
 def count_in_scope(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Per check on one relation: `check_no`, its position in the list, `rows_in_scope` and `failures`."""
-    probes: dict[Sql, int] = {}
+    probes: dict[Probe, int] = {}
     wanted = []
     for number, check in enumerate(checks):
         if isinstance(check, References):
             raise ValueError("A reference involves a second relation; use run_suite.")
-        for measure, value, counts in (
-            ("rows_in_scope", f"if({check.scope}, '', NULL)", "rows"),
-            ("failures", _suspect_value(check), check.counts),
+        for measure, probe, counts in (
+            ("rows_in_scope", Probe(check.scope), "rows"),
+            ("failures", Probe.of(check), check.counts),
         ):
-            wanted.append((number, measure, probes.setdefault(value, len(probes)), counts))
-    tallies = _tally(_suspects(rows, {probe: value for value, probe in probes.items()}))
+            wanted.append((number, measure, probes.setdefault(probe, len(probes)), counts))
+    tallies = _tally(_suspects(rows, {number: probe for probe, number in probes.items()}))
     measures = {
         name: f"coalesce(max(if(measure = '{name}', tallies[counts], NULL)), 0)"
         for name in ("rows_in_scope", "failures")

@@ -36,14 +36,18 @@ def unexpected_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return failures.groupBy("column_name", "bad_value").agg(F.count("*").alias("n_records"))
 
 
-def values_out_of_range(rows: DataFrame, checks: Sequence[Check], key: str = "customer_id") -> DataFrame:
-    """Every value that fails an `AcceptedRange` check, with its row's key and the side on which it lies."""
+def values_out_of_range(rows: DataFrame, checks: Mapping[str, Sequence[Check]], key: str = "customer_id") -> DataFrame:
+    """Every value that fails an `AcceptedRange` check, with its row's key and the side on which it lies.
+
+    `checks` are by model name; the rows must have the columns of all those models, and are read once.
+    """
     details = [
-        (check, {"bad_value": f"cast({check.column} AS {LARGE_MONEY})", "side": check.side})
-        for check in checks
+        (check, {"model_name": literal(model), "bad_value": f"cast({check.column} AS {LARGE_MONEY})", "side": check.side})
+        for model, own in checks.items()
+        for check in own
         if isinstance(check, AcceptedRange)
     ]
-    return _failures(rows, details, key).select("column_name", key, "bad_value", "side")
+    return _failures(rows, details, key).select("model_name", "column_name", key, "bad_value", "side")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

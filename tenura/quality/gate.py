@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.numeric import percentage
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.history.monthly import MONTH, ExtractLedger, in_months, monthly_customers
 from tenura.plans.customers import churn_events
 from tenura.quality.checks import Check, fails_any
 from tenura.quality.suites import STAGED_CHECKS
+from tenura.storage.settings import pin_thresholds
 from tenura.storage.tables import PartitionedTable, UpsertTable
 
 
@@ -28,7 +30,10 @@ class MonthlyGate:
         path: str,
         allowed_failing_pct: Decimal | int = 10,
         checks: Sequence[Check] = STAGED_CHECKS,
+        thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
     ):
+        self.path = path
+        self.thresholds = thresholds
         self.allowed_failing_pct = allowed_failing_pct
         self._is_failing = F.expr(fails_any(checks))
         self._candidates = PartitionedTable(spark, f"{path}/dimension", MONTH)
@@ -39,11 +44,12 @@ class MonthlyGate:
 
     def run(self, extracts: DataFrame) -> None:
         """Decide on every month that is new, was left unfinished, or has been corrected since its decision."""
+        pin_thresholds(extracts.sparkSession, self.path, self.thresholds)
         pending = self._ledger.pending(extracts)
         if not pending and self._log.exists():
             return
         batch = self._candidates.next_batch()
-        self._candidates.replace_partitions(monthly_customers(in_months(extracts, pending)), batch)
+        self._candidates.replace_partitions(monthly_customers(in_months(extracts, pending), self.thresholds), batch)
         candidates = self._candidates.read().where(F.col(MONTH).isin(list(pending)))
 
         counts = candidates.groupBy(MONTH).agg(

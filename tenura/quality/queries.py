@@ -1,9 +1,11 @@
 """The quality jobs, each run on a data folder with its outputs in a scratch folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenura.history.inputs import read_monthly_customers
-from tenura.operators.relations import stack_with_origin
 from tenura.plans import build, customers
 from tenura.plans.inputs import read_customers, read_enriched, read_staged, sandbox_with_dimension
 from tenura.quality import drift, findings, suites
@@ -64,14 +66,14 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values outside their bounds in the staging, feature and fact layers."""
-    enriched = read_enriched(spark, data_dir)
-    fact = customers.churn_events(customers.to_dimension(enriched))
-    found = {
-        build.STAGING.name: findings.values_out_of_range(enriched, suites.STAGED_CHECKS),
-        build.ENRICHED.name: findings.values_out_of_range(enriched, [suites.SPEND_IN_RANGE]),
-        build.CHURN_FACT.name: findings.values_out_of_range(fact, suites.MART_SUITE[build.CHURN_FACT.name]),
+    on_fact = [replace(check, scope="has_churned") for check in suites.MART_SUITE[build.CHURN_FACT.name]]
+    checks = {
+        build.STAGING.name: suites.STAGED_CHECKS,
+        build.ENRICHED.name: [suites.SPEND_IN_RANGE],
+        build.CHURN_FACT.name: on_fact,
     }
-    return stack_with_origin(found, "model_name")
+    fact_columns = {name: F.expr(value) for name, value in customers.CHURN_FACT_COLUMNS.items()}
+    return findings.values_out_of_range(read_customers(spark, data_dir).withColumns(fact_columns), checks)
 
 
 def check_scoped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,14 @@ class QualityReport(NamedTuple):
     all_passed: bool
 
 
-def check_layers(warehouse: Warehouse, source: Sql, suite: Suite = FULL_SUITE) -> QualityReport:
+def published_relations(warehouse: Warehouse, source: Sql) -> dict[str, DataFrame]:
+    """The source and the seven models as they stand, by name."""
+    return {SUBSCRIBERS.name: warehouse.spark.table(source), **{model.name: warehouse.read(model) for model in MODELS}}
+
+
+def check_layers(
+    warehouse: Warehouse, source: Sql, suite: Suite = FULL_SUITE, report: Model = QUALITY_REPORT
+) -> QualityReport:
     """Run the suite on the source and the published models, which it only reads, and publish the results."""
-    relations = {model.name: warehouse.read(model) for model in MODELS}
-    relations[SUBSCRIBERS.name] = warehouse.spark.table(source)
-    results = warehouse.publish_table(QUALITY_REPORT, run_suite(suite, relations))
+    results = warehouse.publish_table(report, run_suite(suite, published_relations(warehouse, source)))
     return QualityReport(results, all_passed=results.where("NOT passed").isEmpty())

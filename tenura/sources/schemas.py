@@ -15,6 +15,7 @@ COMPATIBLE_TYPES = {
     "bigint": (T.IntegralType,),
     "double": (T.NumericType,),
     "decimal": (T.NumericType,),
+    "boolean": (T.BooleanType,),
     "date": (T.DateType,),
     "timestamp": (T.TimestampType, T.TimestampNTZType),
     "array<string>": (T.ArrayType,),
@@ -108,6 +109,17 @@ EXPORT_LINES = SourceTable(
         "raw_line": "string",
     },
 )
+CAMPAIGN_OUTCOMES = SourceTable(
+    "campaign_outcomes",
+    {
+        "record_id": "bigint",
+        "recorded_at": "timestamp",
+        "offer": "string",
+        "arm": "string",
+        "left_next_month": "boolean",
+        **ACCOUNT_COLUMNS,
+    },
+)
 RISK_SCENARIOS = SourceTable(
     "risk_scenarios",
     {

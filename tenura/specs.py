@@ -1,14 +1,16 @@
 """Plain DuckDB statements of what queries return, against which the tests compare them.
 
-Each lies in the `sql` folder beside its query, and is written for clarity rather than for scale. Two shorthands
-keep them brief: `${name}` is the statement of that name as a subquery, and `${a / b AS decimal(p,s)}` is a
-quotient rounded once, in integers, because DuckDB divides in floating point.
+Each lies in the `sql` folder beside its query, and is written for clarity rather than for scale. Three shorthands
+keep them brief. `${name}` is the statement of that name as a subquery. `${setting = 1}` is a number, unless an
+enclosing statement has given that setting another. `${a / b AS decimal(p,s)}` is a quotient rounded once, in
+integers, because DuckDB divides in floating point.
 """
 
 import re
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
+_SETTING = re.compile(r"\$\{(\w+) = (\d+)\}")
 _QUOTIENT = re.compile(r"\$\{([^{}]+) / ([^{}]+) AS (decimal\(\d+,(\d+)\))\}")
 
 
@@ -19,11 +21,16 @@ def _rounded_quotient(match: re.Match) -> str:
     return f"CAST(CAST({units} AS decimal(30,0)) * {10**-places:.{places}f} AS {match[3]})"
 
 
-def spec(name: str) -> str:
-    """The complete statement of that name, over views named like the input tables."""
+def _with_subqueries(name: str) -> str:
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
     statement = _QUOTIENT.sub(_rounded_quotient, path.read_text(encoding="utf-8"))
-    return _INCLUDE.sub(lambda match: f"(\n{spec(match[1])})", statement)
+    return _INCLUDE.sub(lambda match: f"(\n{_with_subqueries(match[1])})", statement)
+
+
+def spec(name: str) -> str:
+    """The complete statement of that name, over views named like the input tables."""
+    settings: dict[str, str] = {}
+    return _SETTING.sub(lambda match: settings.setdefault(match[1], match[2]), _with_subqueries(name))
 
 
 def spec_names() -> set[str]:

@@ -1,5 +1,7 @@
 """The few file operations that tables need, through Hadoop, so that they work wherever Spark can write."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,9 @@ class Files:
         """The bytes in a file, or in all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def remove_folder(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
+
     def read(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -35,7 +40,7 @@ class Files:
 
     def create_whole(self, path: str, text: str) -> None:
         """Create a small file in such a way that nobody ever sees a part of it."""
-        draft = self._path(f"{path}.draft")
+        draft = self._path(f"{path}.{uuid.uuid4().hex[:8]}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

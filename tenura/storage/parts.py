@@ -1,14 +1,13 @@
 """Write-once Parquet folders, the unit in which all tables are written.
 
 Spark's overwrite mode removes the old files before the new ones exist, and its append mode writes a retried
-batch twice. Here each write goes to a new folder that counts only once its schema file is in place. So a
-failed write is never seen, a repeated batch is recognised, and nothing is ever overwritten or removed.
+batch twice. Here each write goes to a new folder, which counts only once a small numbered file names it. So a
+failed write is never seen, nothing is overwritten or removed, and no reader has to list what a table once held.
 """
 
 import json
-import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +15,16 @@ from pyspark.sql.types import StructType
 
 from tenura.storage.files import Files
 
-SCHEMA_FILE = "_schema.json"
-_PART_NAME = re.compile(r"batch_(-?\d+)_([a-z]+)_[0-9a-f]+")
-
 # Inspects rows as written, before anyone can see them, and raises to keep them from being committed.
 Audit = Callable[[DataFrame], None]
 
-# The kinds of part: a table's whole contents, an addition to them, and all additions since the last whole in one.
-FULL, DELTA, ROLLUP = "full", "delta", "rollup"
 
+class Commit(NamedTuple):
+    """A table after one write. The last of its `parts` is what that write added."""
 
-class Part(NamedTuple):
     batch: int
-    kind: str
-    path: str
+    parts: Sequence[str]
+    schema: dict
 
 
 class PartFolder:
@@ -37,67 +32,56 @@ class PartFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._files = Files(spark, path)
-        self.path = self._files.absolute(path)
-        self._known_complete: set[Part] = set()
-
-    def attempted(self) -> list[Part]:
-        """All parts, oldest first, whether or not their write finished."""
-        names = (_PART_NAME.fullmatch(name) for name in self._files.folders_in(self.path))
-        return sorted(Part(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name)
-
-    def committed(self, before: int | None = None) -> list[Part]:
-        """The complete parts, oldest first; with `before`, only those of earlier batches."""
-        parts = [part for part in self.attempted() if before is None or part.batch < before]
-        unknown = set(parts) - self._known_complete
-        self._known_complete |= {part for part in unknown if self._files.exists(f"{part.path}/{SCHEMA_FILE}")}
-        return [part for part in parts if part in self._known_complete]
-
-    def current(self, before: int | None = None) -> list[Part]:
-        """Those of the `committed` parts that no later one stands for."""
-        current: list[Part] = []
-        for part in self.committed(before):
-            if part.kind == FULL:
-                current = [part]
-            elif part.kind == DELTA:
-                current.append(part)
-            elif current and part.batch > current[0].batch:
-                current = [current[0], part]
-        return current
-
-    def partitions(self, part: Part) -> list[str]:
-        """The names of a part's `column=value` folders."""
-        return [name for name in self._files.folders_in(part.path) if "=" in name]
-
-    def size(self, parts: Sequence[Part]) -> int:
-        """The bytes that the parts take up."""
-        return sum(self._files.size(part.path) for part in parts)
+        self.files = Files(spark, path)
+        self.path = self.files.absolute(path)
+        self._commits_seen = 0
+
+    def commit_count(self) -> int:
+        """Found by probing ahead in doubling steps, so the cost does not grow with the table's age."""
+        step = 1
+        while step:
+            found = self.files.exists(self._commit_file(self._commits_seen + step - 1))
+            self._commits_seen += step * found
+            step = step * 2 if found else step // 2
+        return self._commits_seen
+
+    def commits(self) -> Iterator[Commit]:
+        """Newest first, each read only when it is asked for."""
+        for number in reversed(range(self.commit_count())):
+            yield Commit(**json.loads(self.files.read(self._commit_file(number))))
+
+    def latest(self, before: int | None = None) -> Commit | None:
+        """The last commit; with `before`, the last of an earlier batch than that."""
+        return next((commit for commit in self.commits() if before is None or commit.batch < before), None)
+
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Write a new part without committing it, and return its name."""
+        part = f"part_{self.commit_count()}_{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{part}", partitionBy=partition_by)
+        return part
 
     def write(
         self,
         rows: DataFrame,
         batch: int,
-        kind: str,
-        partition_by: Sequence[str] = (),
+        keep: Sequence[str] = (),
+        partition_by: str | None = None,
         audit: Audit | None = None,
-    ) -> Part:
-        """Write a new part, audit it and commit it."""
-        part = Part(batch, kind, f"{self.path}/batch_{batch}_{kind}_{uuid.uuid4().hex[:8]}")
-        rows.write.parquet(part.path, partitionBy=list(partition_by) or None)
+    ) -> Commit:
+        """Write a new part, audit it, and commit it together with the earlier parts in `keep`."""
+        commit = Commit(batch, [*keep, self.store(rows, partition_by)], rows.schema.jsonValue())
         if audit:
-            audit(self.spark.read.schema(rows.schema).parquet(part.path))
-        self._files.create_whole(f"{part.path}/{SCHEMA_FILE}", rows.schema.json())
-        return part
+            audit(self.read(commit, commit.parts[-1:]))
+        self.files.create_whole(self._commit_file(self.commit_count()), json.dumps(commit._asdict()))
+        return commit
 
-    def schema(self, parts: Sequence[Part]) -> StructType:
-        """The schema that the last of the parts was written with; reading it needs no Spark job."""
-        if not parts:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return StructType.fromJson(json.loads(self._files.read(f"{parts[-1].path}/{SCHEMA_FILE}")))
+    def read(self, commit: Commit, parts: Sequence[str] | None = None, **options: str) -> DataFrame:
+        """The rows of the given parts, by default all of the commit's, in one scan."""
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema)).options(**options)
+        return reader.parquet(*(f"{self.path}/{part}" for part in (commit.parts if parts is None else parts)))
 
-    def read(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of the given parts, in one scan."""
-        return self.spark.read.schema(self.schema(parts)).parquet(*(part.path for part in parts))
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}.json"
 
 
 def obsolete_folders(spark: SparkSession, root: str) -> list[str]:
@@ -106,12 +90,13 @@ def obsolete_folders(spark: SparkSession, root: str) -> list[str]:
     A retention job may remove them once the queries that are running have finished.
     """
     folder = PartFolder(spark, root)
-    if not folder.attempted():
-        subfolders = Files(spark, root).folders_in(root)
-        return [path for name in sorted(subfolders) for path in obsolete_folders(spark, f"{folder.path}/{name}")]
-    current = folder.current()
-    if not current:
-        return []
-    last = current[-1].batch
-    needed = {*current, *folder.current(before=last)}
-    return [part.path for part in folder.attempted() if part.batch < last and part not in needed]
+    names, count, last = sorted(folder.files.folders_in(root)), folder.commit_count(), folder.latest()
+    if not last:
+        return [path for name in names for path in obsolete_folders(spark, f"{folder.path}/{name}")]
+    needed = set()
+    for commit in folder.commits():
+        needed.update(commit.parts)
+        if commit.batch != last.batch:
+            break
+    finished = (name for name in names if name.startswith("part_") and int(name.split("_")[1]) < count)
+    return [f"{folder.path}/{name}" for name in finished if name not in needed]

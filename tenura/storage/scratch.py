@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenura.storage.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_intermediates: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("intermediates")
+
 
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -21,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     return Path(_process_folder().name).as_uri()
 
@@ -39,4 +46,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _intermediates.get([]).append((rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` made inside. Store or collect all results before then."""
+    made: list[tuple[SparkSession, str]] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for spark, path in made:
+            Files(spark, path).remove_folder(path)

@@ -1,20 +1,22 @@
 """The four ways in which jobs write Parquet: replace, append, replace partitions and upsert.
 
-Each write carries a batch number and is atomic (see `parts`). Appending or merging a batch a second time does
-nothing, which is what makes reruns and restarted streams safe.
+Each write carries a batch number and is atomic (see `parts`). Appending or merging the last batch again changes
+nothing, which makes reruns and restarted streams safe. An earlier number is refused where the order decides.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tenura.operators.ranking import latest_per_key
-from tenura.operators.relations import local_table, stack
-from tenura.storage.parts import DELTA, FULL, ROLLUP, Audit, Part, PartFolder
+from tenura.operators.joins import not_yet_stored
+from tenura.operators.ranking import top_per_group
+from tenura.operators.relations import local_table, stack, where_present
+from tenura.storage.parts import Audit, Commit, PartFolder
 
-# An upsert table is rewritten when its deltas have grown to this share of its last full copy.
-REWRITE_SHARE = 0.1
+MAX_PARTS = 16
 
 
 class StoredTable:
@@ -26,46 +28,38 @@ class StoredTable:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been written; with `before`, by an earlier batch than that."""
-        return bool(self._folder.committed(before))
+        return bool(self._folder.latest(before))
 
     def next_batch(self) -> int:
         """The number after that of the last written batch, and 0 for a new table."""
-        parts = self._folder.committed()
-        return parts[-1].batch + 1 if parts else 0
+        last = self._folder.latest()
+        return last.batch + 1 if last else 0
 
-    def has_batch(self, batch: int) -> bool:
-        return any(part.batch == batch for part in self._folder.committed())
+    def _is_replay(self, batch: int) -> bool:
+        last = self._folder.latest()
+        if last and batch < last.batch:
+            raise ValueError(f"{self._folder.path} has batch {last.batch} already, so batch {batch} is out of order.")
+        return bool(last) and batch == last.batch
+
+    def _commit(self, before: int | None = None) -> Commit:
+        if commit := self._folder.latest(before):
+            return commit
+        raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
 
 
 class SnapshotTable(StoredTable):
     """A table that every write replaces whole."""
 
     def replace(self, rows: DataFrame, batch: int | None = None, audit: Audit | None = None) -> DataFrame:
-        """Store the rows as the new contents and read them back."""
-        batch = self.next_batch() if batch is None else batch
-        if not self.has_batch(batch):
-            self._folder.write(rows, batch, FULL, audit=audit)
-        return self.read(before=batch + 1)
+        """Store the rows as the new contents and read them back. The last batch may be written anew."""
+        return self._folder.read(self._folder.write(rows, self.next_batch() if batch is None else batch, audit=audit))
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._folder.read(self._folder.current(before))
+        return self._folder.read(self._commit(before))
 
     def location(self) -> str:
         """The plain Parquet folder that holds the current contents."""
-        return self._folder.committed()[-1].path
-
-
-class AppendTable(StoredTable):
-    """A table that grows by one batch at a time."""
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add the rows unless that batch is there already, and read the batch back."""
-        batch = self.next_batch() if batch is None else batch
-        written = [part for part in self._folder.committed() if part.batch == batch]
-        return self._folder.read(written or [self._folder.write(rows, batch, DELTA)])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._folder.read(self._folder.committed(before))
+        return f"{self._folder.path}/{self._commit().parts[0]}"
 
 
 class PartitionedTable(StoredTable):
@@ -76,90 +70,124 @@ class PartitionedTable(StoredTable):
         self.column = column
 
     def replace_partitions(self, rows: DataFrame, batch: int | None = None) -> None:
-        batch = self.next_batch() if batch is None else batch
-        self._folder.write(rows, batch, DELTA, partition_by=[self.column])
+        earlier = self._commit().parts if self.exists() else ()
+        self._folder.write(rows, self.next_batch() if batch is None else batch, earlier, self.column)
 
     def read(self) -> DataFrame:
         """Every partition as it was last written."""
-        parts = self._folder.committed()
-        return self._scan(parts, {name: part for part in parts for name in self._folder.partitions(part)})
+        return self._scan({name: part for part in self._commit().parts for name in self._partitions(part)})
 
     def read_as_written(self, batches: Mapping[object, int]) -> DataFrame:
         """The given partitions, each as the batch named for it wrote it; that batch may have had no rows."""
-        parts = self._folder.committed()
-        wanted = {(f"{self.column}={value}", batch) for value, batch in batches.items()}
-        written = ((name, part) for part in parts for name in self._folder.partitions(part))
-        return self._scan(parts, {name: part for name, part in written if (name, part.batch) in wanted})
-
-    def _scan(self, parts: Sequence[Part], chosen: Mapping[str, Part]) -> DataFrame:
-        schema = self._folder.schema(parts)
-        scans = [local_table(self.spark, [], schema)] if not chosen else []
+        written = {commit.batch: commit.parts[-1] for commit in self._folder.commits()}
+        wanted = {f"{self.column}={value}": written[batch] for value, batch in batches.items()}
+        return self._scan({name: part for name, part in wanted.items() if name in self._partitions(part)})
+
+    def _partitions(self, part: str) -> list[str]:
+        return [name for name in self._folder.files.folders_in(f"{self._folder.path}/{part}") if "=" in name]
+
+    def _scan(self, chosen: Mapping[str, str]) -> DataFrame:
+        commit = self._commit()
+        scans = [local_table(self.spark, [], StructType.fromJson(commit.schema))]
         for part in sorted(set(chosen.values())):
-            folders = [f"{part.path}/{name}" for name in chosen if chosen[name] == part]
-            scans.append(self.spark.read.schema(schema).option("basePath", part.path).parquet(*folders))
-        return stack(scans).selectExpr(*schema.names)
+            folders = [f"{part}/{name}" for name in chosen if chosen[name] == part]
+            scans.append(self._folder.read(commit, folders, basePath=f"{self._folder.path}/{part}"))
+        return stack(scans)
+
 
+class GrowingTable(StoredTable):
+    """A table to which each batch adds a part. Old parts are folded, so a reader never opens over `max_parts`."""
 
-class UpsertTable(StoredTable):
-    """A table in which each batch replaces, adds or withdraws rows by key.
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS):
+        super().__init__(spark, path)
+        self.max_parts = max(max_parts, 2)
 
-    A merge writes only its batch, as a delta that readers lay over the last full copy. Every `max_deltas` deltas are
-    rolled into one, and only once they are large beside the full copy is that written anew. The first batch may hold
-    repeated and null keys; such rows stay until a later batch names their key.
+    def _add(self, rows: DataFrame, batch: int) -> Commit:
+        last = self._folder.latest()
+        parts = last.parts if last else []
+        if len(parts) >= self.max_parts:
+            # A part is rewritten only once those after it are half its size, so small batches leave large parts alone.
+            sizes = [self._folder.files.size(f"{self._folder.path}/{part}") for part in parts]
+            first = next((n for n in range(len(parts) - 2) if sizes[n] <= 2 * sum(sizes[n + 1 :])), len(parts) - 2)
+            parts = [*parts[:first], self._folder.store(self._combined(last, parts[first:]))]
+        return self._folder.write(rows, batch, parts)
+
+    def _combined(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
+        return self._folder.read(commit, parts)
+
+
+class AppendTable(GrowingTable):
+    """A table that keeps the rows of all its batches."""
+
+    def append(self, rows: DataFrame, batch: int | None = None, once_per: str | None = None) -> DataFrame:
+        """Add the rows, but for those whose serial number `once_per` is there already, and read the batch back."""
+        batch = self.next_batch() if batch is None else batch
+        if not self._is_replay(batch):
+            self._add(not_yet_stored(rows, self.read(), once_per) if once_per and self.exists() else rows, batch)
+        commit = self._commit()
+        return self._folder.read(commit, commit.parts[-1:])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._folder.read(self._commit(before))
+
+
+class UpsertTable(GrowingTable):
+    """A table in which each batch replaces, adds or withdraws rows by key. A merge writes only its own rows.
+
+    Readers take each key's row from the latest batch. With `order`, they take the row that is greatest in those
+    columns instead, or least if `earliest`; then batches may have any numbers and come any number of times.
+    The first batch may hold repeated and null keys, with a null order. They stay until a later batch names the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = 16):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.max_deltas = max_deltas
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_parts: int = MAX_PARTS,
+        order: Sequence[str] = (),
+        earliest: bool = False,
+    ):
+        super().__init__(spark, path, max_parts)
+        self.keys, self.order = list(keys), order
+        self._precedence = [(F.asc if earliest else F.desc)(column) for column in order or ("_batch", "_present")]
 
     def merge(self, rows: DataFrame, batch: int | None = None, withdrawn: DataFrame | None = None) -> None:
         """Remove the keys in `withdrawn`, then put in `rows`, of which there is at most one per key."""
         batch = self.next_batch() if batch is None else batch
-        if self.has_batch(batch):
+        if not self.order and self._is_replay(batch):
             return
         change = rows.withColumn("_present", F.lit(True))
         if withdrawn is not None:
             removals = withdrawn.select(*self.keys, F.lit(False).alias("_present"))
             change = change.unionByName(removals, allowMissingColumns=True)
-        earlier = self._folder.current()
-        change = change.withColumn("_batch", F.lit(batch).cast("bigint"))
-        self._folder.write(change, batch, DELTA if earlier else FULL)
-        if len(earlier) >= self.max_deltas:
-            copy, *deltas = self._folder.current()
-            if self._folder.size(deltas) > REWRITE_SHARE * self._folder.size([copy]):
-                self.compact()
-            else:
-                self._folder.write(self._latest(self._folder.read(deltas)), batch, ROLLUP)
-
-    def compact(self) -> None:
-        """Write the current contents as one full copy."""
-        parts = self._folder.current()
-        if len(parts) > 1:
-            self._folder.write(self._resolve(parts).where("_present"), parts[-1].batch, FULL)
+        self._add(change.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current contents; with `before`, the contents that that batch found."""
-        return self._visible(self._resolve(self._folder.current(before)))
+        commit = self._commit(before)
+        return self._visible(self._combined(commit, commit.parts))
 
-    def read_all_versions(self) -> DataFrame:
+    def read_all_versions(self, before: int | None = None) -> DataFrame:
         """The current rows and some that they replaced: a plain scan, for uses that old versions cannot mislead."""
-        return self._visible(self._folder.read(self._folder.current()))
+        return self._visible(self._folder.read(self._commit(before)))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch put in."""
-        written = [part for part in self._folder.committed() if part.batch == batch]
-        return self._visible(self._folder.read([part for part in written if part.kind == DELTA] or written))
+        since = dropwhile(lambda commit: commit.batch != batch, self._folder.commits())
+        parts = [commit.parts[-1] for commit in takewhile(lambda commit: commit.batch == batch, since)]
+        return self._visible(self._combined(self._commit(), parts[::-1]))
 
-    def _resolve(self, parts: Sequence[Part]) -> DataFrame:
-        rows = self._folder.read(parts[:1])
+    def _combined(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
+        """Only the keys of the later parts are ranked, so the first, usually by far the largest, is just filtered."""
+        first = self._folder.read(commit, parts[:1])
         if len(parts) == 1:
-            return rows
-        deltas = self._folder.read(parts[1:])
-        return rows.join(deltas, self.keys, "left_anti").selectExpr(*rows.columns).unionByName(self._latest(deltas))
-
-    def _latest(self, deltas: DataFrame) -> DataFrame:
-        return latest_per_key(deltas, self.keys, ["_batch", "_present"])
+            return first
+        rivals = later = self._folder.read(commit, parts[1:])
+        if self.order:
+            rivals = later.unionByName(where_present(first, self.order[0]).join(later, self.keys, "left_semi"))
+        winners = top_per_group(rivals, self.keys, self._precedence, 1, "_rank").drop("_rank")
+        return first.join(later, self.keys, "left_anti").selectExpr(*first.columns).unionByName(winners)
 
     @staticmethod
     def _visible(rows: DataFrame) -> DataFrame:

@@ -47,6 +47,9 @@ class Warehouse:
         """The model's qualified name, for use in SQL."""
         return identifier(self.namespace(model.layer), model.name)
 
+    def has(self, model: Model) -> bool:
+        return self.spark.catalog.tableExists(self.name(model))
+
     def read(self, model: Model) -> DataFrame:
         return self.spark.table(self.name(model))
 
@@ -66,24 +69,48 @@ class Warehouse:
         leaves the earlier table readable, and so does success for queries that are already running.
         """
         self._create_namespace(model.layer)
-        files = SnapshotTable(self.spark, f"{self._folder(model.layer)}/{model.name}")
-        written = files.replace(rows, audit=audit)
-        name, location = self.name(model), literal(files.location())
-        if self.spark.catalog.tableExists(name):
-            if self.read(model).dtypes == written.dtypes:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                self.spark.catalog.refreshTable(name)
-                return self.read(model)
-            self._forget_table(name)
-        columns = ", ".join(f"{identifier(column)} {data_type}" for column, data_type in written.dtypes)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+        files = self._files(model)
+        self._name_files(model, files.replace(rows, audit=audit), files.location())
         return self.read(model)
 
-    def _forget_table(self, name: Sql) -> None:
-        """Free a name whose columns have changed. Dropping an external table leaves its files."""
+    def restore_table(self, model: Model) -> None:
+        """Give a table that an earlier run published its name again, if the catalog did not outlive that run."""
+        if not self.has(model):
+            files = self._files(model)
+            written = files.read()
+            self._create_namespace(model.layer)
+            self._name_files(model, written, files.location())
+
+    def _name_files(self, model: Model, written: DataFrame, location: str) -> None:
+        name = self.name(model)
+        columns = ", ".join(f"{identifier(column)} {data_type}" for column, data_type in written.dtypes)
+        definition = f"({columns}) USING parquet LOCATION {literal(location)}"
+        if not self.has(model):
+            self.spark.sql(f"CREATE TABLE {name} {definition}")
+        elif self.read(model).dtypes == written.dtypes:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self._redefine(model, definition)
+
+    def _redefine(self, model: Model, definition: Sql) -> None:
+        """Swap in an entry with other columns, or put the old one back. Dropping an external table leaves its files."""
+        name, run = self.name(model), uuid.uuid4().hex[:8]
         if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} has other columns and was not published from here; drop it first.")
-        self.spark.sql(f"DROP TABLE {name}")
+        new, old = (self.name(Model(f"{model.name}_{age}_{run}", model.layer)) for age in ("new", "old"))
+        self.spark.sql(f"CREATE TABLE {new} {definition}")
+        try:
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        finally:
+            if not self.has(model):
+                self.spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+            for leftover in (new, old):
+                self.spark.sql(f"DROP TABLE IF EXISTS {leftover}")
+
+    def _files(self, model: Model) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self._folder(model.layer)}/{model.name}")
 
     def _folder(self, layer: str | None) -> str:
         return Files(self.spark, self.root).absolute(f"{self.root}/{self.namespace(layer)}")

@@ -3,42 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenura.functions.risk import IS_AT_RISK, RISK_LABELS
+from tenura.functions.risk import DEFAULT_THRESHOLDS, IS_AT_RISK, RISK_LABELS, RiskThresholds
 from tenura.history.changes import CHANGE_ORDER, customer_changes
 from tenura.history.live_dimension import STARTING_BATCH
-from tenura.storage.tables import AppendTable, SnapshotTable, UpsertTable
+from tenura.operators.ranking import top_per_group
+from tenura.storage.scratch import materialize
+from tenura.storage.tables import SnapshotTable, UpsertTable
 from tenura.streaming.job import StreamJob
 
 _DETAILS = ("churn_risk_score", "churn_risk_label", "monthly_charges")
 
 
 class RiskAlerts(StreamJob):
-    """Spark's state holds each customer's earliest risky change; an even earlier one corrects the alert."""
+    """The table holds each watched customer's earliest risky change; an even earlier one corrects the alert."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, thresholds: RiskThresholds = DEFAULT_THRESHOLDS):
+        super().__init__(spark, path, thresholds)
         self._watched = SnapshotTable(spark, f"{path}/watched")
-        self._firsts = AppendTable(spark, f"{path}/first_risky_changes")
-        self._alerts = UpsertTable(spark, f"{path}/alerts", ["customer_id"])
+        self._alerts = UpsertTable(spark, f"{path}/alerts", ["customer_id"], order=CHANGE_ORDER, earliest=True)
 
     def start_from(self, dimension: DataFrame) -> None:
         """Watch the customers whom no row of the dimension rates above medium. Later calls change nothing."""
-        baselines = dimension.groupBy("customer_id").agg(F.max("churn_risk_score").alias("baseline_score"))
-        self._watched.replace(baselines.where(F.col("baseline_score") <= RISK_LABELS["medium"]), STARTING_BATCH)
+        if not self._watched.exists():
+            baselines = dimension.groupBy("customer_id").agg(F.max("churn_risk_score").alias("baseline_score"))
+            self._watched.replace(baselines.where(F.col("baseline_score") <= RISK_LABELS["medium"]), STARTING_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        risky = customer_changes(stream, ["has_churned", *_DETAILS]).where(IS_AT_RISK)
-        firsts = risky.groupBy("customer_id").agg(F.min(F.struct(*CHANGE_ORDER, *_DETAILS)).alias("first"))
-        return firsts.select("customer_id", "first.*")
+        risky = customer_changes(stream, ["has_churned", *_DETAILS], self.thresholds).where(IS_AT_RISK)
+        return risky.select("customer_id", *CHANGE_ORDER, *_DETAILS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if self._firsts.has_batch(batch):
-            # Spark saves its state only as the batch is read, so even a replayed one has to be.
-            rows.write.format("noop").mode("append").save()
-        # Once stored, a small batch is joined to the watched customers without shuffling them.
-        alerts = self._firsts.append(rows, batch).join(self._watched.read(), "customer_id")
-        columns = ("customer_id", "change_id", "changed_at AS alerted_at", "baseline_score", *_DETAILS)
-        self._alerts.merge(alerts.selectExpr(*columns), batch)
+        firsts = top_per_group(rows, ["customer_id"], [F.asc(column) for column in CHANGE_ORDER], 1, "_rank")
+        # Once written, a small batch is joined to the watched customers without shuffling them.
+        firsts = materialize(firsts.drop("_rank"), "first-risky-changes")
+        self._alerts.merge(firsts.join(self._watched.read(), "customer_id"), batch)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        columns = ("customer_id", "change_id", "changed_at AS alerted_at", "baseline_score", *_DETAILS)
+        return self._alerts.read().selectExpr(*columns)

@@ -1,15 +1,18 @@
 """A dated churn fact from the change stream, with win-backs, that late changes can correct."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.functions.sql import select_list
-from tenura.history.changes import CHANGE_ORDER, IS_DELETE, customer_timeline
+from tenura.history.changes import CHANGE_ORDER, IS_DELETE, customer_timeline, gone_at_start
 from tenura.history.live_dimension import STARTING_BATCH
 from tenura.operators.ranking import latest_per_key
 from tenura.operators.timelines import MIN_CHUNK_ROWS, collapse_runs
 from tenura.plans.customers import CHURN_FACT_COLUMNS, churned, derive_customers
+from tenura.storage.scratch import materialize
 from tenura.storage.tables import SnapshotTable, UpsertTable
-from tenura.streaming.job import ChangeLog, StreamJob, reached_by, with_first_new_time
+from tenura.streaming.job import ChangeLog, StreamJob, earliest_change, reached_by, with_first_new_time
 
 
 class ChurnEvents(StreamJob):
@@ -19,8 +22,14 @@ class ChurnEvents(StreamJob):
     logged changes since then. That can add events, move them, or withdraw them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, chunk_rows: int = MIN_CHUNK_ROWS):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
+        chunk_rows: int = MIN_CHUNK_ROWS,
+    ):
+        super().__init__(spark, path, thresholds)
         self.chunk_rows = chunk_rows
         self._gone_at_start = SnapshotTable(spark, f"{path}/gone_at_start")
         self._log = ChangeLog(spark, f"{path}/changes")
@@ -28,11 +37,12 @@ class ChurnEvents(StreamJob):
 
     def start_from(self, dimension: DataFrame) -> None:
         """Note who had left before the feed begins, as their further updates are no new events."""
-        gone = churned(dimension).select("customer_id", "has_churned").dropna().distinct()
-        self._gone_at_start.replace(gone, STARTING_BATCH)
+        if not self._gone_at_start.exists():
+            self._gone_at_start.replace(gone_at_start(dimension), STARTING_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        states = derive_customers(stream.where(f"customerid IS NOT NULL AND NOT {IS_DELETE}"), keep=CHANGE_ORDER)
+        identified = stream.where(f"customerid IS NOT NULL AND NOT {IS_DELETE}")
+        states = derive_customers(identified, self.thresholds, keep=CHANGE_ORDER)
         columns = ("customer_id", *CHANGE_ORDER, "has_churned")
         # Most changes leave the customer active, and of those nothing else needs to be cleaned or kept.
         active = states.where("NOT has_churned").selectExpr(*columns)
@@ -45,7 +55,9 @@ class ChurnEvents(StreamJob):
         lead_in = self._gone_at_start.read().join(new.select("customer_id").distinct(), "customer_id")
         recent, reopened = new, None
         if self._spells.exists(before=batch):
-            spells = with_first_new_time(new, self._spells.read(before=batch))
+            in_reach = F.col("ended_at").isNull() | (F.col("ended_at") >= earliest_change(new))
+            spells = with_first_new_time(new, self._spells.read(before=batch).where(in_reach))
+            spells = materialize(spells, "reopened-spells")
             reopened = spells.where("changed_at >= first_new")
             settled = spells.where("changed_at < first_new").select(new.columns)
             earlier = settled.unionByName(lead_in, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.history.live_dimension import STARTING_BATCH, LiveDimension
 from tenura.plans import reports
 from tenura.plans.customers import STAGED_COLUMNS
@@ -16,10 +17,10 @@ _REVENUE = ("has_churned", "monthly_charges", "total_charges_imputed", "tenure_m
 class CustomerStates(StreamJob):
     """One cleaned, scored row per id in the feed, from its last change; a deleted one has no values."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, thresholds: RiskThresholds = DEFAULT_THRESHOLDS):
+        super().__init__(spark, path, thresholds)
         self.without_id = AppendTable(spark, f"{path}/without_id")
-        self._states = LiveDimension(spark, f"{path}/customers", _STATE, without_id=self.without_id)
+        self._states = LiveDimension(spark, f"{path}/customers", _STATE, thresholds, without_id=self.without_id)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._states.apply(rows, batch)
@@ -32,16 +33,17 @@ class CustomerStates(StreamJob):
 class LiveRevenueSummary(StreamJob):
     """The revenue summary, replaced after every batch by adding what the batch moved to the running totals."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._customers = LiveDimension(spark, f"{path}/customers", _REVENUE)
+    def __init__(self, spark: SparkSession, path: str, thresholds: RiskThresholds = DEFAULT_THRESHOLDS):
+        super().__init__(spark, path, thresholds)
+        self._customers = LiveDimension(spark, f"{path}/customers", _REVENUE, thresholds)
         self._totals = SnapshotTable(spark, f"{path}/totals")
         self._summary = SnapshotTable(spark, f"{path}/summary")
 
     def start_from(self, dimension: DataFrame) -> None:
         """Take the customers as they stand before the feed, unless the job has been started already."""
         self._customers.start_from(dimension)
-        self._store(reports.revenue_totals(self._customers.customers()), STARTING_BATCH)
+        if not self._summary.exists():
+            self._store(reports.revenue_totals(self._customers.customers()), STARTING_BATCH)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._customers.apply(rows, batch)

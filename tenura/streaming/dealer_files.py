@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.numeric import sum_or_zero
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.functions.sql import literal
-from tenura.ingest.csv_lines import ACCEPTED, REJECTION_REASONS, SKIPPED, accepted_records, rejected_lines
+from tenura.ingest.csv_lines import ACCEPTED, REJECTION_REASONS, SKIPPED
 from tenura.ingest.dealer_files import DealerInbox
-from tenura.operators.parallel import side_by_side
 from tenura.operators.relations import stack
 from tenura.sources.schemas import EXPORT_LINES
 from tenura.storage.tables import UpsertTable
@@ -24,17 +24,13 @@ class DealerFileIngest(StreamJob):
 
     source = EXPORT_LINES
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, thresholds: RiskThresholds = DEFAULT_THRESHOLDS):
+        super().__init__(spark, path, thresholds)
         self.inbox = DealerInbox(spark, path)
         self._ledger = UpsertTable(spark, f"{path}/ledger", ["file_name"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        records, rejects = side_by_side(
-            rows.sparkSession,
-            lambda: self.inbox.records.append(accepted_records(rows), batch),
-            lambda: self.inbox.quarantine.append(rejected_lines(rows), batch),
-        )
+        records, rejects = self.inbox.load(rows, batch)
         reasons = (f"bigint(reason = {literal(reason)}) AS {reason}" for reason in REJECTION_REASONS)
         entries = [
             rows.selectExpr("file_name", "landed_at", "1L AS total_lines"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import shifted
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.history.changes import CHANGE_ORDER, IS_DELETE, IS_INSERT, customer_timeline
 from tenura.operators.timelines import MIN_CHUNK_ROWS, with_next_event_time
 from tenura.plans.customers import derive_customers
@@ -26,10 +27,11 @@ class EarlyChurn(StreamJob):
         self,
         spark: SparkSession,
         path: str,
+        thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
         period: timedelta = timedelta(days=90),
         chunk_rows: int = MIN_CHUNK_ROWS,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, thresholds)
         self.period = period
         self.chunk_rows = chunk_rows
         self._log = ChangeLog(spark, f"{path}/changes")
@@ -38,8 +40,9 @@ class EarlyChurn(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         identified = rows.where(f"customerid IS NOT NULL AND NOT {IS_DELETE}")
-        states = derive_customers(identified, keep=["op", *CHANGE_ORDER]).where(f"{IS_INSERT} OR has_churned")
-        recent = new = self._log.add(states.select(*_SIGN_UP, "changed_at", "op", "has_churned"), batch)
+        states = derive_customers(identified, self.thresholds, keep=["op", *CHANGE_ORDER])
+        events = states.where(f"{IS_INSERT} OR has_churned").select(*_SIGN_UP, "changed_at", "op", "has_churned")
+        recent = new = self._log.add(events, batch)
         times = rows.select("changed_at")
         if self._clock.exists(before=batch):
             recent = reached_by(new, self._log.read(), "changed_at", self.period)

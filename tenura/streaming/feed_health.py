@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import micros, utc_date
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.history.changes import CHANGE_ORDER, IS_DELETE, IS_INSERT
 from tenura.plans.customers import stage
 from tenura.quality.checks import fails_any
@@ -28,8 +29,14 @@ _FIGURES = {
 class FeedHealth(StreamJob):
     """One row per day on which changes took effect. Only `deliveries` counts a redelivered change again."""
 
-    def __init__(self, spark: SparkSession, path: str, late_after: timedelta = timedelta(hours=1)):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
+        late_after: timedelta = timedelta(hours=1),
+    ):
+        super().__init__(spark, path, thresholds)
         self.late_after = late_after
         self._log = ChangeLog(spark, f"{path}/changes")
         self._days = SnapshotTable(spark, f"{path}/days")

@@ -3,25 +3,32 @@
 from abc import ABC, abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenura.functions.dates import shifted
-from tenura.operators.joins import attach, not_yet_stored
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
+from tenura.operators.joins import attach
 from tenura.sources.schemas import CHANGE_FEED
 from tenura.storage.files import Files
+from tenura.storage.scratch import releasing_intermediates
+from tenura.storage.settings import pin_thresholds
 from tenura.storage.tables import AppendTable
 
 
 class StreamJob(ABC):
-    """A job whose tables and saved progress lie together under `path`. Use the same path to resume it."""
+    """A job whose tables and saved progress lie together under `path`.
+
+    Resume it with the same path and thresholds. A job that starts from the dimension needs one scored under them.
+    """
 
     source = CHANGE_FEED
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, thresholds: RiskThresholds = DEFAULT_THRESHOLDS):
         self.spark = spark
         self.path = path
+        self.thresholds = thresholds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, ahead of `process`."""
@@ -41,7 +48,8 @@ class StreamJob(ABC):
         # Without its progress, Spark would number batches from 0 again, and the tables would skip them as done.
         if files.exists(marker) and not files.exists(progress):
             raise RuntimeError(f"The saved progress of {self.path} is gone. Start the job in a new folder.")
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process)
+        pin_thresholds(self.spark, self.path, self.thresholds)
+        writer = self.prepare(stream).writeStream.foreachBatch(releasing_intermediates()(self.process))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         query = writer.option("checkpointLocation", progress).start()
         if not files.exists(marker):
@@ -62,23 +70,24 @@ class ChangeLog:
 
     def add(self, changes: DataFrame, batch: int) -> DataFrame:
         """Log the changes that are delivered for the first time, and return them."""
-        new = changes.distinct()
-        if self._table.exists(before=batch):
-            new = not_yet_stored(new, self._table.read(before=batch), "change_id")
-        return self._table.append(new, batch)
+        return self._table.append(changes.distinct(), batch, once_per="change_id")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
+def earliest_change(new: DataFrame) -> Column:
+    """The time of a batch's earliest change, as a constant that filters can push into a scan."""
+    return F.timestamp_micros(F.lit(new.agg(F.unix_micros(F.min("changed_at"))).first()[0]).cast("bigint"))
+
+
 def reached_by(new: DataFrame, stored: DataFrame, time: str, margin: timedelta = timedelta()) -> DataFrame:
     """The stored rows that new changes can affect: those from `margin` before their customer's earliest on.
 
     The bound for the whole batch reaches the scan. So the work of a batch follows how late its changes are, and
     not how long the history is, even for an account that is in every batch.
     """
-    earliest = F.lit(new.agg(F.unix_micros(F.min("changed_at"))).first()[0]).cast("bigint")
-    recent = stored.where(F.col(time) >= shifted(F.timestamp_micros(earliest), -margin))
+    recent = stored.where(F.col(time) >= shifted(earliest_change(new), -margin))
     return with_first_new_time(new, recent).where(F.col(time) >= shifted("first_new", -margin)).drop("first_new")
 
 

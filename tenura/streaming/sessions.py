@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.dates import shifted, time_slot
+from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.history.changes import CHANGE_ORDER
 from tenura.storage.tables import UpsertTable
 from tenura.streaming.job import ChangeLog, StreamJob, reached_by
@@ -41,8 +42,14 @@ def merge_into_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
 class EditSessions(StreamJob):
     """Sessions of at least two changes. Lone changes are stored too, as a late change may yet join them."""
 
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
+        gap: timedelta = timedelta(minutes=30),
+    ):
+        super().__init__(spark, path, thresholds)
         self.gap = gap
         self._log = ChangeLog(spark, f"{path}/changes")
         self._sessions = UpsertTable(spark, f"{path}/sessions", ["customer_id", "started_at"])

@@ -15,6 +15,7 @@ TABLES = (
     schemas.MONTHLY_EXTRACTS,
     schemas.CHANGE_FEED,
     schemas.EXPORT_LINES,
+    schemas.CAMPAIGN_OUTCOMES,
     schemas.RISK_SCENARIOS,
     schemas.CHECK_RULES,
 )
@@ -26,6 +27,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(12,2)": pa.decimal128(12, 2),
@@ -179,6 +181,20 @@ def _awkward_rules(rng):
     ]
 
 
+def _awkward_outcomes(rng, pick_id):
+    return [
+        {
+            "record_id": record_id,
+            "recorded_at": START + timedelta(hours=rng.randrange(3)),
+            "offer": rng.choice(["one_year", "one_year", " ONE_YEAR", "auto_pay", "", None]),
+            "arm": rng.choice(["treated", "control", " Control ", "TREATED", "withdrawn", None]),
+            "left_next_month": rng.choice([True, False, False, None]),
+        }
+        | _awkward_account(rng, pick_id())
+        for record_id in rng.sample(range(5000), 300)
+    ]
+
+
 def awkward_tables(seed):
     """Small tables that are as irregular as the inputs are allowed to be, with one id on a third of the rows."""
     rng = random.Random(seed)
@@ -208,4 +224,5 @@ def awkward_tables(seed):
             for number, (charge, tenure) in enumerate(thresholds)
         ],
         "check_rules": _awkward_rules(rng),
+        "campaign_outcomes": _awkward_outcomes(rng, id_among(200)),
     }

@@ -69,3 +69,7 @@ def assert_same_rows(actual, expected):
 def physical_plan(rows):
     """The plan as text; after the rows have been collected, the plan that finally ran."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def folders_read(rows):
+    return {path.rpartition("/")[0] for path in rows.inputFiles()}

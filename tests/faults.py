@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen write, as a lost cluster would."""
+"""Stopping a job at a chosen write, as a lost cluster would, and watching what it writes."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -28,3 +28,16 @@ def stopped_at(table: str, after: int = 0):
 
     with patch.object(PartFolder, "write", faulty_write), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+@contextmanager
+def recorded_writes():
+    """Gives a list that collects the DataFrame of every write to a table."""
+    write, written = PartFolder.write, []
+
+    def recording_write(folder, rows, *arguments, **options):
+        written.append(rows)
+        return write(folder, rows, *arguments, **options)
+
+    with patch.object(PartFolder, "write", recording_write):
+        yield written

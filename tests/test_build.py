@@ -1,6 +1,8 @@
 """Reading the source and publishing the layers."""
 
 import os
+import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tenura import cli
 from tenura.functions.risk import RiskThresholds
 from tenura.plans import build
+from tenura.quality.audit import audit_layers, unmatched_table
 from tenura.quality.report import check_layers
 from tenura.sources.parquet import read_table, table_relation
 from tenura.sources.schemas import SUBSCRIBERS, SchemaMismatch
@@ -127,5 +130,38 @@ def test_the_command_line_lists_runs_and_streams(spark, awkward_dir, tmp_path, c
     assert cli.main(["list"]) == 0 and "mrr_bridge" in capsys.readouterr().out
     assert cli.main(["run", "overall_churn", "--data", awkward_dir, "--output", f"{tmp_path}/out"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 1
-    assert cli.main(["stream", "risk_alerts", "--data", awkward_dir, "--path", f"{tmp_path}/job"], spark) == 0
+    environment = ["--data", awkward_dir, "--root", f"{tmp_path}/root", "--namespace", "streams", "--high-charge", "80"]
+    stream = ["stream", "risk_alerts", "--path", f"{tmp_path}/job", *environment]
+    assert cli.main(stream, spark) == cli.BAD_INPUT
+    assert cli.main(["build", *environment], spark) == cli.main(stream, spark) == 0
     assert "alerted_at" in capsys.readouterr().out
+    assert cli.main([*stream, "--short-tenure", "3"], spark) == cli.BAD_INPUT
+
+
+def test_a_failed_change_of_columns_leaves_the_earlier_table_under_its_name(spark, warehouse):
+    model, run_statement = Model("numbers"), spark.sql
+    warehouse.publish_table(model, spark.range(1))
+
+    def failing_at_the_swap(statement):
+        assert not re.match(r"ALTER TABLE \S+_new_", statement), "stopped for the test"
+        return run_statement(statement)
+
+    with patch.object(spark, "sql", failing_at_the_swap), pytest.raises(AssertionError, match="stopped"):
+        warehouse.publish_table(model, spark.range(2).selectExpr("id AS other"))
+    assert values(warehouse.read(model), "id") == [(0,)]
+    assert values(spark.sql(f"SHOW TABLES IN {warehouse.default_namespace}"), "tableName") == [("numbers",)]
+
+
+def test_a_later_session_checks_and_audits_a_build_without_changing_it(spark, warehouse, source, tmp_path, capsys):
+    build.build_layers(warehouse, source)
+    files = warehouse.read(build.DIMENSION).inputFiles()
+    assert not audit_layers(warehouse, source).is_stale
+    for model in build.MODELS:
+        spark.sql(f"DROP {'VIEW' if model in build.VIEWS else 'TABLE'} {warehouse.name(model)}")
+
+    land(tmp_path, SUBSCRIBERS, [account("A")] * 2)
+    environment = ["--data", str(tmp_path), "--root", warehouse.root, "--namespace", warehouse.default_namespace]
+    assert cli.main(["check", *environment], spark) == cli.CHECKS_FAILED and "unique" in capsys.readouterr().out
+    assert cli.main(["audit", *environment], spark) == cli.CHECKS_FAILED + cli.TABLES_STALE
+    assert values(warehouse.read(unmatched_table(build.DIMENSION)), "customer_id", "surplus") == [("A", -2)]
+    assert warehouse.read(build.DIMENSION).inputFiles() == files

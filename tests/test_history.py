@@ -1,6 +1,6 @@
 """Incremental jobs end where a full rebuild would, however they are fed and wherever they stop."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from tenura.specs import spec
 from tenura.storage.tables import AppendTable
 from tenura.storage.warehouse import Model
 from tests.builders import START, change, extract_row, frame
-from tests.compare import assert_same_rows, run_sql, values
-from tests.faults import stopped_at
+from tests.compare import assert_same_rows, folders_read, run_sql, values
+from tests.faults import recorded_writes, stopped_at
 
 
 def month(number):
@@ -32,36 +32,53 @@ def test_batches_of_changes_can_come_in_any_order_and_twice(spark, awkward_dir,
     late, early = changes.where("changed_at > '2025-09-01'"), changes.where("changed_at <= '2025-09-01'")
     dimension = LiveDimension(spark, f"{tmp_path}/customers", without_id=set_aside)
     dimension.start_from(read_customers(spark, awkward_dir))
-    dimension.apply(late)
+    dimension.apply(late, batch=5)
     with stopped_at("customers"):
-        dimension.apply(early)
-    dimension.apply(early)
-    assert_same_rows(set_aside.read(), changes.where("customerid IS NULL"))
-    dimension.apply(late)
+        dimension.apply(early, batch=2)
+    dimension.apply(early, batch=2)
+    dimension.apply(late, batch=1)
+    dimension.apply(early, batch=9)
+    assert_same_rows(set_aside.read(), changes.where("customerid IS NULL").distinct())
     merged = dimension.customers().selectExpr(*DIMENSION_COLUMNS, "change_id AS last_change_id")
     assert_same_rows(merged, run_sql(awkward_dir, spec("merge_changes_into_dim")))
 
 
-def test_a_late_update_does_not_revive_a_deleted_customer_even_after_compaction(spark, tmp_path):
+def test_a_late_update_does_not_revive_a_deleted_customer_even_after_folding(spark, tmp_path):
     dimension = LiveDimension(spark, str(tmp_path), ["has_churned"])
-    dimension.apply(frame(spark, CHANGE_FEED, [change(1, 0)]))
-    dimension.apply(frame(spark, CHANGE_FEED, [change(2, 10, op="delete")]))
-    dimension.table.compact()
-    dimension.apply(frame(spark, CHANGE_FEED, [change(3, 5)]))
-    assert dimension.customers().isEmpty()
+    dimension.table.max_parts = 2
+    for arrival in (change(1, 0), change(2, 10, op="delete"), change(3, 5)):
+        dimension.apply(frame(spark, CHANGE_FEED, [arrival]))
+    assert len(folders_read(dimension.customers())) == 2 and dimension.customers().isEmpty()
+
+
+def test_a_batch_is_merged_without_reading_the_stored_customers(spark, awkward_dir, tmp_path):
+    dimension = LiveDimension(spark, str(tmp_path), ["has_churned"])
+    dimension.start_from(read_customers(spark, awkward_dir))
+    with recorded_writes() as written:
+        for number in range(2):
+            dimension.apply(frame(spark, CHANGE_FEED, [change(number, number)]))
+    assert [folders_read(rows) for rows in written] == [set(), set()]
 
 
 @pytest.mark.parametrize("table", ["totals", "customers"])
-def test_the_segment_report_resumes_at_the_first_unfinished_batch(spark, awkward_dir, tmp_path, table):
+def test_a_stop_in_the_fourth_month_keeps_the_first_three(spark, awkward_dir, tmp_path, table):
     changes, report = read_table(spark, awkward_dir, CHANGE_FEED), LiveSegmentReport(spark, str(tmp_path))
     report.start_from(read_customers(spark, awkward_dir))
-    assert report.catch_up(changes, until=month(8)) == [month(6), month(7)]
-    with stopped_at(table, after=1):
-        report.catch_up(changes, batches_per_step=1)
-    resumed = LiveSegmentReport(spark, str(tmp_path))
-    assert resumed.catch_up(changes)[0] == month(9)
-    assert resumed.catch_up(changes) == []
-    assert_same_rows(resumed.read(), run_sql(awkward_dir, spec("refresh_segments_from_changes")))
+    with stopped_at(table, after=3):
+        report.catch_up(changes)
+    whole, resumed = spec("refresh_segments_from_changes"), LiveSegmentReport(spark, str(tmp_path))
+    assert_same_rows(resumed.read(), run_sql(awkward_dir, f"FROM ({whole}) WHERE batch_month < '{month(9)}'"))
+    assert resumed.catch_up(changes)[0] >= month(8)
+    assert_same_rows(resumed.read(), run_sql(awkward_dir, whole))
+
+
+def test_the_segment_report_loses_nothing_when_the_feed_is_cut_within_months(spark, sample_dir, tmp_path):
+    changes, report = read_table(spark, sample_dir, CHANGE_FEED), LiveSegmentReport(spark, str(tmp_path))
+    report.start_from(read_customers(spark, sample_dir))
+    early, later = (F.col("captured_at") < datetime(2025, number, 15, tzinfo=UTC) for number in (9, 10))
+    for arrived in (early, later, ~later):
+        report.catch_up(changes.where(arrived))
+    assert_same_rows(report.read(), run_sql(sample_dir, spec("refresh_segments_from_changes")))
 
 
 def test_a_backfill_builds_only_unfinished_and_corrected_months(spark, tmp_path):
@@ -93,6 +110,21 @@ def test_history_merged_month_by_month_equals_history_built_at_once(spark, reque
     assert_same_rows(history.read(), run_sql(data_dir, spec("customer_history_snapshots")))
 
 
+@pytest.mark.parametrize(
+    ("tables", "arrivals"),
+    [
+        ("sample_dir", ["loaded_at < '2025-04-05'", "loaded_at < '2025-06-10'", "loaded_at >= '2025-06-10'"]),
+        ("awkward_dir", ["row_id % 3 = 2", "row_id % 3 = 0", "row_id % 3 = 1"]),
+    ],
+)
+def test_rows_that_come_late_correct_the_history(spark, request, tables, arrivals, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    extracts, history = read_table(spark, data_dir, MONTHLY_EXTRACTS), CustomerHistory(spark, str(tmp_path))
+    for arrived in arrivals:
+        history.merge(extracts.where(arrived))
+    assert_same_rows(history.read(), run_sql(data_dir, spec("customer_history_snapshots")))
+
+
 def test_plan_periods_are_the_same_when_hot_accounts_are_cut(spark, awkward_dir):
     periods = plan_periods(read_table(spark, awkward_dir, CHANGE_FEED), chunk_rows=10)
     assert_same_rows(periods, run_sql(awkward_dir, spec("plan_history_from_changes")))

@@ -5,10 +5,13 @@ from itertools import count
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from tenura import cli
 from tenura.ingest.csv_lines import accepted_records, classify_lines
 from tenura.ingest.dealer_files import DealerInbox, SubscriberCopy
 from tenura.ingest.dedupe import publish_unique_customers
+from tenura.plans.database_build import CONTROL_TOTALS, copy_and_build
 from tenura.plans.inputs import read_staged
 from tenura.sources.jdbc import RAW_SUBSCRIBERS, DatabaseTable, IncompleteCopy, copy_subscribers
 from tenura.sources.parquet import read_table
@@ -64,6 +67,13 @@ def test_loads_may_overlap_and_be_repeated_after_a_stop(spark, tmp_path):
     assert values(inbox.quarantine.read(), "line_no", "reason") == [(1, "bad_shape"), (3, "missing_id")]
 
 
+def test_a_load_reads_each_line_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    DealerInbox(spark, str(tmp_path)).load(lines(spark, csv_record(), "junk").withColumn("raw_line", counted("raw_line")))
+    assert reads.value == 2
+
+
 def test_files_can_be_upserted_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     copy, records = SubscriberCopy(spark, str(tmp_path)), accepted_records(read_table(spark, awkward_dir, EXPORT_LINES))
     for files in ("file_name > 'dealer/4'", "file_name < 'dealer/4'", "file_name > 'dealer/2'"):
@@ -120,3 +130,26 @@ def test_a_copy_is_not_published_if_the_source_grew_meanwhile(spark, database, w
     with patch.object(DatabaseTable, "count", side_effect=count(accounts.count())), pytest.raises(IncompleteCopy):
         copy_subscribers(source, warehouse)
     assert not spark.catalog.tableExists(warehouse.name(RAW_SUBSCRIBERS))
+
+
+def test_nothing_is_built_if_a_row_changed_during_the_copy(spark, database, warehouse):
+    source, cut_points = database[0], DatabaseTable.cut_points
+
+    def after_an_update(*arguments, **options):
+        connection = spark._jvm.java.sql.DriverManager.getConnection(source.url)
+        connection.createStatement().execute("""UPDATE accounts SET "Tenure" = "Tenure" + 1 WHERE "Customerid" = 'C1'""")
+        connection.close()
+        return cut_points(*arguments, **options)
+
+    with patch.object(DatabaseTable, "cut_points", after_an_update), pytest.raises(IncompleteCopy, match="changed"):
+        copy_and_build(source, warehouse)
+    assert not warehouse.has(RAW_SUBSCRIBERS) and not spark.catalog.databaseExists(warehouse.namespace("staging"))
+
+
+def test_the_command_line_builds_from_a_database(spark, database, warehouse):
+    source, _ = database
+    names = ["--jdbc-table", source.table, "--jdbc-id", source.id_column, "--jdbc-spread-by", source.spread_by]
+    environment = ["--root", warehouse.root, "--namespace", warehouse.default_namespace]
+    assert cli.main(["build", "--jdbc-url", source.url, *names, *environment], spark) == 0
+    totals = {name: figures for name, *figures in values(warehouse.read(CONTROL_TOTALS))}
+    assert totals["subscribers"] == [48, 32, sum(range(48))] and totals["stg_customers"] == [48, 32, 48 * 50]

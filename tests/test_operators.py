@@ -9,11 +9,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tenura.operators.joins import attach
+from tenura.history.erasure import marked_erased
+from tenura.operators.joins import attach, salted_join
 from tenura.operators.ranking import GROUP_LIMIT_SETTING, latest_per_key, top_per_group
 from tenura.operators.relations import local_table
 from tenura.operators.running import with_running_total
 from tenura.operators.timelines import Timeline, collapse_runs, with_next_event_time
+from tenura.storage.scratch import materialize
+from tenura.storage.tables import UpsertTable
 from tests.builders import START
 from tests.compare import physical_plan, values
 
@@ -104,7 +107,18 @@ def test_only_each_partitions_latest_row_is_shuffled(spark):
     assert "row_number(), 1, Partial" in plan.split("Exchange")[1]
 
 
-def test_a_hot_key_is_split_when_its_own_total_is_attached(spark, configure):
+def test_runs_of_a_hot_key_take_one_scan_and_its_copies_are_merged_before_the_shuffle(spark):
+    rows = spark.range(3000).selectExpr("'hot' AS key", "timestamp_seconds(0) AS time", "greatest(id, 1000) AS serial")
+    rows = materialize(rows.withColumn("state", F.lit(1)), "test")
+    runs = collapse_runs(rows, Timeline.measure(rows, "key", "time", "serial", chunk_rows=100), ["state"])
+    plan = physical_plan(runs)
+    assert plan.count("FileScan") == 1 and "HashAggregate" in plan.rpartition("Exchange")[2]
+    assert values(runs, "run_rows") == [(2000,)]
+
+
+@pytest.fixture
+def small_partitions(configure):
+    """Spark's own skew handling, at the scale of a test and without the split that `create_session` forces."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -113,7 +127,40 @@ def test_a_hot_key_is_split_when_its_own_total_is_attached(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 10 > 0, -1, id) AS key", "id")
-    joined = attach(rows, rows.groupBy("key").count(), ["key"]).agg(F.max(F.col("count") + F.col("id")))
-    assert joined.collect()[0][0] == 180_000 + 199_999
-    assert "skew=true" in physical_plan(joined)
+
+
+@pytest.fixture(params=["'hot'", "NULL"])
+def skewed(request, spark, small_partitions):
+    rows = spark.range(200_000, numPartitions=8)
+    return rows.selectExpr(f"if(id % 10 > 0, {request.param}, string(id)) AS customerid", "id")
+
+
+def total_and_split(rows, column):
+    total = rows.agg(F.sum(column))
+    return total.collect()[0][0], "skew=true" in physical_plan(total)
+
+
+def test_a_hot_key_is_split_when_its_own_total_is_attached(skewed):
+    joined = attach(skewed, skewed.groupBy("customerid").count(), ["customerid"])
+    assert total_and_split(joined, F.col("count") + F.col("id")) == (180_000**2 + 20_000 + sum(range(200_000)), True)
+
+
+def test_a_hot_key_is_split_when_erased_customers_are_marked(spark, skewed):
+    marked = marked_erased(skewed, local_table(spark, [("10",), ("20",)], "customerid string"))
+    assert total_and_split(marked.where("erased_id IS NULL"), "id") == (sum(range(200_000)) - 30, True)
+
+
+def test_a_hot_key_is_split_when_later_batches_are_laid_over_it(spark, skewed, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["customerid"])
+    table.merge(skewed)
+    table.merge(local_table(spark, [("10", 0)], "customerid string, id bigint"))
+    assert total_and_split(table.read(), "id") == (sum(range(200_000)) - 10, True)
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    names = local_table(spark, [("hot", 1), ("10", 1)], "customerid string, known int")
+    joined = salted_join(skewed.withColumn("_salt", F.lit("mine")), names, ["customerid"], ["id"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("_salt"), F.count("known")).collect()
+    assert max(rows for _, rows, _ in tasks) < 40_000 and sum(rows for _, rows, _ in tasks) == 200_000
+    assert sum(known for _, _, known in tasks) == skewed.where("customerid IN ('hot', '10')").count()

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from tenura.analytics.plan_changes import churn_after_edits
+from tenura.analytics.feature_table import features_at_month_starts
+from tenura.analytics.plan_changes import churn_after_edits, win_back_rates
 from tenura.catalogue import all_queries
 from tenura.plans import build, customers, reports
 from tenura.plans.inputs import read_customers, sandbox_with_dimension
+from tenura.quality.checks import AcceptedRange, Unique
+from tenura.quality.evaluation import run_suite
 from tenura.sources.parquet import read_table
 from tenura.sources.schemas import CHANGE_FEED
 from tenura.specs import spec
@@ -80,3 +83,24 @@ def test_analyses_that_invite_all_pairs_form_none(spark, awkward_dir, name):
 def test_churn_after_edits_is_the_same_when_hot_accounts_are_cut(spark, awkward_dir):
     rates = churn_after_edits(read_table(spark, awkward_dir, CHANGE_FEED), chunk_rows=10)
     assert_same_rows(rates, run_sql(awkward_dir, spec("churn_after_plan_change")))
+
+
+def test_win_backs_are_the_same_when_hot_accounts_are_cut(spark, awkward_dir):
+    rates = win_back_rates(read_customers(spark, awkward_dir), read_table(spark, awkward_dir, CHANGE_FEED), chunk_rows=10)
+    assert_same_rows(rates, run_sql(awkward_dir, spec("win_back_rates")))
+
+
+def test_features_are_the_same_when_hot_accounts_are_cut(spark, awkward_dir):
+    features = features_at_month_starts(read_table(spark, awkward_dir, CHANGE_FEED), chunk_rows=10)
+    assert_same_rows(features, run_sql(awkward_dir, spec("point_in_time_features")))
+
+
+def test_the_ranges_of_three_layers_are_checked_in_one_scan(spark, sample_dir):
+    assert physical_plan(all_queries()["check_accepted_range"](spark, sample_dir)).count("FileScan") == 1
+
+
+def test_row_checks_share_one_entry_per_row(spark):
+    checks = [*(AcceptedRange("id", highest=bound) for bound in range(10)), Unique("id")]
+    results = run_suite({"numbers": checks}, {"numbers": spark.range(10)})
+    (expansion,) = re.findall(r"Expand \[\[(.*?)\]\]", physical_plan(results))
+    assert expansion.count("], [") == 1 and values(results, "failures") == [(0,), *((n,) for n in range(10))]

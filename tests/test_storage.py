@@ -1,15 +1,20 @@
 """Stored tables and scratch folders."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 
+from tenura.operators.parallel import side_by_side
 from tenura.operators.relations import local_table
+from tenura.storage.files import Files
 from tenura.storage.parts import obsolete_folders
-from tenura.storage.scratch import materialize, shared_folder
+from tenura.storage.scratch import materialize, releasing_intermediates, shared_folder
 from tenura.storage.tables import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
-from tests.compare import values
+from tests.compare import folders_read, values
 from tests.faults import stopped_at
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
@@ -55,9 +60,9 @@ def test_a_partition_is_replaced_alone(spark, tmp_path):
     assert values(table.read_as_written({FEBRUARY: 1, JANUARY: 2})) == [(FEBRUARY, 2), (FEBRUARY, 3)]
 
 
-@pytest.mark.parametrize("max_deltas", [1, 2, 16])
-def test_upserts_give_the_same_rows_however_often_the_table_is_compacted(spark, tmp_path, pairs, max_deltas):
-    table = UpsertTable(spark, str(tmp_path), ["key"], max_deltas)
+@pytest.mark.parametrize("max_parts", [2, 3, 16])
+def test_upserts_give_the_same_rows_however_often_the_table_is_folded(spark, tmp_path, pairs, max_parts):
+    table = UpsertTable(spark, str(tmp_path), ["key"], max_parts)
     table.merge(pairs(("a", 1), ("a", 1), ("b", 1), ("b", 2), ("c", 1), (None, 1)))
     table.merge(pairs(("b", 3), ("d", 1)), withdrawn=pairs(("c", 0), ("b", 0)))
     table.merge(pairs(("c", 5)), withdrawn=pairs(("d", 0)))
@@ -68,19 +73,33 @@ def test_upserts_give_the_same_rows_however_often_the_table_is_compacted(spark,
 
 
 def test_small_batches_never_rewrite_a_large_table(spark, tmp_path, pairs):
-    table = UpsertTable(spark, str(tmp_path), ["key"], max_deltas=2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], max_parts=3)
     table.merge(spark.range(100_000).selectExpr("string(id) AS key", "0 AS value"))
     full_copy = set(table.read().inputFiles())
     for batch in range(1, 6):
         table.merge(pairs(("0", batch)), withdrawn=pairs((str(batch), 0)))
     assert full_copy < set(table.read().inputFiles())
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert len(folders_read(table.read())) == 3
     assert values(table.read().where("int(key) < 7")) == [("0", 5), ("6", 0)]
-    table.compact()
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
     assert table.read().count() == 99_995
 
 
+def test_a_batch_out_of_order_is_refused_where_the_order_decides(spark, tmp_path, pairs):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.merge(pairs(("a", 2)), batch=2)
+    with pytest.raises(ValueError, match="out of order"):
+        table.merge(pairs(("a", 1)), batch=1)
+
+
+def test_an_old_table_is_opened_without_listing_its_past(spark, tmp_path, pairs):
+    for batch in range(20):
+        AppendTable(spark, str(tmp_path), max_parts=4).append(pairs(("a", batch)))
+    with patch.object(Files, "folders_in") as listing:
+        rows = AppendTable(spark, str(tmp_path)).read()
+    assert not listing.called and len(folders_read(rows)) <= 4
+    assert values(rows) == [("a", batch) for batch in range(20)]
+
+
 def test_obsolete_folders_leave_out_what_readers_and_replays_need(spark, tmp_path, pairs):
     snapshots, upserts = SnapshotTable(spark, f"{tmp_path}/s"), UpsertTable(spark, f"{tmp_path}/u", ["key"], 2)
     appends = AppendTable(spark, f"{tmp_path}/deeper/a")
@@ -90,7 +109,7 @@ def test_obsolete_folders_leave_out_what_readers_and_replays_need(spark, tmp_pat
     readers = [table.read(before) for table in (snapshots, upserts, appends) for before in (None, 4)]
     in_use = {path.split("/")[-2] for rows in readers for path in rows.inputFiles()}
     obsolete = [folder.split("/")[-2:] for folder in obsolete_folders(spark, str(tmp_path))]
-    assert [table for table, _ in obsolete] == ["s"] * 3 + ["u"] * 3
+    assert [table for table, _ in obsolete] == ["s"] * 3 + ["u"] * 4
     assert in_use.isdisjoint(name for _, name in obsolete)
 
 
@@ -99,6 +118,17 @@ def test_lineage_is_cut_in_the_configured_shared_folder(spark):
     assert rows.inputFiles() and all(spark.conf.get("spark.checkpoint.dir") in path for path in rows.inputFiles())
 
 
+def test_only_the_intermediate_tables_made_inside_a_scope_are_released(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(1), "test").inputFiles()[0]).path)
+
+    outside = stored_file()
+    with releasing_intermediates():
+        inside = [stored_file(), *side_by_side(spark, stored_file)]
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.parent.exists() for path in inside)
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

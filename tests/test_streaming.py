@@ -5,17 +5,18 @@ from datetime import timedelta
 
 import pytest
 
-from tenura.catalogue import STREAM_JOBS
 from tenura.plans.inputs import read_customers
+from tenura.project.jobs import STREAM_JOBS
 from tenura.sources.parquet import stream_table
 from tenura.sources.schemas import CHANGE_FEED, SUBSCRIBERS
 from tenura.specs import spec
+from tenura.storage.tables import MAX_PARTS
 from tenura.streaming.churn_events import ChurnEvents
 from tenura.streaming.early_churn import EarlyChurn
 from tenura.streaming.sessions import EditSessions
 from tests.builders import START, awkward_tables, change, frame, land
-from tests.compare import assert_same_rows, run_sql, values
-from tests.faults import stopped_at
+from tests.compare import assert_same_rows, folders_read, run_sql, values
+from tests.faults import recorded_writes, stopped_at
 
 # The table that each job writes last in a batch.
 LAST_WRITES = {
@@ -104,3 +105,14 @@ def test_churn_can_arrive_before_its_sign_up_and_time_closes_the_others(spark, t
         [("A", "churned"), ("B", "open")],
         [("A", "churned"), ("B", "stayed")],
     ]
+
+
+def test_the_folders_that_a_batch_reads_do_not_grow_with_the_streams_age(spark, tmp_path):
+    job, batches = EditSessions(spark, str(tmp_path)), 40
+    with recorded_writes() as written:
+        for number in range(batches):
+            arrived = [change(number, 20 * number), change(number // 2, 20 * (number // 2))]
+            job.process(job.prepare(frame(spark, CHANGE_FEED, arrived)), number)
+    for table in ("changes", "sessions"):
+        assert max(sum(f"/{table}/" in folder for folder in folders_read(rows)) for rows in written) <= MAX_PARTS
+    assert values(job.read(), "first_change_id", "last_change_id", "n_changes") == [(0, batches - 1, batches)]
