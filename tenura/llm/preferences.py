@@ -1,6 +1,7 @@
 """Preference pairs as one prompt and two masked completions, in Spark SQL alone.
 
-The work is done turn by turn, and turns are gathered only in bounded chunks, so no task holds an endless conversation.
+The sides are compared by digests, so the texts are shuffled only once. They are gathered in bounded chunks of
+turns, so no task holds an endless conversation.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tenura.llm.expressions import let, or_empty, running
 from tenura.operators.joins import salted_join
-from tenura.storage.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -59,24 +59,27 @@ def format_preferences(
     A null role or text counts as empty. A message without a pair, a known side or a turn has no place and is left
     out. Repeated messages count once, and different ones under one number follow each other by role and text.
     """
-    message = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
-    turns = (
-        messages.where(F.col("pair_id").isNotNull() & F.col("turn").isNotNull() & F.col("side").isin(*SIDES))
-        .groupBy("pair_id", "turn")
-        .agg(*(F.sort_array(F.collect_set(F.when(F.col("side") == side, message))).alias(side) for side in SIDES))
+    is_placed = F.col("pair_id").isNotNull() & F.col("turn").isNotNull() & F.col("side").isin(*SIDES)
+    chunk = F.floor(F.col("turn") / chunk_turns).alias("chunk")
+    content = or_empty("role").alias("role"), or_empty("text").alias("text")
+    placed = messages.where(is_placed).select("pair_id", chunk, "turn", "side", *content)
+
+    # A pair's fork reaches each of its chunks as one more row of the group, which saves joining the texts.
+    forks = salted_join(placed.select("pair_id", "chunk").distinct(), _forks(placed), ["pair_id"], ["chunk"], "inner")
+    rows = placed.select("pair_id", "chunk", F.struct("turn", "role", "text", "side").alias("message"))
+    chunks = (
+        rows.unionByName(forks, allowMissingColumns=True)
+        .groupBy("pair_id", "chunk")
+        .agg(F.sort_array(F.collect_set("message")).alias("messages"), F.min("fork_turn").alias("fork_turn"))
     )
-    chunks = turns.groupBy("pair_id", F.floor(F.col("turn") / chunk_turns).alias("chunk")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", *SIDES))).alias("turns"),
-        F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("first_difference"),
-    )
-    chunks = materialize(chunks, "turns")
-    forks = chunks.groupBy("pair_id").agg(F.min("first_difference").alias("fork_turn"))
 
     def part(side: str, shared: bool) -> Column:
-        turns = F.filter("turns", lambda turn: F.coalesce(turn["turn"] < F.col("fork_turn"), F.lit(True)) == shared)
-        return F.flatten(turns[side])
+        def is_in_part(message: Column) -> Column:
+            return (message["side"] == side) & (F.coalesce(message["turn"] < F.col("fork_turn"), F.lit(True)) == shared)
+
+        return F.filter("messages", is_in_part)
 
-    return salted_join(chunks, forks, ["pair_id"], ["chunk"]).select(
+    return chunks.select(
         "pair_id",
         "chunk",
         "fork_turn",
@@ -84,3 +87,11 @@ def format_preferences(
         *(template.render(part(side, shared=False)).alias(side) for side in SIDES),
         *(let(part(side, shared=False), template.mask).alias(f"{side}_mask") for side in SIDES),
     )
+
+
+def _forks(messages: DataFrame) -> DataFrame:
+    """For each pair whose sides differ, the first turn with a message that only one of them has."""
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    on_side = (F.bool_or(F.col("side") == side).alias(side) for side in SIDES)
+    one_sided = messages.groupBy("pair_id", "turn", digest).agg(*on_side).where("chosen <> rejected")
+    return one_sided.groupBy("pair_id").agg(F.min("turn").alias("fork_turn"))
