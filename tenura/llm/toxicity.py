@@ -14,15 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.llm.batches import map_texts, offsets_of, ranges, utf8_bytes
+from tenura.llm.batches import Kernel, map_texts, offsets_of, ranges, utf8_bytes
 from tenura.llm.convnet import PADDING, Adam, ConvNet, Sequences
 from tenura.llm.sampling import MAX_LABELS, balanced_sample
 
 BUCKET_BITS = 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 DIMENSIONS, WIDTHS, FILTERS_PER_WIDTH = 4, (1, 2, 3), 8
-BATCH_TEXTS, LEARNING_RATE, WORD_DROPOUT = 24, 0.02, 0.1
-MIN_TEXTS_PER_BUCKET, PRIOR_TEXTS = 3, 10
+BATCH_TEXTS, LEARNING_RATE, EMBEDDING_PACE, WORD_DROPOUT = 24, 0.02, 0.02, 0.1
+MIN_TEXTS_PER_BUCKET, PRIOR_TEXTS = 2, 10
 SCORE_STEPS = 100
 
 
@@ -75,7 +75,7 @@ class ToxicityModel:
         rows[self.known_buckets] = np.arange(1, len(self.embeddings))
         return rows
 
-    def scorer(self):
+    def scorer(self) -> Kernel:
         rows = self.row_of_bucket()
 
         def score(texts: pa.StringArray) -> pa.DoubleArray:
@@ -100,6 +100,7 @@ def train_toxicity_model(
 
 
 def fit_toxicity(texts: pa.StringArray, labels: np.ndarray, steps: int, seed: int = 0) -> ToxicityModel:
+    """The model for a sample that is in memory."""
     words, rng = hashed_words(texts), np.random.default_rng(seed)
     model = _initial_model(words, labels, rng)
     if len(set(labels)) == 2:
@@ -110,7 +111,7 @@ def fit_toxicity(texts: pa.StringArray, labels: np.ndarray, steps: int, seed: in
 
 
 def _initial_model(words: Words, labels: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
-    """A model that starts from each bucket's log odds of being in a toxic text.
+    """A model whose first dimension marks the buckets that are over twice as common in toxic texts as in others.
 
     Max pooling passes a gradient to only a few words of a text. From a random start those are rarely the telling
     ones, and the network learns its sample by heart.
@@ -125,9 +126,10 @@ def _initial_model(words: Words, labels: np.ndarray, rng: np.random.Generator) -
     clean, toxic = np.log(counts / shares + PRIOR_TEXTS)
 
     embeddings = rng.normal(scale=0.01, size=(len(known) + 1, DIMENSIONS)).astype(np.float32)
-    embeddings[1:, 0], embeddings[PADDING] = np.maximum(toxic - clean, 0) ** 2 / 4, 0
+    embeddings[1:, 0], embeddings[PADDING] = np.clip(toxic - clean - np.log(2), 0, 1), 0
     network = ConvNet(DIMENSIONS, WIDTHS, FILTERS_PER_WIDTH, 2, rng)
     network.filters[:, ::DIMENSIONS] = np.abs(network.filters[:, ::DIMENSIONS])
+    network.head[:] = 0, 0.05
     return ToxicityModel(known, embeddings, network)
 
 
@@ -147,11 +149,13 @@ def _fit(model: ToxicityModel, words: Words, labels: np.ndarray, steps: int, rng
         rate = LEARNING_RATE * (1 - step / steps)
         for optimizer, gradient in zip(optimizers, gradients, strict=True):
             optimizer.step(gradient, rate)
+        # A filter may only speak for toxicity, so no harmless text can outweigh an insult.
+        network.head[:, 0], network.head[:, 1] = 0, np.maximum(network.head[:, 1], 0)
         word, part = np.nonzero(to_vectors.any(axis=1)[:, None] & (rows != PADDING))
         touched, place = np.unique(rows[word, part], return_inverse=True)
         to_embeddings = np.zeros((len(touched), DIMENSIONS))
         np.add.at(to_embeddings, place, to_vectors[word])
-        embedding_optimizer.step(to_embeddings, rate / 10, touched)
+        embedding_optimizer.step(to_embeddings, rate * EMBEDDING_PACE, touched)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
