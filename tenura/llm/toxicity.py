@@ -21,7 +21,7 @@ from tenura.llm.sampling import MAX_LABELS, balanced_sample
 BUCKET_BITS = 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 DIMENSIONS, WIDTHS, FILTERS_PER_WIDTH = 4, (1, 2, 3), 8
-BATCH_TEXTS, LEARNING_RATE, EMBEDDING_PACE, WORD_DROPOUT = 24, 0.02, 0.02, 0.1
+BATCH_TEXTS, LEARNING_RATE, EMBEDDING_PACE, WORD_DROPOUT = 24, 0.02, 0.1, 0.1
 MIN_TEXTS_PER_BUCKET, PRIOR_TEXTS = 2, 10
 SCORE_STEPS = 100
 
@@ -111,7 +111,7 @@ def fit_toxicity(texts: pa.StringArray, labels: np.ndarray, steps: int, seed: in
 
 
 def _initial_model(words: Words, labels: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
-    """A model whose first dimension marks the buckets that are over twice as common in toxic texts as in others.
+    """A model whose first dimension starts from each bucket's log odds of being in a toxic text.
 
     Max pooling passes a gradient to only a few words of a text. From a random start those are rarely the telling
     ones, and the network learns its sample by heart.
@@ -126,7 +126,7 @@ def _initial_model(words: Words, labels: np.ndarray, rng: np.random.Generator) -
     clean, toxic = np.log(counts / shares + PRIOR_TEXTS)
 
     embeddings = rng.normal(scale=0.01, size=(len(known) + 1, DIMENSIONS)).astype(np.float32)
-    embeddings[1:, 0], embeddings[PADDING] = np.clip(toxic - clean - np.log(2), 0, 1), 0
+    embeddings[1:, 0], embeddings[PADDING] = np.maximum(toxic - clean, 0) ** 2 / 4, 0
     network = ConvNet(DIMENSIONS, WIDTHS, FILTERS_PER_WIDTH, 2, rng)
     network.filters[:, ::DIMENSIONS] = np.abs(network.filters[:, ::DIMENSIONS])
     network.head[:] = 0, 0.05
