@@ -1,7 +1,7 @@
 """Connected components of a graph that is too large for one machine.
 
 Tasks contract their bounded shares of the links into stars. Large-star and small-star steps (Kiveris et al., 2014)
-then connect what the tasks could not see, in a number of rounds that grows with the logarithm of a component's size.
+then connect what the tasks could not see, in a number of passes that grows with the logarithm of a component's size.
 """
 
 from collections.abc import Iterator
@@ -48,7 +48,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _are_disjoint(stars: DataFrame) -> bool:
     """Whether every node that has a root occurs nowhere else."""
     ends = stars.select(F.posexplode(F.array("node", "root")))
-    return ends.groupBy("col").agg(F.min("pos").alias("pos"), F.count("*").alias("n")).where("pos = 0 AND n > 1").isEmpty()
+    uses = ends.groupBy("col").agg(F.bool_or(F.col("pos") == 0).alias("has_root"), F.count("*").alias("edges"))
+    return uses.where("has_root AND edges > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ FENCE = "\ud800"
 class MatchRule:
     """What counts as benchmark text. Case and the kind and amount of white space never count.
 
-    An item is cut into equal passages of `passage_chars` or more, and under twice that; a shorter item is one
+    An item is cut into passages of `passage_chars`, of which the last takes what remains too; a shorter item is one
     passage. A passage matches with up to `edit_rate` edits per character, so an item that occurs at that rate has
     a matching passage, and so has a long excerpt. Very short passages get only as many edits as must leave one
     q-gram whole. Items under `min_item_chars`, null ones included, would match by chance and match nothing.
@@ -82,13 +82,9 @@ def drop_contaminated(
 def _passages(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     text = F.trim(F.regexp_replace(F.make_valid_utf8(or_empty("text")), r"(?U)[\s\x1c-\x1f]+", " "))
     items = benchmark.select("item_id", text.alias("item")).where(F.length("item") >= rule.min_item_chars).distinct()
-    chars, number, count = F.length("item").cast("long"), F.col("passage"), F.col("passages")
-    low, high = (F.floor(chars * edge / count).cast("int") for edge in (number, number + 1))
-    passages = (
-        items.withColumn("passages", F.greatest(F.floor(chars / rule.passage_chars), F.lit(1)).cast("int"))
-        .withColumn("passage", F.explode(F.sequence(F.lit(0), count - 1)))
-        .select("item_id", number, count, F.col("item").substr(low + 1, high - low).alias("text"))
-    )
+    passage = rf"(?s).{{1,{rule.passage_chars}}}(?:.{{0,{rule.passage_chars - 1}}}\z)?"
+    cut = items.select("item_id", F.regexp_extract_all("item", F.lit(passage), 0).alias("texts"))
+    passages = cut.select("item_id", F.size("texts").alias("passages"), F.posexplode("texts").alias("passage", "text"))
     return materialize(passages.withColumn("passage_id", F.xxhash64("text")), "passages")
 
 

@@ -1,6 +1,7 @@
 """Building blocks for the operators that stay inside Spark SQL."""
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+def running(values: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
     """The running totals of an array under an associative `combine`, in a logarithmic number of passes."""
 
     def widen(totals: Column, level: Column) -> Column:

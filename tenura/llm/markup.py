@@ -107,8 +107,9 @@ def _line(block: str, linked: int, inside: Element) -> Line:
 
 def _child(parent: Element, name: str, attributes: str, place: int) -> Element:
     values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split() if values else ()
-    telling = () if name in ("html", "body", "main") else (label for label in labels if not INCIDENTAL_NAME.search(label))
+    is_labelled = values and name not in ("html", "body", "main")
+    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split() if is_labelled else ()
+    telling = (label for label in labels if not INCIDENTAL_NAME.search(label))
     words = {word.lower() for label in telling for word in NAME_WORD.findall(label)}
     mark = MARKS.get(name) or MARKS.get(values.get("role"), 0)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()

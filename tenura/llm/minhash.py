@@ -84,7 +84,7 @@ class MinHash:
 
         def borrowed(place: Column) -> Column:
             probes = (F.hash(place, F.lit(attempt)).bitwiseAND(self.bins - 1) for attempt in range(DIRECT_PROBES))
-            ranked = F.transform(sketch["filled"], lambda other: F.xxhash64(place, other).bitwiseAND(-self.bins) + other)
+            ranked = F.transform(sketch["filled"], lambda at: F.xxhash64(place, at).bitwiseAND(-self.bins) + at)
             best_ranked = F.array_min(ranked).bitwiseAND(self.bins - 1).cast("int")
             return F.xxhash64(F.coalesce(*(values[probe] for probe in (*probes, best_ranked))), place)
 

@@ -55,14 +55,16 @@ def cut_into_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, cap
 def with_placement(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """Add `sequence_id` and `offset`, gapless from 0, to rows of doc_id, piece and `length` (1 to the capacity).
 
-    Every row gets a place of its own, repeated ones too. Equal lengths are placed in order of doc_id and piece, so
-    the result does not depend on how the input is partitioned.
+    Every row gets a place of its own, repeated ones too. Pieces are grouped, and equal lengths ordered, by doc_id and
+    piece, so the result does not depend on how the input is partitioned. Only if one id is repeated often enough to
+    swell a group are they grouped by their position instead.
     """
     carried = pieces.drop("sequence_id", "offset")
-    rows = materialize(carried.select(F.struct("*").alias("row")), "pieces")
-    groups = rows.count() // packing.group_items + 1
-    item = F.struct("row.doc_id", "row.piece")
-    group = F.pmod(F.xxhash64(item), F.lit(groups))
+    numbered = carried.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("position"))
+    rows, item = materialize(numbered, "pieces"), F.struct("row.doc_id", "row.piece")
+    total, most_copies = rows.groupBy(item).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    groups = total // packing.group_items + 1
+    group = F.pmod(F.xxhash64(item if most_copies <= packing.group_items else "position"), F.lit(groups))
     items = rows.select(group.alias("group"), item.alias("item"), F.col("row.length").cast("long").alias("size"), "row")
     return _pack_tree(items, groups, 0, packing).select("row.*", "sequence_id", "offset")
 

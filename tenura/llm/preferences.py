@@ -38,7 +38,7 @@ class ChatTemplate:
             start = end - len(self.closing) - F.length(message["text"])
             return F.when(message["role"].isin(*self.trained_roles), F.struct(start.alias("start"), end.alias("end")))
 
-        ends = running(F.transform(messages, lambda message: F.length(self._message(message))), lambda a, b: a + b)
+        ends = running(F.transform(messages, lambda message: F.length(self._message(message))))
         return F.array_compact(F.zip_with(messages, ends, span))
 
     def _message(self, message: Column) -> Column:

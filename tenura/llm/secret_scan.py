@@ -47,19 +47,24 @@ class Rule:
             return F.when(F.length(secret) >= self.min_chars, span)
 
         gaps, matches = F.split(text, self.pattern), F.regexp_extract_all(text, pattern, 0)
-        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
+        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         found = F.array_compact(F.zip_with(ends, F.regexp_extract_all(text, pattern, self.group), finding))
         return F.when(text.rlike(self.pattern), found)
 
 
 # Generic shapes of secrets, then publicly documented token formats.
 DEFAULT_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_chars=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,31}-----)?"),
     Rule("service_token", r"gh[oprsu]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}"),
-    Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
 )
 
 
@@ -78,7 +83,9 @@ class SecretLedger:
         """A row per blob and scan: the `rules` that ran, and their `findings`."""
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
 
-    def with_secrets(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), output: str = "secrets") -> DataFrame:
+    def with_secrets(
+        self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), output: str = "secrets"
+    ) -> DataFrame:
         """Bring the ledger up to date for the texts, and add each one's secrets to its rows, as column `output`.
 
         That is an array of (kind, start, end) in code points, end exclusive, ordered by start and then by rule. It
@@ -117,7 +124,8 @@ class SecretLedger:
         """The blobs in which the present rule versions found something."""
         rank = F.array_position(self._rule_keys(), F.col("rule")).cast("int")
         kind = F.element_at(F.lit([rule.kind for rule in self.rules]), rank)
-        spans = F.sort_array(F.collect_set(F.struct("start", rank, F.struct(kind.alias("kind"), "start", "end").alias("span"))))
+        span = F.struct(kind.alias("kind"), "start", "end").alias("span")
+        spans = F.sort_array(F.collect_set(F.struct("start", rank, span)))
         found = self.entries().select("blob", F.inline("findings")).where(rank > 0)
         return found.groupBy("blob").agg(spans["span"].alias("secrets"))
 

@@ -5,6 +5,7 @@ bits nearly agree in one segment, so each looks up a small Hamming ball around e
 whole distance of what it finds. The search is exact.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations, islice, repeat
 
@@ -92,7 +93,7 @@ def _grouped(fingerprinted: DataFrame, simhash: SimHash) -> DataFrame:
     rows = materialize(fingerprinted, "simhashes")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna(), "distinct")
     roots = component_roots(hamming_links(distinct, simhash))
-    labels = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    labels = distinct.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component_id")
     return salted_join(rows, labels, ["fingerprint"], ["doc_id"]).select(*rows.columns, "component_id")
 
 
@@ -146,12 +147,12 @@ def _meet_halfway(table: DataFrame, probes: DataFrame, simhash: SimHash) -> tupl
     return rekeyed(table, F.col("stored"), ball(half)), rekeyed(probes, centre, remaining)
 
 
-def _mask(bits) -> int:
+def _mask(bits: Iterable[int]) -> int:
     """The signed long that has these bits set."""
     return sum(-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in bits)
 
 
-def _ball(bits, radius: int) -> list[int]:
+def _ball(bits: Sequence[int], radius: int) -> list[int]:
     return [_mask(flipped) for flips in range(radius + 1) for flipped in combinations(bits, flips)]
 
 

@@ -69,7 +69,8 @@ def test_unseen_texts_get_their_language_and_odd_rows_a_defined_one(spark, langu
     rows = [(n, prose(12, -n, lang), lang) for lang in SYLLABLES for n in range(1, 20)]
     rows += [(None, text, "und") for text in (None, "", " ", "12 + 3 😀", "")]
     rows += [(0, f"{prose(2000, 0, 'en')} {prose(200_000, 0, 'de')}", "de"), (0, prose(30, -1, "fr").upper(), "fr")]
-    found = collected(with_language(with_clashing_columns(documents(spark, rows)), language_model), "lang", "lang_pred", "score")
+    identified = with_language(with_clashing_columns(documents(spark, rows)), language_model)
+    found = collected(identified, "lang", "lang_pred", "score")
     assert len(found) == len(rows)
     assert all(lang == guess and (score == 0 if lang == "und" else 0.5 < score <= 1) for lang, guess, score in found)
 
@@ -84,7 +85,8 @@ def test_mixed_letterless_and_unwanted_texts_are_dropped(spark, language_model):
 
 def test_models_without_examples_give_defined_results(spark):
     nothing, rows = documents(spark, []), documents(spark, [(1, "some text"), (2, None)])
-    language, toxicity = train_language_model(nothing), train_toxicity_model(nothing, local_table(spark, [], LABELS.ddl))
+    language = train_language_model(nothing)
+    toxicity = train_toxicity_model(nothing, local_table(spark, [], LABELS.ddl))
     assert collected(with_language(rows, language), "lang_pred", "score") == [("und", 0)] * 2
     assert collected(drop_unidentified(rows, language), "doc_id") == [(1,)]
     assert [score < 0.01 for (score,) in collected(with_toxicity(rows, toxicity), "score")] == [True] * 2
@@ -113,8 +115,9 @@ def test_insults_are_found_in_unseen_forms_and_at_the_end_of_a_long_text(spark):
 
 
 def test_each_language_gets_the_threshold_that_suits_it(spark):
-    examples = [("low", 0.305, 1), ("low", 0.1, 0), ("high", 1.0, 1), ("high", 0.845, 0), (None, 0.5, 1), ("low", 0.0, None)]
-    scored = local_table(spark, examples * 5 + [("rare", 0.2, 1), ("rare", 0.1, 0)], "lang string, score double, toxic int")
+    examples = [("low", 0.305, 1), ("low", 0.1, 0), ("high", 1.0, 1), ("high", 0.845, 0), (None, 0.5, 1)] * 5
+    examples += [("rare", 0.2, 1), ("rare", 0.1, 0), ("low", 0.0, None)]
+    scored = local_table(spark, examples, "lang string, score double, toxic int")
     thresholds = calibrate_thresholds(scored)
     assert thresholds == {"low": 0.3, "high": 0.85}
     flagged = with_toxic_flag(scored, thresholds).where("flagged")
@@ -122,7 +125,8 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
-    found = document_languages(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, DOCUMENTS), "doc_id")
+    held_out = document_languages(spark, sample_dir).where("held_out")
+    found = held_out.join(read_table(spark, sample_dir, DOCUMENTS), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 

@@ -40,13 +40,11 @@ def test_exactly_the_occurrences_within_the_budget_are_found(monkeypatch, alphab
         return "".join(rng.choices(alphabet, k=length))
 
     passages = dict(enumerate(map(noise, (30, 41, 100, 160, 199))))
-    texts = [
-        noise(rng.choice([0, 70])) + edited(passage, rng.randrange(len(passage) // 6), rng, alphabet) + noise(n % 2 * 45)
-        for passage in passages.values()
-        for n in range(30)
-    ]
+    copies = [edited(p, rng.randrange(len(p) // 6), rng, alphabet) for p in passages.values() for _ in range(30)]
+    texts = [noise(rng.choice([0, 70])) + copy + noise(rng.choice([0, 45])) for copy in copies]
+    budgets = {number: rule.budget(np.array(len(passage))) for number, passage in passages.items()}
     expected = [
-        {number: edits for number, p in passages.items() if (edits := fewest_edits(p, text)) <= rule.budget(np.array(len(p)))}
+        {number: edits for number, p in passages.items() if (edits := fewest_edits(p, text)) <= budgets[number]}
         for text in texts
     ]
     found = PassageIndex(passages, rule).search(pa.array(texts)).to_pylist()
@@ -69,11 +67,13 @@ def test_odd_rows_and_items_have_defined_matches(spark, block_chars):
     benchmark = local_table(spark, items, BENCHMARK.ddl)
     clean = [(0, None), (1, ""), (2, filler), (2, filler), (3, item[:60] + " " + prose(30, 4))]
     shouted = "É😀 " + item.upper().replace(" ", "\n\N{NO-BREAK SPACE}")
-    dirty = [(4, f"{filler} {item}"), (5, shouted), (5, shouted), (None, item[:9] + "#" + item[10:]), (6, long_item[50:400])]
+    dirty = [(4, f"{filler} {item}"), (5, shouted), (5, shouted), (None, item[:9] + "#" + item[10:])]
+    dirty.append((6, long_item[50:400]))
     rows = with_clashing_columns(documents(spark, clean + dirty))
 
     found = find_contamination(rows, benchmark, block_chars=block_chars)
-    places = [(4, len(filler) + 1, len(filler) + 1 + len(item), 0), *[(5, 3, len(shouted), 0)] * 2, (None, 0, len(item), 1)]
+    places = [(4, len(filler) + 1, len(filler) + 1 + len(item), 0), (None, 0, len(item), 1)]
+    places += [(5, 3, len(shouted), 0)] * 2
     matches = collected(found, "item_id", "doc_id", "start", "end", "edits")
     assert [match for match in matches if match[0] != 2] == in_order((i, *place) for i in (1, None) for place in places)
     assert {match[1] for match in matches if match[0] == 2} == {6}

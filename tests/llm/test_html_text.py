@@ -44,7 +44,7 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
 
 
 def test_references_are_decoded_once_and_white_space_is_collapsed():
-    page = """<P title="a > b">caf&eacute;&nbsp; &amp;lt; <i>in</i>line\n 1 < 2<br>and <a href='x'>a link</a> &#x1F600;"""
+    page = """<P title="a > b">caf&eacute;&nbsp; &amp;lt; <i>in</i>line\n 1 < 2<br>and <a href=x>a link</a> &#x1F600;"""
     assert LineBlocks().main_text(page) == "café &lt; inline 1 < 2 and a link 😀"
 
 

@@ -36,7 +36,7 @@ def test_unrelated_texts_of_one_shingle_are_never_alike_by_one_chance(spark):
 
 def test_odd_rows_have_defined_fingerprints(spark):
     long_text = prose(200_000)
-    texts = [None, "", " \n", "One  two\tthree", "one two three", "one two", long_text, long_text[: len(long_text) // 2]]
+    texts = [None, "", " \n", "One  two\tthree", "one two three", "one two", long_text, long_text[:500_000]]
     rows = with_clashing_columns(documents(spark, [*enumerate(texts), (3, texts[3]), (None, "one two")]))
     found = with_fingerprints(rows).select("doc_id", as_hex("fingerprint")).collect()
     prints = dict(found)

@@ -24,7 +24,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     unreadable = [(40, None, "en"), (41, "", None), (42, "1234 ???", "de")]
     copies = [clean[0], (50, clean[1][1], "de"), (51, clean[-1][1] + " again", "en")]
     leaked = [(60, f"{prose(50, 60)} {ITEM.upper()} {prose(50, 61)}", "en")]
-    secret, redacted = ([(70, f"{prose(50, 70)} password: {value}", "en")] for value in ("made-up-for-tests", "[REDACTED]"))
+    secret, redacted = ([(70, f"{prose(50, 70)} password: {value}", "en")] for value in ("made-up-value", "[REDACTED]"))
 
     docs = with_clashing_columns(documents(spark, clean + unreadable + copies + leaked + secret))
     columns = docs.dtypes

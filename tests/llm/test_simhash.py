@@ -21,6 +21,10 @@ def plain_simhash(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def near_pairs(prints, distance):
+    return {(a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance}
+
+
 def smallest_reachable(nodes, links):
     groups = {node: {node} for node in nodes}
     for a, b in links:
@@ -39,7 +43,7 @@ def texts():
 @pytest.fixture(scope="module")
 def expected(texts):
     prints = {doc_id: plain_simhash(text) for doc_id, text in texts.items()}
-    roots = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    roots = smallest_reachable(prints, near_pairs(prints, 2))
     assert any(prints[doc_id] != prints[root] for doc_id, root in roots.items())
     return {doc_id: (f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in texts}
 
@@ -53,7 +57,7 @@ def test_groups_equal_brute_force(spark, texts, expected):
 
 
 def test_one_row_of_each_group_stays(spark, texts, expected):
-    rows = with_clashing_columns(documents(spark, [*texts.items(), *texts.items(), (None, texts[0]), (None, "nameless")]))
+    rows = with_clashing_columns(documents(spark, [*texts.items()] * 2 + [(None, texts[0]), (None, "nameless")]))
     kept = drop_near_duplicates(rows)
     survivors = {(root, texts[root]) for _, root in expected.values()} | {(None, "nameless")}
     assert kept.columns == rows.columns and collected(kept, "doc_id", "text") == in_order(survivors)
@@ -70,10 +74,9 @@ def test_the_search_finds_exactly_the_near_pairs_however_crowded_the_buckets(spa
     prints = [0, -1, rng.getrandbits(63)]
     while len(prints) < 250:
         prints = list({*prints, rng.choice(prints) ^ rng.choice(flips) ^ rng.choice(flips)})
-    near = {pair for pair in combinations(range(250), 2) if ((prints[pair[0]] ^ prints[pair[1]]) % 2**64).bit_count() <= distance}
     rows = local_table(spark, enumerate(prints), "node bigint, fingerprint bigint")
     links = hamming_links(rows, SimHash(max_distance=distance, crowded=crowded))
-    assert {tuple(sorted(link)) for link in links.collect()} == near
+    assert {tuple(sorted(link)) for link in links.collect()} == near_pairs(dict(enumerate(prints)), distance)
 
 
 def test_components_are_found_when_no_task_sees_them_whole(spark, configure):

@@ -4,7 +4,7 @@ import math
 import random
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -18,9 +18,9 @@ from tenura.operators.relations import local_table
 from tests.llm.corpus import collected, documents, in_order, prose, with_clashing_columns
 
 ODD_TEXTS = [
-    *(None, "", " \n\t", "same", "same", "It's  O'Neil's 's 1234 e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}x"),
-    *("ΟΔΟΣ Σ İ ẞ 😀😀 漢字", "a\N{NO-BREAK SPACE}b\x1cc\x85d\x00e\x0bf", "x<|endoftext|>y <|startoftext|>", "z" * 5000),
-    prose(30_000),
+    *(None, "", " \n\t", "same", "same", "z" * 5000, prose(30_000)),
+    "It's  O'Neil's 's 1234 e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}x",
+    *("ΟΔΟΣ Σ İ ẞ 😀😀 漢字", "a\N{NO-BREAK SPACE}b\x1cc\x85d\x00e\x0bf", "x<|endoftext|>y <|startoftext|>"),
 ]
 PIECES = "doc_id bigint, piece int, length bigint"
 
@@ -36,7 +36,8 @@ def as_bytes(ids):
 
 
 @pytest.mark.parametrize(
-    ("name", "special_as_text"), [("word_bpe_49k.json", False), ("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+    ("name", "special_as_text"),
+    [("word_bpe_49k.json", False), ("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)],
 )
 def test_ids_are_those_of_the_whole_text(spark, name, special_as_text):
     tokenizer, rng = Tokenizer.from_file(name, special_as_text=special_as_text), random.Random(0)
@@ -55,15 +56,16 @@ def test_the_profile_answers_totals_quantiles_and_every_limit(spark, tokenizer):
         return sum(min(length, limit) for length in lengths)
 
     assert collected(profile, "length", "documents", "total_tokens", "quantile", "truncated_tokens") == in_order(
-        (n, lengths.count(n), sum(lengths), sum(other <= n for other in lengths) / len(lengths), kept(n)) for n in set(lengths)
+        (n, lengths.count(n), sum(lengths), sum(other <= n for other in lengths) / len(lengths), kept(n))
+        for n in set(lengths)
     )
     limits = [*range(0, 3000, 37), *lengths[-2:], 10**9]
     assert collected(truncated_totals(profile, limits)) == in_order(
         (n, kept(n), sum(lengths) - kept(n), sum(length > n for length in lengths)) for n in set(limits)
     )
     shares = [0.0, 0.14, 0.5, 0.99, 1.0]
-    ranks = [max(math.ceil(Fraction(str(share)) * len(lengths)), 1) for share in shares]
-    assert collected(length_quantiles(profile, shares)) == [(s, lengths[r - 1]) for s, r in zip(shares, ranks, strict=True)]
+    ranks = {share: max(math.ceil(Fraction(str(share)) * len(lengths)), 1) for share in shares}
+    assert collected(length_quantiles(profile, shares)) == [(share, lengths[n - 1]) for share, n in ranks.items()]
 
 
 def test_an_empty_table_has_no_lengths_and_no_pieces(spark, tokenizer):
@@ -116,6 +118,8 @@ def test_underfull_sequences_of_different_groups_are_merged(spark):
     assert fills(with_placement(pieces, Packing(100, group_items=10, fan_in=5)).collect(), 100) == [90]
 
 
-def test_pieces_that_fit_with_nothing_all_keep_a_sequence(spark):
+def test_many_copies_that_fit_with_nothing_are_shared_out_and_all_keep_a_sequence(spark):
     pieces = local_table(spark, [(n % 150, 0, 60) for n in range(200)] + [(7, 0, 60)] * 100, PIECES)
-    assert fills(with_placement(pieces, Packing(100, group_items=40, fan_in=10)).collect(), 100) == [60] * 300
+    placed = with_placement(pieces, Packing(100, group_items=40, fan_in=10)).collect()
+    assert fills(placed, 100) == [60] * 300
+    assert max(Counter(row.sequence_id >> 32 for row in placed).values()) < 80
