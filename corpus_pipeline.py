@@ -15,7 +15,7 @@ from tenura.llm.simhash import SimHash, drop_near_duplicates
 from tenura.llm.tables import BENCHMARK, DOCUMENTS
 from tenura.operators.relations import unused_name
 from tenura.sources.parquet import read_table
-from tenura.storage.scratch import materialize, scratch_folder
+from tenura.storage.scratch import releasing_intermediates, scratch_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once. Null and blank texts are a group."""
+    """Keep one row of each group of near duplicates, that with the smallest id. Null and blank texts are a group."""
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=2))
 
 
@@ -37,11 +37,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets with a placeholder and correct `n_chars`. Every row stays, and those without one are unchanged."""
+    """Replace secrets with a placeholder and correct `n_chars`. Every row stays; those without one are unchanged."""
     secrets = unused_name("_secrets", docs)
     scanned = SecretLedger(spark, scratch_folder(spark, "ledger")).with_secrets(docs, output=secrets)
     n_chars = F.when(F.size(secrets) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return scanned.withColumn("text", redact(F.col("text"), F.col(secrets))).withColumn("n_chars", n_chars).drop(secrets)
+    redacted = scanned.withColumn("text", redact(F.col("text"), F.col(secrets)))
+    return redacted.withColumn("n_chars", n_chars).drop(secrets)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. Each one's result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = scratch_folder(spark, name)
+        with releasing_intermediates():
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
