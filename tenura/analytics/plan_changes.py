@@ -87,12 +87,15 @@ def churn_after_edits(
 
 
 def win_back_rates(
-    customers: DataFrame, changes: DataFrame, follow_up: timedelta = timedelta(days=60), chunk_rows: int = MIN_CHUNK_ROWS
+    customers: DataFrame,
+    changes: DataFrame,
+    follow_up: timedelta = timedelta(days=60),
+    chunk_rows: int = MIN_CHUNK_ROWS,
 ) -> DataFrame:
     """Per contract: the departures in the feed, and those that ended in a return within the follow-up.
 
     `customers` is the dimension where the feed begins. An update to an account that was closed by then is no
-    departure, and a delete is neither a departure nor a return. Departures too recent for a full follow-up are left out.
+    departure, and a delete is neither a departure nor a return. Those too recent for a full follow-up are left out.
     """
     returned = F.col("next_run.changed_at") <= shifted("changed_at", follow_up)
     states = customer_changes(changes, ["has_churned", "contract_type", "monthly_charges"]).where("NOT is_deleted")

@@ -3,7 +3,9 @@ WITH changes AS MATERIALIZED (
 ), feed AS (
     SELECT min(changed_at) AS first_change, max(changed_at) AS last_change FROM subscriber_changes
 ), month_starts AS (
-    SELECT *, unnest(generate_series(date_trunc('month', first_change)::TIMESTAMP, last_change, INTERVAL 1 MONTH)) AS cut_off
+    SELECT
+        *,
+        unnest(generate_series(date_trunc('month', first_change)::TIMESTAMP, last_change, INTERVAL 1 MONTH)) AS cut_off
     FROM feed
 ), known AS (
     SELECT

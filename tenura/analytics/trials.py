@@ -29,7 +29,9 @@ def offer_lift(participants: DataFrame) -> DataFrame:
     """
     left = F.col("left_next_month")
     cells = participants.groupBy("offer", "churn_risk_label", "arm").agg(
-        F.count("*").alias("customers"), F.count_if(left).alias("left"), money_total("monthly_charges", left).alias("lost")
+        F.count("*").alias("customers"),
+        F.count_if(left).alias("left"),
+        money_total("monthly_charges", left).alias("lost"),
     )
     in_arm = {arm: F.col("arm") == arm for arm in ARMS}
     sizes = {arm: sum_or_zero("customers", in_arm[arm]) for arm in ARMS}

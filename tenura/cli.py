@@ -134,7 +134,7 @@ def _add_source(command: ArgumentParser, with_database: bool) -> None:
         command.add_argument("--jdbc-table", default="subscribers", help="as the database's SQL spells it")
         command.add_argument("--jdbc-id", default=DatabaseTable.id_column, help="its id column, likewise")
         command.add_argument("--jdbc-spread-by", default=DatabaseTable.spread_by, help="an integer to split an id by")
-        command.add_argument("--jdbc-properties", type=Path, help="a file of KEY=VALUE lines, such as user and password")
+        command.add_argument("--jdbc-properties", type=Path, help="a file of KEY=VALUE lines: user, password")
         command.add_argument("--connections", type=int, default=8)
 
 

@@ -44,7 +44,8 @@ class LiveSegmentReport:
         if (last_batch := self._customers.table.next_batch() - 1) > STARTING_BATCH:
             months.add(month_start(last_batch))
             changes = changes.where(captured_at >= utc_midnight(month_start(last_batch)))
-        months.update(month for (month,) in changes.select(F.trunc(utc_date(captured_at), "month")).distinct().collect())
+        waiting = changes.select(F.trunc(utc_date(captured_at), "month")).distinct()
+        months.update(month for (month,) in waiting.collect())
         for month in sorted(months):
             start, end = utc_midnight(month), utc_midnight(add_months(month, 1))
             self._take_in(changes.where((captured_at >= start) & (captured_at < end)), month)

@@ -41,7 +41,8 @@ def hazard_ratios(customers: DataFrame) -> DataFrame:
     design = unpack_masks(np.arange(COMBINATIONS), len(HAZARD_TERMS))
     with_term, departed_with_term = totals @ design.astype(int)
 
-    objective = partial(_negative_log_likelihood, materialize(_risk_sets(cells), "risk-sets"), design, departed_with_term)
+    risk_sets = materialize(_risk_sets(cells), "risk-sets")
+    objective = partial(_negative_log_likelihood, risk_sets, design, departed_with_term)
     coefficients = minimize_with_ridge(objective, penalty=np.ones(len(HAZARD_TERMS)))
     rows = zip(HAZARD_TERMS, with_term, np.exp(coefficients), strict=True)
     return local_table(customers.sparkSession, rows, "term string, customers bigint, hazard_ratio double")
@@ -58,7 +59,8 @@ def _risk_sets(cells: DataFrame) -> DataFrame:
     band = -F.floor(F.col("tenure_months") / TENURES_PER_BAND)
     lasting = with_running_total(grid, ["terms"], [F.desc("tenure_months")], band, F.col("size"))
     in_order = F.sort_array(F.collect_list(F.struct("terms", (F.col("weight_before") + F.col("size")).alias("count"))))
-    return lasting.where("departures > 0").groupBy("tenure_months", "departures").agg(in_order["count"].alias("at_risk"))
+    with_departures = lasting.where("departures > 0").groupBy("tenure_months", "departures")
+    return with_departures.agg(in_order["count"].alias("at_risk"))
 
 
 def _negative_log_likelihood(

@@ -48,7 +48,7 @@ class Project:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        """The dimension as published at first use. Raises `ThresholdMismatch` if it was scored under other thresholds."""
+        """The dimension as published at first use. Raises `ThresholdMismatch` if other thresholds scored it."""
         self.warehouse.restore_table(build.DIMENSION)
         customers = self.warehouse.read(build.DIMENSION)
         if not customers.where(f"churn_risk_score <> {risk_score(self.thresholds)}").isEmpty():

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.functions.risk import RISK_LABELS, RiskThresholds
-from tenura.functions.sql import Sql
+from tenura.functions.sql import Sql, select_list
 from tenura.operators.parallel import side_by_side
 from tenura.operators.relations import stack_with_origin
 from tenura.project.jobs import Project
@@ -44,7 +44,8 @@ def apply_project_thresholds(
         return _sums(by_label, "total_customers", f"if(segment_value IN {_HIGH_LABELS}, total_customers, 0)")
 
     def stream(name: str, *figures: Sql) -> DataFrame:
-        return _sums(project.stream(name, f"{path}/{name}").catch_up(stream_table(spark, data_dir, CHANGE_FEED)), *figures)
+        job = project.stream(name, f"{path}/{name}")
+        return _sums(job.catch_up(stream_table(spark, data_dir, CHANGE_FEED)), *figures)
 
     jobs = {
         "dim_customers": partial(_sums, dimension),
@@ -58,5 +59,6 @@ def apply_project_thresholds(
 
 
 def _sums(rows: DataFrame, total: Sql = "1", at_risk: Sql = _SCORES_HIGH) -> DataFrame:
-    figures = {"total": total, "at_risk": at_risk}
-    return rows.selectExpr(*(f"cast(coalesce(sum({term}), 0) AS decimal(22,2)) AS {name}" for name, term in figures.items()))
+    terms = {"total": total, "at_risk": at_risk}
+    sums = {name: f"cast(coalesce(sum({term}), 0) AS decimal(22,2))" for name, term in terms.items()}
+    return rows.selectExpr(*select_list(sums))

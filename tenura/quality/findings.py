@@ -41,12 +41,11 @@ def values_out_of_range(rows: DataFrame, checks: Mapping[str, Sequence[Check]],
 
     `checks` are by model name; the rows must have the columns of all those models, and are read once.
     """
-    details = [
-        (check, {"model_name": literal(model), "bad_value": f"cast({check.column} AS {LARGE_MONEY})", "side": check.side})
-        for model, own in checks.items()
-        for check in own
-        if isinstance(check, AcceptedRange)
-    ]
+    details = []
+    for model, own in checks.items():
+        for check in (check for check in own if isinstance(check, AcceptedRange)):
+            value = f"cast({check.column} AS {LARGE_MONEY})"
+            details.append((check, {"model_name": literal(model), "bad_value": value, "side": check.side}))
     return _failures(rows, details, key).select("model_name", "column_name", key, "bad_value", "side")
 
 

@@ -70,7 +70,8 @@ def test_loads_may_overlap_and_be_repeated_after_a_stop(spark, tmp_path):
 def test_a_load_reads_each_line_once(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
-    DealerInbox(spark, str(tmp_path)).load(lines(spark, csv_record(), "junk").withColumn("raw_line", counted("raw_line")))
+    watched = lines(spark, csv_record(), "junk").withColumn("raw_line", counted("raw_line"))
+    DealerInbox(spark, str(tmp_path)).load(watched)
     assert reads.value == 2
 
 
@@ -137,7 +138,7 @@ def test_nothing_is_built_if_a_row_changed_during_the_copy(spark, database, ware
 
     def after_an_update(*arguments, **options):
         connection = spark._jvm.java.sql.DriverManager.getConnection(source.url)
-        connection.createStatement().execute("""UPDATE accounts SET "Tenure" = "Tenure" + 1 WHERE "Customerid" = 'C1'""")
+        connection.createStatement().execute("""UPDATE accounts SET "Tenure" = "Tenure" + 1 WHERE "Tenure" >= 47""")
         connection.close()
         return cut_points(*arguments, **options)
 

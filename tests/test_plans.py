@@ -86,7 +86,8 @@ def test_churn_after_edits_is_the_same_when_hot_accounts_are_cut(spark, awkward_
 
 
 def test_win_backs_are_the_same_when_hot_accounts_are_cut(spark, awkward_dir):
-    rates = win_back_rates(read_customers(spark, awkward_dir), read_table(spark, awkward_dir, CHANGE_FEED), chunk_rows=10)
+    changes = read_table(spark, awkward_dir, CHANGE_FEED)
+    rates = win_back_rates(read_customers(spark, awkward_dir), changes, chunk_rows=10)
     assert_same_rows(rates, run_sql(awkward_dir, spec("win_back_rates")))
 
 

@@ -65,7 +65,8 @@ def test_a_month_may_be_billed_at_the_old_or_the_new_charge(spark, tmp_path):
 def test_lift_compares_the_last_records_of_both_arms(spark, tmp_path):
     results = [("A", "treated", True), ("A", "treated", False), ("B", "control", True), ("C", "control", False)]
     outcomes = [
-        {"record_id": number, "recorded_at": START, "offer": "gift", "arm": arm, "left_next_month": left} | account(name)
+        {"record_id": number, "recorded_at": START, "offer": "gift", "arm": arm, "left_next_month": left}
+        | account(name)
         for number, (name, arm, left) in enumerate(results)
     ]
     lift = queries.campaign_lift(spark, write_tables(tmp_path, campaign_outcomes=outcomes))
