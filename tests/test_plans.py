@@ -14,7 +14,7 @@ from tenura.quality.evaluation import run_suite
 from tenura.sources.parquet import read_table
 from tenura.sources.schemas import CHANGE_FEED
 from tenura.specs import spec
-from tests.compare import assert_same_rows, physical_plan, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql, values
 
 
 def columns_read(rows):
