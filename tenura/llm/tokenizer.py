@@ -2,10 +2,13 @@
 
 import json
 import os
+import re
+import string
 from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
@@ -14,21 +17,25 @@ from pyspark.sql import Column
 from tenura.llm.batches import Kernel, map_texts
 
 ID_BYTES = 4
-CHUNK_BYTES = 4 << 20
-REMEMBERED_WORDS = 750_000
-TEXTS_PER_CALL = 256
+CHUNK_BYTES = 20 << 20
+WORDS_PER_CALL = 500
 
-# The word pattern of BPE vocabularies with end-of-word marks: contractions, letters, single digits, other signs.
+# The text steps of lower-case BPE with end-of-word marks, as a tokenizer file states them. Under these, a text's ids
+# are the ids of its words, each encoded alone.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-WORDWISE_NORMALIZERS = (
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
+WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Those steps do nothing to a run of Latin letters but lower it, and part it from the punctuation after it.
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PLAIN_WORD = f"^[{LATIN_LETTERS}]+[[:punct:]]*$"
+END_OF_WORD = "</w>"
 
 
 @dataclass(frozen=True)
@@ -56,21 +63,22 @@ class Tokenizer:
         return self._apply(text, lambda ids: pc.divide(pc.binary_length(ids), ID_BYTES), "bigint")
 
     def _apply(self, text: Column | str, finish: Kernel, result: str) -> Column:
-        by_word = _ignores_white_space(json.loads(self.definition))
+        encoder = _WordEncoder if _encodes_word_by_word(json.loads(self.definition)) else _Encoder
 
         def start() -> Kernel:
-            encoder = _Encoder(self)
-            return lambda texts: finish(encoder.by_word(texts) if by_word else encoder.whole(texts))
+            encode = encoder(self).encode
+            return lambda texts: finish(encode(texts))
 
         return map_texts(text, start, result, CHUNK_BYTES)
 
 
-def _ignores_white_space(definition: dict) -> bool:
-    """Whether a text's ids are sure to be the ids of its words, each encoded alone."""
-    normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
-    steps = normalizer.get("normalizers", [normalizer])
-    first_split = (splitter.get("pretokenizers") or [splitter])[0]
-    return first_split in WORD_SPLITTERS and all(step in WORDWISE_NORMALIZERS for step in steps)
+def _encodes_word_by_word(definition: dict) -> bool:
+    return (
+        definition["normalizer"] == {"type": "Sequence", "normalizers": WORD_NORMALIZERS}
+        and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": WORD_SPLITTERS}
+        and definition["model"].get("end_of_word_suffix") == END_OF_WORD
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
+    )
 
 
 class _Encoder:
@@ -79,28 +87,51 @@ class _Encoder:
         self.library.encode_special_tokens = tokenizer.special_as_text
         self.library.no_truncation()
         self.library.no_padding()
+
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+class _WordEncoder(_Encoder):
+    """Gives the same ids several times faster, by encoding each of a chunk's distinct words once.
+
+    The library's text steps cost more than its merges, so runs of plain letters go straight to the merges.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.known: dict[str, bytes] = {}
-
-    def whole(self, texts: pa.StringArray) -> pa.BinaryArray:
-        return pa.array(self._encode(texts.to_pylist()), pa.binary())
+        self.merges = tokenizers.Tokenizer(self.library.model)
+        self.merges.pre_tokenizer = tokenizers.pre_tokenizers.CharDelimiterSplit(" ")
+        spell = self.library.pre_tokenizer.pre_tokenize_str
+        self.byte_spellings = {ord(letter): spell(letter)[0][0] for letter in LATIN_LETTERS}
+        self.word_ends = [number for token, number in self.library.get_vocab().items() if token.endswith(END_OF_WORD)]
 
-    def by_word(self, texts: pa.StringArray) -> pa.BinaryArray:
-        """Several times faster than `whole`, because a task encodes each distinct word once."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         spaced = pc.ascii_split_whitespace(texts)
-        words = spaced.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self.known]
-        self.known.update(zip(new, self._encode(new), strict=True))
-        ids = pa.array(map(self.known.get, distinct), pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(spaced.offsets, ids), b"")
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for low in range(0, len(texts), TEXTS_PER_CALL)
-            for encoding in self.library.encode_batch_fast(texts[low : low + TEXTS_PER_CALL], add_special_tokens=False)
-        ]
+        return pc.binary_join(pa.ListArray.from_arrays(spaced.offsets, _once_each(self._words, spaced.flatten())), b"")
+
+    def _words(self, words: pa.StringArray) -> pa.BinaryArray:
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD)
+        letters = pc.utf8_lower(pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), None))
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words, LATIN_LETTERS), words)
+        parts = _once_each(self._letters, letters), _once_each(super().encode, rest)
+        return pc.binary_join_element_wise(*parts, b"", null_handling="replace")
+
+    def _letters(self, words: pa.StringArray) -> pa.BinaryArray:
+        ids = array("I")
+        for low in range(0, len(words), WORDS_PER_CALL):
+            line = " ".join(words[low : low + WORDS_PER_CALL].to_numpy(zero_copy_only=False))
+            ids.extend(self.merges.encode_batch_fast([line.translate(self.byte_spellings)])[0].ids)
+        ends = np.flatnonzero(np.isin(ids, self.word_ends)) + 1
+        offsets = (np.concatenate([[0], ends]) * ID_BYTES).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+def _once_each(encode: Kernel, texts: pa.StringArray) -> pa.BinaryArray:
+    coded = texts.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)

@@ -41,7 +41,9 @@ def as_bytes(ids):
 )
 def test_ids_are_those_of_the_whole_text(spark, name, special_as_text):
     tokenizer, rng = Tokenizer.from_file(name, special_as_text=special_as_text), random.Random(0)
-    texts = ODD_TEXTS + ["".join(rng.choices("aAsStTé'.,1<|> \n\N{COMBINING DIAERESIS}", k=30)) for _ in range(300)]
+    signs = "aAsStTéÉßÿ×'.,1<|> \n\N{COMBINING DIAERESIS}"
+    latin = " ".join(f"x{chr(code)} {chr(code)}y{chr(code)}." for code in range(0x180))
+    texts = [*ODD_TEXTS, latin, *("".join(rng.choices(signs, k=30)) for _ in range(300))]
     found = collected(documents(spark, enumerate(texts)), "doc_id", tokenizer.ids("text"))
     assert found == in_order(enumerate(map(as_bytes, plain_ids(tokenizer, texts))))
 
