@@ -1,6 +1,7 @@
 """A stored customer dimension that follows the change feed instead of being rebuilt."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.history.changes import ALL_ATTRIBUTES, CHANGE_ORDER, customer_changes
 from tenura.operators.joins import attach
+from tenura.operators.parallel import side_by_side
 from tenura.operators.ranking import latest_per_key
 from tenura.operators.relations import stack
 from tenura.storage.scratch import materialize
@@ -48,10 +50,12 @@ class LiveDimension:
     def apply(self, changes: DataFrame, batch: int | None = None) -> None:
         """Write each customer's last change in one batch of the feed. The stored customers are not read."""
         pin_thresholds(self.table.spark, self.path, self.thresholds)
+        last = customer_changes(latest_per_key(changes, ["customerid"], CHANGE_ORDER), self.attributes, self.thresholds)
+        writes = [partial(self.table.merge, last, batch)]
         if self.without_id:
-            self.without_id.append(changes.where("customerid IS NULL").distinct(), once_per="change_id")
-        last = latest_per_key(changes, ["customerid"], CHANGE_ORDER)
-        self.table.merge(customer_changes(last, self.attributes, self.thresholds), batch)
+            nameless = changes.where("customerid IS NULL").distinct()
+            writes.append(partial(self.without_id.append, nameless, once_per="change_id"))
+        side_by_side(changes.sparkSession, *writes)
 
     def customers(self, before: int | None = None) -> DataFrame:
         """The customers that exist now, or that existed before the given batch."""

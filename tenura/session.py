@@ -16,10 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs repeat the same stages batch after batch; a class that stays cached also stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming state has a row per customer, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -187,6 +187,8 @@ class UpsertTable(GrowingTable):
         if self.order:
             rivals = later.unionByName(where_present(first, self.order[0]).join(later, self.keys, "left_semi"))
         winners = top_per_group(rivals, self.keys, self._precedence, 1, "_rank").drop("_rank")
+        # A withdrawal has to be kept only while an even earlier part may hold its key.
+        winners = winners.where("_present") if parts[0] == commit.parts[0] else winners
         return first.join(later, self.keys, "left_anti").selectExpr(*first.columns).unionByName(winners)
 
     @staticmethod
