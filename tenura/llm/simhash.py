@@ -83,7 +83,7 @@ def near_duplicate_groups(documents: DataFrame, simhash: SimHash = SimHash()) ->
 def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """One row of each of the `near_duplicate_groups`, that with the smallest id. The texts are shuffled once."""
     identity = unused_name("_identity", documents)
-    rows = documents.withColumn(identity, F.struct("doc_id", F.xxhash64("text").alias("content")))
+    rows = documents.withColumn(identity, F.concat_ws(":", "doc_id", F.xxhash64("text")))
     groups = _grouped(rows.select("doc_id", identity, simhash.fingerprint("text").alias("fingerprint")), simhash)
     survivors = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(identity).distinct()
     return rows.dropDuplicates([identity]).join(survivors, identity).drop(identity)

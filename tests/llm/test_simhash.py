@@ -11,6 +11,8 @@ from tenura.llm.components import component_roots
 from tenura.llm.expressions import hex_digits
 from tenura.llm.simhash import SimHash, drop_near_duplicates, hamming_links, near_duplicate_groups
 from tenura.operators.relations import local_table
+from tenura.storage.scratch import materialize
+from tests.compare import physical_plan
 from tests.llm.corpus import collected, documents, in_order, prose, with_clashing_columns, words
 
 
@@ -63,6 +65,13 @@ def test_one_row_of_each_group_stays(spark, texts, expected):
     assert kept.columns == rows.columns and collected(kept, "doc_id", "text") == in_order(survivors)
 
 
+def test_texts_are_shuffled_once_to_drop_duplicates(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = materialize(documents(spark, enumerate(["a", "a", "b"])), "test")
+    texts_branch = physical_plan(drop_near_duplicates(rows)).partition("FileScan")[0]
+    assert "first(text" in texts_branch and texts_branch.count("Exchange") == 1, texts_branch
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
