@@ -31,6 +31,8 @@ def map_texts(text: Column | str, start: Callable[[], Kernel], result: str, chun
         for texts in batches:
             for low, high in stretches(pc.binary_length(texts).to_numpy(), chunk_bytes):
                 yield kernel(texts[low:high])
+        # Workers outlive their tasks, and would otherwise keep the most that any kernel ever needed.
+        pa.default_memory_pool().release_unused()
 
     # The flag stops the optimizer from copying the call into each filter and field that uses its result.
     return F.arrow_udf(apply, result).asNondeterministic()(F.make_valid_utf8(or_empty(text)))
