@@ -16,7 +16,7 @@ TOKENS_AT_ONCE = 4096
 
 
 class Sequences(NamedTuple):
-    """Token sequences end to end, each followed by enough padding that no filter reaches the next."""
+    """Token sequences end to end. Each opens with so much padding that no filter of the one before sees its tokens."""
 
     tokens: np.ndarray
     starts: np.ndarray
@@ -42,7 +42,7 @@ class ConvNet:
         """The given stretches of `tokens` as a batch. An empty stretch is all padding."""
         places = offsets_of(lengths + self.reach)
         padded = np.full(places[-1] + self.reach, PADDING, np.intp)
-        padded[ranges(places[:-1], lengths)] = tokens[ranges(starts, lengths)]
+        padded[ranges(places[:-1] + self.reach - 1, lengths)] = tokens[ranges(starts, lengths)]
         return Sequences(padded, places[:-1])
 
     def predict(self, vectors: np.ndarray, batch: Sequences) -> np.ndarray:

@@ -51,6 +51,15 @@ def test_predictions_do_not_depend_on_where_the_blocks_fall(small_network, monke
         assert network.predict(vectors, batch) == pytest.approx(whole, abs=1e-6)
 
 
+def test_a_prediction_does_not_depend_on_the_neighbours_in_the_batch(small_network):
+    network, vectors, _ = small_network
+    rng = np.random.default_rng(1)
+    tokens, starts, lengths = rng.integers(1, 9, 100), rng.integers(0, 80, 50), rng.integers(0, 20, 50)
+    together = network.predict(vectors, network.sequences(tokens, starts, lengths))
+    alone = [network.predict(vectors, network.sequences(tokens, starts[[n]], lengths[[n]]))[0] for n in range(50)]
+    assert together == pytest.approx(np.array(alone), abs=1e-6)
+
+
 def test_the_sample_is_bounded_balanced_and_counts_copies_once(spark):
     rows = [(n, f"text {n:04}", "common") for n in range(2000)] + [(0, "copy", "rare")] * 1000 + [(1, None, "rare")]
     sample = balanced_sample(documents(spark, rows), F.col("lang"), max_rows=1000, max_size=900).to_pylist()
