@@ -1,9 +1,10 @@
 """A small convolutional text classifier in numpy: embeddings, filters of several widths, max pooling and softmax.
 
-The language and toxicity models differ only in their tokens and embeddings (Kim, 2014).
+The language and toxicity models differ only in their tokens, embeddings and pooling (Kim, 2014).
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -22,17 +23,71 @@ class Sequences(NamedTuple):
     starts: np.ndarray
 
 
+class MaxPooling:
+    """A sequence is one region, and a filter's one feature is its peak there.
+
+    `peaks` has a row per region and a column per filter; `counts` is the number of regions of each sequence.
+    """
+
+    features_per_filter = 1
+
+    def regions(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the regions of the given sequences start, and their counts."""
+        return starts, np.ones_like(sizes)
+
+    def features(self, peaks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return peaks
+
+    def peak_gradients(self, to_features: np.ndarray, peaks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return to_features
+
+
+@dataclass(frozen=True)
+class RegionalMaxPooling(MaxPooling):
+    """Regions of `tokens`, the last with what remains too. A filter gives its highest peak and its mean peak.
+
+    The first says how strong the evidence is, the second how much of the sequence has some. Weak evidence turns up
+    somewhere in any long text, and only the mean tells that from a text which is full of it.
+    """
+
+    tokens: int
+    features_per_filter = 2
+
+    def regions(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.maximum(sizes // self.tokens, 1)
+        return np.repeat(starts, counts) + ranges(np.zeros_like(counts), counts) * self.tokens, counts
+
+    def features(self, peaks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        firsts = offsets_of(counts)[:-1]
+        return np.hstack([np.maximum.reduceat(peaks, firsts), np.add.reduceat(peaks, firsts) / counts[:, None]])
+
+    def peak_gradients(self, to_features: np.ndarray, peaks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        firsts, owner = offsets_of(counts)[:-1], np.repeat(np.arange(len(counts)), counts)
+        to_highest, to_mean = np.hsplit(to_features, 2)
+        is_highest = peaks == np.maximum.reduceat(peaks, firsts)[owner]
+        ties = np.add.reduceat(is_highest, firsts, dtype=np.int64)
+        return is_highest * (to_highest / ties)[owner] + (to_mean / counts[:, None])[owner]
+
+
 class ConvNet:
     """The layers above the embeddings. Methods take `vectors`, a row per token, of which row 0 is the padding."""
 
-    def __init__(self, dimensions: int, widths: Sequence[int], per_width: int, classes: int, rng: np.random.Generator):
-        self.reach = max(widths)
+    def __init__(
+        self,
+        dimensions: int,
+        widths: Sequence[int],
+        per_width: int,
+        classes: int,
+        rng: np.random.Generator,
+        pooling: MaxPooling = MaxPooling(),
+    ):
+        self.reach, self.pooling = max(widths), pooling
         inputs = np.repeat(widths, per_width)[:, None] * dimensions
         # All widths share one matrix, in which a narrow filter has zeros for the tokens that it doesn't see.
         self.visible = (np.arange(self.reach * dimensions) < inputs).astype(np.float32)
         self.filters = (rng.normal(size=self.visible.shape) / np.sqrt(inputs) * self.visible).astype(np.float32)
         self.filter_bias = np.zeros(len(inputs), np.float32)
-        self.head = rng.normal(scale=0.02, size=(len(inputs), classes)).astype(np.float32)
+        self.head = rng.normal(scale=0.02, size=(len(inputs) * pooling.features_per_filter, classes)).astype(np.float32)
         self.head_bias = np.zeros(classes, np.float32)
 
     def weights(self) -> list[np.ndarray]:
@@ -48,27 +103,35 @@ class ConvNet:
     def predict(self, vectors: np.ndarray, batch: Sequences) -> np.ndarray:
         """Class probabilities per sequence. Filters run over a block of tokens at a time, however long a sequence."""
         windows = sliding_window_view(batch.tokens, self.reach)
-        pooled = np.full((len(batch.starts), len(self.filters)), -np.inf, np.float32)
+        starts, counts = self._regions(batch)
+        pooled = np.full((len(starts), len(self.filters)), -np.inf, np.float32)
         for low in range(0, len(windows) if len(pooled) else 0, TOKENS_AT_ONCE):
             responses = self.filters @ _patches(vectors, windows[low : low + TOKENS_AT_ONCE]).T
-            first, last = np.searchsorted(batch.starts, [low + 1, low + TOKENS_AT_ONCE])
+            first, last = np.searchsorted(starts, [low + 1, low + TOKENS_AT_ONCE])
             touched = slice(first - 1, last)
-            peaks = np.maximum.reduceat(responses, np.maximum(batch.starts[touched] - low, 0), axis=1)
+            peaks = np.maximum.reduceat(responses, np.maximum(starts[touched] - low, 0), axis=1)
             pooled[touched] = np.maximum(pooled[touched], peaks.T)
-        return self._classify(pooled)[1]
+        return self._classify(self.pooling.features(self._activated(pooled), counts))
+
+    def gradients(
+        self, vectors: np.ndarray, batch: Sequences, labels: np.ndarray, shown: np.ndarray | bool = True
+    ) -> list[np.ndarray]:
+        """The gradient of the mean cross-entropy for each of `weights()`, and last for `vectors`.
 
-    def gradients(self, vectors: np.ndarray, batch: Sequences, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the mean cross-entropy for each of `weights()`, and last for `vectors`."""
+        `shown` is a dropout mask over the pooled features, with a row per sequence.
+        """
         windows = sliding_window_view(batch.tokens, self.reach)
         patches = _patches(vectors, windows)
         responses = self.filters @ patches.T
-        parts = np.split(responses, batch.starts[1:], axis=1)
-        winners = np.stack([part.argmax(axis=1) for part in parts]) + batch.starts[:, None]
-        hidden, errors = self._classify(responses[np.arange(len(self.filters)), winners])
+        starts, counts = self._regions(batch)
+        winners = np.stack([part.argmax(axis=1) for part in np.split(responses, starts[1:], axis=1)]) + starts[:, None]
+        peaks = self._activated(responses[np.arange(len(self.filters)), winners])
+        hidden = self.pooling.features(peaks, counts) * shown
+        errors = self._classify(hidden)
         errors[np.arange(len(labels)), labels] -= 1
         errors /= len(labels)
 
-        to_filters = (errors @ self.head.T) * (hidden > 0)
+        to_filters = self.pooling.peak_gradients(errors @ self.head.T * shown, peaks, counts) * (peaks > 0)
         to_patches = (to_filters[:, :, None] * self.filters).reshape(-1, vectors.shape[1])
         seen = windows[winners].ravel()
         to_vectors = np.stack([np.bincount(seen, column, len(vectors)) for column in to_patches.T], axis=1)
@@ -76,11 +139,16 @@ class ConvNet:
         filters = np.einsum("sf,sfp->fp", to_filters, patches[winners]) * self.visible
         return [filters, to_filters.sum(axis=0), hidden.T @ errors, errors.sum(axis=0), to_vectors]
 
-    def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.maximum(pooled + self.filter_bias, 0)
+    def _regions(self, batch: Sequences) -> tuple[np.ndarray, np.ndarray]:
+        return self.pooling.regions(batch.starts, np.diff(batch.starts, append=len(batch.tokens) - self.reach))
+
+    def _activated(self, responses: np.ndarray) -> np.ndarray:
+        return np.maximum(responses + self.filter_bias, 0)
+
+    def _classify(self, hidden: np.ndarray) -> np.ndarray:
         logits = hidden @ self.head + self.head_bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return hidden, odds / odds.sum(axis=1, keepdims=True)
+        return odds / odds.sum(axis=1, keepdims=True)
 
 
 class Adam:

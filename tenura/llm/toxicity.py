@@ -1,7 +1,8 @@
 """Toxicity scores from a convolutional network over hashed words, and a decision threshold per language.
 
 A word's vector is the sum of hashed embeddings of the word and of its first few letters, so inflected forms of a
-known insult are recognised. The network is fitted on a bounded sample; the thresholds use every labelled row.
+known insult are recognised. Max pooling by regions shows the network both how strong such words are and how frequent.
+It is fitted on a bounded sample; the thresholds use every labelled row.
 """
 
 from collections.abc import Mapping
@@ -15,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenura.llm.batches import Kernel, map_texts, offsets_of, ranges, utf8_bytes
-from tenura.llm.convnet import PADDING, Adam, ConvNet, Sequences
+from tenura.llm.convnet import PADDING, Adam, ConvNet, RegionalMaxPooling, Sequences
 from tenura.llm.sampling import MAX_LABELS, balanced_sample
 
 BUCKET_BITS = 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
-DIMENSIONS, WIDTHS, FILTERS_PER_WIDTH = 4, (1, 2, 3), 8
-BATCH_TEXTS, LEARNING_RATE, EMBEDDING_PACE, WORD_DROPOUT = 24, 0.02, 0.1, 0.1
+DIMENSIONS, WIDTHS, FILTERS_PER_WIDTH, REGION_WORDS = 4, (1, 2, 3), 8, 64
+BATCH_TEXTS, LEARNING_RATE, EMBEDDING_PACE, WORD_DROPOUT, DILUTED_SHARE = 24, 0.02, 0.1, 0.1, 0.05
 MIN_TEXTS_PER_BUCKET, PRIOR_TEXTS = 2, 10
 SCORE_STEPS = 100
 
@@ -127,7 +128,7 @@ def _initial_model(words: Words, labels: np.ndarray, rng: np.random.Generator) -
 
     embeddings = rng.normal(scale=0.01, size=(len(known) + 1, DIMENSIONS)).astype(np.float32)
     embeddings[1:, 0], embeddings[PADDING] = np.maximum(toxic - clean, 0) ** 2 / 4, 0
-    network = ConvNet(DIMENSIONS, WIDTHS, FILTERS_PER_WIDTH, 2, rng)
+    network = ConvNet(DIMENSIONS, WIDTHS, FILTERS_PER_WIDTH, 2, rng, RegionalMaxPooling(REGION_WORDS))
     network.filters[:, ::DIMENSIONS] = np.abs(network.filters[:, ::DIMENSIONS])
     network.head[:] = 0, 0.05
     return ToxicityModel(known, embeddings, network)
@@ -144,7 +145,10 @@ def _fit(model: ToxicityModel, words: Words, labels: np.ndarray, steps: int, rng
         vocabulary, tokens = np.unique(tokens, return_inverse=True)
         rows = word_rows[vocabulary]
         vectors = model.embeddings.take(rows.T, axis=0).sum(axis=0)
-        *gradients, to_vectors = network.gradients(vectors, Sequences(tokens, starts), labels[texts])
+        # Some toxic texts lose their mean peaks, as if they stood in endless harmless text, and are toxic all the same.
+        shown = np.ones((BATCH_TEXTS, len(network.head)), bool)
+        shown[rng.random(BATCH_TEXTS) < DILUTED_SHARE * labels[texts], len(network.filters) :] = False
+        *gradients, to_vectors = network.gradients(vectors, Sequences(tokens, starts), labels[texts], shown)
 
         rate = LEARNING_RATE * (1 - step / steps)
         for optimizer, gradient in zip(optimizers, gradients, strict=True):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenura.llm import convnet
-from tenura.llm.convnet import ConvNet
+from tenura.llm.convnet import ConvNet, MaxPooling, RegionalMaxPooling
 from tenura.llm.language import drop_unidentified, train_language_model, with_language
 from tenura.llm.queries import document_languages, document_toxicity
 from tenura.llm.sampling import balanced_sample
@@ -18,10 +18,10 @@ from tenura.sources.parquet import read_table
 from tests.llm.corpus import SYLLABLES, collected, documents, prose, with_clashing_columns, words
 
 
-@pytest.fixture
-def small_network():
+@pytest.fixture(params=[MaxPooling(), RegionalMaxPooling(5)], ids=["whole", "regional"])
+def small_network(request):
     rng = np.random.default_rng(0)
-    network = ConvNet(3, (1, 3), 2, 2, rng)
+    network = ConvNet(3, (1, 3), 2, 2, rng, request.param)
     network.head[:], network.filter_bias[:] = rng.normal(size=network.head.shape), 0.1
     vectors = np.vstack([np.zeros(3), rng.normal(size=(8, 3))]).astype(np.float32)
     return network, vectors, network.sequences(rng.integers(1, 9, 40), np.array([0, 9, 9]), np.array([9, 0, 31]))
@@ -51,6 +51,13 @@ def test_predictions_do_not_depend_on_where_the_blocks_fall(small_network, monke
         assert network.predict(vectors, batch) == pytest.approx(whole, abs=1e-6)
 
 
+def test_regional_pooling_gives_the_highest_and_the_mean_peak():
+    pooling = RegionalMaxPooling(10)
+    starts, counts = pooling.regions(np.array([0, 4]), np.array([4, 39]))
+    assert (list(starts), list(counts)) == ([0, 4, 14, 24], [1, 3])
+    assert pooling.features(np.array([[2.0], [0], [6], [0]]), counts).tolist() == [[2, 2], [6, 2]]
+
+
 def test_a_prediction_does_not_depend_on_the_neighbours_in_the_batch(small_network):
     network, vectors, _ = small_network
     rng = np.random.default_rng(1)
