@@ -18,6 +18,7 @@ from tenura.storage.scratch import materialize
 
 FINDINGS_TYPE = "array<struct<rule: string, start: int, end: int>>"
 LEDGER_SCHEMA = f"blob binary, rules array<string>, findings {FINDINGS_TYPE}"
+BLOCK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -133,14 +134,18 @@ class SecretLedger:
 def redact(text: Column, secrets: Column, placeholder: str = "[REDACTED]") -> Column:
     """The text with one placeholder for each run of overlapping secrets. A text without any stays as it is."""
 
-    def clear_stretches(characters: Column) -> Column:
+    # Spark finds a code point by walking from the start of a string, so stretches are cut from short blocks.
+    def clear_stretches(blocks: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
-            return F.when(end >= start, F.array_join(F.slice(characters, start + 1, end - start), ""))
+            first, last = ((place / BLOCK_CHARS).cast("int") for place in (start, end))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.when(end >= start, around.substr(start % BLOCK_CHARS + 1, end - start))
 
         starts = F.array_prepend(running(secrets["end"], F.greatest), 0)
-        return F.zip_with(starts, F.array_append(secrets["start"], F.size(characters)), stretch)
+        return F.zip_with(starts, F.array_append(secrets["start"], F.size(blocks) * BLOCK_CHARS), stretch)
 
-    redacted = F.array_join(let(F.split(text, ""), clear_stretches), placeholder)
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
+    redacted = F.array_join(let(in_blocks, clear_stretches), placeholder)
     return F.when(F.size(secrets) > 0, redacted).otherwise(text)
 
 

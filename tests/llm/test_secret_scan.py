@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from tenura.llm.queries import document_secrets
-from tenura.llm.secret_scan import DEFAULT_RULES, Rule, SecretLedger, redact
+from tenura.llm.secret_scan import BLOCK_CHARS, DEFAULT_RULES, Rule, SecretLedger, redact
 from tenura.operators.relations import local_table
 from tests.compare import physical_plan
 from tests.llm.corpus import collected, documents, in_order, with_clashing_columns
@@ -83,5 +83,14 @@ def test_odd_rows_all_come_back_with_their_secrets_redacted(spark, tmp_path):
     assert collected(found, "text", redact(F.col("text"), F.col("secrets"))) == in_order(cases)
 
 
+def test_redaction_is_right_wherever_a_secret_starts_and_ends(spark):
+    text = "".join(random.Random(2).choices("ab é😀\r\n", k=3 * BLOCK_CHARS))
+    edges = [n * BLOCK_CHARS + shift for n in range(4) for shift in (-1, 0, 1)][1:-1]
+    spans = [(start, end) for start in edges for end in edges if start < end]
+    rows = local_table(spark, spans, "start int, end int")
+    found = collected(rows, "start", "end", redact(F.lit(text), F.array(F.struct("start", "end")), "#"))
+    assert found == in_order((start, end, f"{text[:start]}#{text[end:]}") for start, end in spans)
+
+
 def test_an_empty_table_has_no_secrets(spark, tmp_path):
     assert SecretLedger(spark, f"{tmp_path}/ledger", DEFAULT_RULES).with_secrets(documents(spark, [])).collect() == []
