@@ -57,7 +57,8 @@ def with_placement(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame
 
     Every row gets a place of its own, repeated ones too. Pieces are grouped, and equal lengths ordered, by doc_id and
     piece, so the result does not depend on how the input is partitioned. Only if one id is repeated often enough to
-    swell a group are they grouped by their position instead.
+    swell a group are they grouped by their position instead. Only lengths go through the tree; the other columns,
+    such as the ids, are joined to their places at the end.
     """
     carried = pieces.drop("sequence_id", "offset")
     numbered = carried.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("position"))
@@ -65,8 +66,11 @@ def with_placement(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame
     total, most_copies = rows.groupBy(item).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
     groups = total // packing.group_items + 1
     group = F.pmod(F.xxhash64(item if most_copies <= packing.group_items else "position"), F.lit(groups))
-    items = rows.select(group.alias("group"), item.alias("item"), F.col("row.length").cast("long").alias("size"), "row")
-    return _pack_tree(items, groups, 0, packing).select("row.*", "sequence_id", "offset")
+    size = F.col("row.length").cast("long").alias("size")
+    places = _pack_tree(rows.select(group.alias("group"), item.alias("item"), size, "position"), groups, 0, packing)
+    places = materialize(places.select("position", "sequence_id", "offset"), "places")
+    # In an outer join only the places can be broadcast, never the rows, which may be far larger than their files.
+    return rows.join(places, "position", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

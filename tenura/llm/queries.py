@@ -86,10 +86,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, DOCUMENTS))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The documents' pieces and their places, with a checksum instead of each piece's ids."""
+def packing_manifest(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The documents' pieces and their places, with a checksum of each piece's ids, and the `ids` if asked for."""
     pieces = cut_into_pieces(documents, Tokenizer.from_file(TOKENIZER_FILE), END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
-    return with_placement(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), Packing(SEQUENCE_TOKENS))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return with_placement(pieces if with_ids else pieces.drop("ids"), Packing(SEQUENCE_TOKENS))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
