@@ -46,8 +46,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096. A null or blank text is the end-of-document token alone."""
-    return packing_manifest(docs)
+    """Place every row's tokens in sequences of 4,096: a row per piece, with its `ids` and its place.
+
+    A null or blank text is the end-of-document token alone; repeated rows and null ids get places of their own.
+    `packing.assemble_sequences` turns the result into a row per sequence.
+    """
+    return packing_manifest(docs, with_ids=True)
 
 
 STAGES = [
