@@ -1,8 +1,12 @@
 """Each stage removes what was planted for it, and nothing else. The credential is made up for the test."""
 
+import struct
+
 import pytest
+import tokenizers
 
 import corpus_pipeline
+from tenura.llm.packing import assemble_sequences
 from tenura.llm.tables import BENCHMARK
 from tenura.operators.relations import local_table
 from tenura.storage.scratch import materialize
@@ -38,7 +42,23 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert collected(first_pieces, "doc_id") == in_order(row[:1] for row in clean + redacted)
 
 
+def test_the_sequences_hold_the_tokens_of_the_cleaned_texts(spark, tokenizer, tmp_path):
+    texts = [prose(300, n) for n in range(20)]
+    raw = [*texts, texts[0], ITEM, None, f"{prose(50, 70)} password: made-up-value"]
+    local_table(spark, [(1, ITEM)], BENCHMARK.ddl).write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, [(n, text, "en") for n, text in enumerate(raw)]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = {
+        piece.doc_id: list(struct.unpack_from(f"<{piece.length}I", sequence.ids, 4 * piece.offset))
+        for sequence in assemble_sequences(corpus_pipeline.run(spark, str(tmp_path))).collect()
+        for piece in sequence.pieces
+    }
+    library = tokenizers.Tokenizer.from_str(tokenizer.definition)
+    kept = {**dict(enumerate(texts)), len(raw) - 1: f"{prose(50, 70)} password: [REDACTED]"}
+    assert found == {n: [*library.encode(text, add_special_tokens=False).ids, 1] for n, text in kept.items()}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir)
-    assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert result.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert result.collect() == []
