@@ -74,36 +74,46 @@ class SimHash:
 def near_duplicate_groups(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Each row's doc_id, `fingerprint` and `component_id`: the smallest id that a chain of links reaches.
 
-    Every row is returned, repeated ones too. Null and blank texts link like any other. A fingerprint goes by its
-    smallest id: if that is also another's, they share a component, and if it has only null ids, its component is null.
+    Every row is returned, repeated ones too. Only texts link rows, null and blank ones like any other: a row without
+    an id passes links on, and an id that two texts share joins nothing. A group of null ids has a null component.
     """
-    return _grouped(documents.select("doc_id", simhash.fingerprint("text").alias("fingerprint")), simhash)
+    rows = materialize(documents.select("doc_id", simhash.fingerprint("text").alias("fingerprint")), "simhashes")
+    labels = _smallest_reachable(rows, "doc_id", simhash).selectExpr("fingerprint", "smallest AS component_id")
+    return salted_join(rows, labels, ["fingerprint"], ["doc_id"]).select(*rows.columns, "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """One row of each of the `near_duplicate_groups`, that with the smallest id. The texts are shuffled once."""
-    identity = unused_name("_identity", documents)
-    rows = documents.withColumn(identity, F.concat_ws(":", "doc_id", F.xxhash64("text")))
-    groups = _grouped(rows.select("doc_id", identity, simhash.fingerprint("text").alias("fingerprint")), simhash)
-    survivors = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(identity).distinct()
-    return rows.dropDuplicates([identity]).join(survivors, identity).drop(identity)
-
+    """Exactly one row of each of the `near_duplicate_groups`, that with the smallest id. The texts are shuffled once.
 
-def _grouped(fingerprinted: DataFrame, simhash: SimHash) -> DataFrame:
-    rows = materialize(fingerprinted, "simhashes")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna(), "distinct")
+    Null ids come last, and of texts with one id, that with the smallest hash stays.
+    """
+    rank = unused_name("_rank", documents)
+    # Nullable fields, as Parquet returns them: a cast in the join would cost the texts a second shuffle.
+    as_stored = f"struct<is_nameless: boolean, doc_id: {dict(documents.dtypes)['doc_id']}, content: bigint>"
+    rows = documents.withColumn(rank, F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(as_stored))
+    ranks = _smallest_reachable(rows.select(rank, simhash.fingerprint("text").alias("fingerprint")), rank, simhash)
+    survivors = ranks.where("own = smallest").select(F.col("own").alias(rank))
+    return rows.dropDuplicates([rank]).join(survivors, rank).drop(rank)
+
+
+def _smallest_reachable(rows: DataFrame, column: str, simhash: SimHash) -> DataFrame:
+    """Per distinct `fingerprint`, the least value of `column` in its `own` rows, and the `smallest` in its group."""
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(column).alias("own")), "distinct")
     roots = component_roots(hamming_links(distinct, simhash))
-    labels = distinct.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component_id")
-    return salted_join(rows, labels, ["fingerprint"], ["doc_id"]).select(*rows.columns, "component_id")
+    linked = roots.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root").distinct()
+    minima = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("own").alias("smallest"))
+    reached = salted_join(linked, minima, ["root"], ["fingerprint"], "inner").drop("root")
+    labelled = distinct.join(materialize(reached, "reached"), "fingerprint", "left")
+    return labelled.withColumn("smallest", F.coalesce("smallest", "own"))
 
 
 def hamming_links(distinct: DataFrame, simhash: SimHash) -> DataFrame:
-    """From (node, fingerprint) with distinct fingerprints: (node, other) once or more for each pair that links."""
+    """From rows with a distinct `fingerprint` each: (fingerprint, other) once or more for each pair that links."""
     segments = simhash.segments()
     fingerprint, segment, flip = F.col("fingerprint"), F.col("segment"), F.col("flip")
     keys = F.array(*(fingerprint.bitwiseAND(_mask(bits)) for bits, _ in segments))
-    cut = distinct.select("node", fingerprint, F.posexplode(keys).alias("segment", "key"))
-    table = cut.withColumnsRenamed({"node": "other", "fingerprint": "stored"})
+    cut = distinct.select(fingerprint, F.posexplode(keys).alias("segment", "key"))
+    table = cut.withColumnRenamed("fingerprint", "other")
     # Only the side that has the flipped bit set looks it up, which halves the lookups and finds the same pairs.
     balls = _masks([_ball(bits, radius) for bits, radius in segments])
     probes = cut.withColumn("flip", F.explode(balls[segment])).where(fingerprint.bitwiseAND(flip) == flip)
@@ -114,12 +124,12 @@ def hamming_links(distinct: DataFrame, simhash: SimHash) -> DataFrame:
     crowded = materialize(sizes.where(F.col("count") > simhash.crowded), "crowded")
     if not crowded.isEmpty():
         table = salted_join(table, crowded, bucket, ["other"])
-        probes = salted_join(probes, crowded, bucket, ["node"])
+        probes = salted_join(probes, crowded, bucket, ["fingerprint"])
         table, probes = _meet_halfway(table, probes, simhash)
 
-    is_near = F.bit_count(fingerprint.bitwiseXOR(F.col("stored"))) <= simhash.max_distance
-    is_first = (flip != 0) | (fingerprint > F.col("stored"))
-    return probes.join(table, bucket).where(is_near & is_first).select("node", "other")
+    is_near = F.bit_count(fingerprint.bitwiseXOR(F.col("other"))) <= simhash.max_distance
+    is_first = (flip != 0) | (fingerprint > F.col("other"))
+    return probes.join(table, bucket).where(is_near & is_first).select("fingerprint", "other")
 
 
 def _meet_halfway(table: DataFrame, probes: DataFrame, simhash: SimHash) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +154,7 @@ def _meet_halfway(table: DataFrame, probes: DataFrame, simhash: SimHash) -> tupl
     rest = simhash.max_distance - half
     remaining = F.when(F.col("flip") == 0, ball(rest)).otherwise(ball(max(rest - 1, 0)))
     centre = F.col("fingerprint").bitwiseXOR(F.col("flip"))
-    return rekeyed(table, F.col("stored"), ball(half)), rekeyed(probes, centre, remaining)
+    return rekeyed(table, F.col("other"), ball(half)), rekeyed(probes, centre, remaining)
 
 
 def _mask(bits: Iterable[int]) -> int:

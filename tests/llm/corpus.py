@@ -16,7 +16,8 @@ SYLLABLES = {
 # Names that the operators use for their results or their working columns.
 CLASHING_NAMES = (
     *("fingerprint", "component_id", "node", "root", "score", "lang_pred", "secrets", "blob", "rules", "ids", "length"),
-    *("start", "piece", "label", "content", "size", "_salt", "_blob", "_identity", "_language", "_secrets", "odd.name"),
+    *("start", "piece", "label", "content", "size", "_salt", "_blob", "_rank", "_language", "_secrets", "odd.name"),
+    *("own", "other", "smallest"),
 )
 
 

@@ -65,6 +65,21 @@ def test_one_row_of_each_group_stays(spark, texts, expected):
     assert kept.columns == rows.columns and collected(kept, "doc_id", "text") == in_order(survivors)
 
 
+def test_only_texts_link_rows_whatever_their_ids(spark):
+    versions = {plain_simhash(text): text for text in (" ".join(words(400)[n:]) for n in range(60))}
+    near = {print_: {other for other in versions if (print_ ^ other).bit_count() <= 2} for print_ in versions}
+    chain = next((a, b, c) for a in versions for b in near[a] for c in near[b] - near[a])
+    first, bridge, last = (versions[print_] for print_ in chain)
+    groups = {1: [(1, first), (None, bridge), (5, last)], 5: [(5, "unrelated")], 7: [(7, "a tie"), (7, "A tie")]}
+    groups[None] = [(None, "no id"), (None, "No id")]
+    rows = documents(spark, [row for members in groups.values() for row in members])
+
+    wanted = [(doc_id, component) for component, members in groups.items() for doc_id, _ in members]
+    assert collected(near_duplicate_groups(rows), "doc_id", "component_id") == in_order(wanted)
+    kept = collected(drop_near_duplicates(rows), "doc_id", F.lower("text"))
+    assert kept == in_order(members[0] for members in groups.values())
+
+
 def test_texts_are_shuffled_once_to_drop_duplicates(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = materialize(documents(spark, enumerate(["a", "a", "b"])), "test")
@@ -74,6 +89,7 @@ def test_texts_are_shuffled_once_to_drop_duplicates(spark, configure):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize(("distance", "crowded"), [(1, 64), (2, 10_000), (2, 2), (3, 2), (4, 40)])
@@ -83,9 +99,10 @@ def test_the_search_finds_exactly_the_near_pairs_however_crowded_the_buckets(spa
     prints = [0, -1, rng.getrandbits(63)]
     while len(prints) < 250:
         prints = list({*prints, rng.choice(prints) ^ rng.choice(flips) ^ rng.choice(flips)})
-    rows = local_table(spark, enumerate(prints), "node bigint, fingerprint bigint")
+    rows = local_table(spark, zip(prints), "fingerprint bigint")
     links = hamming_links(rows, SimHash(max_distance=distance, crowded=crowded))
-    assert {tuple(sorted(link)) for link in links.collect()} == near_pairs(dict(enumerate(prints)), distance)
+    found = {tuple(sorted(map(prints.index, link))) for link in links.collect()}
+    assert found == near_pairs(dict(enumerate(prints)), distance)
 
 
 def test_components_are_found_when_no_task_sees_them_whole(spark, configure):
