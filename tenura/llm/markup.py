@@ -63,9 +63,9 @@ class Line(NamedTuple):
 
 
 def text_lines(page: str) -> list[Line]:
-    """Scripts, page furniture, hidden elements and lists of links leave no text."""
+    """Scripts, page furniture, hidden elements and lists of links leave no text. Two line breaks end a block."""
     lines, opened, open_names = [], [Element()], Counter()
-    parts, linked, place = [], 0, 0
+    parts, linked, place, previous, headline = [], 0, 0, "", Element()
 
     def close(name: str) -> None:
         while open_names[name]:
@@ -81,21 +81,26 @@ def text_lines(page: str) -> list[Line]:
             linked += inside.is_link * len(parts[-1].strip())
         _, closing, name, attributes = tag.groups("") if tag else ("", "/", "html", "")
         name, place = name.lower(), tag and tag.end()
-        if name in BLOCKS:
+        if name in BLOCKS or name == previous == "br" and not text.strip():
             if block := " ".join("".join(parts).split()):
                 lines.append(_line(block, linked, inside))
+            parts, linked = [], 0
+        if name in BLOCKS:
             # Markup that names the article vouches for it, so layout within it does not part the text.
-            if name == "article" or not inside.mark and (name in LAYOUT or name in ("tr", "td")):
+            if name == "article":
+                lines += [Line(), Line()]
+            elif not inside.mark and (name in LAYOUT or name in ("tr", "td")):
                 lines.append(Line())
-            parts, linked = [], 0
             close("p")
         elif name == "br":
             parts.append(" ")
         if closing or name in SELF_ENDING and opened[-1].name == name:
             close(name)
         if name and not closing and name not in VOID and not (name in FURNITURE and attributes.endswith("/")):
-            opened.append(_child(opened[-1], name, attributes, place))
+            opened.append(_child(opened[-1], name, attributes, place, headline))
             open_names[name] += 1
+            headline = opened[-1] if name == "h1" else headline
+        previous = name
     return lines
 
 
@@ -105,7 +110,8 @@ def _line(block: str, linked: int, inside: Element) -> Line:
     return Line(block, 0, inside) if inside.block in PROSE else Line()
 
 
-def _child(parent: Element, name: str, attributes: str, place: int) -> Element:
+def _child(parent: Element, name: str, attributes: str, place: int, headline: Element) -> Element:
+    """The element that opens at `place`. `headline` is the last h1 before it."""
     values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
     is_labelled = values and name not in ("html", "body", "main")
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split() if is_labelled else ()
@@ -116,12 +122,16 @@ def _child(parent: Element, name: str, attributes: str, place: int) -> Element:
     is_page_header = "header" in (name, *words) and not parent.mark and words.isdisjoint(("article", "entry", "post"))
     is_frame = name == "form" or is_page_header or not words.isdisjoint(FRAME_WORDS)
     is_box = name in LAYOUT or name == "td"
-    look = place if name in ("article", "td") else values.get("class", values.get("id"))
+    # All boxes in an article are alike, but for another article, which is a comment or a teaser.
+    has_own_style = name == "article" or is_box and parent.mark < MARKS["article"]
+    # A section's id is only an anchor. Boxes without a name differ in whether they stand under the headline.
+    label = values.get("class") or name != "section" and values.get("id")
+    look = place if name in ("article", "td") else label or parent.name == "div" and parent.box == headline.box
     return Element(
         name,
         name if name in BLOCKS else parent.block,
         place if is_box else parent.box,
-        hash((parent.style, name, look)) if is_box and parent.mark < MARKS["article"] else parent.style,
+        hash((parent.style, name, look)) if has_own_style else parent.style,
         max(mark, parent.mark),
         parent.is_foreign or is_hidden or name in FURNITURE or not words.isdisjoint(FOREIGN_WORDS),
         # A form or a frame may wrap the whole page, so an article in it still counts.

@@ -32,6 +32,11 @@ LAYOUTS = {
     "teasers": f"<main><article>{STORY}</article><article><p>{OTHER}</article><div>{OTHER}</div></main>",
     "a teaser is the only article": f"<div><div>{STORY}</div></div><div><article><p>{OTHER}</article></div>",
     "unclosed": f"<div class=ad>{OTHER}</div><article>{STORY.replace('</p>', '<br>').replace('<p>', '<p><b>')}",
+    "line breaks": f"<div>{LINKS}</div><div>{'<br> <BR/>'.join(BLOCKS)}</div>",
+    "anchored sections": f"<div><section id=one>{interrupted('</section><section id=two>')}</section></div>",
+    "nested replies": f"<article>{STORY}<section><article><p>{OTHER}</article></section></article>",
+    "wrapped in an article": f"<article>{STORY.replace('</h1>', '</h1><article>')}</article></article>",
+    "nameless comments": f"""<div>{STORY.replace("</h1>", "</h1><div>")}</div></div><div><div>{OTHER}</div></div>""",
     "links in the article": f"<article>{interrupted(LINKS)}</article>",
     "tagged article": f'<article class="post category-social tag-advertising">{STORY}</article>',
     "titled": f'<div class="post"><div class="post-header">{STORY.replace("</h1>", "</h1></div>")}</div><p class=nav>x',
