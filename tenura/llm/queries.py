@@ -13,7 +13,13 @@ from tenura.llm.simhash import near_duplicate_groups
 from tenura.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from tenura.llm.token_counts import length_histogram, length_profile
 from tenura.llm.tokenizer import Tokenizer
-from tenura.llm.toxicity import calibrate_thresholds, train_toxicity_model, with_toxic_flag, with_toxicity
+from tenura.llm.toxicity import (
+    calibrate_thresholds,
+    train_toxicity_model,
+    usable_labels,
+    with_toxic_flag,
+    with_toxicity,
+)
 from tenura.sources.parquet import read_table
 from tenura.storage.scratch import materialize, scratch_folder
 
@@ -68,7 +74,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, LABELS).where(~held_out)
     model = train_toxicity_model(documents, labels)
     scores = materialize(with_toxicity(documents, model).select("doc_id", "lang", "score"), "toxicity")
-    thresholds = calibrate_thresholds(scores.join(labels, "doc_id"), TOXIC_FROM)
+    thresholds = calibrate_thresholds(scores.join(usable_labels(labels), "doc_id"), TOXIC_FROM)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return with_toxic_flag(scores, thresholds, TOXIC_FROM).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"

@@ -88,6 +88,11 @@ class ToxicityModel:
         return score
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """The distinct (doc_id, toxic) with a label of 0 or 1: two at most per id, however often it was labelled."""
+    return labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").distinct()
+
+
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_bytes: int = 16_000_000, steps: int = 400
 ) -> ToxicityModel:
@@ -95,8 +100,7 @@ def train_toxicity_model(
 
     Without examples of both labels there is nothing to learn: every text scores near 1 if all were toxic, else near 0.
     """
-    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)").distinct()
-    sample = balanced_sample(documents, usable, max_rows, max_bytes)
+    sample = balanced_sample(documents, usable_labels(labels).toDF("doc_id", "label"), max_rows, max_bytes)
     return fit_toxicity(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps)
 
 

@@ -12,7 +12,13 @@ from tenura.llm.language import drop_unidentified, train_language_model, with_la
 from tenura.llm.queries import document_languages, document_toxicity
 from tenura.llm.sampling import balanced_sample
 from tenura.llm.tables import DOCUMENTS, LABELS
-from tenura.llm.toxicity import calibrate_thresholds, train_toxicity_model, with_toxic_flag, with_toxicity
+from tenura.llm.toxicity import (
+    calibrate_thresholds,
+    train_toxicity_model,
+    usable_labels,
+    with_toxic_flag,
+    with_toxicity,
+)
 from tenura.operators.relations import local_table
 from tenura.sources.parquet import read_table
 from tests.llm.corpus import SYLLABLES, collected, documents, prose, with_clashing_columns, words
@@ -151,3 +157,8 @@ def test_held_out_toxic_documents_are_caught(spark, large_sample_dir):
     outcomes = found.join(read_table(spark, large_sample_dir, LABELS), "doc_id").groupBy("toxic").avg("predicted")
     flagged = dict(outcomes.collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
+def test_a_repeated_label_counts_once_and_an_unknown_one_never(spark):
+    labels = local_table(spark, [(1, 1)] * 50 + [(1, 0), (2, None), (3, 7), (4, 0)], "doc_id bigint, toxic bigint")
+    assert sorted(usable_labels(labels).collect()) == [(1, 0), (1, 1), (4, 0)]
