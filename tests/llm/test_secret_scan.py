@@ -23,7 +23,7 @@ HEX = "0123456789abcdef"
 
 def generic_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in GENERIC.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -49,6 +49,17 @@ def test_the_query_finds_what_plain_matching_finds(spark, tmp_path):
     assert not re.search("Python|Arrow", physical_plan(result))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 token = "{HEX}"', f"AKIA{'Z' * 14}TOKEN={HEX}", "password = too-short", "a://u:token=abcdefghijkl@"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert collected(document_secrets(spark, str(tmp_path)), "doc_id", "spans") == [
+        (0, "assign:2:27,hex:11:27"),
+        (1, "access:0:23,assign:18:40,hex:24:40"),
+        (2, ""),
+        (3, "assign:6:24,url_password:6:24"),
+    ]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     digits, letters = Rule("digits", "[0-9]+"), Rule("letters", "[A-Z]+")
     history = [("a.txt", 1, "x 12 AB"), ("a.txt", 2, "clean"), ("copy.txt", 1, "x 12 AB")]
