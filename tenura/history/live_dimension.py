@@ -1,6 +1,6 @@
 """A stored customer dimension that follows the change feed instead of being rebuilt."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from tenura.history.changes import ALL_ATTRIBUTES, CHANGE_ORDER, customer_change
 from tenura.operators.joins import attach
 from tenura.operators.parallel import side_by_side
 from tenura.operators.ranking import latest_per_key
-from tenura.operators.relations import stack
+from tenura.operators.relations import stack, where_present
 from tenura.storage.scratch import materialize
 from tenura.storage.settings import pin_thresholds
 from tenura.storage.tables import AppendTable, UpsertTable
@@ -49,13 +49,26 @@ class LiveDimension:
 
     def apply(self, changes: DataFrame, batch: int | None = None) -> None:
         """Write each customer's last change in one batch of the feed. The stored customers are not read."""
-        pin_thresholds(self.table.spark, self.path, self.thresholds)
         last = customer_changes(latest_per_key(changes, ["customerid"], CHANGE_ORDER), self.attributes, self.thresholds)
-        writes = [partial(self.table.merge, last, batch)]
-        if self.without_id:
-            nameless = changes.where("customerid IS NULL").distinct()
-            writes.append(partial(self.without_id.append, nameless, once_per="change_id"))
-        side_by_side(changes.sparkSession, *writes)
+        self._write(changes, partial(self.table.merge, last, batch))
+
+    def rewrite(self, changes: DataFrame, batch: int) -> None:
+        """Like `apply`, for a batch that touches many of the customers: write the table anew, as it then stands.
+
+        The changes and the rows that they compete with meet in one shuffle, and later batches find no old versions.
+        """
+        stored, identified = self.table.read(), where_present(changes, "customerid")
+        touched = identified.selectExpr("customerid AS customer_id").distinct()
+        untouched = attach(stored.where("change_id IS NULL"), touched, ["customer_id"], "left_anti")
+
+        state = f"struct({', '.join([*self.attributes, 'is_deleted'])})"
+        changed = where_present(stored, "change_id")
+        rivals = changed.selectExpr("customer_id AS customerid", *CHANGE_ORDER, f"{state} AS _state")
+        winners = latest_per_key(stack([identified, rivals], fill_missing=True), ["customerid"], CHANGE_ORDER)
+        last = customer_changes(winners, self.attributes, self.thresholds, keep=["_state"])
+        last = last.withColumn("_state", F.coalesce("_state", F.expr(state)))
+        rows = stack([last.select("customer_id", "_state.*", *CHANGE_ORDER), untouched])
+        self._write(changes, partial(self.table.replace, rows, batch))
 
     def customers(self, before: int | None = None) -> DataFrame:
         """The customers that exist now, or that existed before the given batch."""
@@ -64,18 +77,27 @@ class LiveDimension:
     def movements(self, batch: int) -> DataFrame:
         """What the latest of rising batches did: the rows it put in with `sign` 1, and those it took out with -1.
 
-        The stored rows of its customers are fetched in one scan.
+        A stored row is shuffled once at most, and only the versions that the batch replaces go any further.
         """
-        arrived = self.table.read_batch(batch).withColumn("sign", F.lit(1))
+        arrived = where_present(self.table.read_batch(batch), "change_id")
         if not self.table.exists(before=batch):
-            return arrived.where("NOT is_deleted")
-        stored = self.table.read_all_versions(before=batch).join(arrived, "customer_id", "left_semi")
-        stored = materialize(stored, "replaced-customers").withColumn("sign", F.lit(-1))
-        # Each repeated starting row counts, but a change that was applied twice is one row.
-        rows = stack([arrived, stored.where("change_id IS NULL"), stored.where("change_id IS NOT NULL").distinct()])
-
-        position, is_new = F.struct(*CHANGE_ORDER), F.col("sign") == 1
-        old, new = (F.max(F.when(side, position)) for side in (~is_new, is_new))
-        turns = arrived.unionByName(stored).groupBy("customer_id").agg(old.alias("_old"), new.alias("_new"))
-        moved = attach(rows, turns.where("_old IS NULL OR _new > _old"), ["customer_id"])
-        return moved.where((is_new | (position == F.col("_old"))) & ~F.col("is_deleted")).drop("_old", "_new")
+            return arrived.withColumn("sign", F.lit(1)).where("NOT is_deleted")
+        stored = self.table.read_all_versions(before=batch)
+        versions = where_present(stored, "change_id").join(arrived, "customer_id", "left_semi")
+        current = latest_per_key(versions, ["customer_id"], CHANGE_ORDER).selectExpr("customer_id", "struct(*) AS _old")
+        is_first = F.col("_old").isNull()
+        is_newer = F.struct(*CHANGE_ORDER) > F.struct(*(f"_old.{column}" for column in CHANGE_ORDER))
+        turns = materialize(arrived.join(current, "customer_id", "left").where(is_first | is_newer), "moved-customers")
+
+        # A customer's first change takes out each of the starting rows, however many there are.
+        starting = stored.where("change_id IS NULL").join(turns.where(is_first), "customer_id", "left_semi")
+        taken_out = stack([starting, turns.where(~is_first).select("_old.*")]).withColumn("sign", F.lit(-1))
+        return stack([turns.drop("_old").withColumn("sign", F.lit(1)), taken_out]).where("NOT is_deleted")
+
+    def _write(self, changes: DataFrame, write: Callable[[], None]) -> None:
+        pin_thresholds(self.table.spark, self.path, self.thresholds)
+        writes = [write]
+        if self.without_id:
+            nameless = changes.where("customerid IS NULL").distinct()
+            writes.append(partial(self.without_id.append, nameless, once_per="change_id"))
+        side_by_side(changes.sparkSession, *writes)

@@ -13,6 +13,8 @@ from tenura.storage.scratch import releasing_intermediates
 from tenura.storage.tables import SnapshotTable
 
 BATCH_MONTH = "batch_month"
+# From so many changes per stored row on, writing the customers anew costs less than tracing what the changes replace.
+REWRITE_FROM = 0.25
 
 _ATTRIBUTES = (*reports.SEGMENT_DIMENSIONS, *reports.SEGMENT_QUANTITIES.values(), "has_churned")
 
@@ -21,7 +23,8 @@ class LiveSegmentReport:
     """The report after every batch, a batch being the changes captured in one UTC month.
 
     Each batch's report is stored as additive totals: those of the batch before, less the rows that its changes
-    replace, plus the rows that they bring. That equals a full rebuild, and no finished batch is read again.
+    replace, plus the rows that they bring. A large batch writes the customers anew instead, and they are totalled
+    as they then stand. Either equals a full rebuild, and no finished batch is read again.
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: RiskThresholds = DEFAULT_THRESHOLDS):
@@ -58,13 +61,17 @@ class LiveSegmentReport:
 
     @releasing_intermediates()
     def _take_in(self, changes: DataFrame, month: date) -> None:
-        """Both steps start from the state before the month, so they can be repeated with more of its changes."""
+        """Both the customers and the totals can be written again, with the same or more of the month's changes."""
         batch = month_number(month)
-        self._customers.apply(changes, batch)
         earlier = self._totals.read(before=batch)
-        carried = earlier.where("is_latest").drop(BATCH_MONTH, "is_latest").withColumn("sign", F.lit(1))
-        moved = reports.segment_totals(self._customers.movements(batch), by=["sign"])
-        totals = reports.add_up(moved.unionByName(carried), reports.SEGMENT_KEYS, sign="sign").where("customers > 0")
+        if changes.count() >= REWRITE_FROM * self._customers.table.read_all_versions().count():
+            self._customers.rewrite(changes, batch)
+            totals = reports.segment_totals(self._customers.customers())
+        else:
+            self._customers.apply(changes, batch)
+            carried = earlier.where("is_latest").drop(BATCH_MONTH, "is_latest").withColumn("sign", F.lit(1))
+            signed = reports.segment_totals(self._customers.movements(batch), by=["sign"]).unionByName(carried)
+            totals = reports.add_up(signed, reports.SEGMENT_KEYS, sign="sign").where("customers > 0")
         all_months = _as_latest(totals, month).unionByName(earlier.withColumn("is_latest", F.lit(False)))
         self._totals.replace(all_months, batch)
 

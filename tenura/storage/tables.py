@@ -163,6 +163,10 @@ class UpsertTable(GrowingTable):
             change = change.unionByName(removals, allowMissingColumns=True)
         self._add(change.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
 
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        """Make the rows the whole contents, as those of a first batch are, so that no replaced version is left."""
+        self._folder.write(rows.withColumns({"_present": F.lit(True), "_batch": F.lit(batch).cast("bigint")}), batch)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current contents; with `before`, the contents that that batch found."""
         commit = self._commit(before)

@@ -18,10 +18,12 @@ from tenura.sources.schemas import CHANGE_FEED, MONTHLY_EXTRACTS
 from tenura.specs import spec
 from tenura.storage.tables import AppendTable
 from tenura.storage.warehouse import Model
-from tests.builders import START, change, extract_row, frame
+from tests.builders import START, account, change, extract_row, frame, write_tables
 from tests.compare import assert_same_rows, folders_read, run_sql, values
 from tests.faults import recorded_writes, stopped_at
 
+DAY = 24 * 60
+
 
 def month(number):
     return date(2025, number, 1)
@@ -81,6 +83,35 @@ def test_the_segment_report_loses_nothing_when_the_feed_is_cut_within_months(spa
     assert_same_rows(report.read(), run_sql(sample_dir, spec("refresh_segments_from_changes")))
 
 
+def test_a_busy_month_reads_no_versions_that_earlier_months_replaced(spark, tmp_path):
+    feed = [change(n, n // 2 * 31 * DAY, "AB"[n % 2], tenure=10 * n) for n in range(8)]
+    write_tables(tmp_path, subscribers=[account(name) for name in "ABC"], subscriber_changes=feed)
+    report = LiveSegmentReport(spark, f"{tmp_path}/report")
+    report.start_from(read_customers(spark, tmp_path))
+    with recorded_writes() as written:
+        report.catch_up(read_table(spark, tmp_path, CHANGE_FEED))
+    stored = LiveDimension(spark, f"{tmp_path}/report/customers").table.read_all_versions()
+    assert values(stored, "customer_id", "change_id") == [("A", 6), ("B", 7), ("C", None)]
+    assert max(sum("/customers/" in folder for folder in folders_read(rows)) for rows in written) == 1
+    assert_same_rows(report.read(), run_sql(tmp_path, spec("refresh_segments_from_changes")))
+
+
+def test_large_and_small_deliveries_can_alternate_within_a_month(spark, tmp_path):
+    accounts = [account(name, tenure=n) for n, name in enumerate([*"AABBCCDDEFGH", None, None])]
+    deliveries = [
+        [change(1, 10, "A", churn="Yes")],
+        [change(2, 5, "A"), change(3, 20, "B", "delete"), *(change(n, 20, "E", tenure=n) for n in range(4, 9))],
+        [change(9, 15, "B"), change(10, 30, "C", contract="Two year")],
+        [change(11, 31 * DAY, "A", tenure=60), change(12, 31 * DAY, "B"), change(13, 31 * DAY, None)],
+    ]
+    write_tables(tmp_path, subscribers=accounts, subscriber_changes=[row for rows in deliveries for row in rows])
+    report = LiveSegmentReport(spark, f"{tmp_path}/report")
+    report.start_from(read_customers(spark, tmp_path))
+    for rows in deliveries:
+        report.catch_up(frame(spark, CHANGE_FEED, rows))
+    assert_same_rows(report.read(), run_sql(tmp_path, spec("refresh_segments_from_changes")))
+
+
 def test_a_backfill_builds_only_unfinished_and_corrected_months(spark, tmp_path):
     dimension = MonthlyDimension(spark, str(tmp_path))
     rows = [extract_row(1, 1), extract_row(2, 2), extract_row(3, 3), extract_row(4, 2, customerid=None)]
