@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
 from tenura.history.changes import ALL_ATTRIBUTES, CHANGE_ORDER, customer_changes
+from tenura.operators.in_place import latest_in_place
 from tenura.operators.joins import attach
 from tenura.operators.parallel import side_by_side
 from tenura.operators.ranking import latest_per_key
@@ -49,13 +50,14 @@ class LiveDimension:
 
     def apply(self, changes: DataFrame, batch: int | None = None) -> None:
         """Write each customer's last change in one batch of the feed. The stored customers are not read."""
-        last = customer_changes(latest_per_key(changes, ["customerid"], CHANGE_ORDER), self.attributes, self.thresholds)
+        winners = latest_in_place(where_present(changes, "customerid"), ["customerid"], CHANGE_ORDER)
+        last = customer_changes(winners, self.attributes, self.thresholds)
         self._write(changes, partial(self.table.merge, last, batch))
 
     def rewrite(self, changes: DataFrame, batch: int) -> None:
         """Like `apply`, for a batch that touches many of the customers: write the table anew, as it then stands.
 
-        The changes and the rows that they compete with meet in one shuffle, and later batches find no old versions.
+        The changes are ranked together with the rows that they compete with, and later batches find no old versions.
         """
         stored, identified = self.table.read(), where_present(changes, "customerid")
         touched = identified.selectExpr("customerid AS customer_id").distinct()
@@ -64,7 +66,7 @@ class LiveDimension:
         state = f"struct({', '.join([*self.attributes, 'is_deleted'])})"
         changed = where_present(stored, "change_id")
         rivals = changed.selectExpr("customer_id AS customerid", *CHANGE_ORDER, f"{state} AS _state")
-        winners = latest_per_key(stack([identified, rivals], fill_missing=True), ["customerid"], CHANGE_ORDER)
+        winners = latest_in_place(stack([identified, rivals], fill_missing=True), ["customerid"], CHANGE_ORDER)
         last = customer_changes(winners, self.attributes, self.thresholds, keep=["_state"])
         last = last.withColumn("_state", F.coalesce("_state", F.expr(state)))
         rows = stack([last.select("customer_id", "_state.*", *CHANGE_ORDER), untouched])

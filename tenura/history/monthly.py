@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.dates import add_months
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
+from tenura.operators.in_place import latest_in_place
 from tenura.operators.ranking import latest_per_key
 from tenura.operators.relations import local_table, where_present
 from tenura.plans.customers import DIMENSION_COLUMNS, derive_customers
@@ -34,16 +35,19 @@ def in_months(extracts: DataFrame, months: Iterable[date]) -> DataFrame:
     return extracts.where(in_range & F.trunc(MONTH, "month").isin(months))
 
 
-def _loaded_last(extracts: DataFrame) -> DataFrame:
+def _loaded_last(extracts: DataFrame, wide: bool = False) -> DataFrame:
     identified = _by_calendar_month(where_present(extracts, "customerid"))
-    return latest_per_key(identified, ["customerid", MONTH], LOAD_ORDER)
+    return (latest_in_place if wide else latest_per_key)(identified, ["customerid", MONTH], LOAD_ORDER)
 
 
 def monthly_customers(
-    extracts: DataFrame, thresholds: RiskThresholds = DEFAULT_THRESHOLDS, keep: Sequence[str] = ()
+    extracts: DataFrame, thresholds: RiskThresholds = DEFAULT_THRESHOLDS, keep: Sequence[str] = (), wide: bool = False
 ) -> DataFrame:
-    """The dimension's columns per month and id, from the row loaded last: a correction replaces it whole."""
-    return derive_customers(_loaded_last(extracts), thresholds, keep=[MONTH, "row_id", *keep])
+    """The dimension's columns per month and id, from the row loaded last: a correction replaces it whole.
+
+    Set `wide` if most source columns are needed: the extracts are then read more often, but hardly shuffled.
+    """
+    return derive_customers(_loaded_last(extracts, wide), thresholds, keep=[MONTH, "row_id", *keep])
 
 
 def _months_away(value: Column, months: int, keys: tuple[str, ...]) -> Column:

@@ -54,7 +54,7 @@ class CustomerHistory:
         pending = self._ledger.pending(extracts)
         if not pending and self._versions.exists():
             return
-        arrived = monthly_customers(in_months(extracts, pending), self.thresholds, keep=["loaded_at"])
+        arrived = monthly_customers(in_months(extracts, pending), self.thresholds, keep=["loaded_at"], wide=True)
         self._months.merge(arrived.select("customer_id", MONTH, *LOAD_ORDER, *self.tracked))
         self._rework_from(min(pending, default=None))
         self._ledger.record(pending)

@@ -49,7 +49,8 @@ class MonthlyGate:
         if not pending and self._log.exists():
             return
         batch = self._candidates.next_batch()
-        self._candidates.replace_partitions(monthly_customers(in_months(extracts, pending), self.thresholds), batch)
+        arrived = monthly_customers(in_months(extracts, pending), self.thresholds, wide=True)
+        self._candidates.replace_partitions(arrived, batch)
         candidates = self._candidates.read().where(F.col(MONTH).isin(list(pending)))
 
         counts = candidates.groupBy(MONTH).agg(

@@ -57,7 +57,7 @@ class PartFolder:
     def store(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write a new part without committing it, and return its name."""
         part = f"part_{self.commit_count()}_{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{part}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.path}/{part}", partitionBy=partition_by, compression="zstd")
         return part
 
     def write(

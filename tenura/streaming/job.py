@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenura.functions.dates import shifted
 from tenura.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds
+from tenura.operators.in_place import distinct_in_place
 from tenura.operators.joins import attach
 from tenura.sources.schemas import CHANGE_FEED
 from tenura.storage.files import Files
@@ -70,7 +71,7 @@ class ChangeLog:
 
     def add(self, changes: DataFrame, batch: int) -> DataFrame:
         """Log the changes that are delivered for the first time, and return them."""
-        return self._table.append(changes.distinct(), batch, once_per="change_id")
+        return self._table.append(distinct_in_place(changes, "change_id"), batch, once_per="change_id")
 
     def read(self) -> DataFrame:
         return self._table.read()

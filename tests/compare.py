@@ -73,3 +73,17 @@ def physical_plan(rows):
 
 def folders_read(rows):
     return {path.rpartition("/")[0] for path in rows.inputFiles()}
+
+
+def rows_shuffled(rows, column):
+    """Run the query, and count the rows that it sends through shuffles which carry the column."""
+
+    def below(plan):
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        carries = plan.nodeName() == "Exchange" and column in list(plan.schema().fieldNames())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())

@@ -19,7 +19,7 @@ from tenura.specs import spec
 from tenura.storage.tables import AppendTable
 from tenura.storage.warehouse import Model
 from tests.builders import START, account, change, extract_row, frame, write_tables
-from tests.compare import assert_same_rows, folders_read, run_sql, values
+from tests.compare import assert_same_rows, folders_read, rows_shuffled, run_sql, values
 from tests.faults import recorded_writes, stopped_at
 
 DAY = 24 * 60
@@ -83,6 +83,15 @@ def test_the_segment_report_loses_nothing_when_the_feed_is_cut_within_months(spa
     assert_same_rows(report.read(), run_sql(sample_dir, spec("refresh_segments_from_changes")))
 
 
+def test_a_batch_shuffles_the_accounts_only_of_changes_that_came_twice(spark, tmp_path):
+    feed = [change(n, n, f"C{n % 40}") for n in range(100)]
+    write_tables(tmp_path, subscriber_changes=[*feed, feed[-1]])
+    with recorded_writes() as written:
+        LiveDimension(spark, f"{tmp_path}/customers").apply(read_table(spark, tmp_path, CHANGE_FEED))
+    assert values(written[0], "change_id") == [(n,) for n in range(60, 100)]
+    assert rows_shuffled(written[0], "paymentmethod") == 1
+
+
 def test_a_busy_month_reads_no_versions_that_earlier_months_replaced(spark, tmp_path):
     feed = [change(n, n // 2 * 31 * DAY, "AB"[n % 2], tenure=10 * n) for n in range(8)]
     write_tables(tmp_path, subscribers=[account(name) for name in "ABC"], subscriber_changes=feed)

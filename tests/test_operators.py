@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenura.history.erasure import marked_erased
+from tenura.operators.in_place import SLOTS, distinct_in_place, latest_in_place
 from tenura.operators.joins import attach, salted_join
 from tenura.operators.ranking import GROUP_LIMIT_SETTING, latest_per_key, top_per_group
 from tenura.operators.relations import local_table
@@ -107,6 +108,19 @@ def test_only_each_partitions_latest_row_is_shuffled(spark):
     assert "row_number(), 1, Partial" in plan.split("Exchange")[1]
 
 
+def test_rows_chosen_in_place_do_not_depend_on_copies_or_shared_slots(spark):
+    rng = random.Random(3)
+    rows = [("no serial", None, None, 0), ("limits", 1, -(2**63), 0), ("limits", 1, 2**63 - 1, 0)]
+    for number in range(-600, 600):
+        for serial in [number, number + SLOTS][: rng.choice([1, 1, 1, 2])]:
+            row = (rng.choice([None, "hot", *map(str, range(300))]), rng.choice([None, 0, 1, 2]), serial, number)
+            rows += [row] * rng.choices([1, 2, 3, 4], [300, 30 * (number < 0), 1, 1])[0]
+    table = local_table(spark, rows, "key string, time int, serial bigint, state int")
+    latest = values(latest_per_key(table, ["key"], ["time", "serial"]))
+    assert values(latest_in_place(table, ["key"], ["time", "serial"])) == latest
+    assert Counter(values(distinct_in_place(table, "serial"))) == Counter(set(rows))
+
+
 def test_runs_of_a_hot_key_take_one_scan_and_its_copies_are_merged_before_the_shuffle(spark):
     rows = spark.range(3000).selectExpr("'hot' AS key", "timestamp_seconds(0) AS time", "greatest(id, 1000) AS serial")
     rows = materialize(rows.withColumn("state", F.lit(1)), "test")
